@@ -6,14 +6,16 @@ stay in the values. Spark's CSV reader strips quotes and repairs open ones, so i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unquoted text and pairs of quotes. The quantifiers never backtrack, so a split takes linear time.
-_FIELD_TEXT = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
-_FIELD = rf"({_FIELD_TEXT}),"
+# Unquoted text and pairs of quotes. Each field starts where the last one ended, so a split takes linear time.
+_FIELD_TEXT = r'[^,"]*(?:"[^"]*"[^,"]*)*+'
+_FIELD = rf"\G({_FIELD_TEXT}),"
 # With an odd number of quotes it is the first that has no partner, and the first field runs through it.
-_FIELD_OF_UNBALANCED_LINE = rf'((?:\A[^"]*+")?+{_FIELD_TEXT}),'
+_FIELD_OF_UNBALANCED_LINE = rf'\G((?:\A[^"]*")?+{_FIELD_TEXT}),'
 
 
 def _quotes_balance(line: Column) -> Column:
@@ -40,8 +42,13 @@ def parse_flag(text: Column) -> Column:
     return F.lower(text) == "true"
 
 
-def format_field(text: Column) -> Column:
-    """``text`` on one line, in quotes if it holds a comma or a quote."""
-    one_line = F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    quoted = F.concat(F.lit('"'), F.replace(one_line, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(one_line)
+def quote_if_needed(text: Column) -> Column:
+    """``text`` in quotes, with its own doubled, if it holds a comma or a quote."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
+
+
+def join_fields(fields: Iterable[Column]) -> Column:
+    """One line of text. A null becomes an empty field, and a line break a space."""
+    line = F.array_join(F.array(*fields), ",", null_replacement="")
+    return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

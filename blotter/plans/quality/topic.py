@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import month_of
 from blotter.operators.ordered import cut_by, scan_groups
 from blotter.schemas import MESSAGE_PROPERTIES
-from blotter.sources.messages import with_json_object
+from blotter.sources.messages import with_properties
 from blotter.sources.tables import read_table
 
 # A topic partition is searched for gaps in ranges of 2 ** 18 offsets.
 _OFFSET_RANGE_BITS = 18
 
 
-def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
+def _json_type(variant_type: Column) -> Column:
     return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when(variant_type.startswith("ARRAY"), "array")
         .otherwise("number")
     )
 
@@ -30,19 +29,20 @@ def _json_type(value: Column) -> Column:
 def property_usage(messages: DataFrame) -> DataFrame:
     """Per month of arrival, how many messages had each top-level property with each JSON type.
 
-    Every JSON object counts, valid or not, and a message delivered twice counts once.
+    Every JSON object counts, valid or not, and a message delivered twice counts once. Messages are
+    counted by their whole shape, of which there are few, and only the shapes are taken apart.
     """
-    types = F.transform_values("properties", lambda _, value: _json_type(value))
+    shape = F.map_entries(F.transform_values("properties", lambda _, value: F.schema_of_variant(value)))
     shapes = (
-        with_json_object(messages, "properties", "map<string, variant>")
-        .select("message_id", "arrived_at", F.map_entries(types).alias("shape"))
+        with_properties(messages)
+        .select("message_id", "arrived_at", shape.alias("shape"))
         .distinct()
         .groupBy(month_of("arrived_at").alias("month_start"), "shape")
         .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first_arrived_at"))
     )
     return (
-        shapes.select("*", F.inline(F.array_distinct("shape")).alias("property", "json_type"))
-        .groupBy("month_start", "property", "json_type")
+        shapes.select("*", F.inline(F.array_distinct("shape")).alias("property", "variant_type"))
+        .groupBy("month_start", "property", _json_type(F.col("variant_type")).alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first_arrived_at").alias("first_arrived_at"))
         .withColumn("in_schema", F.col("property").isin(*MESSAGE_PROPERTIES.values()))
     )

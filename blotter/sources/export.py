@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import format_export_time, parse_export_time
-from blotter.functions.csv_text import format_field, leading_fields, parse_flag, split_fields
+from blotter.functions.csv_text import join_fields, leading_fields, parse_flag, quote_if_needed, split_fields
 from blotter.operators.columns import evaluate_once
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_TYPES, MESSAGE_PROPERTIES
 
@@ -46,6 +46,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def export_line() -> Column:
     """A dated incident as a line of exactly 15 fields that ``accepted_lines`` takes. Nulls become empty fields."""
-    formats = {"string": format_field, "timestamp_ntz": format_export_time, "boolean": lambda flag: flag.cast("string")}
-    fields = (formats[kind](F.col(column)) for column, kind in INCIDENT_TYPES.items())
-    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
+    formats = {
+        "string": quote_if_needed,
+        "timestamp_ntz": format_export_time,
+        "boolean": lambda flag: flag.cast("string"),
+    }
+    return join_fields(formats[kind](F.col(column)) for column, kind in INCIDENT_TYPES.items())

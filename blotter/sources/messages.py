@@ -21,24 +21,33 @@ from blotter.schemas import ARRIVAL_ORDER, INCIDENT_COLUMNS, INCIDENT_TYPES, MES
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def with_json_object(messages: DataFrame, name: str, object_type: str) -> DataFrame:
-    """Add the payload as a struct or map, or null unless it is exactly one standard JSON object.
+def _ends_after_first_value(text: Column) -> Column:
+    """Whether nothing follows the JSON value that ``text`` starts with. ``from_json`` does not look.
 
-    ``from_json`` stops after the first value and ignores what follows. So the payload is parsed as the
-    first item of a list whose second item is a seal, which is reached only if nothing lies in between.
-    The seal is the payload's hash, which a payload cannot imitate.
+    Usually the only closing brace is the last character. Any other text is put in a list in front of a
+    seal, which is the second item only if nothing lies between. The seal is the text's own hash.
     """
-    sealed = messages.withColumn("_seal", F.xxhash64("payload").cast("string"))
-    text = F.concat(F.lit('{"items":['), "payload", F.lit(',{"Date":"'), "_seal", F.lit('"}]}'))
-    parsed = F.from_json(text, f"items array<{object_type}>, fault string", _STANDARD_JSON)
-    items = F.col("_parsed.items")
-    is_whole = (
-        F.col("_parsed.fault").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)["Date"].cast("string") == F.col("_seal"))
-    )
-    checked = evaluate_once(evaluate_once(sealed, "_parsed", parsed), name, F.when(is_whole, F.get(items, 0)))
-    return checked.drop("_seal", "_parsed")
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    seal = F.xxhash64(text).cast("string")
+    second_item = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]")
+    return (text.startswith("{") & ends_at_first_brace) | (second_item == seal)
+
+
+def _with_parsed_payload(messages: DataFrame, text: Column, fields: str) -> DataFrame:
+    """Add ``_parsed``, the ``fields`` read from ``text``. ``_is_parsed`` says if they can be trusted."""
+    parsed = F.from_json(text, f"{fields}, fault string", _STANDARD_JSON)
+    return evaluate_once(messages, "_parsed", F.when(_ends_after_first_value(F.col("payload")), parsed))
+
+
+def _is_parsed() -> Column:
+    return F.isnotnull("_parsed") & F.isnull("_parsed.fault")
+
+
+def with_properties(messages: DataFrame) -> DataFrame:
+    """The messages whose payload is one JSON object, valid or not, with a map of all its ``properties``."""
+    wrapped = F.concat(F.lit('{"properties":'), "payload", F.lit("}"))
+    parsed = _with_parsed_payload(messages, wrapped, "properties map<string, variant>")
+    return parsed.where(_is_parsed()).select(*messages.columns, "_parsed.properties").dropna(subset=["properties"])
 
 
 def classify_messages(messages: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
@@ -48,18 +57,18 @@ def classify_messages(messages: DataFrame, columns: Sequence[str] = INCIDENT_COL
     """
     needed = [column for column in INCIDENT_COLUMNS if column in columns or column in REQUIRED_COLUMNS]
     # Every property is read as text, so that a flag may be true or "true" and an ID 7 or "7".
-    object_type = "struct<" + ", ".join(f"{MESSAGE_PROPERTIES[column]}: string" for column in needed) + ">"
+    fields = ", ".join(f"{MESSAGE_PROPERTIES[column]} string" for column in needed)
+    texts = {column: F.col(f"_parsed.{MESSAGE_PROPERTIES[column]}") for column in needed}
     parsers = {"string": lambda text: text, "timestamp_ntz": parse_message_time, "boolean": parse_flag}
-    record = F.col("_record")
-    values = {column: parsers[INCIDENT_TYPES[column]](record[MESSAGE_PROPERTIES[column]]) for column in needed}
-    required = [record[MESSAGE_PROPERTIES[column]].isNull() for column in REQUIRED_COLUMNS]
+    values = {column: parsers[INCIDENT_TYPES[column]](text) for column, text in texts.items()}
     reason = (
         F.when(~has_text("payload"), "no_payload")
-        .when(record.isNull(), "not_json_object")
-        .when(F.col("occurred_at").isNull(), "bad_date")
-        .when(F.greatest(*required), "missing_field")
+        .when(~_is_parsed(), "not_json_object")
+        .when(F.isnull("occurred_at"), "bad_date")
+        .when(F.greatest(*(F.isnull(texts[column]) for column in REQUIRED_COLUMNS)), "missing_field")
     )
-    timed = evaluate_once(with_json_object(messages, "_record", object_type), "occurred_at", values.pop("occurred_at"))
+    parsed = _with_parsed_payload(messages, F.col("payload"), fields)
+    timed = evaluate_once(parsed, "occurred_at", values.pop("occurred_at"))
     return timed.withColumns(values).select(*messages.columns, *columns, reason.alias("reason"))
 
 
