@@ -12,31 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unquoted text and pairs of quotes. Each field starts where the last one ended, so a split takes linear time.
-_FIELD_TEXT = r'[^,"]*(?:"[^"]*"[^,"]*)*+'
+_FIELD_TEXT = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
 _FIELD = rf"\G({_FIELD_TEXT}),"
 # With an odd number of quotes it is the first that has no partner, and the first field runs through it.
-_FIELD_OF_UNBALANCED_LINE = rf'\G((?:\A[^"]*")?+{_FIELD_TEXT}),'
+_FIELD_OF_UNBALANCED_LINE = rf'\G((?:\A[^"]*+")?+{_FIELD_TEXT}),'
 
 
-def _quotes_balance(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 0
+def quotes_balance(line: Column) -> Column:
+    """Whether the line has an even number of double quotes."""
+    return F.size(F.split(line, '"')) % 2 == 1
 
 
 def split_fields(line: Column) -> Column:
     """All fields of a line, empty ones included. An empty line has one."""
     ended = F.concat(line, F.lit(","))
-    return F.when(_quotes_balance(line), F.regexp_extract_all(ended, F.lit(_FIELD))).otherwise(
+    return F.when(quotes_balance(line), F.regexp_extract_all(ended, F.lit(_FIELD))).otherwise(
         F.regexp_extract_all(ended, F.lit(_FIELD_OF_UNBALANCED_LINE))
     )
 
 
-def leading_fields(line: Column, count: int) -> Column:
-    """The first ``count`` fields, or all if there are fewer. Cheap when none of them is quoted."""
-    unquoted = F.substring_index(line, ",", count)
-    is_plain = ~unquoted.contains('"') & _quotes_balance(line)
-    return F.when(is_plain, F.split(unquoted, ",")).otherwise(F.slice(split_fields(line), 1, count))
-
-
 def parse_flag(text: Column) -> Column:
     """True for the word true in any case. A cast would also take ``t``, ``1`` and ``yes``."""
     return F.lower(text) == "true"

@@ -39,9 +39,15 @@ def percentage(part: Column, total: Column) -> Column:
     return F.floor(F.coalesce(F.try_divide(part, total), F.lit(0.0)) * 10000 + 0.5) / 100
 
 
+def share_conditions() -> dict[str, Column]:
+    """For each percentage column, which incidents with an ``index_code`` it counts."""
+    conditions = (F.col("arrest"), F.col("domestic"), is_index_offense(), is_narcotics())
+    return {rate: condition for (_, rate, _), condition in zip(_SHARES, conditions, strict=True)}
+
+
 def incident_counters() -> dict[str, Column]:
-    """What one incident with an ``index_code`` adds to each counter. Nulls count only in the total."""
-    conditions = (F.lit(True), F.col("arrest"), F.col("domestic"), is_index_offense(), is_narcotics())
+    """What one incident adds to each counter. Nulls count only in the total."""
+    conditions = (F.lit(True), *share_conditions().values())
     return {
         counter: F.when(condition, 1).otherwise(0).cast("bigint")
         for counter, condition in zip(COUNTERS, conditions, strict=True)

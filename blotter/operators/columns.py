@@ -1,4 +1,4 @@
-"""Control over where a costly expression is evaluated."""
+"""Small rewrites that leave a result as it is and make it cheaper to compute."""
 
 from __future__ import annotations
 
@@ -13,3 +13,11 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse a line once per condition. It never does so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """The keys of a grouping that Spark has to sort for, led by their hash.
+
+    A sort is fast when the first eight bytes of its first key decide, which texts like street names rarely do.
+    """
+    return [F.xxhash64(*keys), *keys]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_skewed
 from blotter.operators.skew import shuffle_partitions
-from blotter.settings import TASK_ROWS
+from blotter.settings import TASK_EDGES
 from blotter.workspace import work_table
 
 _BUCKETS_PER_PARTITION = 8
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic (Bögeholz et al., "In-database connected component analysis", 2020). What is left once
     the counted edges fit a task is labelled there, and the labels are handed back through the passes.
     """
-    limit = TASK_ROWS.get(edges.sparkSession)
+    limit = TASK_EDGES.get(edges.sparkSession)
     edges = work_table(edges.select("source", "target").distinct(), "edges")
     passes: list[DataFrame] = []
     while edges.count() > limit:

@@ -11,7 +11,7 @@ from blotter.operators.skew import hot_key_condition, shuffle_partitions
 from blotter.settings import BROADCAST_BYTES
 
 _ROW_OVERHEAD_BYTES = 32
-_LOOKUP_SALTS = 32
+_STREAM_SALTS = 32
 _MOST_SALTS = 1024
 
 
@@ -26,11 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join a batch or a stream to a table that is expected to be small, such as a code list.
 
     The table is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
-    Otherwise every key is salted, because a few codes usually cover most rows.
+    Otherwise the hot keys are salted; in a stream, where they cannot be known ahead, all are.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how, F.lit(_LOOKUP_SALTS))
+    if rows.isStreaming:
+        return _salted_join(rows, table, keys, how, F.lit(_STREAM_SALTS))
+    return join_skewed(rows, table, keys, how)
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,8 +57,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
     """Deal each key's rows into ``salts`` parts and give every part its own copy of the table's row.
 
-    The salt is a hash of the row, not a random number, so a task that is run again deals the same way.
+    The salt is a hash of the row and, to part copies, of its partition. It is not a random number, so a
+    task that is run again deals the same way.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -18,11 +18,11 @@ _PIECE = "_piece"
 
 
 def cut_by(rows: DataFrame, piece: Column) -> DataFrame:
-    """Cut all groups by a value that never falls along their order, such as the minute of a time.
+    """Cut all groups by a value that is never null and never falls along their order, such as a time's minute.
 
     This suits a few large groups of distinct values, for which the value bounds the size of a piece.
     """
-    return rows.withColumn(_PIECE, piece)
+    return rows.withColumn(_PIECE, F.zeroifnull(piece))
 
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,22 +1,19 @@
 """Arrest rates of beats, adjusted for the offenses that each beat happens to get.
 
 Arrests are modelled as a rate per offense code times a factor per beat, and the two are fitted in turns
-(iterative proportional fitting). The incidents are read once; the fit runs on their counts per beat and code.
+(iterative proportional fitting). The incidents are read once; the fit runs on their counts per beat and
+code, so a step sees one row per beat for even the most common code.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
-from blotter.settings import TASK_ROWS
 from blotter.sources.tables import read_table
-from blotter.workspace import work_table
+from blotter.workspace import checkpoint
 
-_RESULT_SCHEMA = "beat string, incidents bigint, arrests bigint, expected_arrests double, arrest_factor double"
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
@@ -26,53 +23,36 @@ def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    cells = work_table(
+    cells = (
         incidents.dropna(subset=["beat", "iucr", "arrest"])
         .groupBy("beat", "iucr")
-        .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests")),
-        "beat-code-counts",
+        .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"), F.lit(1.0).alias("effect"))
     )
-    fit = _fit_in_task if cells.count() <= TASK_ROWS.get(incidents.sparkSession) else _fit_with_joins
-    return fit(cells, iterations)
-
-
-def _fit_with_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    def fit(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        expected = F.sum(F.col("incidents") * F.col("arrest_factor"))
-        fitted = lookup(cells, others.select(other_key, "arrest_factor"), [other_key], "inner").groupBy(key).agg(
-            F.sum("incidents").alias("incidents"),
-            F.sum("arrests").alias("arrests"),
-            expected.alias("expected_arrests"),
-            F.zeroifnull(F.try_divide(F.sum("arrests"), expected)).alias("arrest_factor"),
-        )
-        return work_table(fitted, f"{key}-factors")
-
-    beats = cells.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
-    for _ in range(iterations):
-        beats = fit("beat", "iucr", fit("iucr", "beat", beats))
-    return beats
-
-
-def _fit_in_task(cells: DataFrame, iterations: int) -> DataFrame:
-    """The same fit for counts so few that two shuffles per iteration would be all overhead."""
-
-    def iterate(counts: pd.DataFrame) -> pd.DataFrame:
-        beat, beats = pd.factorize(counts["beat"])
-        code, _ = pd.factorize(counts["iucr"])
-
-        def fit(key: np.ndarray, other_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            expected = np.bincount(key, counts["incidents"] * other_factors)
-            arrests = np.bincount(key, counts["arrests"])
-            return expected, np.divide(arrests, expected, out=np.zeros_like(expected), where=expected > 0)
-
-        factors = np.ones(len(beats))
-        for _ in range(iterations):
-            _, code_rates = fit(code, factors[beat])
-            expected, factors = fit(beat, code_rates[code])
-        totals = counts[["incidents", "arrests"]].groupby(beat).sum()
-        return totals.assign(beat=beats, expected_arrests=expected, arrest_factor=factors)
-
-    return cells.groupBy().applyInPandas(iterate, _RESULT_SCHEMA)
+    cells = _refit(cells, "iucr")
+    for iteration in range(1, iterations):
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            cells = checkpoint(cells)
+        cells = _refit(_refit(cells, "beat"), "iucr")
+    return cells.groupBy("beat").agg(
+        F.sum("incidents").alias("incidents"),
+        F.sum("arrests").alias("arrests"),
+        _expected().alias("expected_arrests"),
+        _ratio(F.sum("arrests"), _expected()).alias("arrest_factor"),
+    )
+
+
+def _refit(cells: DataFrame, key: str) -> DataFrame:
+    """Replace ``effect``, which is that of the cell's other key, by the one of ``key`` that fits the arrests."""
+    group = Window.partitionBy(key)
+    return cells.withColumn("effect", _ratio(F.sum("arrests").over(group), _expected().over(group)))
+
+
+def _expected() -> Column:
+    return F.sum(F.col("incidents") * F.col("effect"))
+
+
+def _ratio(observed: Column, expected: Column) -> Column:
+    return F.zeroifnull(F.try_divide(observed, expected))
 
 
 def adjusted_beat_arrest_rates(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:

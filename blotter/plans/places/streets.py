@@ -1,17 +1,20 @@
 """Incidents near each other along a street.
 
 Only blocks like ``047XX S MAIN ST`` take part, and distance is the difference of their numbers. Each job
-first reduces the incidents to cells of a grid and then joins a cell to its few neighbours, so the work
-does not depend on how many incidents the busiest block has.
+first reduces the incidents to cells of a grid and then compares a cell with its few neighbours, so the
+work does not depend on how many incidents the busiest block has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import MICROS_PER_HOUR, day_of, epoch_micros, floor_div, micros_between
+from blotter.functions.clock import MICROS_PER_HOUR, day_of, epoch_micros, floor_div
 from blotter.functions.labels import block_number, has_numbered_block, is_at_school, is_narcotics, offense_type, street
+from blotter.operators.columns import hash_first
 from blotter.operators.components import components_within
 from blotter.operators.joins import join_skewed
 from blotter.sources.tables import read_table
@@ -21,8 +24,8 @@ from blotter.workspace import checkpoint
 _ALIKE = ["primary_type", "street"]
 
 # Cells meet in tiles of this many block numbers and days, which bounds the rows per join key.
-_TILE_BLOCKS = 8
-_TILE_DAYS = 32
+_TILE_BLOCKS = 16
+_TILE_DAYS = 64
 
 
 def _on_streets(incidents: DataFrame) -> DataFrame:
@@ -44,22 +47,22 @@ def near_repeats(incidents: DataFrame, max_blocks: int, max_days: int) -> DataFr
     def tiles(first: Column, last: Column, size: int) -> Column:
         return F.explode(F.sequence(floor_div(first, size), floor_div(last, size)))
 
+    def by_tile(rows: DataFrame, *values: Column) -> DataFrame:
+        tile = F.struct(*_ALIKE, "block_tile", "day_tile")
+        return rows.select(F.xxhash64(tile).alias("tile_hash"), tile.alias("tile"), *values)
+
     reaching = cells.withColumn("block_tile", tiles(number - max_blocks, number + max_blocks, _TILE_BLOCKS))
-    reaching = reaching.withColumn("day_tile", tiles(day, day + max_days, _TILE_DAYS))
-    reached = cells.select(
-        *_ALIKE,
-        floor_div(number, _TILE_BLOCKS).alias("block_tile"),
-        floor_div(day, _TILE_DAYS).alias("day_tile"),
-        F.struct(number, day, count).alias("other"),
-    )
+    reaching = by_tile(reaching.withColumn("day_tile", tiles(day, day + max_days, _TILE_DAYS)), number, day, count)
+    home = {"block_tile": floor_div(number, _TILE_BLOCKS), "day_tile": floor_div(day, _TILE_DAYS)}
+    reached = by_tile(cells.withColumns(home), F.struct(number, day, count).alias("other"))
     step, gap = F.col("other.number") - number, F.col("other.day") - day
     # Two cells are paired from the earlier one, and on the same day from the lower number.
     is_ahead = (gap > 0) | ((gap == 0) & (step >= 0))
     pairs = F.when((gap == 0) & (step == 0), floor_div(count * (count - 1), 2)).otherwise(count * F.col("other.count"))
     return (
-        reaching.join(reached, [*_ALIKE, "block_tile", "day_tile"])
+        reaching.join(reached, ["tile_hash", "tile"])
         .where(is_ahead & (gap <= max_days) & (F.abs(step) <= max_blocks))
-        .groupBy("primary_type", F.abs(step).alias("block_distance"), gap.alias("day_gap"))
+        .groupBy("tile.primary_type", F.abs(step).alias("block_distance"), gap.alias("day_gap"))
         .agg(F.sum(pairs).alias("pair_count"))
         .where(F.col("pair_count") > 0)
     )
@@ -98,41 +101,48 @@ def narcotics_near_schools(spark: SparkSession, data_dir: str, max_blocks: int =
     return near_schools(incidents.where(is_narcotics()), incidents, max_blocks)
 
 
-def find_series(incidents: DataFrame, max_hours: int, fewest: int) -> DataFrame:
-    """Chains of ``fewest`` or more like offenses, each at most one block and ``max_hours`` from another.
+def _linked_cells(incidents: DataFrame, max_hours: int) -> DataFrame:
+    """Cells, each twice, with the earlier cell it links to (``target``) and whether it ``is_linked`` at all.
 
-    A cell is one block during one slot of ``max_hours``, so its incidents all belong together. It can
-    link only to the cells around it, and does if their closest incidents are near enough in time. A
-    street has at most 1000 cells per type and slot, however many incidents it has.
+    A cell is one block during one slot of ``max_hours``, so its incidents all belong together. It lies in
+    two lanes, a lane being two adjacent blocks. Within a lane only time decides, so one look back is enough.
     """
-    reach = max_hours * MICROS_PER_HOUR
-    cell = [*_ALIKE, "number", "slot"]
-    cells = checkpoint(
-        _on_streets(incidents)
-        .withColumn("slot", floor_div(epoch_micros(F.col("occurred_at")), reach))
-        .groupBy(*cell)
-        .agg(
-            F.min("id").alias("node"),
-            F.count("*").alias("incidents"),
-            F.min("occurred_at").alias("first_at"),
-            F.max("occurred_at").alias("last_at"),
-        )
+    slotted = _on_streets(incidents).withColumn(
+        "slot", floor_div(epoch_micros(F.col("occurred_at")), max_hours * MICROS_PER_HOUR)
     )
-    # Steps in block number and slot to the neighbours ahead. The other four neighbours step to this cell.
-    steps = F.lit([[1, 0], [-1, 1], [0, 1], [1, 1]])
-    neighbours = cells.withColumn("step", F.explode(steps)).select(
-        *_ALIKE,
-        (F.col("number") + F.col("step")[0]).alias("number"),
-        (F.col("slot") + F.col("step")[1]).alias("slot"),
-        F.col("node").alias("source"),
-        F.col("last_at").alias("source_last_at"),
+    cells = slotted.groupBy(*hash_first(*_ALIKE, "number", "slot")).agg(
+        F.min("id").alias("node"),
+        F.count("*").alias("incidents"),
+        F.min("occurred_at").alias("first_at"),
+        F.max("occurred_at").alias("last_at"),
     )
-    links = neighbours.join(cells.withColumnRenamed("node", "target"), cell).where(
-        micros_between(F.col("source_last_at"), F.col("first_at")) <= reach
+    lane = Window.partitionBy(*hash_first(*_ALIKE, "lane")).orderBy("first_at", "number")
+
+    def reach(last_row: int) -> Column:
+        latest = F.max("last_at").over(lane.rowsBetween(Window.unboundedPreceding, last_row))
+        return latest + F.lit(timedelta(hours=max_hours))
+
+    follows, is_followed = F.col("first_at") <= reach(-1), F.lead("first_at").over(lane) <= reach(Window.currentRow)
+    return (
+        cells.select(*_ALIKE, "number", "node", "incidents", "first_at", "last_at")
+        .withColumn("lane", F.explode(F.array("number", F.col("number") + 1)))
+        .withColumns({"target": F.when(follows, F.lag("node").over(lane)), "is_linked": follows | is_followed})
+        .drop("lane")
     )
+
+
+def find_series(incidents: DataFrame, max_hours: int, fewest: int) -> DataFrame:
+    """Chains of ``fewest`` or more like offenses, each at most one block and ``max_hours`` from another.
+
+    Chains are searched among cells, street by street. A street has at most 1000 cells per type and slot,
+    however many incidents it has.
+    """
+    cells = checkpoint(_linked_cells(incidents, max_hours).where(F.col("is_linked") | (F.col("incidents") >= fewest)))
+    links = cells.dropna(subset=["target"]).withColumnRenamed("node", "source")
     return (
-        cells.join(components_within(links, _ALIKE), "node", "left")
-        .where(F.isnotnull("component") | (F.col("incidents") >= fewest))
+        cells.drop("target", "is_linked")
+        .distinct()
+        .join(components_within(links, _ALIKE), "node", "left")
         .groupBy(*_ALIKE, F.coalesce("component", "node"))
         .agg(
             F.min("node").alias("series_id"),

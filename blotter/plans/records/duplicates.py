@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import has_text
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_skewed
+from blotter.operators.joins import join_skewed, lookup
 from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
 
@@ -15,6 +15,21 @@ from blotter.workspace import checkpoint
 _DOUBLE_ENTRY = ["block", "occurred_at", "iucr"]
 
 
+def _shared_keys(incidents: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``key`` for the case numbers and entries that may belong to several incidents.
+
+    Most keys are unique, and those are weeded out by counting their hashes alone.
+    """
+    cases = incidents.where(has_text("case_number")).select("id", "case_number")
+    entries = incidents.dropna(subset=_DOUBLE_ENTRY).select("id", *_DOUBLE_ENTRY)
+    key = F.struct("case_number", *_DOUBLE_ENTRY)
+    keyed = cases.unionByName(entries, allowMissingColumns=True).select(
+        "id", key.alias("key"), F.xxhash64(key).alias("key_hash")
+    )
+    repeated = checkpoint(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    return lookup(keyed, repeated, ["key_hash"], "left_semi")
+
+
 def group_into_events(incidents: DataFrame) -> DataFrame:
     """Each incident with the smallest id and the size of its event.
 
@@ -22,13 +37,10 @@ def group_into_events(incidents: DataFrame) -> DataFrame:
     that share a key all attach to its smallest id, the anchor, instead of to each other. Only those with
     two different anchors make an edge of the graph to be searched, and unlinked ones take no part.
     """
-    key = ["case_number", *_DOUBLE_ENTRY]
-    cases = incidents.where(has_text("case_number")).select("id", "case_number")
-    entries = incidents.dropna(subset=_DOUBLE_ENTRY).select("id", *_DOUBLE_ENTRY)
-    keyed = cases.unionByName(entries, allowMissingColumns=True).select("id", F.struct(*key).alias("key"))
-    anchors = keyed.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
+    keyed = checkpoint(_shared_keys(incidents))
+    anchors = keyed.groupBy("key_hash", "key").agg(F.min("id").alias("anchor"))
     linked = checkpoint(
-        join_skewed(keyed, anchors.where(F.col("holders") > 1), ["key"])
+        join_skewed(keyed, anchors, ["key_hash", "key"])
         .groupBy("id")
         .agg(F.min("anchor").alias("source"), F.max("anchor").alias("target"))
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import has_text
-from blotter.functions.measures import MEASURED_COLUMNS, add_counters, count_incidents, rates, report_line
+from blotter.functions.measures import MEASURED_COLUMNS, TOTAL, percentage, report_line, share_conditions
 from blotter.operators.ranking import latest_per_key
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
 from blotter.schemas import ARRIVAL_ORDER
@@ -23,13 +24,21 @@ from blotter.sources.text import read_lines
 from blotter.workspace import checkpoint, work_folder
 
 
+def window_shares(
+    incidents: DataFrame, keys: Sequence[str], shares: Mapping[str, Column], windows: SlidingWindows = SEVEN_DAYS_DAILY
+) -> DataFrame:
+    """Per window and keys, the total and, under each name in ``shares``, the percentage that meets its condition."""
+    counts = [F.count("*").alias(TOTAL), *(F.count_if(condition).alias(name) for name, condition in shares.items())]
+    total = F.sum(TOTAL)
+    rates = [total.alias(TOTAL), *(percentage(F.sum(name), total).alias(name) for name in shares)]
+    return windows.aggregate(incidents, "occurred_at", keys, counts, rates)
+
+
 def window_rates(
     incidents: DataFrame, codes: DataFrame, key: str = "district", windows: SlidingWindows = SEVEN_DAYS_DAILY
 ) -> DataFrame:
     """The total and the four rates for every window and value of ``key`` that has incidents. Null is a value."""
-    enriched = with_index_code(incidents, codes)
-    counters = windows.aggregate(enriched, "occurred_at", [key], count_incidents(), add_counters())
-    return counters.select("window_start", "window_end", key, *rates())
+    return window_shares(with_index_code(incidents, codes), [key], share_conditions(), windows)
 
 
 def district_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:

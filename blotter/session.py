@@ -9,7 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_LOCAL_SETTINGS = {
+_SETTINGS = {
+    # Jobs open no web port. Spark's event log has the same information.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression takes longer than running a small job.
@@ -19,10 +20,10 @@ _LOCAL_SETTINGS = {
 
 def cluster_session(name: str) -> SparkSession:
     """The session that ``spark-submit`` has configured."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
 
 
 def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine with one shuffle partition per core."""
-    settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    settings = {**_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=settings).getOrCreate()

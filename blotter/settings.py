@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """A whole-number setting and its default."""
+
     key: str
     default: int
 
@@ -24,9 +26,8 @@ BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 32 * 1024 * 1024)
 # A key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 20_000)
 
-# An iteration over at most this many counted rows is finished inside a task instead of by further shuffles.
-TASK_ROWS = Limit("spark.blotter.taskRows", 500_000)
+# A graph search is finished inside a task, instead of by further shuffles, once at most this many edges are left.
+TASK_EDGES = Limit("spark.blotter.taskEdges", 500_000)
 
-# A replay feeds a stream in at least this many micro-batches, and in more if one would exceed that many rows.
-REPLAY_DELIVERIES = Limit("spark.blotter.replayDeliveries", 3)
-REPLAY_DELIVERY_ROWS = Limit("spark.blotter.replayDeliveryRows", 1_000_000_000)
+# A replay of stored data reads about this much per micro-batch.
+REPLAY_BATCH_BYTES = Limit("spark.blotter.replayBatchBytes", 64 * 1024**3)

@@ -24,6 +24,12 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or a folder tree."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark's readers skip too."""
     file_system, location = _locate(spark, path)

@@ -62,7 +62,7 @@ class StoredTable:
 
     def update(self, changes: DataFrame, version: int) -> None:
         """Merge ``changes`` into a full new copy. Suits small tables, which any Parquet reader can then use."""
-        self.replace(self._merge(self.read_unmerged(before=version).unionByName(changes)), version)
+        self.replace(self._merged(self._current(before=version), changes), version)
 
     def append(self, changes: DataFrame, version: int) -> None:
         """Merge ``changes`` in without copying the table, which suits large ones.
@@ -74,7 +74,7 @@ class StoredTable:
             covered *= _COMPACT_EVERY
         absorbed = [span for span in self._current(before=version) if span.last > version - covered]
         first = min((span.first for span in absorbed), default=version)
-        self._write(self._merge(self._scan(absorbed).unionByName(changes)), _Span(first, version))
+        self._write(self._merged(absorbed, changes), _Span(first, version))
 
     def outdated_folders(self) -> list[str]:
         """Folders that no kept version needs. A writer removes its own; those of earlier runs are left to you."""
@@ -103,6 +103,9 @@ class StoredTable:
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, spans))
 
+    def _merged(self, spans: Sequence[_Span], changes: DataFrame) -> DataFrame:
+        return self._merge(changes.unionByName(self._scan(spans)) if spans else changes)
+
     def _write(self, rows: DataFrame, span: _Span) -> None:
         written = folders.write_once(self._spark, self._folder(span), rows.write.parquet)
         if written:

@@ -13,11 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_text import leading_fields
 from blotter.functions.labels import DEFAULT_INDEX_CODE
-from blotter.operators.columns import evaluate_once
 from blotter.operators.joins import lookup
-from blotter.sources.text import read_lines
+from blotter.sources.text import read_lines, with_leading_fields
 from blotter.workspace import checkpoint
 
 _FAULTS_SHOWN = 5
@@ -29,7 +27,7 @@ class CodeFileError(ValueError):
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``iucr`` and ``index_code``. The latter is null exactly if the line is too short."""
-    split = evaluate_once(lines, "_fields", leading_fields(F.col("line"), 4))
+    split = with_leading_fields(lines, "_fields", 4)
     return split.withColumns({"iucr": F.get("_fields", 0), "index_code": F.get("_fields", 3)}).drop("line", "_fields")
 
 
@@ -54,6 +52,7 @@ def load_codes(lines: DataFrame) -> DataFrame:
 
 
 def read_code_file(spark: SparkSession, path: str) -> DataFrame:
+    """The checked lookup from a text file."""
     return load_codes(read_lines(spark, path))
 
 

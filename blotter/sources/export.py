@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import format_export_time, parse_export_time
-from blotter.functions.csv_text import join_fields, leading_fields, parse_flag, quote_if_needed, split_fields
+from blotter.functions.csv_text import join_fields, parse_flag, quote_if_needed, split_fields
 from blotter.operators.columns import evaluate_once
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_TYPES, MESSAGE_PROPERTIES
+from blotter.sources.text import with_leading_fields
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(time_text == MESSAGE_PROPERTIES["occurred_at"], "header")
         .when(F.col("occurred_at").isNull(), "bad_date")
     )
-    split = evaluate_once(lines, "_fields", leading_fields(F.col("line"), len(INCIDENT_COLUMNS)))
+    split = with_leading_fields(lines, "_fields", len(INCIDENT_COLUMNS))
     timed = evaluate_once(split, "occurred_at", parse_export_time(time_text))
     return timed.withColumns(values).select(*lines.columns, *INCIDENT_COLUMNS, reason.alias("reason"))
 

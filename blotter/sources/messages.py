@@ -27,10 +27,10 @@ def _ends_after_first_value(text: Column) -> Column:
     Usually the only closing brace is the last character. Any other text is put in a list in front of a
     seal, which is the second item only if nothing lies between. The seal is the text's own hash.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    ends_at_first_brace = text.startswith("{") & (F.get(F.split(text, r"\}", 2), 1) == "")
     seal = F.xxhash64(text).cast("string")
     second_item = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]")
-    return (text.startswith("{") & ends_at_first_brace) | (second_item == seal)
+    return F.when(ends_at_first_brace, True).otherwise(second_item == seal)
 
 
 def _with_parsed_payload(messages: DataFrame, text: Column, fields: str) -> DataFrame:
@@ -50,10 +50,13 @@ def with_properties(messages: DataFrame) -> DataFrame:
     return parsed.where(_is_parsed()).select(*messages.columns, "_parsed.properties").dropna(subset=["properties"])
 
 
-def classify_messages(messages: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
+def classify_messages(
+    messages: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS, strict: bool = False
+) -> DataFrame:
     """Add incident ``columns`` and the ``reason`` why a message is invalid (null if it is valid).
 
     Asking for fewer columns makes decoding faster; the whole payload is checked in any case.
+    With ``strict`` an invalid message fails the query.
     """
     needed = [column for column in INCIDENT_COLUMNS if column in columns or column in REQUIRED_COLUMNS]
     # Every property is read as text, so that a flag may be true or "true" and an ID 7 or "7".
@@ -67,6 +70,9 @@ def classify_messages(messages: DataFrame, columns: Sequence[str] = INCIDENT_COL
         .when(F.isnull("occurred_at"), "bad_date")
         .when(F.greatest(*(F.isnull(texts[column]) for column in REQUIRED_COLUMNS)), "missing_field")
     )
+    if strict:
+        complaint = F.format_string("message %d is invalid: %s", "message_id", reason)
+        reason = F.when(reason.isNotNull(), F.raise_error(complaint)).cast("string")
     parsed = _with_parsed_payload(messages, F.col("payload"), fields)
     timed = evaluate_once(parsed, "occurred_at", values.pop("occurred_at"))
     return timed.withColumns(values).select(*messages.columns, *columns, reason.alias("reason"))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import epoch_micros
-from blotter.settings import REPLAY_DELIVERIES, REPLAY_DELIVERY_ROWS
+from blotter.functions.clock import epoch_micros, floor_div
+from blotter.schemas import MESSAGE_SCHEMA
+from blotter.settings import REPLAY_BATCH_BYTES
 from blotter.sinks import folders
-from blotter.sources.text import watch_lines
 from blotter.sources.topic import watch_capture
 from blotter.workspace import work_folder
 
@@ -23,52 +23,37 @@ def restore_text_files(lines: DataFrame) -> str:
     return folder
 
 
-def replay_messages(capture: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Deliver captured messages in arrival order, a period at a time, and yield the stream after each.
+def restore_export_files(lines: DataFrame, folder: str) -> None:
+    """Write raw export lines back out as text, a subfolder per ``file_name``, unless ``folder`` exists."""
+    files = lines.select(F.xxhash64("file_name").alias("file"), "line")
+    folders.write_once(lines.sparkSession, folder, files.write.partitionBy("file").text)
 
-    The periods are cut at quantiles of the arrival time, so they are of even size and take no shuffle.
-    """
-
-    def write_deliveries(path: str) -> None:
-        arrival = epoch_micros(F.col("arrived_at"))
-        deliveries = _delivery_count(capture)
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = capture.agg(F.percentile_approx(arrival, shares, 100 * deliveries)).first()[0] or []
-        delivery = F.coalesce(*(F.when(arrival <= end, number) for number, end in enumerate(ends)), F.lit(len(ends)))
-        capture.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
-
-    spark = capture.sparkSession
-    for inbox in _deliver(spark, folder, write_deliveries):
-        yield watch_capture(spark, inbox)
-
-
-def replay_export_files(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Deliver raw export lines as text, whole files at a time, and yield the stream of lines after each."""
 
-    def write_deliveries(path: str) -> None:
-        file = F.xxhash64("file_name")
-        delivery = F.pmod(file, F.lit(_delivery_count(lines)))
-        files = lines.select(delivery.alias("delivery"), F.hex(file).alias("file"), "line")
-        files.write.partitionBy("delivery", "file").text(path)
+def replay_in_arrival_order(spark: SparkSession, capture: str, folder: str) -> Iterator[DataFrame]:
+    """Yield streams to catch up with in turn, such that no message is read before an earlier arrival.
 
-    spark = lines.sparkSession
-    for inbox in _deliver(spark, folder, write_deliveries):
-        yield watch_lines(spark, inbox)
-
-
-def _delivery_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(REPLAY_DELIVERIES.get(spark), math.ceil(rows.count() / REPLAY_DELIVERY_ROWS.get(spark)))
-
-
-def _deliver(spark: SparkSession, folder: str, write_deliveries: Callable[[str], None]) -> Iterator[str]:
-    """Move one delivery after another into an inbox. An interrupted replay goes on where it stopped."""
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    is_new = folders.write_once(spark, waiting, write_deliveries)
-    folders.create(spark, inbox)
-    deliveries = sorted(folders.entries(spark, waiting), key=lambda name: int(name.partition("=")[2]))
-    if not is_new or not deliveries:
-        yield inbox
-    for name in deliveries:
-        folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        yield inbox
+    A capture that fits one micro-batch is streamed where it lies. A larger one is first cut into periods
+    in ``folder``, which are then released one by one. An interrupted replay goes on the way it began.
+    """
+    uncut, waiting, released = (f"{folder}/{name}" for name in ("uncut", "waiting", "released"))
+    periods = math.ceil(folders.size(spark, capture) / REPLAY_BATCH_BYTES.get(spark))
+    if folders.exists(spark, uncut) or (periods <= 1 and not folders.exists(spark, waiting)):
+        folders.create(spark, uncut)
+        yield watch_capture(spark, capture)
+        return
+
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(capture)
+    folders.write_once(spark, waiting, lambda path: _write_periods(messages, periods, path))
+    folders.create(spark, released)
+    yield watch_capture(spark, released)
+    for period in sorted(folders.entries(spark, waiting), key=lambda name: int(name.removeprefix("period="))):
+        folders.move(spark, f"{waiting}/{period}", f"{released}/{period}")
+        yield watch_capture(spark, released)
+
+
+def _write_periods(messages: DataFrame, periods: int, path: str) -> None:
+    """Divide the messages into equally long periods of arrival. That takes no shuffle."""
+    arrival = epoch_micros(F.col("arrived_at"))
+    first, last = messages.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    period = floor_div(arrival - first, (last - first) // periods + 1)
+    messages.withColumn("period", period).write.partitionBy("period").parquet(path)

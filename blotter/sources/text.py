@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.csv_text import split_fields
+from blotter.operators.columns import evaluate_once
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -10,9 +14,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).toDF("line")
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of all files that are in, or later land in, a folder tree."""
     reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.text(folder, recursiveFileLookup=True).toDF("line")
+
+
+def with_leading_fields(lines: DataFrame, name: str, count: int) -> DataFrame:
+    """Add the array ``name`` with each line's first ``count`` CSV fields, or all if it has fewer.
+
+    If those fields end before the first quote, a plain split finds them in a fraction of the time.
+    """
+    sections, unquoted = F.col("_sections"), F.col("_unquoted")
+    is_plain = (F.size(sections) == 1) | ((F.size(sections) % 2 == 1) & (F.size(unquoted) > count))
+    fields = F.when(is_plain, unquoted).otherwise(split_fields(F.col("line")))
+    prepared = lines.withColumn("_sections", F.split("line", '"'))
+    prepared = prepared.withColumn("_unquoted", F.split(sections[0], ",", count + 1))
+    return evaluate_once(prepared, name, F.slice(fields, 1, count)).drop("_sections", "_unquoted")

@@ -42,21 +42,16 @@ def from_broker_records(records: DataFrame, max_parallel_reads: int | None = Non
     )
 
 
-def read_topic(
-    spark: SparkSession,
-    servers: str,
-    topic: str,
-    max_parallel_reads: int | None = None,
-    messages_per_batch: int | None = None,
+def read_broker_records(
+    spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a live topic. Needs the ``spark-sql-kafka-0-10`` package."""
-    records = spark.readStream.format("kafka").options(**topic_options(servers, topic, messages_per_batch)).load()
-    return from_broker_records(records, max_parallel_reads)
+    """Stream the raw records of a live topic. Needs the ``spark-sql-kafka-0-10`` package."""
+    return spark.readStream.format("kafka").options(**topic_options(servers, topic, messages_per_batch)).load()
 
 
-def watch_capture(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_capture(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of captured messages that are in, or later land in, a folder tree, oldest first."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -12,15 +12,14 @@ from blotter.functions.clock import MICROS_PER_HOUR, floor_div, micros_between
 from blotter.operators.runs import merge_runs, run_fragments
 from blotter.sinks.table import StoredTable
 from blotter.sources.messages import valid_messages
-from blotter.sources.tables import read_table
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import MessageJob
 from blotter.streaming.lateness import ALLOWED_LATENESS
 
 _ONE_DAY = timedelta(hours=24)
 _RUN_SCHEMA = "first_at timestamp_ntz, last_at timestamp_ntz"
 
 
-class BlockBursts(StreamJob):
+class BlockBursts(MessageJob):
     """Runs of ``fewest`` or more reports on a block, each at most ``gap`` after the one before.
 
     The stored table keeps the shorter runs too, since a late message may join them into a burst.
@@ -55,10 +54,10 @@ class BlockBursts(StreamJob):
 
 def stream_block_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track bursts of reports on one block, joining bursts when a late message bridges them."""
-    return BlockBursts(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return BlockBursts(spark, output).replay(data_dir)
 
 
-class FeedSilences(StreamJob):
+class FeedSilences(MessageJob):
     """The times when a sender was silent for more than ``gap``. Any message, valid or not, is a sign of life.
 
     The job keeps each sender's runs of activity; a silence is what lies between two. One that has not
@@ -95,4 +94,4 @@ class FeedSilences(StreamJob):
 
 def stream_feed_silences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report senders that fell silent for over a day, since a missing feed looks like a fall in incidents."""
-    return FeedSilences(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return FeedSilences(spark, output).replay(data_dir)

@@ -14,10 +14,10 @@ from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.codes import usable_editions, with_edition_in_force
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import MessageJob
 
 
-class CountsByEdition(StreamJob):
+class CountsByEdition(MessageJob):
     """Incidents, index offenses and unknown codes per district, under the edition in force on the day of arrival.
 
     ``read_edition_lines`` is called for every micro-batch and gives the lines of all editions published
@@ -54,4 +54,4 @@ class CountsByEdition(StreamJob):
 def stream_code_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the stream under changing editions of the code file, keeping the last good one when one is faulty."""
     job = CountsByEdition(spark, lambda: read_table(spark, data_dir, "offense_code_editions"), output)
-    return job.replay(read_table(spark, data_dir, "incident_messages"))
+    return job.replay(data_dir)

@@ -11,7 +11,6 @@ from blotter.functions.clock import day_of
 from blotter.operators.windows import SEVEN_DAYS_DAILY
 from blotter.schemas import ARRIVAL_ORDER, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.messages import invalid_messages, valid_messages
-from blotter.sources.tables import read_table
 from blotter.streaming.job import AppendJob
 from blotter.streaming.lateness import ALLOWED_LATENESS
 
@@ -27,7 +26,7 @@ class DecodedIncidents(AppendJob):
 
 def stream_decode_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the JSON message stream into a typed incident table."""
-    return DecodedIncidents(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return DecodedIncidents(spark, output).replay(data_dir)
 
 
 class DeadLetters(AppendJob):
@@ -41,7 +40,7 @@ class DeadLetters(AppendJob):
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the messages that cannot be decoded in a dead-letter table, instead of stopping the stream."""
-    return DeadLetters(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return DeadLetters(spark, output).replay(data_dir)
 
 
 class LateMessages(AppendJob):
@@ -69,4 +68,4 @@ class LateMessages(AppendJob):
 
 def stream_late_message_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the messages that came too late for some of their windows, which the district report drops silently."""
-    return LateMessages(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return LateMessages(spark, output).replay(data_dir)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.clock import day_of
+from blotter.functions.clock import day_of, to_instant
 from blotter.functions.labels import text_digest
 from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.messages import valid_messages
-from blotter.sources.tables import read_table
-from blotter.streaming.job import StreamJob, computed_once
-from blotter.streaming.lateness import ALLOWED_LATENESS, EXPIRY, with_arrival_watermark, with_expiry
+from blotter.streaming.job import MessageJob, computed_once
+from blotter.streaming.lateness import ALLOWED_LATENESS, EXPIRY, PARTITION_LAG, with_arrival_watermark, with_expiry
+
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -28,13 +29,22 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_first").drop("_is_first")
 
 
-class DeduplicatedCounts(StreamJob):
+class DeduplicatedCounts(MessageJob):
     """Reports and arrests per day and district, where messages with the same payload text are one report.
 
     A message that arrives ``lateness`` or more after its time is dropped. Its payload is remembered just
     that long, so every copy is recognized however far apart they come, and the state stays bounded.
     """
 
+    needs_arrival_order = True
+    # There is a row of state per report, which is more than the executors' heaps can hold.
+    settings = {
+        **MessageJob.settings,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
     def __init__(self, spark: SparkSession, output: str | None = None, lateness: timedelta = ALLOWED_LATENESS) -> None:
         super().__init__(spark, output)
         self._lateness = lateness
@@ -42,22 +52,24 @@ class DeduplicatedCounts(StreamJob):
         self._counts = StoredTable(spark, f"{self.output}/counts", schema, summed_by("incident_date", "district"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = with_arrival_watermark(stream, self._lateness).withColumn("report", text_digest("payload"))
-        timely = valid_messages(messages, ["occurred_at", "district", "arrest"]).where(
-            F.col("arrived_at") < F.col("occurred_at") + F.lit(self._lateness)
-        )
-        reports = with_expiry(timely, "occurred_at").select(
+        messages = with_arrival_watermark(stream, self._lateness + PARTITION_LAG)
+        named = messages.withColumn("report", text_digest("payload"))
+        is_timely = F.col("arrived_at") < F.col("occurred_at") + F.lit(self._lateness)
+        timely = valid_messages(named, ["occurred_at", "district", "arrest"]).where(is_timely)
+        reports = with_expiry(timely, to_instant(F.col("occurred_at"))).select(
             "report", EXPIRY, day_of("occurred_at").alias("incident_date"), "district", "arrest"
         )
-        new_reports = first_sightings(reports).select(
-            "incident_date", "district", F.lit(1).alias("reports"), F.col("arrest").cast("int").alias("arrests")
-        )
-        return {"counts": new_reports.writeStream.outputMode("update").foreachBatch(computed_once(self._counts.update))}
+        return {"counts": first_sightings(reports).writeStream.outputMode("update").foreachBatch(self._count)}
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _count(self, new_reports: DataFrame, batch_id: int) -> None:
+        days = new_reports.groupBy("incident_date", "district")
+        with computed_once(days.agg(F.count("*").alias("reports"), F.count_if("arrest").alias("arrests"))) as counts:
+            self._counts.update(counts, batch_id)
+
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count reports per day and district without the redeliveries and retries that inflate the district report."""
-    return DeduplicatedCounts(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return DeduplicatedCounts(spark, output).replay(data_dir)

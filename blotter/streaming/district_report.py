@@ -8,84 +8,147 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.measures import COUNTER_SCHEMA, COUNTERS, MEASURED_COLUMNS, RATE_SCHEMA
-from blotter.functions.measures import count_incidents, rates, report_line
+from blotter.functions import measures
+from blotter.functions.clock import from_instant
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
+from blotter.schemas import INCIDENT_TYPES, MESSAGE_SCHEMA
 from blotter.sinks import folders
 from blotter.sinks.table import StoredTable
 from blotter.sinks.text import write_per_window
 from blotter.sources.codes import load_codes, with_index_code
-from blotter.sources.messages import valid_messages
+from blotter.sources.messages import classify_messages, valid_messages
 from blotter.sources.tables import read_table
-from blotter.streaming.decoding import DeadLetters
-from blotter.streaming.job import AppendJob, StreamJob, computed_once
-from blotter.streaming.lateness import ALLOWED_LATENESS, EXPIRY, in_open_windows, window_closes
-from blotter.streaming.lateness import with_arrival_watermark, with_expiry
+from blotter.sources.topic import from_broker_records
+from blotter.streaming.job import EMPTY_BATCHES, AppendJob, MessageJob, computed_once
+from blotter.streaming.lateness import (
+    ALLOWED_LATENESS,
+    EXPIRY,
+    PARTITION_LAG,
+    in_open_windows,
+    with_arrival_watermark,
+    with_expiry,
+)
 
 REPORT_GROUP = ("window_start", "window_end", "district")
 REPORT_GROUP_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, district string"
 
+_MEASURED_SCHEMA = ", ".join(f"{column} {INCIDENT_TYPES[column]}" for column in measures.MEASURED_COLUMNS)
+_INTAKE_SCHEMA = f"{MESSAGE_SCHEMA}, {_MEASURED_SCHEMA}, reason string, verdict string"
 
-def window_counters(messages: DataFrame, codes: DataFrame, windows: SlidingWindows, lateness: timedelta) -> DataFrame:
-    """The report's counters as a streaming aggregate, with one row of state per open window and district."""
-    incidents = with_index_code(valid_messages(with_arrival_watermark(messages, lateness), MEASURED_COLUMNS), codes)
-    windowed = with_expiry(in_open_windows(incidents, windows, lateness), "window_end")
-    return windowed.groupBy(EXPIRY, *REPORT_GROUP).agg(*count_incidents()).drop(EXPIRY)
 
+def window_counters(incidents: DataFrame, codes: DataFrame, windows: SlidingWindows, lateness: timedelta) -> DataFrame:
+    """The report's counters over decoded messages with an arrival watermark.
 
-class DistrictReport(StreamJob):
+    This is a streaming aggregate with one row of state per open window and district.
+    """
+    counted = with_index_code(incidents, codes).withColumns(measures.incident_counters())
+    windowed = with_expiry(in_open_windows(counted, windows, lateness, as_instants=True), F.col("window_end"))
+    totals = windowed.groupBy(EXPIRY, "district").agg(*measures.add_counters())
+    end = from_instant(F.col(EXPIRY))
+    bounds = {"window_start": end - F.lit(windows.size), "window_end": end}
+    return totals.withColumns(bounds).select(*REPORT_GROUP, *measures.COUNTERS)
+
+
+class DistrictReport(MessageJob):
     """The running report. Whenever messages change a window, its full totals are emitted again.
 
-    In ``output``, ``lines/batch=N/window=W`` holds the report lines that micro-batch N changed,
-    ``totals`` the current counters and ``quarantine/table`` the invalid messages.
+    One query reads and decodes the source, once, and a second aggregates what the first has written.
+    In ``output``:
+
+    - ``lines/batch=N/window=W`` holds the report lines that micro-batch N changed,
+    - ``totals`` the current counters,
+    - ``intake/verdict=valid`` the few decoded columns that the report needs, and
+    - ``intake/verdict=quarantined`` the invalid messages. With ``strict`` such a message stops the job instead.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         codes: DataFrame,
         output: str | None = None,
         windows: SlidingWindows = SEVEN_DAYS_DAILY,
         lateness: timedelta = ALLOWED_LATENESS,
+        strict: bool = False,
     ) -> None:
         super().__init__(codes.sparkSession, output)
-        self._codes, self._windows, self._lateness = codes, windows, lateness
-        schema = f"{REPORT_GROUP_SCHEMA}, {COUNTER_SCHEMA}"
+        self._codes, self._windows, self._lateness, self._strict = codes, windows, lateness, strict
+        self._intake = f"{self.output}/intake"
+        schema = f"{REPORT_GROUP_SCHEMA}, {measures.COUNTER_SCHEMA}"
         self._totals = StoredTable(self.spark, f"{self.output}/totals", schema, self._keep_latest)
-        self.quarantine = DeadLetters(self.spark, f"{self.output}/quarantine")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        counters = window_counters(stream, self._codes, self._windows, self._lateness)
-        return {
-            "report": counters.writeStream.outputMode("update").foreachBatch(computed_once(self._emit)),
-            "quarantine": self.quarantine.writers(stream)["table"],
-        }
+        return {"intake": self._take_in(stream), "report": self._aggregate_intake()}
 
     def read(self) -> DataFrame:
-        return self._totals.read().select(*REPORT_GROUP, *rates())
-
-    def _emit(self, changed: DataFrame, batch_id: int) -> None:
-        report = changed.select(*REPORT_GROUP, *rates())
-        lines = f"{self.output}/lines/batch={batch_id}"
-        folders.write_once(self.spark, lines, lambda path: write_per_window(report, report_line(), path))
-        self._totals.append(changed, batch_id)
+        return self._totals.read().select(*REPORT_GROUP, *measures.rates())
+
+    def read_quarantine(self) -> DataFrame:
+        """The invalid messages so far, with their place in the topic and the reason."""
+        intake = self.spark.read.schema(_INTAKE_SCHEMA).parquet(self._intake)
+        columns = ["message_id", "topic_partition", "partition_offset", "reason", "payload"]
+        return intake.where(F.col("verdict") == "quarantined").select(*columns)
+
+    def _take_in(self, messages: DataFrame) -> DataStreamWriter:
+        is_invalid = F.isnotnull("reason")
+        judged = classify_messages(messages, measures.MEASURED_COLUMNS, self._strict).withColumns(
+            {
+                "payload": F.when(is_invalid, F.col("payload")),
+                "verdict": F.when(is_invalid, "quarantined").otherwise("valid"),
+            }
+        )
+        return judged.writeStream.format("parquet").partitionBy("verdict").option("path", self._intake)
+
+    def _aggregate_intake(self) -> DataStreamWriter:
+        folders.create(self.spark, self._intake)
+        valid = self.spark.readStream.schema(_INTAKE_SCHEMA).parquet(self._intake).where(F.col("verdict") == "valid")
+        incidents = with_arrival_watermark(valid, self._lateness + PARTITION_LAG)
+        counters = window_counters(incidents, self._codes, self._windows, self._lateness)
+        return counters.writeStream.outputMode("update").foreachBatch(self._emit)
+
+    def _emit(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as changed:
+            report = changed.select(*REPORT_GROUP, *measures.rates())
+            lines = f"{self.output}/lines/batch={batch_id}"
+            folders.write_once(self.spark, lines, lambda path: write_per_window(report, measures.report_line(), path))
+            self._totals.append(changed, batch_id)
 
     @staticmethod
     def _keep_latest(emissions: DataFrame) -> DataFrame:
         # Counters only grow, so the greatest are the latest.
-        return emissions.groupBy(*REPORT_GROUP).agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
+        return emissions.groupBy(*REPORT_GROUP).agg(*(F.max(counter).alias(counter) for counter in measures.COUNTERS))
 
 
 def stream_district_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the messages, add index codes, and keep seven-day totals and rates per district in report files."""
     codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
-    return DistrictReport(codes, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return DistrictReport(codes, output).replay(data_dir)
+
+
+def report_on_topic(
+    report: DistrictReport, records: DataFrame, max_parallel_reads: int | None = None, interval: str | None = None
+) -> DataFrame:
+    """Run the report on a broker's records, with at most ``max_parallel_reads`` tasks reading at a time.
+
+    It keeps running if there is an ``interval``. Otherwise it catches up and returns the current figures.
+    """
+    report.run(from_broker_records(records, max_parallel_reads), interval)
+    return report.read()
 
 
 class ClosedWindows(AppendJob):
-    """The final figures: a window's rows are appended once, when arrivals pass its ``closed_at``."""
+    """The final figures: a window's rows are appended once, when arrivals pass its ``closed_at``.
+
+    Any message moves the clock, also an invalid one.
+    """
 
-    emits_on_watermark = True
-    schema = f"window_start timestamp_ntz, window_end timestamp_ntz, closed_at timestamp_ntz, district string, {RATE_SCHEMA}"
+    needs_arrival_order = True
+    # A window is emitted in the micro-batch after the one that closed it, even if no message follows.
+    settings = {EMPTY_BATCHES: "true"}
+    schema = (
+        "window_start timestamp_ntz, window_end timestamp_ntz, closed_at timestamp_ntz, district string, "
+        + measures.RATE_SCHEMA
+    )
 
     def __init__(
         self,
@@ -98,11 +161,13 @@ class ClosedWindows(AppendJob):
         self._codes, self._windows, self._lateness = codes, windows, lateness
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        counters = window_counters(messages, self._codes, self._windows, self._lateness)
-        return counters.select(*REPORT_GROUP, window_closes(self._lateness).alias("closed_at"), *rates())
+        incidents = valid_messages(with_arrival_watermark(messages, self._lateness), measures.MEASURED_COLUMNS)
+        counters = window_counters(incidents, self._codes, self._windows, self._lateness)
+        closed_at = F.col("window_end") + F.lit(self._lateness)
+        return counters.select(*REPORT_GROUP, closed_at.alias("closed_at"), *measures.rates())
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each district's seven-day figures once, when no late message can change them any more."""
     codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
-    return ClosedWindows(codes, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return ClosedWindows(codes, output).replay(data_dir)

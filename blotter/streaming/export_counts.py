@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.plans.reports.hour_and_school import count_hours_and_schools
+from blotter.settings import REPLAY_BATCH_BYTES
 from blotter.sinks.table import StoredTable
 from blotter.sources.export import accepted_lines
-from blotter.sources.replay import replay_export_files
+from blotter.sources.replay import restore_export_files
 from blotter.sources.tables import read_table
+from blotter.sources.text import watch_lines
 from blotter.streaming.job import StreamJob, computed_once
 
 
@@ -23,18 +25,20 @@ class ExportCounts(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         counts = count_hours_and_schools(accepted_lines(stream))
-        return {"counts": counts.writeStream.outputMode("complete").foreachBatch(computed_once(self._counts.replace))}
+        return {"counts": counts.writeStream.outputMode("complete").foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def replay(self, capture: DataFrame) -> DataFrame:
-        """Let stored export lines land in a folder as text files, a few files at a time."""
-        for stream in replay_export_files(capture, f"{self.output}/replay"):
-            self.run(stream)
-        return self.read()
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as counts:
+            self._counts.replace(counts, batch_id)
 
 
 def stream_export_folder_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the hour and school counts current as new export files land in a folder."""
-    return ExportCounts(spark, output).replay(read_table(spark, data_dir, "incident_lines"))
+    job = ExportCounts(spark, output)
+    inbox = f"{job.output}/inbox"
+    restore_export_files(read_table(spark, data_dir, "incident_lines"), inbox)
+    job.catch_up(watch_lines(spark, inbox, REPLAY_BATCH_BYTES.get(spark)))
+    return job.read()

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.sources.replay import replay_messages
+from blotter.settings import REPLAY_BATCH_BYTES
+from blotter.sources.replay import replay_in_arrival_order
+from blotter.sources.tables import table_path
+from blotter.sources.topic import watch_capture
 from blotter.workspace import work_folder
 
-_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class StreamJob(ABC):
@@ -22,8 +26,8 @@ class StreamJob(ABC):
     of the micro-batch, so a batch that Spark runs again after a failure takes effect once.
     """
 
-    # Whether a moving watermark alone produces output. If not, no micro-batch is spent on it.
-    emits_on_watermark = False
+    # Spark settings of the job's queries. Most jobs have nothing to emit in a micro-batch without input.
+    settings: ClassVar[Mapping[str, str]] = {EMPTY_BATCHES: "false"}
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         self.spark = spark
@@ -31,42 +35,70 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, still without trigger and checkpoint."""
+        """The job's queries by name, still without trigger and checkpoint. One may read what an earlier one writes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Run a micro-batch every ``interval``, like "1 minute". Without one, catch up and then stop."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _setting(stream.sparkSession, _EMPTY_BATCHES_SETTING, str(self.emits_on_watermark).lower()):
-            return [
-                writer.trigger(**trigger).option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all input that is there now, and stop."""
+        for name, writer in self.writers(stream).items():
+            with self._started(name, writer.trigger(availableNow=True)) as query:
+                query.awaitTermination()
+
+    @contextmanager
+    def running(self, stream: DataFrame, interval: str) -> Iterator[list[StreamingQuery]]:
+        """Run a micro-batch every ``interval``, like "1 minute", until the ``with`` block is left."""
+        with ExitStack() as stack:
+            yield [
+                stack.enter_context(self._started(name, writer.trigger(processingTime=interval)))
                 for name, writer in self.writers(stream).items()
             ]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Start the job and wait for it. If one of its queries fails, the others are stopped."""
-        running = self.start(stream, interval)
+        """Keep running until a query fails or is stopped. Without an ``interval``, only catch up."""
+        if interval is None:
+            self.catch_up(stream)
+            return
+        with self.running(stream, interval) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+    @contextmanager
+    def _started(self, name: str, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+        with _session_settings(self.spark, self.settings):
+            query = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            yield query
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
-    def replay(self, capture: DataFrame) -> DataFrame:
-        """Stream stored messages through the job in arrival order, resuming it for each period."""
-        for stream in replay_messages(capture, f"{self.output}/replay"):
-            self.run(stream)
+
+class MessageJob(StreamJob):
+    """A job on the incident topic, as ``from_broker_records`` or ``watch_capture`` give it."""
+
+    # Whether the result is only right if micro-batches follow each other in arrival order.
+    needs_arrival_order: ClassVar[bool] = False
+
+    def replay(self, data_dir: str) -> DataFrame:
+        """Stream a dataset's stored messages through the job, and return what arrival order would have given.
+
+        The messages may be stored in any order. They are put in order only for a job that needs it.
+        """
+        capture = table_path(data_dir, "incident_messages")
+        if self.needs_arrival_order:
+            for stream in replay_in_arrival_order(self.spark, capture, f"{self.output}/replay"):
+                self.catch_up(stream)
+        else:
+            self.catch_up(watch_capture(self.spark, capture, REPLAY_BATCH_BYTES.get(self.spark)))
         return self.read()
 
 
-class AppendJob(StreamJob):
+class AppendJob(MessageJob):
     """A job that only appends to one Parquet table, which Spark's file sink does exactly once."""
 
-    schema: str
+    schema: ClassVar[str]
 
     @abstractmethod
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -79,29 +111,32 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet(f"{self.output}/table")
 
 
-def computed_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a ``foreachBatch`` function so that the batch is computed once, in full, before it is used.
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a micro-batch once, in full, and keep it for the ``with`` block.
 
-    This serves functions that read their batch several times. After a stateful step it is required:
-    the step saves its state only when its output is read, and a repeated batch may have nothing to write.
+    This serves code that reads its batch several times. After a stateful step it is required: the step
+    saves its state only when its output is read, and a repeated batch may have nothing left to write.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return apply_cached
+    batch.persist()
+    try:
+        batch.write.format("noop").mode("overwrite").save()
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

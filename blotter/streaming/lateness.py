@@ -20,28 +20,35 @@ from blotter.operators.windows import SlidingWindows, duration
 
 ALLOWED_LATENESS = timedelta(days=365)
 
+# While a backlog is read, one partition of the topic may lag behind another. State is kept this much longer for it.
+PARTITION_LAG = timedelta(days=7)
+
 EXPIRY = "expiry"
 _CLOCK = "arrival_clock"
 
 
-def window_closes(lateness: timedelta) -> Column:
-    return F.col("window_end") + F.lit(lateness)
-
+def in_open_windows(
+    incidents: DataFrame, windows: SlidingWindows, lateness: timedelta, as_instants: bool = False
+) -> DataFrame:
+    """Repeat each decoded message for the windows that hold it and were still open when it arrived.
 
-def in_open_windows(incidents: DataFrame, windows: SlidingWindows, lateness: timedelta) -> DataFrame:
-    """Repeat each decoded message for the windows that hold it and were still open when it arrived."""
-    return windows.assign(incidents, "occurred_at").where(F.col("arrived_at") < window_closes(lateness))
+    The window bounds are clock times or, with ``as_instants``, the instants that a watermark needs.
+    """
+    times = {"_occurred": F.col("occurred_at"), "_closed_until": F.col("arrived_at") - F.lit(lateness)}
+    if as_instants:
+        times = {name: to_instant(time) for name, time in times.items()}
+    windowed = windows.assign(incidents.withColumns(times), "_occurred")
+    return windowed.where(F.col("window_end") > F.col("_closed_until")).drop(*times)
 
 
-def with_arrival_watermark(messages: DataFrame, lateness: timedelta) -> DataFrame:
-    """Keep the watermark ``lateness`` behind the latest arrival. Apply it before any message is filtered out."""
-    return messages.withColumn(_CLOCK, to_instant(F.col("arrived_at"))).withWatermark(_CLOCK, duration(lateness))
+def with_arrival_watermark(messages: DataFrame, delay: timedelta) -> DataFrame:
+    """Keep the watermark ``delay`` behind the latest arrival."""
+    return messages.withColumn(_CLOCK, to_instant(F.col("arrived_at"))).withWatermark(_CLOCK, duration(delay))
 
 
-def with_expiry(rows: DataFrame, time: str) -> DataFrame:
-    """Add the column ``EXPIRY``: state grouped by it is finalized once the watermark reaches ``time``.
+def with_expiry(rows: DataFrame, instant: Column) -> DataFrame:
+    """Add the column ``EXPIRY``: state grouped by it is finalized once the watermark reaches ``instant``.
 
     Spark compares the watermark with the column that carries its metadata, so that is handed over.
     """
-    expiry = to_instant(F.col(time)).alias(EXPIRY, metadata=rows.schema[_CLOCK].metadata)
-    return rows.select("*", expiry).drop(_CLOCK)
+    return rows.select("*", instant.alias(EXPIRY, metadata=rows.schema[_CLOCK].metadata)).drop(_CLOCK)

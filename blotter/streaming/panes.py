@@ -18,14 +18,14 @@ from blotter.sources.codes import load_codes, with_index_code
 from blotter.sources.messages import classify_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
-from blotter.streaming.job import StreamJob, computed_once
+from blotter.streaming.job import MessageJob, computed_once
 from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
 
 # What accumulates in a group: the report's counters and the number of panes emitted.
 _RUNNING = (*measures.COUNTERS, "panes")
 
 
-class ReportPanes(StreamJob):
+class ReportPanes(MessageJob):
     """Per window and district, an ON_TIME pane when arrivals pass its end and a LATE pane per later message.
 
     Every pane holds the full totals so far. A streaming aggregate emits once per micro-batch, which is
@@ -33,6 +33,8 @@ class ReportPanes(StreamJob):
     district. The late panes of a batch are running totals that start from there.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         codes: DataFrame,
@@ -57,11 +59,15 @@ class ReportPanes(StreamJob):
             F.when(F.isnull("reason"), F.col("occurred_at")).alias("occurred_at"),
             *(value.alias(counter) for counter, value in measures.incident_counters().items()),
         )
-        return {"panes": arrivals.writeStream.foreachBatch(computed_once(self._emit))}
+        return {"panes": arrivals.writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
         return self._panes.read()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as arrivals:
+            self._emit(arrivals, batch_id)
+
     def _emit(self, arrivals: DataFrame, batch_id: int) -> None:
         stored = self._state.read(before=batch_id).select(*REPORT_GROUP, "closing.*")
         # A live topic can hand over a punctual message after later ones have ended its window. It is then late.
@@ -115,4 +121,4 @@ def _late_panes(state: DataFrame, late: DataFrame) -> DataFrame:
 def stream_report_panes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The report's whole history: a pane when a window ends, then a full updated pane per late message."""
     codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
-    return ReportPanes(codes, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return ReportPanes(codes, output).replay(data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,12 +14,12 @@ from blotter.sinks.table import StoredTable
 from blotter.sources.codes import with_index_code
 from blotter.sources.messages import incident_revisions
 from blotter.sources.tables import read_table
-from blotter.streaming.job import StreamJob, computed_once
+from blotter.streaming.job import MessageJob, computed_once
 
 _ARRIVAL_SCHEMA = "message_id bigint, arrived_at timestamp_ntz"
 
 
-class CurrentIncidents(StreamJob):
+class CurrentIncidents(MessageJob):
     """A table with the latest version of every incident, and when the incident was first heard of.
 
     A micro-batch writes only its own winners. The table merges them with older rows as it is compacted
@@ -45,10 +45,10 @@ class CurrentIncidents(StreamJob):
 
 def stream_upsert_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table with the current version of every incident, upserted from the message stream."""
-    return CurrentIncidents(spark, output).replay(read_table(spark, data_dir, "incident_messages"))
+    return CurrentIncidents(spark, output).replay(data_dir)
 
 
-class CorrectedDailyRates(StreamJob):
+class CorrectedDailyRates(MessageJob):
     """Daily district rates in which each incident counts once, in its latest version.
 
     ``versions`` remembers what each incident has added. A revision takes exactly that back from
@@ -73,29 +73,31 @@ class CorrectedDailyRates(StreamJob):
             "district",
             *(value.alias(counter) for counter, value in measures.incident_counters().items()),
         )
-        return {"totals": revisions.writeStream.foreachBatch(computed_once(self._correct))}
+        return {"totals": revisions.writeStream.foreachBatch(self._correct)}
 
     def read(self) -> DataFrame:
         return self._totals.read().select(*self._GROUP, *measures.rates())
 
     def _correct(self, revisions: DataFrame, batch_id: int) -> None:
-        stored = self._versions.read_unmerged(before=batch_id).join(revisions.select("id").distinct(), "id", "left_semi")
-        versions = stored.withColumn("is_stored", F.lit(True)).unionByName(revisions, allowMissingColumns=True)
-        version = F.struct(*ARRIVAL_ORDER, *self._GROUP, *measures.COUNTERS)
-
-        def signed(latest: Column, sign: int) -> Column:
-            return latest.withField("sign", F.lit(sign))
-
-        entries = F.array(signed(F.max(F.when(F.col("is_stored"), version)), -1), signed(F.max(version), 1))
-        changes = (
-            versions.groupBy("id")
-            .agg(entries.alias("entries"))
-            .select(F.inline("entries"))
-            .dropna(subset=["sign"])
-            .select(*self._GROUP, *((F.col("sign") * F.col(counter)).alias(counter) for counter in measures.COUNTERS))
+        with computed_once(self._keep_latest(revisions)) as winners:
+            added = winners.select(*self._GROUP, *measures.COUNTERS)
+            superseded = self._superseded(self._versions.read_unmerged(before=batch_id), winners)
+            taken_back = superseded.withColumns({counter: -F.col(counter) for counter in measures.COUNTERS})
+            self._totals.update(added.unionByName(taken_back), batch_id)
+            self._versions.append(winners, batch_id)
+
+    @classmethod
+    def _superseded(cls, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """For each incident that was known before the micro-batch, the earlier of its stored and its new version."""
+        counted = [*cls._GROUP, *measures.COUNTERS]
+        version = F.struct(*ARRIVAL_ORDER, *counted)
+        return (
+            stored.select("id", version.alias("stored"))
+            .join(winners.select("id", version.alias("new")), "id")
+            .groupBy("id")
+            .agg(F.max(F.least("stored", "new")).alias("earlier"))
+            .select(*(f"earlier.{column}" for column in counted))
         )
-        self._totals.update(changes, batch_id)
-        self._versions.append(revisions, batch_id)
 
     @staticmethod
     def _keep_latest(versions: DataFrame) -> DataFrame:
@@ -109,4 +111,4 @@ class CorrectedDailyRates(StreamJob):
 def stream_corrected_daily_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily district rates current when revisions change an incident's flags, code, day or district."""
     job = CorrectedDailyRates(read_table(spark, data_dir, "offense_codes"), output)
-    return job.replay(read_table(spark, data_dir, "incident_messages"))
+    return job.replay(data_dir)

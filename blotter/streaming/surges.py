@@ -17,7 +17,7 @@ from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
-from blotter.streaming.job import StreamJob, computed_once
+from blotter.streaming.job import MessageJob, computed_once
 from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
 
 
@@ -34,13 +34,14 @@ def surge_thresholds(archive: DataFrame, factor: Fraction = Fraction(3, 2), leas
     return districts.select("district", F.greatest(threshold, F.lit(least)).alias("threshold"))
 
 
-class SurgeAlerts(StreamJob):
+class SurgeAlerts(MessageJob):
     """One alert per window and district, timed by the message with which its count reached the threshold.
 
     The thresholds are stored when the job is first set up, so that a restart cannot move them and
     repeat an alert. Only the groups that cross in a micro-batch have their arrivals put in order.
     """
 
+    needs_arrival_order = True
     _GROUP = (*REPORT_GROUP, "threshold")
 
     def __init__(self, thresholds: DataFrame, output: str | None = None) -> None:
@@ -54,17 +55,23 @@ class SurgeAlerts(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         incidents = valid_messages(stream, ["occurred_at", "district"]).select("arrived_at", "occurred_at", "district")
         watched = lookup(incidents, self._thresholds.read(), ["district"], "inner")
-        return {"alerts": watched.writeStream.foreachBatch(computed_once(self._alert))}
+        return {"alerts": watched.writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _alert(self, incidents: DataFrame, batch_id: int) -> None:
-        arrivals = in_open_windows(incidents, SEVEN_DAYS_DAILY, ALLOWED_LATENESS)
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as incidents:
+            arrivals = in_open_windows(incidents, SEVEN_DAYS_DAILY, ALLOWED_LATENESS)
+            self._count(arrivals, batch_id)
+            self._alert(arrivals, batch_id)
+
+    def _count(self, arrivals: DataFrame, batch_id: int) -> None:
         stored = self._counts.read(before=batch_id).withColumn("earlier", F.col("messages"))
         added = arrivals.select(*self._GROUP, F.lit(0).alias("earlier"), F.lit(1).alias("messages"))
         self._counts.replace(summed_by(*self._GROUP)(stored.unionByName(added)), batch_id)
 
+    def _alert(self, arrivals: DataFrame, batch_id: int) -> None:
         threshold = F.col("threshold")
         crossing = (
             self._counts.read(before=batch_id + 1)
@@ -81,4 +88,4 @@ class SurgeAlerts(StreamJob):
 def stream_surge_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert once when a district's running seven-day count passes one and a half times its usual week."""
     job = SurgeAlerts(surge_thresholds(read_table(spark, data_dir, "incidents")), output)
-    return job.replay(read_table(spark, data_dir, "incident_messages"))
+    return job.replay(data_dir)
