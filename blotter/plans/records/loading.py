@@ -1,14 +1,16 @@
-"""Loading the CSV export. Every line ends up in exactly one of the two tables."""
+"""Loading the CSV export. Every line is either loaded or rejected."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.csv_text import quotes_balance
 from blotter.schemas import INCIDENT_COLUMNS
 from blotter.sinks.parquet import write_table
 from blotter.sources.export import accepted_lines, rejected_lines
 from blotter.sources.tables import read_table
-from blotter.workspace import work_folder
+from blotter.workspace import checkpoint, work_folder
 
 
 def load_incident_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,3 +24,20 @@ def rejected_incident_lines(spark: SparkSession, data_dir: str, output: str | No
     rejected = rejected_lines(read_table(spark, data_dir, "incident_lines"))
     quarantine = rejected.select("line_id", "file_name", "reason", "field_count", "line")
     return write_table(quarantine, output or work_folder(spark, "rejected-lines"))
+
+
+def rejoin_broken_records(lines: DataFrame) -> DataFrame:
+    """The incidents whose record was broken in two by a line break inside quotes, under their first ``line_id``.
+
+    Both halves are rejected lines with an open quote, and they follow each other in one file. They are
+    joined by a space and must then be accepted like any other line.
+    """
+    halves = checkpoint(rejected_lines(lines.where(~quotes_balance(F.col("line")))).select(*lines.columns))
+    tails = halves.select("file_name", (F.col("line_id") - 1).alias("line_id"), F.col("line").alias("tail"))
+    whole = F.concat_ws(" ", "line", "tail").alias("line")
+    return accepted_lines(halves.join(tails, ["line_id", "file_name"]).select("line_id", whole))
+
+
+def recover_broken_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the incidents that the reports drop because their record runs over two lines of the export."""
+    return rejoin_broken_records(read_table(spark, data_dir, "incident_lines"))

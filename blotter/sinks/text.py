@@ -25,3 +25,8 @@ def write_per_window(report: DataFrame, line: Column, path: str) -> None:
         .write.partitionBy("window")
         .text(path)
     )
+
+
+def write_json_rows(rows: DataFrame, path: str) -> None:
+    """Write any result as text, one JSON object per row. Sorted rows keep their order across the files."""
+    rows.write.json(path, ignoreNullFields=False)
