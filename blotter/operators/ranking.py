@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Each key's last row in ``order``, whole. Columns named in ``aggregates`` are computed over all its rows."""
     others = [column for column in rows.columns if column != key and column not in aggregates]
     return (

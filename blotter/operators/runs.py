@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators.windows import duration
 
 
-def run_fragments(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **counts: Column) -> DataFrame:
+def run_fragments(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, /, **counts: Column) -> DataFrame:
     """Reduce events to one short run per key and slot of time. A slot is one gap long, so no run breaks in it."""
     return (
         events.groupBy(*keys, F.window(time, duration(gap))["start"].alias("_slot"))
