@@ -18,6 +18,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 # The time in export lines, like 01/31/2023 09:05:00 PM. All numbers but the year may have one digit.
 _EXPORT_TIME_SHAPE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:0?[1-9]|1[0-2]):\d\d?:\d\d?) [AaPp][Mm]\z"
+_PADDED_EXPORT_TIME_LENGTH = len("01/31/2023 09:05:00 PM")
 
 # The time in messages, like 2023-01-31 21:05:00.
 _MESSAGE_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -75,9 +76,14 @@ def month_of(column: str) -> Column:
 def parse_export_time(text: Column) -> Column:
     """The time of an export line, or null unless ``text`` is a real time and nothing else.
 
-    Putting the year first and casting takes half as long as parsing with the pattern ``M/d/yyyy h:m:s a``.
+    Putting the year first and casting takes a fraction of the time of parsing with the pattern ``M/d/yyyy h:m:s a``.
     """
-    as_written = F.regexp_replace(text, _EXPORT_TIME_SHAPE, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    month, day, year, clock = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4), text.substr(11, 9)
+    as_written = (
+        F.when(F.octet_length(text) == _PADDED_EXPORT_TIME_LENGTH, F.concat(F.concat_ws("-", year, month, day), clock))
+        .otherwise(F.regexp_replace(text, _EXPORT_TIME_SHAPE, "$3-$1-$2 $4"))
+        .try_cast("timestamp_ntz")
+    )
     is_afternoon, is_twelve = text.contains("P") | text.contains("p"), text.contains(" 12:")
     half_days = is_afternoon.cast("int") - is_twelve.cast("int")
     return F.when(text.rlike(_EXPORT_TIME_SHAPE), as_written + half_days * F.lit(timedelta(hours=12)))
@@ -90,14 +96,10 @@ def parse_message_time(text: Column) -> Column:
 
 def format_export_time(time: Column) -> Column:
     """``time`` as the export writes it, zero-padded and without fractions of a second."""
-
-    def digits(number: Column, width: int = 2) -> Column:
-        return F.lpad(number.cast("string"), width, "0")
-
-    hour = F.hour(time)
-    day = F.concat_ws("/", digits(F.month(time)), digits(F.dayofmonth(time)), digits(F.year(time), 4))
-    clock = F.concat_ws(":", digits((hour + 11) % 12 + 1), digits(F.minute(time)), digits(F.second(time)))
-    return F.concat(day, F.lit(" "), clock, F.when(hour < 12, " AM").when(hour >= 12, " PM"))
+    iso, hour = time.cast("string"), F.hour(time)
+    day = F.concat_ws("/", iso.substr(6, 2), iso.substr(9, 2), iso.substr(1, 4))
+    clock = F.concat(F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, "0"), iso.substr(14, 6))
+    return F.concat(day, F.lit(" "), clock, F.when(hour < 12, " AM").otherwise(" PM"))
 
 
 def format_window_bound(time: Column) -> Column:

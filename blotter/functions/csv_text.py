@@ -45,4 +45,4 @@ def quote_if_needed(text: Column) -> Column:
 def join_fields(fields: Iterable[Column]) -> Column:
     """One line of text. A null becomes an empty field, and a line break a space."""
     line = F.array_join(F.array(*fields), ",", null_replacement="")
-    return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return F.when(line.contains("\n") | line.contains("\r"), F.translate(line, "\r\n", "  ")).otherwise(line)

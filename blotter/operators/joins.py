@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with one row per key."""
+"""Joins to a table that has one row per key."""
 
 from __future__ import annotations
 
@@ -54,6 +54,17 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, same_group, how).drop(*(f"_right_{key}" for key in keys))
 
 
+def upsert(stored: DataFrame, revised: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the ``revised`` rows put in whole, and each key's ``outcome``: inserted, updated or kept.
+
+    Both have one row per key, so no key can be hot.
+    """
+    details = F.struct(*(column for column in stored.columns if column != key))
+    both = stored.select(key, details.alias("_stored")).join(revised.select(key, details.alias("_revised")), key, "full")
+    outcome = F.when(F.isnull("_stored"), "inserted").when(F.isnull("_revised"), "kept").otherwise("updated")
+    return both.withColumn("_current", F.coalesce("_revised", "_stored")).select(key, "_current.*", outcome.alias("outcome"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
     """Deal each key's rows into ``salts`` parts and give every part its own copy of the table's row.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import hot_key_condition, shuffle_partitions
@@ -54,49 +54,49 @@ def scan_groups(
     """Add columns that look along each group of ``rows``, which come from one of the cuts above.
 
     Each mapping goes from a result column to a value: ``totals`` sums it up to and including the row,
-    ``previous`` takes it from the row before and ``following`` from the row after (null at a group's
-    ends). The result is still cut, so it can be filtered and scanned again.
+    ``previous`` takes the last one before the row that is not null, and ``following`` the next row's,
+    which must not be null. The result is still cut, so it can be filtered and scanned again.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
-    # Structs compare equal on nulls. They let the join and the window share one shuffle, and tell a
-    # neighbour whose value is null from no neighbour.
-    piece_key = F.struct(*keys, _PIECE).alias("_piece_key")
+    # The join and the window share one shuffle on these. The hash sorts fast, and structs are equal on nulls.
+    piece_key = {"_piece_hash": F.xxhash64(*keys, _PIECE), "_piece_key": F.struct(*keys, _PIECE)}
     position = F.struct(*order)
 
-    def boxed(value: Column) -> Column:
-        return F.struct(value.alias("value"))
-
     summaries = (
         rows.where(F.col(_PIECE).isNotNull())
         .groupBy(*keys, _PIECE)
         .agg(
             *(F.sum(value).alias(name) for name, value in totals.items()),
-            *(F.max_by(boxed(value), position).alias(name) for name, value in previous.items()),
-            *(F.min_by(boxed(value), position).alias(name) for name, value in following.items()),
+            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()),
+            *(F.min_by(value, position).alias(name) for name, value in following.items()),
         )
     )
-    across = Window.partitionBy(*keys).orderBy(_PIECE)
-    carried = summaries.select(
-        piece_key,
+    pieces = Window.partitionBy(*keys).orderBy(_PIECE)
+    carried = summaries.withColumns(piece_key).select(
+        *piece_key,
         F.struct(
-            *(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in totals),
-            *(F.lag(name).over(across).alias(name) for name in previous),
-            *(F.lead(name).over(across).alias(name) for name in following),
+            *(F.sum(name).over(_up_to(pieces, -1)).alias(name) for name in totals),
+            *(F.last(name, ignorenulls=True).over(_up_to(pieces, -1)).alias(name) for name in previous),
+            *(F.lead(name).over(pieces).alias(name) for name in following),
         ).alias("_carried"),
     )
 
-    within = Window.partitionBy("_piece_key").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Naming the piece here lets a later scan's summaries skip the groups that are not cut.
+    within = Window.partitionBy(*piece_key, _PIECE).orderBy(*order)
     carry = F.col("_carried")
     results = {}
     for name, value in totals.items():
-        results[name] = F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull(carry[name])
+        results[name] = F.zeroifnull(F.sum(value).over(_up_to(within, 0))) + F.zeroifnull(carry[name])
     for name, value in previous.items():
-        results[name] = F.coalesce(F.lag(boxed(value)).over(within), carry[name])["value"]
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(_up_to(within, -1)), carry[name])
     for name, value in following.items():
-        results[name] = F.coalesce(F.lead(boxed(value)).over(within), carry[name])["value"]
-    joined = rows.select("*", piece_key).join(carried, "_piece_key", "left")
-    return joined.withColumns(results).drop("_piece_key", "_carried")
+        results[name] = F.coalesce(F.lead(value).over(within), carry[name])
+    joined = rows.withColumns(piece_key).join(carried, list(piece_key), "left")
+    return joined.withColumns(results).drop(*piece_key, "_carried")
+
+
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str, piece: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """Arrest rates of beats, adjusted for the offenses that each beat happens to get.
 
 Arrests are modelled as a rate per offense code times a factor per beat, and the two are fitted in turns
-(iterative proportional fitting). The incidents are read once; the fit runs on their counts per beat and
-code, so a step sees one row per beat for even the most common code.
+(iterative proportional fitting). The incidents are read once. The fit runs on their counts per beat and
+code, which stay where they are, partitioned by code, while only the beats' factors travel.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import fits_broadcast
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint
+from blotter.workspace import checkpoint, computed_once
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -23,32 +24,38 @@ def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    cells = (
+    counts = (
         incidents.dropna(subset=["beat", "iucr", "arrest"])
         .groupBy("beat", "iucr")
-        .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"), F.lit(1.0).alias("effect"))
+        .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"))
+        .withColumn("code_arrests", _sum_over_code(F.col("arrests")))
     )
-    cells = _refit(cells, "iucr")
-    for iteration in range(1, iterations):
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            cells = checkpoint(cells)
-        cells = _refit(_refit(cells, "beat"), "iucr")
-    return cells.groupBy("beat").agg(
-        F.sum("incidents").alias("incidents"),
-        F.sum("arrests").alias("arrests"),
-        _expected().alias("expected_arrests"),
-        _ratio(F.sum("arrests"), _expected()).alias("arrest_factor"),
+    with computed_once(counts) as cells:
+        beats = cells.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
+        are_few = fits_broadcast(beats)
+        for iteration in range(1, iterations + 1):
+            factors = beats.select("beat", "arrest_factor")
+            beats = _refit(cells.join(F.broadcast(factors) if are_few else factors, "beat"))
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                beats = checkpoint(beats)
+    return beats
+
+
+def _refit(cells: DataFrame) -> DataFrame:
+    """One iteration, from cells with their beat's ``arrest_factor`` to the beats' new figures."""
+    incidents = F.col("incidents")
+    code_rate = _ratio(F.col("code_arrests"), _sum_over_code(incidents * F.col("arrest_factor")))
+    return (
+        cells.withColumn("expected_arrests", incidents * code_rate)
+        .groupBy("beat")
+        .agg(*(F.sum(count).alias(count) for count in ("incidents", "arrests", "expected_arrests")))
+        .withColumn("arrest_factor", _ratio(F.col("arrests"), F.col("expected_arrests")))
     )
 
 
-def _refit(cells: DataFrame, key: str) -> DataFrame:
-    """Replace ``effect``, which is that of the cell's other key, by the one of ``key`` that fits the arrests."""
-    group = Window.partitionBy(key)
-    return cells.withColumn("effect", _ratio(F.sum("arrests").over(group), _expected().over(group)))
-
-
-def _expected() -> Column:
-    return F.sum(F.col("incidents") * F.col("effect"))
+def _sum_over_code(value: Column) -> Column:
+    """Even the most common code has only one cell per beat."""
+    return F.sum(value).over(Window.partitionBy("iucr"))
 
 
 def _ratio(observed: Column, expected: Column) -> Column:

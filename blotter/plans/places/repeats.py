@@ -33,9 +33,14 @@ def earlier_on_block(incidents: DataFrame, look_back: timedelta) -> DataFrame:
     )
     # At equal times expiries come last, so an incident exactly ``look_back`` earlier still counts.
     order = ["at", "expires"]
-    cut = cut_hot_groups(timeline, ["block"], order)
-    counted = scan_groups(cut, ["block"], order, totals={"in_reach": F.col("change")}).where(~expires)
-    histories = scan_groups(counted, ["block"], order, previous={"previous": F.struct("last_id", "at")}).select(
+    scanned = scan_groups(
+        cut_hot_groups(timeline, ["block"], order),
+        ["block"],
+        order,
+        totals={"in_reach": F.col("change")},
+        previous={"previous": F.when(~expires, F.struct("last_id", "at"))},
+    )
+    histories = scanned.where(~expires).select(
         *moment,
         F.col("previous.last_id").alias("previous_id"),
         F.col("previous.at").alias("previous_at"),

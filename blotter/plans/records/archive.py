@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import day_of
 from blotter.functions.labels import has_text
-from blotter.functions.measures import COUNTER_SCHEMA, add_counters, count_incidents
-from blotter.operators.joins import lookup
+from blotter.functions.measures import COUNTER_SCHEMA, count_incidents
+from blotter.operators.joins import lookup, upsert
 from blotter.operators.ranking import latest_per_key
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sinks.log import BatchLog
-from blotter.sinks.table import StoredTable
+from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.codes import with_index_code
 from blotter.sources.export import accepted_lines
 from blotter.sources.tables import read_table
@@ -25,12 +25,7 @@ def upsert_lines(archive: DataFrame, lines: DataFrame) -> DataFrame:
     The outcome is inserted, updated or kept. Lines without an ID are ignored.
     """
     revisions = accepted_lines(lines).where(has_text("id")).select("line_id", *INCIDENT_COLUMNS)
-    details = F.struct(*(column for column in INCIDENT_COLUMNS if column != "id"))
-    stored = archive.select("id", details.alias("stored"))
-    revised = latest_per_key(revisions, "id", ["line_id"]).select("id", details.alias("revised"))
-    outcome = F.when(F.isnull("stored"), "inserted").when(F.isnull("revised"), "kept").otherwise("updated")
-    merged = stored.join(revised, "id", "full").withColumn("current", F.coalesce("revised", "stored"))
-    return merged.select("id", "current.*", outcome.alias("outcome"))
+    return upsert(archive, latest_per_key(revisions, "id", ["line_id"]), "id")
 
 
 def upsert_export_into_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +47,7 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._loads = BatchLog(spark, f"{path}/loads", f"file_name string, {self._SCHEMA}")
-        self._totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, self._add_up)
+        self._totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, summed_by("incident_date", "district"))
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -77,12 +72,8 @@ class DailyTotals:
 
     @staticmethod
     def _count(incidents: DataFrame, codes: DataFrame, *keys: str) -> DataFrame:
-        days = with_index_code(incidents, codes).groupBy(*keys, day_of("occurred_at").alias("incident_date"), "district")
-        return days.agg(*count_incidents())
-
-    @staticmethod
-    def _add_up(counters: DataFrame) -> DataFrame:
-        return counters.groupBy("incident_date", "district").agg(*add_counters())
+        day = day_of("occurred_at").alias("incident_date")
+        return with_index_code(incidents, codes).groupBy(*keys, day, "district").agg(*count_incidents())
 
 
 def merge_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

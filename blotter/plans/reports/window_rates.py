@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import has_text
 from blotter.functions.measures import MEASURED_COLUMNS, TOTAL, percentage, report_line, share_conditions
+from blotter.operators.joins import upsert
 from blotter.operators.ranking import latest_per_key
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
 from blotter.schemas import ARRIVAL_ORDER
@@ -79,12 +80,11 @@ def latest_records(archive: DataFrame, lines: DataFrame, messages: DataFrame) ->
     The export writes a missing district as an empty one, so both become null.
     """
     columns = ["id", *MEASURED_COLUMNS]
-    records = (
-        archive.select(*columns, F.lit(0).alias("precedence"))
-        .unionByName(accepted_lines(lines).select(*columns, F.lit(1).alias("precedence"), "line_id"), True)
-        .unionByName(incident_revisions(messages, columns).withColumn("precedence", F.lit(2)), True)
-    )
-    latest = latest_per_key(records.where(has_text("id")), "id", ["precedence", "line_id", *ARRIVAL_ORDER])
+    exported = accepted_lines(lines).where(has_text("id")).select(*columns, "line_id")
+    revisions = exported.unionByName(incident_revisions(messages, columns), allowMissingColumns=True)
+    # A line has no arrival time, so it sorts before every message.
+    revised = latest_per_key(revisions, "id", [*ARRIVAL_ORDER, "line_id"])
+    latest = upsert(archive.where(has_text("id")).select(*columns), revised, "id")
     return latest.select(*columns).withColumn("district", F.nullif("district", F.lit("")))
 
 

@@ -27,8 +27,8 @@ class CodeFileError(ValueError):
 
 def parse_code_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``iucr`` and ``index_code``. The latter is null exactly if the line is too short."""
-    split = with_leading_fields(lines, "_fields", 4)
-    return split.withColumns({"iucr": F.get("_fields", 0), "index_code": F.get("_fields", 3)}).drop("line", "_fields")
+    split = with_leading_fields(lines, ["iucr", "group", "wording", "index_code"])
+    return split.drop("line", "group", "wording")
 
 
 def _entries(lines: DataFrame, edition: Sequence[str] = ()) -> DataFrame:

@@ -18,20 +18,15 @@ from blotter.sources.text import with_leading_fields
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the incident columns to rows with a ``line``, and the ``reason`` for rejecting it (null if accepted)."""
-    fields = F.col("_fields")
-    texts = {column: F.get(fields, place) for place, column in enumerate(INCIDENT_COLUMNS)}
-    time_text = texts.pop("occurred_at")
-    values = {
-        column: parse_flag(text) if INCIDENT_TYPES[column] == "boolean" else text for column, text in texts.items()
-    }
+    names = ["_time_text" if column == "occurred_at" else column for column in INCIDENT_COLUMNS]
+    flags = {column: parse_flag(F.col(column)) for column, kind in INCIDENT_TYPES.items() if kind == "boolean"}
     reason = (
-        F.when(F.size(fields) < len(INCIDENT_COLUMNS), "too_few_fields")
-        .when(time_text == MESSAGE_PROPERTIES["occurred_at"], "header")
-        .when(F.col("occurred_at").isNull(), "bad_date")
+        F.when(F.isnull(names[-1]), "too_few_fields")
+        .when(F.col("_time_text") == MESSAGE_PROPERTIES["occurred_at"], "header")
+        .when(F.isnull("occurred_at"), "bad_date")
     )
-    split = with_leading_fields(lines, "_fields", len(INCIDENT_COLUMNS))
-    timed = evaluate_once(split, "occurred_at", parse_export_time(time_text))
-    return timed.withColumns(values).select(*lines.columns, *INCIDENT_COLUMNS, reason.alias("reason"))
+    timed = evaluate_once(with_leading_fields(lines, names), "occurred_at", parse_export_time(F.col("_time_text")))
+    return timed.withColumns(flags).select(*lines.columns, *INCIDENT_COLUMNS, reason.alias("reason"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import split_fields
 from blotter.operators.columns import evaluate_once
 
+# The text before, in, between, in and after a line's first two pairs of quotes.
+_MASKED_SECTIONS = 5
+_MASK = "\n"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a glob or a whole folder tree."""
@@ -22,14 +28,26 @@ def watch_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None =
     return reader.text(folder, recursiveFileLookup=True).toDF("line")
 
 
-def with_leading_fields(lines: DataFrame, name: str, count: int) -> DataFrame:
-    """Add the array ``name`` with each line's first ``count`` CSV fields, or all if it has fewer.
+def with_leading_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each line's first CSV fields as the text columns ``names``. Those that a short line lacks are null.
 
-    If those fields end before the first quote, a plain split finds them in a fraction of the time.
+    Most lines have at most two quoted fields among these. Masking their commas lets a plain split do the
+    work, in half the time of ``split_fields``, which takes all other lines.
     """
-    sections, unquoted = F.col("_sections"), F.col("_unquoted")
-    is_plain = (F.size(sections) == 1) | ((F.size(sections) % 2 == 1) & (F.size(unquoted) > count))
-    fields = F.when(is_plain, unquoted).otherwise(split_fields(F.col("line")))
-    prepared = lines.withColumn("_sections", F.split("line", '"'))
-    prepared = prepared.withColumn("_unquoted", F.split(sections[0], ",", count + 1))
-    return evaluate_once(prepared, name, F.slice(fields, 1, count)).drop("_sections", "_unquoted")
+    line, sections, pieces = F.col("line"), F.col("_sections"), F.col("_pieces")
+
+    def masked_section(place: int) -> Column:
+        section = F.get(sections, place)
+        return F.replace(section, F.lit(","), F.lit(_MASK)) if place % 2 else section
+
+    def field(place: int) -> Column:
+        text = F.get("_fields", place)
+        is_masked = text.contains(_MASK) & ~line.contains(_MASK)
+        return F.when(is_masked, F.replace(text, F.lit(_MASK), F.lit(","))).otherwise(text)
+
+    masked = F.concat_ws('"', *map(masked_section, range(_MASKED_SECTIONS)))
+    has_all_fields = (F.size(sections) <= _MASKED_SECTIONS) | (F.size(pieces) > len(names))
+    is_plain = (F.size(sections) % 2 == 1) & has_all_fields & ~line.contains(_MASK)
+    split = lines.withColumn("_sections", F.split(line, '"')).withColumn("_pieces", F.split(masked, ",", len(names) + 1))
+    fields = evaluate_once(split, "_fields", F.when(is_plain, pieces).otherwise(split_fields(line)))
+    return fields.select(*lines.columns, *(field(place).alias(name) for place, name in enumerate(names)))

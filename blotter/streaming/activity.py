@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class BlockBursts(MessageJob):
         super().__init__(spark, output)
         self._gap, self._fewest, self._lateness = gap, fewest, lateness
         schema = f"block string, {_RUN_SCHEMA}, reports bigint, arrests bigint"
-        self._runs = StoredTable(spark, f"{self.output}/runs", schema, lambda runs: merge_runs(runs, ["block"], gap))
+        self._runs = StoredTable(spark, f"{self.output}/runs", schema, partial(merge_runs, keys=["block"], gap=gap))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         columns = ["block", "occurred_at", "arrest"]
@@ -60,25 +61,29 @@ def stream_block_bursts(spark: SparkSession, data_dir: str, output: str | None =
 class FeedSilences(MessageJob):
     """The times when a sender was silent for more than ``gap``. Any message, valid or not, is a sign of life.
 
-    The job keeps each sender's runs of activity; a silence is what lies between two. One that has not
-    ended is measured to the latest arrival from anyone, never to the wall clock.
+    The job keeps each sender's ``runs`` of activity, and what lies between two in ``silences``. One that
+    has not ended is measured to the latest arrival from anyone, never to the wall clock.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None, gap: timedelta = _ONE_DAY) -> None:
         super().__init__(spark, output)
         self._gap = gap
-        self._runs = StoredTable(
-            spark,
-            f"{self.output}/runs",
-            f"message_key string, {_RUN_SCHEMA}",
-            lambda runs: merge_runs(runs, ["message_key"], gap),
-        )
+        runs = f"message_key string, {_RUN_SCHEMA}"
+        silences = "message_key string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_hours bigint"
+        self._runs = StoredTable(spark, f"{self.output}/runs", runs, partial(merge_runs, keys=["message_key"], gap=gap))
+        self._silences = StoredTable(spark, f"{self.output}/silences", silences)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"runs": stream.select("message_key", "arrived_at").writeStream.foreachBatch(self._extend)}
 
     def read(self) -> DataFrame:
-        runs = self._runs.read()
+        return self._silences.read()
+
+    def _extend(self, arrivals: DataFrame, batch_id: int) -> None:
+        self._runs.update(run_fragments(arrivals, ["message_key"], "arrived_at", self._gap), batch_id)
+        self._silences.replace(self._between(self._runs.read(before=batch_id + 1)), batch_id)
+
+    def _between(self, runs: DataFrame) -> DataFrame:
         pauses = runs.dropna(subset=["message_key"]).select(
             "message_key",
             F.col("last_at").alias("silent_from"),
@@ -88,9 +93,6 @@ class FeedSilences(MessageJob):
         hours = floor_div(micros_between(start, end), MICROS_PER_HOUR)
         return pauses.where(end > start + F.lit(self._gap)).withColumn("silent_hours", hours)
 
-    def _extend(self, arrivals: DataFrame, batch_id: int) -> None:
-        self._runs.update(run_fragments(arrivals, ["message_key"], "arrived_at", self._gap), batch_id)
-
 
 def stream_feed_silences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report senders that fell silent for over a day, since a missing feed looks like a fall in incidents."""

@@ -12,8 +12,9 @@ from blotter.functions.clock import day_of, to_instant
 from blotter.functions.labels import text_digest
 from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.messages import valid_messages
-from blotter.streaming.job import MessageJob, computed_once
+from blotter.streaming.job import MessageJob
 from blotter.streaming.lateness import ALLOWED_LATENESS, EXPIRY, PARTITION_LAG, with_arrival_watermark, with_expiry
+from blotter.workspace import computed_once
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -19,7 +19,7 @@ from blotter.sources.codes import load_codes, with_index_code
 from blotter.sources.messages import classify_messages, valid_messages
 from blotter.sources.tables import read_table
 from blotter.sources.topic import from_broker_records
-from blotter.streaming.job import EMPTY_BATCHES, AppendJob, MessageJob, computed_once
+from blotter.streaming.job import EMPTY_BATCHES, AppendJob, MessageJob
 from blotter.streaming.lateness import (
     ALLOWED_LATENESS,
     EXPIRY,
@@ -28,6 +28,7 @@ from blotter.streaming.lateness import (
     with_arrival_watermark,
     with_expiry,
 )
+from blotter.workspace import computed_once
 
 REPORT_GROUP = ("window_start", "window_end", "district")
 REPORT_GROUP_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, district string"

@@ -12,7 +12,8 @@ from blotter.sources.export import accepted_lines
 from blotter.sources.replay import restore_export_files
 from blotter.sources.tables import read_table
 from blotter.sources.text import watch_lines
-from blotter.streaming.job import StreamJob, computed_once
+from blotter.streaming.job import StreamJob
+from blotter.workspace import computed_once
 
 
 class ExportCounts(StreamJob):

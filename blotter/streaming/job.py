@@ -111,21 +111,6 @@ class AppendJob(MessageJob):
         return self.spark.read.schema(self.schema).parquet(f"{self.output}/table")
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once, in full, and keep it for the ``with`` block.
-
-    This serves code that reads its batch several times. After a stateful step it is required: the step
-    saves its state only when its output is read, and a repeated batch may have nothing left to write.
-    """
-    batch.persist()
-    try:
-        batch.write.format("noop").mode("overwrite").save()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right after."""

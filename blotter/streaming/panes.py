@@ -18,8 +18,9 @@ from blotter.sources.codes import load_codes, with_index_code
 from blotter.sources.messages import classify_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
-from blotter.streaming.job import MessageJob, computed_once
+from blotter.streaming.job import MessageJob
 from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
+from blotter.workspace import computed_once
 
 # What accumulates in a group: the report's counters and the number of panes emitted.
 _RUNNING = (*measures.COUNTERS, "panes")

@@ -14,7 +14,8 @@ from blotter.sinks.table import StoredTable
 from blotter.sources.codes import with_index_code
 from blotter.sources.messages import incident_revisions
 from blotter.sources.tables import read_table
-from blotter.streaming.job import MessageJob, computed_once
+from blotter.streaming.job import MessageJob
+from blotter.workspace import computed_once
 
 _ARRIVAL_SCHEMA = "message_id bigint, arrived_at timestamp_ntz"
 

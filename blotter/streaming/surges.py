@@ -17,8 +17,9 @@ from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
-from blotter.streaming.job import MessageJob, computed_once
+from blotter.streaming.job import MessageJob
 from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
+from blotter.workspace import computed_once
 
 
 def surge_thresholds(archive: DataFrame, factor: Fraction = Fraction(3, 2), least: int = 3) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,18 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     optimizer's estimates from compounding in a loop.
     """
     return write_table(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of ``rows`` and cache them for the ``with`` block. Spark computes lost parts again.
+
+    A micro-batch that comes from a stateful step needs this even if it is read only once: the step saves
+    its state when its output is read, and a batch that is run again may have nothing left to write.
+    """
+    rows.persist()
+    try:
+        rows.select().write.format("noop").mode("overwrite").save()
+        yield rows
+    finally:
+        rows.unpersist()

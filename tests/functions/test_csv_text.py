@@ -25,8 +25,10 @@ def test_every_short_line_is_split_as_defined(spark):
 
 
 def test_leading_fields_are_the_first_of_all_fields(spark):
-    split = with_leading_fields(lines_of(spark, EVERY_SHORT_LINE), "fields", 3)
-    assert dict(rows(split)) == {line: split_by_definition(line)[:3] for line in EVERY_SHORT_LINE}
+    heavily_quoted = ["".join(letters) for letters in product(',"', repeat=12)]
+    lines = [*EVERY_SHORT_LINE, *heavily_quoted, 'a\nb,"c\n,d",e']
+    split = with_leading_fields(lines_of(spark, lines), ["first", "second", "third"])
+    assert rows(split) == [(line, *split_by_definition(line), None, None)[:4] for line in sorted(lines)]
 
 
 def test_very_long_line_is_split_whole(spark):

@@ -67,4 +67,4 @@ def test_raw_text_is_parsed_once_despite_later_filters(spark, sample_dir, plan_o
     messages = valid_messages(read_table(spark, sample_dir, "incident_messages")).where(condition)
     lines = accepted_lines(read_table(spark, sample_dir, "incident_lines")).where(condition)
     assert plan_of(messages).count("from_json(") == 1
-    assert plan_of(lines).count("slice(") == plan_of(lines).count("regexp_replace(") == 1
+    assert [plan_of(lines).count(step) for step in ("split(concat_ws(", "regexp_extract_all(", "try_cast(")] == [1, 2, 1]
