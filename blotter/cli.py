@@ -18,9 +18,10 @@ from blotter.session import cluster_session
 from blotter.sinks.text import write_json_rows
 from blotter.sources.codes import CodeFileError, read_code_file
 from blotter.sources.export import accepted_lines
-from blotter.sources.text import read_lines
+from blotter.sources.text import read_lines, watch_lines
 from blotter.sources.topic import read_broker_records, watch_capture
 from blotter.streaming.district_report import DistrictReport, report_on_topic
+from blotter.streaming.export_counts import ExportCounts
 from blotter.streaming.lateness import ALLOWED_LATENESS
 
 
@@ -42,12 +43,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description="Analytics over police incident records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     export_help = "CSV export: a file, a glob or a folder"
+    interval_help = 'time between micro-batches, like "1 minute"; without it, catch up and stop'
 
     batch = commands.add_parser("hour-and-school", help="count a CSV export per hour of day and at schools")
     batch.add_argument("export", help=export_help)
     batch.add_argument("output", help="new folder for the two reports")
     batch.set_defaults(command=_hour_and_school)
 
+    watch = commands.add_parser("watch-export", help="keep the hour and school counts current as CSV files land")
+    watch.add_argument("folder", help="folder in which export files land")
+    watch.add_argument("output", help="folder for the counts; give the same one again to resume")
+    watch.add_argument("--interval", help=interval_help)
+    watch.set_defaults(command=_watch_export)
+
     stream = commands.add_parser("district-report", help="keep the sliding district report on the message stream")
     stream.add_argument("code_file", help="CSV file of offense codes")
     stream.add_argument("output", help="folder for the report; give the same one again to resume")
@@ -57,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topic", default="crimes", help="Kafka topic (default: %(default)s)")
     stream.add_argument("--max-parallel-reads", type=int, help="most tasks that read the topic at a time")
     stream.add_argument("--messages-per-batch", type=int, help="most messages of the topic in one micro-batch")
-    stream.add_argument("--interval", help='time between micro-batches, like "1 minute"; without it, catch up and stop')
+    stream.add_argument("--interval", help=interval_help)
     stream.add_argument("--window-days", type=int, default=SEVEN_DAYS_DAILY.size.days, help="default: %(default)s")
     stream.add_argument("--slide-days", type=int, default=SEVEN_DAYS_DAILY.slide.days, help="default: %(default)s")
     stream.add_argument("--lateness-days", type=int, default=ALLOWED_LATENESS.days, help="default: %(default)s")
@@ -95,6 +103,11 @@ def _hour_and_school(arguments: argparse.Namespace) -> None:
     write_hour_and_school_report(_session("hour-and-school"), arguments.export, arguments.output)
 
 
+def _watch_export(arguments: argparse.Namespace) -> None:
+    spark = _session("watch-export")
+    ExportCounts(spark, arguments.output).run(watch_lines(spark, arguments.folder), arguments.interval)
+
+
 def _district_report(arguments: argparse.Namespace) -> None:
     if arguments.capture and (arguments.max_parallel_reads or arguments.messages_per_batch):
         raise UsageError("--max-parallel-reads and --messages-per-batch go with --servers")

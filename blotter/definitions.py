@@ -19,6 +19,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Sketches, samples and most models have none, since their result is not fixed."""
     return name in _statements()
 
 

@@ -30,7 +30,8 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _epoch() -> Column:
+def epoch() -> Column:
+    """1970-01-01 00:00 as a clock time."""
     return midnight(date(1970, 1, 1))
 
 
@@ -45,7 +46,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """The microseconds since the clock showed 1970-01-01 00:00."""
-    return micros_between(_epoch(), time)
+    return micros_between(epoch(), time)
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -53,6 +54,11 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def tiles_between(first: Column, last: Column, size: int) -> Column:
+    """The numbers of the tiles that hold ``first`` to ``last``, where tile 0 holds 0 to ``size - 1``."""
+    return F.sequence(floor_div(first, size), floor_div(last, size))
+
+
 def to_instant(time: Column) -> Column:
     """The instant at which a UTC clock shows ``time``. Watermarks take instants only."""
     return F.timestamp_micros(epoch_micros(time))
@@ -60,7 +66,7 @@ def to_instant(time: Column) -> Column:
 
 def from_instant(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``."""
-    return _epoch() + _microsecond() * F.unix_micros(instant)
+    return epoch() + _microsecond() * F.unix_micros(instant)
 
 
 def day_of(column: str) -> Column:

@@ -26,6 +26,7 @@ def offense_type() -> Column:
 
 
 def is_narcotics() -> Column:
+    """Case does not matter here, but spaces do."""
     return offense_type() == "NARCOTICS"
 
 
@@ -35,6 +36,7 @@ def is_index_offense(column: str = "index_code") -> Column:
 
 
 def is_at_school() -> Column:
+    """Whether the kind of place has SCHOOL in it, in capitals, even inside a word."""
     return F.col("location_description").contains("SCHOOL")
 
 
@@ -50,6 +52,7 @@ def is_digits(column: str, fewest: int, most: int | None = None) -> Column:
 
 
 def has_sound_district() -> Column:
+    """Never null: whether the district is exactly three digits."""
     return is_digits("district", 3)
 
 
@@ -59,8 +62,10 @@ def has_numbered_block() -> Column:
 
 
 def block_number() -> Column:
+    """The 47 of a numbered block like ``047XX S MAIN ST``."""
     return F.substring("block", 1, 3).try_cast("int")
 
 
 def street() -> Column:
+    """The ``S MAIN ST`` of a numbered block like ``047XX S MAIN ST``."""
     return F.substr(F.col("block"), F.lit(7))

@@ -34,7 +34,7 @@ MEASURED_COLUMNS = ("occurred_at", "district", "iucr", "primary_type", "arrest",
 def percentage(part: Column, total: Column) -> Column:
     """``part`` of ``total`` in percent, rounded half up to two decimals, and 0 if the total is 0.
 
-    ``round(100 * part / total, 2)`` is not the same: it gives 14.37 for 23 of 160.
+    ``round(part / total * 100, 2)`` is not the same: it gives 14.37 for 23 of 160.
     """
     return F.floor(F.coalesce(F.try_divide(part, total), F.lit(0.0)) * 10000 + 0.5) / 100
 

@@ -60,9 +60,10 @@ def upsert(stored: DataFrame, revised: DataFrame, key: str) -> DataFrame:
     Both have one row per key, so no key can be hot.
     """
     details = F.struct(*(column for column in stored.columns if column != key))
-    both = stored.select(key, details.alias("_stored")).join(revised.select(key, details.alias("_revised")), key, "full")
-    outcome = F.when(F.isnull("_stored"), "inserted").when(F.isnull("_revised"), "kept").otherwise("updated")
-    return both.withColumn("_current", F.coalesce("_revised", "_stored")).select(key, "_current.*", outcome.alias("outcome"))
+    old, new = stored.select(key, details.alias("_old")), revised.select(key, details.alias("_new"))
+    outcome = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "kept").otherwise("updated")
+    merged = old.join(new, key, "full").withColumn("_current", F.coalesce("_new", "_old"))
+    return merged.select(key, "_current.*", outcome.alias("outcome"))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:

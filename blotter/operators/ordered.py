@@ -50,36 +50,24 @@ def scan_groups(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    last_known: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that look along each group of ``rows``, which come from one of the cuts above.
 
     Each mapping goes from a result column to a value: ``totals`` sums it up to and including the row,
-    ``previous`` takes the last one before the row that is not null, and ``following`` the next row's,
-    which must not be null. The result is still cut, so it can be filtered and scanned again.
+    ``previous`` takes it from the row before and ``following`` from the row after (null at a group's
+    ends), and ``last_known`` from the nearest earlier row where it is not null. The result is still cut,
+    so it can be filtered and scanned again.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
+    # In a struct, a neighbour whose value is null can be told from no neighbour.
+    behind = {name: F.struct(value.alias("value")) for name, value in previous.items()} | dict(last_known or {})
+    ahead = {name: F.struct(value.alias("value")) for name, value in following.items()}
+
     # The join and the window share one shuffle on these. The hash sorts fast, and structs are equal on nulls.
     piece_key = {"_piece_hash": F.xxhash64(*keys, _PIECE), "_piece_key": F.struct(*keys, _PIECE)}
-    position = F.struct(*order)
-
-    summaries = (
-        rows.where(F.col(_PIECE).isNotNull())
-        .groupBy(*keys, _PIECE)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in totals.items()),
-            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()),
-            *(F.min_by(value, position).alias(name) for name, value in following.items()),
-        )
-    )
-    pieces = Window.partitionBy(*keys).orderBy(_PIECE)
-    carried = summaries.withColumns(piece_key).select(
-        *piece_key,
-        F.struct(
-            *(F.sum(name).over(_up_to(pieces, -1)).alias(name) for name in totals),
-            *(F.last(name, ignorenulls=True).over(_up_to(pieces, -1)).alias(name) for name in previous),
-            *(F.lead(name).over(pieces).alias(name) for name in following),
-        ).alias("_carried"),
-    )
+    carried = _carried_into_pieces(rows, keys, order, totals, behind, ahead).withColumns(piece_key)
+    joined = rows.withColumns(piece_key).join(carried.select(*piece_key, "_carried"), list(piece_key), "left")
 
     # Naming the piece here lets a later scan's summaries skip the groups that are not cut.
     within = Window.partitionBy(*piece_key, _PIECE).orderBy(*order)
@@ -87,14 +75,43 @@ def scan_groups(
     results = {}
     for name, value in totals.items():
         results[name] = F.zeroifnull(F.sum(value).over(_up_to(within, 0))) + F.zeroifnull(carry[name])
-    for name, value in previous.items():
+    for name, value in behind.items():
         results[name] = F.coalesce(F.last(value, ignorenulls=True).over(_up_to(within, -1)), carry[name])
-    for name, value in following.items():
+    for name, value in ahead.items():
         results[name] = F.coalesce(F.lead(value).over(within), carry[name])
-    joined = rows.withColumns(piece_key).join(carried, list(piece_key), "left")
+    for name in (*previous, *following):
+        results[name] = results[name]["value"]
     return joined.withColumns(results).drop(*piece_key, "_carried")
 
 
+def _carried_into_pieces(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    behind: Mapping[str, Column],
+    ahead: Mapping[str, Column],
+) -> DataFrame:
+    """One row per piece, with the struct ``_carried``: the sums and last values before it, and the first after."""
+    position = F.struct(*order)
+    summaries = (
+        rows.where(F.col(_PIECE).isNotNull())
+        .groupBy(*keys, _PIECE)
+        .agg(
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in behind.items()),
+            *(F.min_by(value, position).alias(name) for name, value in ahead.items()),
+        )
+    )
+    pieces = Window.partitionBy(*keys).orderBy(_PIECE)
+    carried = F.struct(
+        *(F.sum(name).over(_up_to(pieces, -1)).alias(name) for name in totals),
+        *(F.last(name, ignorenulls=True).over(_up_to(pieces, -1)).alias(name) for name in behind),
+        *(F.lead(name).over(pieces).alias(name) for name in ahead),
+    )
+    return summaries.select(*keys, _PIECE, carried.alias("_carried"))
+
+
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 

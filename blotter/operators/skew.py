@@ -15,6 +15,7 @@ _MOST_HOT_KEYS = 2000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, by which operators scale their salts, pieces and buckets."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

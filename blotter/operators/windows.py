@@ -10,7 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.clock import MICROS_PER_SECOND, epoch, epoch_micros, floor_div, tiles_between
+
 _SECOND = timedelta(seconds=1)
+_WINDOWS_PER_TILE = 64
 
 
 def duration(length: timedelta) -> str:
@@ -44,11 +47,28 @@ class SlidingWindows:
         """Aggregate a table per window and key, touching each row once.
 
         ``partial`` reduces the rows of each slice of time that windows share, and ``merge`` combines
-        slices into windows (Li et al., "No pane, no gain", 2005).
+        slices into windows (Li et al., "No pane, no gain", 2005). A slice is shuffled once per tile of
+        consecutive windows and repeated for its windows only there, which also spreads a hot key.
         """
-        slice_length = math.gcd(self.size // _SECOND, self.slide // _SECOND) * _SECOND
-        slices = rows.groupBy(F.window(time, duration(slice_length))["start"].alias("_slice"), *keys).agg(*partial)
-        return self.assign(slices, "_slice").groupBy("window_start", "window_end", *keys).agg(*merge)
+        size, slide = (length // _SECOND * MICROS_PER_SECOND for length in (self.size, self.slide))
+        slice_start = F.window(time, duration(timedelta(microseconds=math.gcd(size, slide))))["start"]
+        slices = rows.groupBy(slice_start.alias("_slice"), *keys).agg(*partial)
+
+        # Window number n starts n slides after the epoch.
+        first, last = floor_div(F.col("_slice") - size, slide) + 1, floor_div(F.col("_slice"), slide)
+        tile_start = F.col("_tile") * _WINDOWS_PER_TILE
+        numbers = F.sequence(F.greatest(first, tile_start), F.least(last, tile_start + _WINDOWS_PER_TILE - 1))
+        merged = (
+            slices.withColumn("_slice", epoch_micros(F.col("_slice")))
+            .withColumn("_tile", F.explode(tiles_between(first, last, _WINDOWS_PER_TILE)))
+            .repartition(*keys, "_tile")
+            .withColumn("_number", F.explode(numbers))
+            .groupBy(*keys, "_tile", "_number")
+            .agg(*merge)
+        )
+        start = epoch() + F.col("_number") * F.lit(self.slide)
+        bounds = [start.alias("window_start"), (start + F.lit(self.size)).alias("window_end")]
+        return merged.select(*bounds, "*").drop("_tile", "_number")
 
 
 SEVEN_DAYS_DAILY = SlidingWindows(size=timedelta(days=7), slide=timedelta(days=1))

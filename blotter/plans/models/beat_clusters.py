@@ -26,7 +26,8 @@ Centres = list[list[float]]
 def hour_profiles(incidents: DataFrame) -> DataFrame:
     """Each beat's ``incidents`` and its ``profile``: their 24 shares by hour of day."""
     shares = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / F.sum("count") for hour in _HOURS)
-    hours = incidents.dropna(subset=["beat", "occurred_at"]).groupBy("beat", F.hour("occurred_at").alias("hour")).count()
+    located = incidents.dropna(subset=["beat", "occurred_at"])
+    hours = located.groupBy("beat", F.hour("occurred_at").alias("hour")).count()
     return hours.groupBy("beat").agg(F.sum("count").alias("incidents"), F.array(*shares).alias("profile"))
 
 

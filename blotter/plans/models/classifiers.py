@@ -25,7 +25,8 @@ def arrest_probabilities(incidents: DataFrame, cutoff: date) -> DataFrame:
     is_past = F.col("occurred_at") < midnight(cutoff)
     examples = described.where(is_past & F.isnotnull("arrest"))
     classifier = TokenClassifier.fit(examples, inputs, F.array(*map(value_token, inputs)), "arrest", shrinkage=8.0)
-    return classifier.score(described.where(~is_past), "arrest_probability").select("id", "arrest", "arrest_probability")
+    scored = classifier.score(described.where(~is_past), "arrest_probability")
+    return scored.select("id", "arrest", "arrest_probability")
 
 
 def predict_arrest(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -40,14 +41,16 @@ def index_probabilities(incidents: DataFrame, codes: DataFrame, cutoff: date) ->
     by its words, which carry over to new wordings. ``is_index`` is the list's answer, null if it has none.
     """
     wording = F.upper(F.coalesce("description", F.lit("")))
-    tokens = F.concat(F.array(value_token("offense")), F.split(wording, r"[;\r\n]+"), F.split(wording, r"[^\p{L}\p{N}]+"))
+    clauses, words = F.split(wording, r"[;\r\n]+"), F.split(wording, r"[^\p{L}\p{N}]+")
+    tokens = F.concat(F.array(value_token("offense")), clauses, words)
     labelled = lookup(incidents, codes.select("iucr", is_index_offense().alias("is_index")), ["iucr"])
     labelled = labelled.withColumn("offense", F.trim(offense_type()))
     is_example = F.isnotnull("is_index") & F.isnotnull("occurred_at") & (F.col("occurred_at") < midnight(cutoff))
     classifier = TokenClassifier.fit(
         labelled.where(is_example), ["offense", "description"], tokens, "is_index", shrinkage=0.1
     )
-    return classifier.score(labelled.where(~is_example), "index_probability").select("id", "is_index", "index_probability")
+    scored = classifier.score(labelled.where(~is_example), "index_probability")
+    return scored.select("id", "is_index", "index_probability")
 
 
 def infer_index_offenses(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -38,7 +38,7 @@ def earlier_on_block(incidents: DataFrame, look_back: timedelta) -> DataFrame:
         ["block"],
         order,
         totals={"in_reach": F.col("change")},
-        previous={"previous": F.when(~expires, F.struct("last_id", "at"))},
+        last_known={"previous": F.when(~expires, F.struct("last_id", "at"))},
     )
     histories = scanned.where(~expires).select(
         *moment,

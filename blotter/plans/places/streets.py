@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import MICROS_PER_HOUR, day_of, epoch_micros, floor_div
+from blotter.functions.clock import MICROS_PER_HOUR, day_of, epoch_micros, floor_div, tiles_between
 from blotter.functions.labels import block_number, has_numbered_block, is_at_school, is_narcotics, offense_type, street
 from blotter.operators.columns import hash_first
 from blotter.operators.components import components_within
@@ -44,23 +44,23 @@ def near_repeats(incidents: DataFrame, max_blocks: int, max_days: int) -> DataFr
     day, number, count = F.col("day"), F.col("number"), F.col("count")
     cells = _on_streets(incidents).groupBy(*_ALIKE, "number", F.unix_date(day_of("occurred_at")).alias("day")).count()
 
-    def tiles(first: Column, last: Column, size: int) -> Column:
-        return F.explode(F.sequence(floor_div(first, size), floor_div(last, size)))
-
     def by_tile(rows: DataFrame, *values: Column) -> DataFrame:
         tile = F.struct(*_ALIKE, "block_tile", "day_tile")
         return rows.select(F.xxhash64(tile).alias("tile_hash"), tile.alias("tile"), *values)
 
-    reaching = cells.withColumn("block_tile", tiles(number - max_blocks, number + max_blocks, _TILE_BLOCKS))
-    reaching = by_tile(reaching.withColumn("day_tile", tiles(day, day + max_days, _TILE_DAYS)), number, day, count)
+    in_reach = {
+        "block_tile": F.explode(tiles_between(number - max_blocks, number + max_blocks, _TILE_BLOCKS)),
+        "day_tile": F.explode(tiles_between(day, day + max_days, _TILE_DAYS)),
+    }
     home = {"block_tile": floor_div(number, _TILE_BLOCKS), "day_tile": floor_div(day, _TILE_DAYS)}
+    reaching = by_tile(cells.withColumns(in_reach), number, day, count)
     reached = by_tile(cells.withColumns(home), F.struct(number, day, count).alias("other"))
     step, gap = F.col("other.number") - number, F.col("other.day") - day
     # Two cells are paired from the earlier one, and on the same day from the lower number.
     is_ahead = (gap > 0) | ((gap == 0) & (step >= 0))
     pairs = F.when((gap == 0) & (step == 0), floor_div(count * (count - 1), 2)).otherwise(count * F.col("other.count"))
     return (
-        reaching.join(reached, ["tile_hash", "tile"])
+        reaching.join(reached.hint("merge"), ["tile_hash", "tile"])
         .where(is_ahead & (gap <= max_days) & (F.abs(step) <= max_blocks))
         .groupBy("tile.primary_type", F.abs(step).alias("block_distance"), gap.alias("day_gap"))
         .agg(F.sum(pairs).alias("pair_count"))
@@ -80,7 +80,9 @@ def near_schools(offenses: DataFrame, incidents: DataFrame, max_blocks: int) ->
     """
     schools = incidents.where(is_at_school() & has_numbered_block()).groupBy("block").count()
     school = F.struct(
-        F.abs("step").alias("block_distance"), F.col("block").alias("school_block"), F.col("count").alias("incidents")
+        F.abs("step").alias("block_distance"),
+        F.col("block").alias("school_block"),
+        F.col("count").alias("school_incidents"),
     )
     nearest = (
         schools.withColumn("step", F.explode(F.sequence(F.lit(-max_blocks), F.lit(max_blocks))))
@@ -91,7 +93,7 @@ def near_schools(offenses: DataFrame, incidents: DataFrame, max_blocks: int) ->
         "id", "block", street().alias("street"), block_number().alias("number")
     )
     return join_skewed(located, nearest, ["street", "number"]).select(
-        "id", "block", "school.school_block", "school.block_distance", F.col("school.incidents").alias("school_incidents")
+        "id", "block", "school.school_block", "school.block_distance", "school.school_incidents"
     )
 
 

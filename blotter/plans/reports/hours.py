@@ -14,13 +14,14 @@ HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
 HOUR_RANKING = f"""
-    SELECT hour(`Date`) AS hour_of_day,
-           count(*) AS incidents,
-           row_number() OVER (ORDER BY count(*) DESC, hour(`Date`)) AS ranking
-    FROM {INPUT_VIEW}
-    GROUP BY hour(`Date`)
-    ORDER BY ranking
-    LIMIT {HOURS_PER_DAY}
+    WITH busiest AS (
+        SELECT hour(`Date`) AS hour_of_day, count(*) AS incidents
+        FROM {INPUT_VIEW}
+        GROUP BY hour_of_day
+        ORDER BY incidents DESC, hour_of_day
+        LIMIT {HOURS_PER_DAY}
+    )
+    SELECT *, row_number() OVER (ORDER BY incidents DESC, hour_of_day) AS ranking FROM busiest
 """
 
 

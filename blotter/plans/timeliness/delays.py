@@ -38,10 +38,11 @@ def lateness_losses(messages: DataFrame, allowed_days: Sequence[int]) -> DataFra
     ``pct_uncounted`` is the share by which the windows' totals would fall short.
     """
     windows, dropped = SEVEN_DAYS_DAILY.size.days, F.col("dropped")
+    overdue_days = F.col("days_late") - F.col("allowed_days")
     return (
         delay_counts(messages)
         .withColumn("allowed_days", F.explode(F.lit(sorted(set(allowed_days)))))
-        .withColumn("dropped", F.greatest(F.lit(0), F.least(F.col("days_late") - F.col("allowed_days"), F.lit(windows))))
+        .withColumn("dropped", F.greatest(F.lit(0), F.least(overdue_days, F.lit(windows))))
         .groupBy("allowed_days", "district")
         .agg(
             F.sum("messages").alias("messages"),

@@ -18,14 +18,14 @@ def trend_scores(incidents: DataFrame, fewest: int, least_score: float) -> DataF
     """
     located = incidents.dropna(subset=["occurred_at", "block"]).withColumn("day", F.unix_date(day_of("occurred_at")))
     city = located.agg(F.struct(F.avg("day").alias("mean"), F.stddev_pop("day").alias("spread"))).scalar()
-    score = F.col("trend_score")
+    standard_error, score = city["spread"] / F.sqrt("incidents"), F.col("trend_score")
     trend = F.when(score >= least_score, "rising").when(score <= -least_score, "falling").otherwise("steady")
     return (
         located.groupBy("block")
         .agg(F.count("*").alias("incidents"), F.avg("day").alias("mean_day"))
         .where(F.col("incidents") >= fewest)
         .withColumn("shift_days", F.col("mean_day") - city["mean"])
-        .withColumn("trend_score", F.zeroifnull(F.try_divide(F.col("shift_days") * F.sqrt("incidents"), city["spread"])))
+        .withColumn("trend_score", F.zeroifnull(F.try_divide("shift_days", standard_error)))
         .select("block", "incidents", "shift_days", "trend_score", trend.alias("trend"))
     )
 

@@ -15,11 +15,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def create(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 

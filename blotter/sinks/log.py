@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sinks import folders
+from blotter.sinks.parquet import read_folders
 
 
 class BatchLog:
@@ -25,7 +26,7 @@ class BatchLog:
         """The rows of all batches, or of one."""
         path = self._path if batch is None else self._folder(batch)
         paths = [path] if folders.exists(self._spark, path) else []
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return read_folders(self._spark, paths, self._schema)
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch={batch}"

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return the stored copy."""
     rows.write.partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows in any number of folder trees. With none, the optimizer knows that the result is empty."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

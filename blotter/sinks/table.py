@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.sinks import folders
+from blotter.sinks.parquet import read_folders
 
 # Appended versions are compacted in eights, those results in eights again, and so on.
 _COMPACT_EVERY = 8
@@ -101,7 +102,7 @@ class StoredTable:
         return [span for span in self._spans() if span.last < oldest_kept and span not in needed]
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, spans))
+        return read_folders(self._spark, [self._folder(span) for span in spans], self._schema)
 
     def _merged(self, spans: Sequence[_Span], changes: DataFrame) -> DataFrame:
         return self._merge(changes.unionByName(self._scan(spans)) if spans else changes)

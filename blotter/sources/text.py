@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import split_fields
 from blotter.operators.columns import evaluate_once
+from blotter.sources.files import file_stream
 
 # The text before, in, between, in and after a line's first two pairs of quotes.
 _MASKED_SECTIONS = 5
@@ -22,10 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of all files that are in, or later land in, a folder tree."""
-    reader = spark.readStream
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).toDF("line")
+    return file_stream(spark, bytes_per_batch).text(folder).toDF("line")
 
 
 def with_leading_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -48,6 +46,7 @@ def with_leading_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     masked = F.concat_ws('"', *map(masked_section, range(_MASKED_SECTIONS)))
     has_all_fields = (F.size(sections) <= _MASKED_SECTIONS) | (F.size(pieces) > len(names))
     is_plain = (F.size(sections) % 2 == 1) & has_all_fields & ~line.contains(_MASK)
-    split = lines.withColumn("_sections", F.split(line, '"')).withColumn("_pieces", F.split(masked, ",", len(names) + 1))
+    split = lines.withColumn("_sections", F.split(line, '"'))
+    split = split.withColumn("_pieces", F.split(masked, ",", len(names) + 1))
     fields = evaluate_once(split, "_fields", F.when(is_plain, pieces).otherwise(split_fields(line)))
     return fields.select(*lines.columns, *(field(place).alias(name) for place, name in enumerate(names)))

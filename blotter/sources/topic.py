@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import from_instant
 from blotter.schemas import MESSAGE_SCHEMA
+from blotter.sources.files import file_stream
 
 # A broker names a message by partition and offset. They are packed into one id, the offset in the high bits.
 _PARTITION_BITS = 16
@@ -51,7 +52,4 @@ def read_broker_records(
 
 def watch_capture(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of captured messages that are in, or later land in, a folder tree, oldest first."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, bytes_per_batch).schema(MESSAGE_SCHEMA).parquet(path)

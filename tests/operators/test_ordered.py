@@ -32,6 +32,10 @@ def test_scan_of_pieces_equals_a_window_over_whole_groups(spark, set_limit, cut)
     windows = [F.zeroifnull(F.sum(value).over(whole)), F.lag(value).over(whole), F.lead(value).over(whole)]
     assert rows(scanned, "place", "sum", "lag", "lead") == rows(events, "place", *windows)
 
+    rescanned = scan_groups(scanned, ["key"], ["place"], last_known={"known": value})
+    known = F.last(value, ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, -1))
+    assert rows(rescanned, "place", "known") == rows(events, "place", known)
+
 
 def test_copies_of_one_row_are_divided_and_still_numbered_through(spark, set_limit):
     set_limit(HOT_KEY_ROWS, 50)
@@ -50,7 +54,8 @@ def test_positions_give_every_nth_value(spark):
 
 
 def test_latest_row_wins_whole_with_its_nulls(spark):
-    versions = frame(spark, "id string, day int, serial int, note string", [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None)])
+    history = [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None)]
+    versions = frame(spark, "id string, day int, serial int, note string", history)
     assert rows(latest_per_key(versions, "id", ["day", "serial"], first_day=F.min("day"))) == [("a", 2, 2, None, 1)]
 
 

@@ -48,8 +48,9 @@ def test_distinct_counts(spark, data_dir, archive):
 
 
 def test_distinct_counts_of_a_large_window(spark):
-    archive = incidents(spark, {"block": None}).selectExpr("* EXCEPT (case_number)", "explode(sequence(1, 300000)) AS n")
-    estimates = window_distinct_counts(archive.selectExpr("*", "string(n % 200000) AS case_number"))
+    copies = incidents(spark, {"block": None}).selectExpr("*", "explode(sequence(1, 300000)) AS number")
+    archive = copies.selectExpr("* EXCEPT (case_number)", "string(number % 200000) AS case_number")
+    estimates = window_distinct_counts(archive)
     figures = rows(estimates, "total_crimes", "approx_blocks", "approx_cases")
     assert figures == [(300_000, 0, pytest.approx(200_000, rel=0.03))] * 7
 

@@ -120,7 +120,8 @@ def test_district_forecast_beats_the_last_four_weeks(spark, sample_dir, archive)
 
 
 def test_block_forecast_beats_the_last_quarter(spark, sample_dir, archive):
-    quarters = Counter((row["block"], (row["day"] - date(2022, 10, 1)).days // 92) for row in archive.values() if row["day"])
+    dated = (row for row in archive.values() if row["day"])
+    quarters = Counter((row["block"], (row["day"] - date(2022, 10, 1)).days // 92) for row in dated)
     error = baseline_error = 0
     for block, previous, actual, forecast in rows(forecast_hot_blocks(spark, sample_dir)):
         assert (previous, actual) == (quarters[block, -1], quarters[block, 0])
@@ -129,7 +130,9 @@ def test_block_forecast_beats_the_last_quarter(spark, sample_dir, archive):
     assert error < baseline_error
 
 
-@pytest.mark.parametrize(("forecast", "key", "rows_per_key"), [(forecast_districts, "district", 28), (forecast_blocks, "block", 1)])
+@pytest.mark.parametrize(
+    ("forecast", "key", "rows_per_key"), [(forecast_districts, "district", 28), (forecast_blocks, "block", 1)]
+)
 def test_forecasts_take_odd_rows_and_ignore_the_future(spark, odd_dir, forecast, key, rows_per_key):
     cutoff = date(2022, 10, 1)
     odd = read_table(spark, odd_dir, "incidents")
@@ -159,7 +162,9 @@ def test_every_beat_is_nearest_to_its_own_clusters_mean(spark, request, dataset)
 
 def test_clusters_are_the_best_of_all_groupings_of_a_few_beats(spark):
     hours = np.random.default_rng(5).integers(0, 4, size=(7, 6))
-    archive = ({"beat": str(beat), "occurred_at": f"2023-01-10 {hour:02}:00"} for beat in range(7) for hour in hours[beat])
+    archive = [
+        {"beat": str(beat), "occurred_at": f"2023-01-10 {hour:02}:00"} for beat in range(7) for hour in hours[beat]
+    ]
     profiles = np.array([np.bincount(beat, minlength=4) / 6 for beat in hours])
 
     def cost(labels):

@@ -29,7 +29,10 @@ def test_series_equal_those_of_comparing_all_incidents(spark):
         numbers, hours = zip(*(spots[name] for name in group), strict=True)
         expected.append((min(group), "THEFT", "OAK", len(group), len(set(numbers)), time(min(hours)), time(max(hours))))
 
-    archive = ({"id": name, "block": f"{spot[0]:03}XX OAK", "occurred_at": time(spot[1])} for name, spot in spots.items())
+    archive = [
+        {"id": name, "block": f"{number:03}XX OAK", "occurred_at": time(hours)}
+        for name, (number, hours) in spots.items()
+    ]
     assert len(expected) > 5
     assert rows(find_series(incidents(spark, *archive), max_hours=72, fewest=3)) == sorted(expected)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from blotter.catalog import JOBS
+from blotter.functions.measures import MEASURED_COLUMNS
 from blotter.plans.reports.schools import school_incidents
 from blotter.sources.export import accepted_lines
 from blotter.sources.messages import valid_messages
@@ -53,8 +54,9 @@ def test_tables_are_scanned_once_with_few_shuffles(spark, sample_dir, plan_of, n
 
 
 def test_district_report_reads_only_its_six_columns(spark, sample_dir, plan_of):
-    columns = "occurred_at:timestamp_ntz,iucr:string,primary_type:string,arrest:boolean,domestic:boolean,district:string"
-    assert f"ReadSchema: struct<{columns}>" in plan_of(JOBS["district_window_rates"](spark, sample_dir))
+    plan = plan_of(JOBS["district_window_rates"](spark, sample_dir))
+    archive_schema = re.search(r"ReadSchema: struct<(occurred_at.*)>", plan)[1]
+    assert set(re.findall(r"(\w+):", archive_schema)) == set(MEASURED_COLUMNS)
 
 
 def test_school_filter_reaches_the_scan(spark, sample_dir, plan_of):
@@ -67,4 +69,6 @@ def test_raw_text_is_parsed_once_despite_later_filters(spark, sample_dir, plan_o
     messages = valid_messages(read_table(spark, sample_dir, "incident_messages")).where(condition)
     lines = accepted_lines(read_table(spark, sample_dir, "incident_lines")).where(condition)
     assert plan_of(messages).count("from_json(") == 1
-    assert [plan_of(lines).count(step) for step in ("split(concat_ws(", "regexp_extract_all(", "try_cast(")] == [1, 2, 1]
+    assert plan_of(lines).count("split(concat_ws(") == 1
+    assert plan_of(lines).count("regexp_extract_all(") == 2
+    assert plan_of(lines).count("try_cast(") == 1

@@ -90,7 +90,9 @@ def test_return_to_earlier_values_opens_a_version(spark):
 
 def test_median_wait_of_an_even_number_is_the_mean_of_the_middle_two(spark):
     opened = [message(number, "2023-01-11", payload(ID=number)) for number in (0, 1, 2, 5, 20)]
-    arrests = [message(100 + hours, f"2023-01-11 {hours:02}:00", payload(ID=hours, Arrest=True)) for hours in (1, 2, 5, 20)]
+    arrests = [
+        message(100 + hours, f"2023-01-11 {hours:02}:00", payload(ID=hours, Arrest=True)) for hours in (1, 2, 5, 20)
+    ]
     assert rows(arrest_waits(frame(spark, "incident_messages", opened + arrests))) == [("THEFT", 5, 4, 3.5, 20.0)]
 
 

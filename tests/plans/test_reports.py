@@ -31,7 +31,8 @@ def test_statement_sees_dated_incidents_and_leaves_no_view_behind(spark):
     archive = incidents(spark, {}, {"occurred_at": None})
     with pytest.raises(AnalysisException):
         query_incidents(archive, "SELECT nothing FROM PCOLLECTION")
-    assert rows(query_incidents(archive, "SELECT ID, Primary_Type, day(`date`) FROM PCOLLECTION")) == [("1", "THEFT", 10)]
+    result = query_incidents(archive, "SELECT ID, Primary_Type, day(`date`) FROM PCOLLECTION")
+    assert rows(result) == [("1", "THEFT", 10)]
     assert not spark.catalog.tableExists("PCOLLECTION")
 
 

@@ -38,8 +38,8 @@ def test_count_exactly_on_the_limit_is_no_spike(spark):
 
 def test_block_trends_are_relative_to_the_city(spark):
     days = {"early": range(20), "even": range(100), "late": range(80, 100), "rare": [99]}
-    archive = incidents(spark, *({"block": block, "occurred_at": day(number)} for block in days for number in days[block]))
-    trends = trend_scores(archive, fewest=10, least_score=3.0)
+    archive = ({"block": block, "occurred_at": day(number)} for block in days for number in days[block])
+    trends = trend_scores(incidents(spark, *archive), fewest=10, least_score=3.0)
     city = fmean(number for numbers in days.values() for number in numbers)
     assert rows(trends, "block", "shift_days", "trend") == [
         ("early", pytest.approx(9.5 - city), "falling"),

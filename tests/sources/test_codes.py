@@ -42,7 +42,8 @@ def test_faulty_edition_leaves_the_last_good_one_in_force(spark):
     first, faulty, last = date(2021, 1, 1), date(2022, 1, 1), date(2023, 1, 1)
     lines = [(1, first, "0110,A,B,I"), (2, faulty, "0110,A,B,N"), (3, faulty, "short"), (4, last, "0220,A,B,I")]
     editions = usable_editions(frame(spark, "offense_code_editions", lines))
-    days = frame(spark, "day date, iucr string", [(day, "0110") for day in (None, date(2020, 12, 31), first, faulty, last)])
+    asked = [(day, "0110") for day in (None, date(2020, 12, 31), first, faulty, last)]
+    days = frame(spark, "day date, iucr string", asked)
     assert rows(with_edition_in_force(days, F.col("day"), editions), "day", "valid_from", "index_code") == [
         (None, None, None),
         (date(2020, 12, 31), None, None),

@@ -21,7 +21,8 @@ def test_late_message_re_emits_full_totals_of_the_windows_still_open(spark, tmp_
     feed(report, message(1, "2023-01-10 13:00", payload()), message(2, "2023-01-10 13:00", payload(District="002")))
     totals = feed(report, message(3, "2024-01-12", payload(Arrest=True, IUCR="9999")))
 
-    assert [total for _, total in rows(totals.where("district = '001'"), "window_end", "total_crimes")] == [1, 1, *[2] * 5]
+    windows = rows(totals.where("district = '001'"), "window_end", "total_crimes")
+    assert [total for _, total in windows] == [1, 1, *[2] * 5]
     assert len(text_lines(tmp_path / "report/lines/batch=0")) == 14
     assert len(text_lines(tmp_path / "report/lines/batch=1")) == 5
     assert text_lines(tmp_path / "report/lines/batch=1/window=20230110T000000") == [
@@ -46,8 +47,9 @@ def test_message_dated_far_ahead_closes_no_window(spark, feed):
 
 def test_state_of_closed_windows_is_dropped_and_their_totals_stay(spark, feed):
     report = DistrictReport(codes(spark), windows=DAILY, lateness=timedelta(days=1))
-    feed(report, message(1, "2023-01-10 13:00", payload()), message(2, "2023-03-01", payload(Date="2023-03-01 00:00:00")))
-    totals = feed(report, message(3, "2023-03-01", payload(Date="2023-03-01 00:00:00")))
+    weeks_later = message(2, "2023-03-01", payload(Date="2023-03-01 00:00:00"))
+    feed(report, message(1, "2023-01-10 13:00", payload()), weeks_later)
+    totals = feed(report, weeks_later)
     assert spark.read.format("statestore").load(f"{report.output}/checkpoints/report").count() == 1
     assert rows(totals, "total_crimes") == [(1,), (2,)]
 
@@ -87,7 +89,8 @@ def test_report_on_broker_records(spark, tmp_path):
 
 def test_window_is_published_when_any_arrival_reaches_its_closing_time(spark, feed):
     job = ClosedWindows(codes(spark))
-    assert rows(feed(job, message(1, "2023-01-11", payload()), message(2, "2024-01-10 23:59:59.999999", payload()))) == []
+    just_in_time = message(2, "2024-01-10 23:59:59.999999", payload())
+    assert rows(feed(job, message(1, "2023-01-11", payload()), just_in_time)) == []
     closed = feed(job, message(3, "2024-01-11", None))
     assert rows(closed, "window_end", "closed_at", "total_crimes") == [(at("2023-01-11"), at("2024-01-11"), 2)]
 

@@ -1,5 +1,8 @@
 """Every streaming job gives the result of its SQL definition across stops, crashes and batch sizes."""
 
+import os
+from functools import partial
+
 import pytest
 
 from blotter.catalog import JOBS
@@ -19,29 +22,31 @@ from blotter.streaming.panes import ReportPanes
 from blotter.streaming.revisions import CorrectedDailyRates, CurrentIncidents
 from blotter.streaming.surges import SurgeAlerts, surge_thresholds
 from tests.support.compare import assert_matches_sql, rows, run_sql
-from tests.support.records import line
-
-SET_UPS = {
-    "stream_block_bursts": lambda spark, table, output: BlockBursts(spark, output),
-    "stream_closed_windows": lambda spark, table, output: ClosedWindows(load_codes(table("offense_code_lines")), output),
-    "stream_code_refresh": lambda spark, table, output: CountsByEdition(spark, lambda: table("offense_code_editions"), output),
-    "stream_corrected_daily_rates": lambda spark, table, output: CorrectedDailyRates(table("offense_codes"), output),
-    "stream_decode_messages": lambda spark, table, output: DecodedIncidents(spark, output),
-    "stream_deduplicated_counts": lambda spark, table, output: DeduplicatedCounts(spark, output),
-    "stream_district_report": lambda spark, table, output: DistrictReport(load_codes(table("offense_code_lines")), output),
-    "stream_feed_silences": lambda spark, table, output: FeedSilences(spark, output),
-    "stream_late_message_audit": lambda spark, table, output: LateMessages(spark, output),
-    "stream_rejected_messages": lambda spark, table, output: DeadLetters(spark, output),
-    "stream_report_panes": lambda spark, table, output: ReportPanes(load_codes(table("offense_code_lines")), output),
-    "stream_surge_alerts": lambda spark, table, output: SurgeAlerts(surge_thresholds(table("incidents")), output),
-    "stream_upsert_incidents": lambda spark, table, output: CurrentIncidents(spark, output),
-}
+from tests.support.records import at, line
+
+MESSAGE_JOBS = [name for name in JOBS if name.startswith("stream_") and name != "stream_export_folder_counts"]
 
 
 @pytest.fixture
 def new_job(spark, odd_dir, tmp_path):
     """Set a job up afresh on the same output folder, as a new process would."""
-    return lambda name: SET_UPS[name](spark, lambda table: read_table(spark, odd_dir, table), str(tmp_path / "output"))
+    table, output = partial(read_table, spark, odd_dir), str(tmp_path / "output")
+    set_ups = {
+        "stream_block_bursts": lambda: BlockBursts(spark, output),
+        "stream_closed_windows": lambda: ClosedWindows(load_codes(table("offense_code_lines")), output),
+        "stream_code_refresh": lambda: CountsByEdition(spark, partial(table, "offense_code_editions"), output),
+        "stream_corrected_daily_rates": lambda: CorrectedDailyRates(table("offense_codes"), output),
+        "stream_decode_messages": lambda: DecodedIncidents(spark, output),
+        "stream_deduplicated_counts": lambda: DeduplicatedCounts(spark, output),
+        "stream_district_report": lambda: DistrictReport(load_codes(table("offense_code_lines")), output),
+        "stream_feed_silences": lambda: FeedSilences(spark, output),
+        "stream_late_message_audit": lambda: LateMessages(spark, output),
+        "stream_rejected_messages": lambda: DeadLetters(spark, output),
+        "stream_report_panes": lambda: ReportPanes(load_codes(table("offense_code_lines")), output),
+        "stream_surge_alerts": lambda: SurgeAlerts(surge_thresholds(table("incidents")), output),
+        "stream_upsert_incidents": lambda: CurrentIncidents(spark, output),
+    }
+    return lambda name: set_ups[name]()
 
 
 def crash_before_last_commit(output):
@@ -52,7 +57,7 @@ def crash_before_last_commit(output):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", SET_UPS)
+@pytest.mark.parametrize("name", MESSAGE_JOBS)
 def test_job_survives_a_stop_and_a_crash(odd_dir, tmp_path, feed, new_job, name):
     messages = run_sql(odd_dir, "FROM incident_messages ORDER BY arrived_at, message_id").to_pylist()
     feed(new_job(name), *messages[:120])
@@ -62,7 +67,8 @@ def test_job_survives_a_stop_and_a_crash(odd_dir, tmp_path, feed, new_job, name)
 
 
 def test_large_capture_is_replayed_in_periods_and_resumes(spark, odd_dir, tmp_path, new_job, set_limit):
-    name, capture, replay = "stream_closed_windows", table_path(odd_dir, "incident_messages"), tmp_path / "output/replay"
+    name = "stream_closed_windows"
+    capture, replay = table_path(odd_dir, "incident_messages"), tmp_path / "output/replay"
     set_limit(REPLAY_BATCH_BYTES, folders.size(spark, capture) // 3 + 1)
     for stream in replay_in_arrival_order(spark, capture, str(replay)):
         new_job(name).catch_up(stream)
@@ -81,14 +87,15 @@ def test_replaying_again_adds_nothing(spark, odd_dir, tmp_path, set_limit, name)
     assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path)), name, odd_dir)
 
 
-def test_export_files_are_counted_once_across_a_crash(spark, tmp_path):
-    def land(name, *lines):
+def test_export_files_are_counted_once_across_a_crash_however_old_they_are(spark, tmp_path):
+    def land(name, modified, *lines):
         (tmp_path / "inbox").mkdir(exist_ok=True)
         (tmp_path / "inbox" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "inbox" / name, (at(modified).timestamp(),) * 2)
         job = ExportCounts(spark, str(tmp_path / "output"))
         job.catch_up(watch_lines(spark, str(tmp_path / "inbox")))
         return rows(job.read())
 
-    assert land("a.csv", "header", line(), line(location_description="SCHOOL")) == [(12, 2, 1, 0)]
+    assert land("a.csv", "2024-01-01", "header", line(), line(location_description="SCHOOL")) == [(12, 2, 1, 0)]
     crash_before_last_commit(tmp_path / "output")
-    assert land("b.csv", line(location_description='"SCHOOL, PRIVATE"')) == [(12, 3, 1, 1)]
+    assert land("b.csv", "2023-01-01", line(location_description='"SCHOOL, PRIVATE"')) == [(12, 3, 1, 1)]

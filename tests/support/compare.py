@@ -36,7 +36,7 @@ def assert_matches_sql(result, name, data_dir):
     assert actual.num_rows == expected.num_rows
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         if row != wanted:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            close = (pytest.approx(cell, rel=1e-9, abs=1e-9) if isinstance(cell, float) else cell for cell in wanted)
             assert row == tuple(close)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from blotter.catalog import JOBS
 from blotter.cli import main
+from blotter.streaming.export_counts import ExportCounts
 from tests.support.compare import rows, text_lines
 from tests.support.records import deliver, line, message, payload
 
@@ -44,6 +45,12 @@ def test_hour_and_school(export, tmp_path):
     assert text_lines(tmp_path / "out/schools") == ["PUBLIC: 2", "PRIVATE: 1"]
 
 
+def test_watch_export(spark, export, tmp_path_factory):
+    output = tmp_path_factory.mktemp("counts")
+    run("watch-export", export.parent, output)
+    assert rows(ExportCounts(spark, str(output)).read()) == [(0, 1, 0, 1), (12, 2, 2, 0)]
+
+
 def test_backfill_and_stream_write_the_same_report(export, code_file, tmp_path):
     deliver(tmp_path / "inbox", [message(number, "2023-01-11", payload(Arrest=number == 0)) for number in range(3)])
     run("district-report", code_file, tmp_path / "stream", "--capture", tmp_path / "inbox")
@@ -53,8 +60,10 @@ def test_backfill_and_stream_write_the_same_report(export, code_file, tmp_path):
 
 
 def test_sql(export, tmp_path):
-    run("sql", export, "SELECT Arrest AS arrested, count(*) AS n FROM PCOLLECTION GROUP BY 1 ORDER BY n", tmp_path / "out")
-    assert list(map(json.loads, text_lines(tmp_path / "out"))) == [{"arrested": True, "n": 1}, {"arrested": False, "n": 2}]
+    statement = "SELECT Arrest AS arrested, count(*) AS n FROM PCOLLECTION GROUP BY 1 ORDER BY n"
+    run("sql", export, statement, tmp_path / "out")
+    result = [json.loads(text) for text in text_lines(tmp_path / "out")]
+    assert result == [{"arrested": True, "n": 1}, {"arrested": False, "n": 2}]
 
 
 def test_run_with_parameters(spark, odd_dir, tmp_path):
