@@ -1,13 +1,15 @@
-"""Forecasts of incident counts from a cutoff on, beside what really happened.
+"""Forecasts of incident counts for the period from a cutoff on, beside what really happened.
 
-They are made top-down. Season and weekday are estimated for the whole city, where the counts are large,
-and each district or block gets its share of that. All estimates favour recent days, and none uses an
-incident from the cutoff on.
+They are made top-down. Season and weekday are estimated for the whole city, where the counts are large.
+Each district or block gets its long-run share of that, unless its last period differs from this share by
+more than chance explains. No estimate uses an incident from the cutoff on.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,50 +22,111 @@ from blotter.workspace import checkpoint
 _HALF_LIFE_DAYS = 365
 # Weights are whole numbers up to this, so that their sums do not depend on the order of addition.
 _FULL_WEIGHT = 10_000
-
-
-def _weight(cutoff: date) -> Column:
-    """How much an ``incident_date`` counts: less the older it is, and nothing from the cutoff on."""
-    age = F.date_diff(F.lit(cutoff), "incident_date")
-    return F.when(age > 0, F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)) + 1).otherwise(0)
-
-
-def _yield_per_weight(days: DataFrame, cutoff: date, horizon_days: int) -> list[float]:
-    """For each day of the horizon, the city's expected incidents over the summed weight of its past ones."""
-    history = days.where(F.col("incident_date") < cutoff).select("incident_date", "incidents", F.lit(0).alias("days"))
-    every_day = F.explode(F.sequence(F.min("incident_date"), F.lit(cutoff - timedelta(days=1))))
-    calendar = history.agg(every_day.alias("incident_date")).select("*", F.lit(0), F.lit(1))
-    # Twelve months, seven weekdays and the whole make at most 20 rows.
-    sums = (
-        history.union(calendar)
-        .withColumns({"month": F.month("incident_date"), "weekday": F.weekday("incident_date")})
-        .groupingSets([["month"], ["weekday"], []], "month", "weekday")
-        .agg(*(F.sum(_weight(cutoff) * F.col(count)).alias(count) for count in ("incidents", "days")))
-        .collect()
-    )
-    if not sums:
-        return [0.0] * horizon_days
-    whole = next(row for row in sums if row.month is None and row.weekday is None)
-    factors = {(row.month, row.weekday): (row.incidents / row.days) / (whole.incidents / whole.days) for row in sums}
-    horizon = (cutoff + timedelta(days=offset) for offset in range(horizon_days))
-    return [factors.get((day.month, None), 1) * factors.get((None, day.weekday()), 1) / whole.days for day in horizon]
+# The season is read off the same weeks of the last five years.
+_SEASON_LAGS = [52 * 7 * years for years in range(1, 6)]
+# A day with this many times the city's median is taken for a bulk entry, and nothing is learned from it.
+_BULK_FACTOR = 10
+# The last period starts to override the long-run share when they are this many standard deviations apart.
+_CHANCE_DEVIATIONS = 2
+
+
+@dataclass(frozen=True)
+class _History:
+    """Aggregates over rows of ``incident_date`` and ``incidents``, for periods of ``period_days``."""
+
+    cutoff: date
+    period_days: int
+    bulk_days: list[date]
+
+    def age(self) -> Column:
+        """1 for the day before the cutoff."""
+        return F.date_diff(F.lit(self.cutoff), "incident_date")
+
+    def observed(self, days_back: int) -> Column:
+        """All incidents of the period that starts ``days_back`` before the cutoff."""
+        return self._sum(self._in_period(days_back))
+
+    def usual(self, days_back: int) -> Column:
+        """The same without bulk entries."""
+        return self._sum(self._in_period(days_back) & self._is_usual())
+
+    def weight(self, weekday: int | None = None) -> Column:
+        """The usual incidents before the cutoff, or those of one weekday, each counting less the older it is."""
+        on_weekday = F.lit(True) if weekday is None else F.weekday("incident_date") == weekday
+        fading = F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), F.greatest(self.age(), F.lit(0)) / _HALF_LIFE_DAYS)) + 1
+        return self._sum((self.age() > 0) & self._is_usual() & on_weekday, fading)
+
+    def _in_period(self, days_back: int) -> Column:
+        return self.age().between(days_back - self.period_days + 1, days_back)
+
+    def _is_usual(self) -> Column:
+        return ~F.col("incident_date").isin(self.bulk_days)
+
+    @staticmethod
+    def _sum(condition: Column, factor: Column | int = 1) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("incidents") * factor)))
+
+
+@dataclass(frozen=True)
+class _CityModel:
+    """The city's ``last_period`` per unit of weight, the step from it to the next one, and its weekdays' weights."""
+
+    history: _History
+    last_period: float
+    season: float
+    weekdays: list[int]
+
+    @classmethod
+    def fit(cls, counts: DataFrame, cutoff: date, period_days: int) -> _CityModel:
+        past = counts.where(F.col("incident_date") < cutoff)
+        days = checkpoint(past.groupBy("incident_date").agg(F.sum("incidents").alias("incidents")))
+        # The calendar bounds this list, and it is usually empty.
+        bulk = days.where(F.col("incidents") > _BULK_FACTOR * days.agg(F.median("incidents")).scalar()).collect()
+        history = _History(cutoff, period_days, [day.incident_date for day in bulk])
+
+        def step(lag: int) -> Column:
+            is_covered = F.max(history.age()) >= lag + period_days
+            return F.when(is_covered, F.try_divide(history.usual(lag), history.usual(lag + period_days)))
+
+        last_period, steps, weekdays = days.agg(
+            F.zeroifnull(F.try_divide(history.usual(period_days), history.weight())),
+            F.array_compact(F.array(*map(step, _SEASON_LAGS))),
+            F.array(*(history.weight(weekday) + 1 for weekday in range(7))),
+        ).first()
+        return cls(history, last_period, median(steps or [1.0]), weekdays)
+
+    def period_forecast(self) -> Column:
+        """An aggregate: the incidents expected of a part of the city in the period from the cutoff on."""
+        long_run = self.history.weight() * self.last_period
+        recent = self.history.usual(self.history.period_days)
+        # Twice the square root of a count varies by about 1, whatever the count's mean.
+        deviations = 2 * (F.sqrt(recent + 1) - F.sqrt(long_run + 1))
+        trust = 1 / F.greatest(F.lit(1.0), F.pow(deviations / _CHANCE_DEVIATIONS, 2))
+        return (trust * long_run + (1 - trust) * recent) * self.season
+
+    def day_shares(self) -> list[float]:
+        """How that period's incidents divide among its days."""
+        days = (self.history.cutoff + timedelta(days=offset) for offset in range(self.history.period_days))
+        weights = [self.weekdays[day.weekday()] for day in days]
+        return [weight / sum(weights) for weight in weights]
 
 
 def forecast_districts(incidents: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """``actual`` and ``forecast`` for each day of the horizon and each district that has earlier incidents."""
     days = checkpoint(daily_counts(incidents.dropna(subset=["district"])))
+    city = _CityModel.fit(days, cutoff, horizon_days)
     forecasts = (
-        days.groupBy("district")
-        .agg(F.sum(_weight(cutoff) * F.col("incidents")).alias("weight"))
-        .where(F.col("weight") > 0)
-        .select("*", F.posexplode(F.lit(_yield_per_weight(days, cutoff, horizon_days))).alias("offset", "yield"))
+        days.where(F.col("incident_date") < cutoff)
+        .groupBy("district")
+        .agg(city.period_forecast().alias("in_period"))
+        .select("*", F.posexplode(F.lit(city.day_shares())).alias("offset", "share"))
         .withColumn("incident_date", F.date_add(F.lit(cutoff), "offset"))
     )
     return forecasts.join(days, ["district", "incident_date"], "left").select(
         "district",
         "incident_date",
         F.zeroifnull("incidents").alias("actual"),
-        (F.col("weight") * F.col("yield")).alias("forecast"),
+        (F.col("in_period") * F.col("share")).alias("forecast"),
     )
 
 
@@ -76,19 +139,20 @@ def forecast_district_daily_counts(
 
 def forecast_blocks(incidents: DataFrame, cutoff: date, quarter_days: int) -> DataFrame:
     """The quarters before and from the cutoff, and a ``forecast`` of the latter, per block with earlier incidents."""
-    located = incidents.dropna(subset=["occurred_at", "block"]).withColumn("incident_date", day_of("occurred_at"))
-    days = checkpoint(located.groupBy("incident_date").agg(F.count("*").alias("incidents")))
-    offset = F.date_diff("incident_date", F.lit(cutoff))
+    located = incidents.dropna(subset=["occurred_at", "block"]).select(
+        "block", day_of("occurred_at").alias("incident_date"), F.lit(1).alias("incidents")
+    )
+    city = _CityModel.fit(located, cutoff, quarter_days)
     return (
         located.groupBy("block")
         .agg(
-            F.count_if(offset.between(-quarter_days, -1)).alias("previous_quarter"),
-            F.count_if(offset.between(0, quarter_days - 1)).alias("actual"),
-            F.sum(_weight(cutoff)).alias("weight"),
+            F.min("incident_date").alias("first_day"),
+            city.history.observed(quarter_days).alias("previous_quarter"),
+            city.history.observed(0).alias("actual"),
+            city.period_forecast().alias("forecast"),
         )
-        .where(F.col("weight") > 0)
-        .withColumn("forecast", F.col("weight") * sum(_yield_per_weight(days, cutoff, quarter_days)))
-        .drop("weight")
+        .where(F.col("first_day") < cutoff)
+        .drop("first_day")
     )
 
 

@@ -127,6 +127,7 @@ def _linked_cells(incidents: DataFrame, max_hours: int) -> DataFrame:
     follows, is_followed = F.col("first_at") <= reach(-1), F.lead("first_at").over(lane) <= reach(Window.currentRow)
     return (
         cells.select(*_ALIKE, "number", "node", "incidents", "first_at", "last_at")
+        .repartition(*_ALIKE)
         .withColumn("lane", F.explode(F.array("number", F.col("number") + 1)))
         .withColumns({"target": F.when(follows, F.lag("node").over(lane)), "is_linked": follows | is_followed})
         .drop("lane")

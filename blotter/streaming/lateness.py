@@ -5,7 +5,7 @@ end plus the allowed lateness. That depends on the message alone, so batch sizes
 clock do not change a result.
 
 The watermark follows arrivals too. If it followed the incidents' own times, one message dated far in the
-future would close every window.
+future would close every window. It starts at 1970, as a broker's timestamps do.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ from blotter.plans.models.forecasts import (
 )
 from blotter.sources.tables import read_table
 from tests.support.compare import rows, run_sql
-from tests.support.records import codes, incidents
+from tests.support.records import at, codes, incidents
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,28 @@ def test_forecasts_take_odd_rows_and_ignore_the_future(spark, odd_dir, forecast,
     assert all(isfinite(row[-1]) and row[-1] >= 0 for row in forecasts)
 
 
+def daily_incidents(block, per_day, days_back):
+    return [
+        {"block": block, "occurred_at": at("2022-10-01") - timedelta(days=back)}
+        for back in days_back
+        for _ in range(per_day)
+    ]
+
+
+@pytest.mark.parametrize("days_back", [5, 370])
+def test_bulk_entry_on_one_day_does_not_carry_into_the_forecast(spark, days_back):
+    steady = daily_incidents("desk", 1, range(1, 500)) + daily_incidents("other", 2, range(1, 500))
+    archive = incidents(spark, *steady, *daily_incidents("desk", 800, [days_back]))
+    forecasts = dict(rows(forecast_blocks(archive, date(2022, 10, 1), 28), "block", "forecast"))
+    assert forecasts == pytest.approx({"desk": 28, "other": 56}, rel=0.05)
+
+
+def test_forecast_follows_a_clear_change_of_level(spark):
+    moved = daily_incidents("old desk", 10, range(41, 300)) + daily_incidents("new desk", 10, range(1, 41))
+    forecasts = dict(rows(forecast_blocks(incidents(spark, *moved), date(2022, 10, 1), 28), "block", "forecast"))
+    assert forecasts == pytest.approx({"old desk": 0, "new desk": 280}, abs=5)
+
+
 @pytest.mark.parametrize("dataset", ["odd_dir", "sample_dir"])
 def test_every_beat_is_nearest_to_its_own_clusters_mean(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
