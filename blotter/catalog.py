@@ -28,8 +28,9 @@ from blotter.plans.quality.times import hour_rounding_profile
 from blotter.plans.quality.topic import message_offset_gaps, message_schema_drift
 from blotter.plans.records.archive import merge_daily_totals, upsert_export_into_archive
 from blotter.plans.records.duplicates import link_duplicate_reports
-from blotter.plans.records.loading import load_incident_lines, recover_broken_lines, rejected_incident_lines
+from blotter.plans.records.loading import load_incident_lines, rejected_incident_lines
 from blotter.plans.records.publishing import export_incident_csv, publish_incident_messages
+from blotter.plans.records.recovery import recover_broken_lines, repair_rejected_messages
 from blotter.plans.records.revisions import incident_version_history, time_to_arrest
 from blotter.plans.reports.areas import area_rate_rollup, top_blocks_per_district
 from blotter.plans.reports.hour_and_school import batch_hour_and_school_report
@@ -79,9 +80,10 @@ JOBS: dict[str, Job] = {
         link_duplicate_reports,
         load_incident_lines,
         rejected_incident_lines,
-        recover_broken_lines,
         export_incident_csv,
         publish_incident_messages,
+        recover_broken_lines,
+        repair_rejected_messages,
         incident_version_history,
         time_to_arrest,
         validate_code_editions,

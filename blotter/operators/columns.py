@@ -12,7 +12,7 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer pushes a filter below a projection by copying the projected expression into it, which
     would parse a line once per condition. It never does so with the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def hash_first(*keys: Column | str) -> list[Column | str]:

@@ -33,19 +33,19 @@ def with_leading_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     work, in half the time of ``split_fields``, which takes all other lines.
     """
     line, sections, pieces = F.col("line"), F.col("_sections"), F.col("_pieces")
+    comma, mask, can_mask = F.lit(","), F.lit(_MASK), ~line.contains(_MASK)
 
     def masked_section(place: int) -> Column:
         section = F.get(sections, place)
-        return F.replace(section, F.lit(","), F.lit(_MASK)) if place % 2 else section
+        return F.replace(section, comma, mask) if place % 2 else section
 
     def field(place: int) -> Column:
         text = F.get("_fields", place)
-        is_masked = text.contains(_MASK) & ~line.contains(_MASK)
-        return F.when(is_masked, F.replace(text, F.lit(_MASK), F.lit(","))).otherwise(text)
+        return F.when(F.contains(text, mask) & can_mask, F.replace(text, mask, comma)).otherwise(text)
 
     masked = F.concat_ws('"', *map(masked_section, range(_MASKED_SECTIONS)))
     has_all_fields = (F.size(sections) <= _MASKED_SECTIONS) | (F.size(pieces) > len(names))
-    is_plain = (F.size(sections) % 2 == 1) & has_all_fields & ~line.contains(_MASK)
+    is_plain = (F.size(sections) % 2 == 1) & has_all_fields & can_mask
     split = lines.withColumn("_sections", F.split(line, '"'))
     split = split.withColumn("_pieces", F.split(masked, ",", len(names) + 1))
     fields = evaluate_once(split, "_fields", F.when(is_plain, pieces).otherwise(split_fields(line)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from blotter.workspace import work_folder
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# Jobs that are started from several threads must not pick up each other's settings.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job whose results and checkpoints live together in one ``output`` folder.
@@ -67,7 +71,7 @@ class StreamJob(ABC):
 
     @contextmanager
     def _started(self, name: str, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        with _session_settings(self.spark, self.settings):
+        with _STARTING, _session_settings(self.spark, self.settings):
             query = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
         try:
             yield query

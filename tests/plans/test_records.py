@@ -4,8 +4,8 @@ import pytest
 
 from blotter.plans.records.archive import DailyTotals, upsert_export_into_archive, upsert_lines
 from blotter.plans.records.duplicates import group_into_events
-from blotter.plans.records.loading import rejoin_broken_records
 from blotter.plans.records.publishing import export_incident_csv, publish_incident_messages
+from blotter.plans.records.recovery import rejoin_broken_records, repair_messages
 from blotter.plans.records.revisions import arrest_waits, version_history
 from blotter.schemas import INCIDENT_COLUMNS, MESSAGE_PROPERTIES, REQUIRED_COLUMNS
 from blotter.sinks.table import StoredTable
@@ -101,3 +101,23 @@ def test_halves_are_rejoined_only_if_they_follow_each_other_in_one_file(spark):
     lines = [(1, "a", head), (2, "a", tail), (3, "a", head), (4, "b", tail), (5, "b", head), (7, "b", tail)]
     rejoined = rejoin_broken_records(frame(spark, "incident_lines", lines))
     assert rows(rejoined, "line_id", "description", "district") == [(1, '"TWO LINES"', "001")]
+
+
+def test_messages_are_repaired_only_where_nothing_has_to_be_guessed(spark):
+    # All but the last of these payloads are damaged on purpose.
+    texts = [
+        payload(Date="2023-01-10T21:05:00"),
+        payload(Date="1/10/2023 9:05:00 PM", Primary_Type=None),
+        payload(without=["Primary_Type"]),
+        payload(without=["Primary_Type"], IUCR="9999"),
+        payload(Date="2023-01-10"),
+        payload(Date="2023-01-10T21:05:00", Arrest=None),
+        payload(),
+    ]
+    messages = frame(spark, "incident_messages", [message(n, "2023-01-11", text) for n, text in enumerate(texts)])
+    repaired = repair_messages(messages, frame(spark, "iucr string, primary_description string", [("0110", "Fraud")]))
+    assert rows(repaired, "message_id", "occurred_at", "primary_type", "time_repaired", "type_repaired") == [
+        (0, at("2023-01-10 21:05"), "THEFT", True, False),
+        (1, at("2023-01-10 21:05"), "FRAUD", True, True),
+        (2, at("2023-01-10 12:00"), "FRAUD", False, True),
+    ]

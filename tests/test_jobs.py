@@ -22,6 +22,7 @@ def test_job_matches_its_definition(spark, request, name, dataset):
 @pytest.mark.parametrize(
     "name",
     [
+        "adjusted_beat_arrest_rates",
         "enrich_by_edition_in_force",
         "fill_missing_districts",
         "incident_version_history",
