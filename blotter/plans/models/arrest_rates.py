@@ -2,7 +2,7 @@
 
 Arrests are modelled as a rate per offense code times a factor per beat, and the two are fitted in turns
 (iterative proportional fitting). The incidents are read once. The fit runs on their counts per beat and
-code, which stay where they are, partitioned by code, while only the beats' factors travel.
+code, partitioned by code, so that an iteration moves only the beats' factors.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import fits_broadcast
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint, computed_once
+from blotter.workspace import checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -24,27 +24,27 @@ def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    counts = (
+    counts = checkpoint(
         incidents.dropna(subset=["beat", "iucr", "arrest"])
         .groupBy("beat", "iucr")
         .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"))
-        .withColumn("code_arrests", _sum_over_code(F.col("arrests")))
     )
-    with computed_once(counts) as cells:
-        beats = cells.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
-        are_few = fits_broadcast(beats)
-        for iteration in range(1, iterations + 1):
-            factors = beats.select("beat", "arrest_factor")
-            beats = _refit(cells.join(F.broadcast(factors) if are_few else factors, "beat"))
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                beats = checkpoint(beats)
+    beats = counts.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
+    are_few = fits_broadcast(beats)
+    # The iterations between two checkpoints share this one shuffle.
+    cells = counts.repartition("iucr")
+    for iteration in range(1, iterations + 1):
+        factors = beats.select("beat", "arrest_factor")
+        beats = _refit(cells.join(F.broadcast(factors) if are_few else factors, "beat"))
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            beats = checkpoint(beats)
     return beats
 
 
 def _refit(cells: DataFrame) -> DataFrame:
     """One iteration, from cells with their beat's ``arrest_factor`` to the beats' new figures."""
     incidents = F.col("incidents")
-    code_rate = _ratio(F.col("code_arrests"), _sum_over_code(incidents * F.col("arrest_factor")))
+    code_rate = _ratio(_sum_over_code(F.col("arrests")), _sum_over_code(incidents * F.col("arrest_factor")))
     return (
         cells.withColumn("expected_arrests", incidents * code_rate)
         .groupBy("beat")

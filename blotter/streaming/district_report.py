@@ -19,7 +19,7 @@ from blotter.sources.codes import load_codes, with_index_code
 from blotter.sources.messages import classify_messages, valid_messages
 from blotter.sources.tables import read_table
 from blotter.sources.topic import from_broker_records
-from blotter.streaming.job import EMPTY_BATCHES, AppendJob, MessageJob
+from blotter.streaming.job import EMPTY_BATCHES, SMALL_STATE, AppendJob, MessageJob
 from blotter.streaming.lateness import (
     ALLOWED_LATENESS,
     EXPIRY,
@@ -63,6 +63,7 @@ class DistrictReport(MessageJob):
     """
 
     needs_arrival_order = True
+    settings = {**MessageJob.settings, **SMALL_STATE}
 
     def __init__(
         self,
@@ -145,7 +146,7 @@ class ClosedWindows(AppendJob):
 
     needs_arrival_order = True
     # A window is emitted in the micro-batch after the one that closed it, even if no message follows.
-    settings = {EMPTY_BATCHES: "true"}
+    settings = {EMPTY_BATCHES: "true", **SMALL_STATE}
     schema = (
         "window_start timestamp_ntz, window_end timestamp_ntz, closed_at timestamp_ntz, district string, "
         + measures.RATE_SCHEMA

@@ -12,13 +12,15 @@ from blotter.sources.export import accepted_lines
 from blotter.sources.replay import restore_export_files
 from blotter.sources.tables import read_table
 from blotter.sources.text import watch_lines
-from blotter.streaming.job import StreamJob
+from blotter.streaming.job import SMALL_STATE, StreamJob
 from blotter.workspace import computed_once
 
 
 class ExportCounts(StreamJob):
     """Incidents per hour of day, in all and at schools. It runs on the stream of lines from ``watch_lines``."""
 
+    settings = {**StreamJob.settings, **SMALL_STATE}
+
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
         schema = "hour_of_day int, incidents bigint, public_school bigint, private_school bigint"

@@ -19,6 +19,10 @@ from blotter.workspace import work_folder
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# Every state partition writes a file per micro-batch. State that does not grow with the data needs only a few,
+# however large the cluster: the input is still decoded and reduced by as many tasks as there are to read it.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 # Jobs that are started from several threads must not pick up each other's settings.
 _STARTING = Lock()
 
