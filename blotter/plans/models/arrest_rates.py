@@ -2,7 +2,8 @@
 
 Arrests are modelled as a rate per offense code times a factor per beat, and the two are fitted in turns
 (iterative proportional fitting). The incidents are read once. The fit runs on their counts per beat and
-code, partitioned by code, so that an iteration moves only the beats' factors.
+code, which stay partitioned by code while only the beats' factors travel. Even the most common code has
+just one such cell per beat.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import fits_broadcast
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint
+from blotter.workspace import checkpoint, computed_once
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_CELLS_PER_PARTITION = 20_000
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
@@ -29,35 +31,34 @@ def fit_beat_factors(incidents: DataFrame, iterations: int) -> DataFrame:
         .groupBy("beat", "iucr")
         .agg(F.count("*").alias("incidents"), F.count_if("arrest").alias("arrests"))
     )
-    beats = counts.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
+    by_code = counts.repartition(counts.count() // _CELLS_PER_PARTITION + 1, "iucr").sortWithinPartitions("iucr")
+    with computed_once(by_code) as cells:
+        return _iterate(cells, iterations)
+
+
+def _iterate(cells: DataFrame, iterations: int) -> DataFrame:
+    of_code = Window.partitionBy("iucr")
+    exposure = F.sum(F.col("incidents") * F.col("arrest_factor")).over(of_code)
+    expected = F.col("incidents") * _ratio(F.sum("arrests").over(of_code), exposure)
+    sums = [F.sum(count).alias(count) for count in ("incidents", "arrests", "expected_arrests")]
+    factor = _ratio(F.col("arrests"), F.col("expected_arrests"))
+
+    beats = cells.select("beat", F.lit(1.0).alias("arrest_factor")).distinct()
     are_few = fits_broadcast(beats)
-    # The iterations between two checkpoints share this one shuffle.
-    cells = counts.repartition("iucr")
     for iteration in range(1, iterations + 1):
         factors = beats.select("beat", "arrest_factor")
-        beats = _refit(cells.join(F.broadcast(factors) if are_few else factors, "beat"))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        beats = (
+            cells.join(F.broadcast(factors) if are_few else factors, "beat")
+            .withColumn("expected_arrests", expected)
+            .groupBy("beat")
+            .agg(*sums)
+            .withColumn("arrest_factor", factor)
+        )
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             beats = checkpoint(beats)
     return beats
 
 
-def _refit(cells: DataFrame) -> DataFrame:
-    """One iteration, from cells with their beat's ``arrest_factor`` to the beats' new figures."""
-    incidents = F.col("incidents")
-    code_rate = _ratio(_sum_over_code(F.col("arrests")), _sum_over_code(incidents * F.col("arrest_factor")))
-    return (
-        cells.withColumn("expected_arrests", incidents * code_rate)
-        .groupBy("beat")
-        .agg(*(F.sum(count).alias(count) for count in ("incidents", "arrests", "expected_arrests")))
-        .withColumn("arrest_factor", _ratio(F.col("arrests"), F.col("expected_arrests")))
-    )
-
-
-def _sum_over_code(value: Column) -> Column:
-    """Even the most common code has only one cell per beat."""
-    return F.sum(value).over(Window.partitionBy("iucr"))
-
-
 def _ratio(observed: Column, expected: Column) -> Column:
     return F.zeroifnull(F.try_divide(observed, expected))
 
