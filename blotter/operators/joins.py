@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import hot_key_condition, shuffle_partitions
+from blotter.operators.skew import hot_key_condition, hot_key_parts
 from blotter.settings import BROADCAST_BYTES
 
 _ROW_OVERHEAD_BYTES = 32
@@ -43,7 +43,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
-    salts = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    salts = min(hot_key_parts(rows.sparkSession), _MOST_SALTS)
     return _salted_join(rows, table, keys, how, F.when(is_hot, salts).otherwise(1))
 
 

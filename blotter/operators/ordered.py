@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import hot_key_condition, shuffle_partitions
+from blotter.operators.skew import hot_key_condition, hot_key_parts
 from blotter.workspace import checkpoint
 
 _PIECE = "_piece"
@@ -37,7 +37,7 @@ def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return whole
     # Neither the numbering nor the sampled range bounds are repeatable, so each is stored before it is used.
     numbered = checkpoint(rows.where(is_hot).withColumn("_number", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order, "_number")
+    ranges = numbered.repartitionByRange(hot_key_parts(rows.sparkSession), *keys, *order, "_number")
     pieces = checkpoint(ranges.withColumn(_PIECE, F.spark_partition_id()).drop("_number"))
     return whole.where(~is_hot).unionByName(pieces)
 

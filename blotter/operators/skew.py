@@ -12,6 +12,7 @@ from blotter.settings import HOT_KEY_ROWS
 # How often a key at the threshold is expected to show up when estimating key sizes.
 _SIGHTINGS = 100
 _MOST_HOT_KEYS = 2000
+_FEWEST_PARTS = 128
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_parts(spark: SparkSession) -> int:
+    """Into how many parts hot rows are divided. Parts are hashed to partitions, so it takes many to load all evenly."""
+    return max(_FEWEST_PARTS, 4 * shuffle_partitions(spark))
+
+
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the largest groups of ``rows``, or None if no group is large.
 

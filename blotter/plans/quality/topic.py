@@ -11,8 +11,8 @@ from blotter.schemas import MESSAGE_PROPERTIES
 from blotter.sources.messages import with_properties
 from blotter.sources.tables import read_table
 
-# A topic partition is searched for gaps in ranges of 2 ** 18 offsets.
-_OFFSET_RANGE_BITS = 18
+# A topic partition is searched for gaps in ranges of 2 ** 16 offsets.
+_OFFSET_RANGE_BITS = 16
 
 
 def _json_type(variant_type: Column) -> Column:
