@@ -5,7 +5,8 @@ The jobs do not depend on any of these settings and work in whatever session the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,19 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
     """A session on this machine with one shuffle partition per core."""
     settings = {**_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

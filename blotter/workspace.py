@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.session import session_settings
+from blotter.sinks.folders import OwnFolder
 from blotter.sinks.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise shuffle files stay on the executors' disks until the JVM happens to collect the plan that made them.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -44,7 +50,23 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint the copy is read column by column and has a true size, which keeps the
     optimizer's estimates from compounding in a loop.
     """
-    return write_table(rows, work_folder(rows.sparkSession, label))
+    return _store(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``work_table`` whose tables are removed when the ``with`` block ends."""
+    folder = OwnFolder(spark, work_folder(spark, label))
+    numbers = itertools.count()
+    try:
+        yield lambda rows: _store(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+        return write_table(rows, path)
 
 
 @contextmanager
