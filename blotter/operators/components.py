@@ -1,58 +1,39 @@
-"""Connected components of a graph given as rows of ``source`` and ``target``.
-
-Results have one row per ``node`` that is in an edge. ``component`` is some node of its component.
-"""
+"""Connected components of a graph given as rows of ``source`` and ``target``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_skewed
-from blotter.operators.skew import shuffle_partitions
-from blotter.settings import TASK_EDGES
-from blotter.workspace import work_table
-
-_BUCKETS_PER_PARTITION = 8
+from blotter.workspace import scratch_tables, work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label a graph of any size and shape.
-
-    Each pass merges every node into the neighbour that comes first in a fresh pseudo-random order. That
-    removes a constant share of the nodes even from one long chain, so the number of passes is
-    logarithmic (Bögeholz et al., "In-database connected component analysis", 2020). What is left once
-    the counted edges fit a task is labelled there, and the labels are handed back through the passes.
-    """
-    limit = TASK_EDGES.get(edges.sparkSession)
-    edges = work_table(edges.select("source", "target").distinct(), "edges")
-    passes: list[DataFrame] = []
-    while edges.count() > limit:
-        parents = work_table(_choose_parents(edges, seed=len(passes)), "parents")
-        edges = work_table(_contract(edges, parents), "edges")
-        passes.append(parents)
-
-    labels = _label_buckets(edges, F.lit(0))
-    for parents in reversed(passes):
-        labelled = join_skewed(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = work_table(labelled.select("node", F.coalesce("component", "parent").alias("component")), "labels")
-    return labels
-
+    """One row per ``node`` that is in an edge, with some node of its ``component``, for a graph of any size and shape.
 
-def components_within(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label, in a single shuffle, a graph whose components never leave their group of ``keys``.
+    Each pass merges every node into the neighbour that comes first in a fresh pseudo-random order, and that one
+    into its own choice. This removes a constant share of the nodes even from one long chain, so the number of
+    passes is logarithmic (Bögeholz et al., "In-database connected component analysis", 2020). Once no edge is
+    left, the labels are handed back through the passes.
 
-    The caller must be able to bound the number of edges in a group.
+    A hub is aggregated before each shuffle. Every join ends its stage, so Spark splits a hub's partition.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(edges.sparkSession)
-    return _label_buckets(edges, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    with scratch_tables(edges.sparkSession, "components") as store:
+        edges = store(edges.select("source", "target").distinct())
+        passes: list[DataFrame] = []
+        while not passes or not edges.isEmpty():
+            passes.append(store(_choose_parents(edges, len(passes), store)))
+            edges = store(_contract(edges, passes[-1]))
 
+        labels = passes.pop()
+        while passes:
+            labels = _follow(passes.pop(), labels)
+        return work_table(labels.select("node", F.col("parent").alias("component")), "components")
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+
+def _choose_parents(edges: DataFrame, seed: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
@@ -60,36 +41,20 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("source", "target")).alias("node"),
         F.least(ranked("source"), ranked("target")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
+    chosen = store(offers.groupBy("node").agg(F.min("offer")["node"].alias("parent")))
+    return _follow(chosen, chosen)
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    def replace_end(rows: DataFrame, end: str) -> DataFrame:
-        joined = join_skewed(rows, parents.withColumnRenamed("node", end), [end])
-        return joined.drop(end).withColumnRenamed("parent", end)
+def _follow(parents: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each node with its parent's parent in ``onward``, if there is one."""
+    joined = parents.join(onward.toDF("parent", "grandparent"), "parent", "left")
+    return joined.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+
 
-    merged = replace_end(work_table(replace_end(edges, "source"), "edges"), "target")
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    merged = edges.join(parents.toDF("source", "one"), "source").join(parents.toDF("target", "other"), "target")
     return (
-        merged.where(F.col("source") != F.col("target"))
-        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        merged.where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
         .distinct()
     )
-
-
-def _label_buckets(edges: DataFrame, bucket: Column) -> DataFrame:
-    # Defined here so that it is sent to the executors by value and they need not import the library.
-    def label(pairs: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([pairs["source"], pairs["target"]]))
-        left, right = ends[: len(pairs)], ends[len(pairs) :]
-        root = np.arange(len(nodes))
-        while (apart := left != right).any():
-            left, right = left[apart], right[apart]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-            left, right = root[left], root[right]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    bucketed = edges.select(bucket.alias("bucket"), "source", "target").groupBy("bucket")
-    return bucketed.applyInPandas(label, f"node {node_type}, component {node_type}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import MICROS_PER_HOUR, day_of, epoch_micros, floor_div, tiles_between
 from blotter.functions.labels import block_number, has_numbered_block, is_at_school, is_narcotics, offense_type, street
 from blotter.operators.columns import hash_first
-from blotter.operators.components import components_within
+from blotter.operators.components import connected_components
 from blotter.operators.joins import join_skewed
 from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
@@ -127,7 +127,6 @@ def _linked_cells(incidents: DataFrame, max_hours: int) -> DataFrame:
     follows, is_followed = F.col("first_at") <= reach(-1), F.lead("first_at").over(lane) <= reach(Window.currentRow)
     return (
         cells.select(*_ALIKE, "number", "node", "incidents", "first_at", "last_at")
-        .repartition(*_ALIKE)
         .withColumn("lane", F.explode(F.array("number", F.col("number") + 1)))
         .withColumns({"target": F.when(follows, F.lag("node").over(lane)), "is_linked": follows | is_followed})
         .drop("lane")
@@ -137,15 +136,14 @@ def _linked_cells(incidents: DataFrame, max_hours: int) -> DataFrame:
 def find_series(incidents: DataFrame, max_hours: int, fewest: int) -> DataFrame:
     """Chains of ``fewest`` or more like offenses, each at most one block and ``max_hours`` from another.
 
-    Chains are searched among cells, street by street. A street has at most 1000 cells per type and slot,
-    however many incidents it has.
+    Chains are searched among cells. A lane has at most two cells per slot, however many incidents it has.
     """
     cells = checkpoint(_linked_cells(incidents, max_hours).where(F.col("is_linked") | (F.col("incidents") >= fewest)))
     links = cells.dropna(subset=["target"]).withColumnRenamed("node", "source")
     return (
         cells.drop("target", "is_linked")
         .distinct()
-        .join(components_within(links, _ALIKE), "node", "left")
+        .join(connected_components(links), "node", "left")
         .groupBy(*_ALIKE, F.coalesce("component", "node"))
         .agg(
             F.min("node").alias("series_id"),

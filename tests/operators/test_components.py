@@ -2,10 +2,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
-
-from blotter.operators.components import components_within, connected_components
-from blotter.settings import TASK_EDGES
+from blotter.operators.components import connected_components
 from tests.support.compare import rows
 from tests.support.records import frame
 
@@ -18,9 +15,7 @@ def groups_of(labels):
     return sorted(members.values())
 
 
-@pytest.mark.parametrize("task_edges", [60, 10_000])
-def test_long_chain_star_ring_and_pair(spark, set_limit, task_edges):
-    set_limit(TASK_EDGES, task_edges)
+def test_long_chain_star_ring_and_pair(spark):
     nodes = [str(number) for number in random.Random(2).sample(range(10_000), 400)]
     chain, star, ring, pair = nodes[:200], nodes[200:390], nodes[390:398], nodes[398:]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(ring + ring), tuple(pair)]
@@ -28,7 +23,12 @@ def test_long_chain_star_ring_and_pair(spark, set_limit, task_edges):
     assert groups_of(labels) == sorted(map(sorted, [chain, star, ring, pair]))
 
 
-def test_components_within_groups(spark):
-    edges = [("a", 1, 2), ("a", 3, 2), ("a", 4, 5), (None, 6, 7), ("b", 9, 8)]
-    labels = components_within(frame(spark, "street string, source int, target int", edges), ["street"])
-    assert groups_of(labels) == [[1, 2, 3], [4, 5], [6, 7], [8, 9]]
+def test_chain_of_twenty_thousand_is_one_component(spark):
+    labels = connected_components(spark.range(20_000).selectExpr("id AS source", "id + 1 AS target"))
+    assert groups_of(labels) == [list(range(20_001))]
+
+
+def test_loops_repeated_edges_and_no_edges(spark):
+    edges = [(1, 2), (2, 1), (1, 2), (3, 3)]
+    assert groups_of(connected_components(frame(spark, "source int, target int", edges))) == [[1, 2], [3]]
+    assert groups_of(connected_components(frame(spark, "source int, target int", []))) == []
