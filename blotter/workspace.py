@@ -16,8 +16,14 @@ from blotter.sinks.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Otherwise shuffle files stay on the executors' disks until the JVM happens to collect the plan that made them.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORK_SETTINGS = {
+    # Otherwise shuffle files stay on the executors' disks until the JVM happens to collect the plan that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The partition of a hot join key is divided among tasks, whatever the session's own settings.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +54,8 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
     Unlike a checkpoint the copy is read column by column and has a true size, which keeps the
-    optimizer's estimates from compounding in a loop.
+    optimizer's estimates from compounding in a loop. An aggregate that is stored before it is joined back to its
+    rows also gets a shuffle of its own, and only then can Spark split the partition of a hot key.
     """
     return _store(rows, work_folder(rows.sparkSession, label))
 
@@ -65,7 +72,7 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _WORK_SETTINGS):
         return write_table(rows, path)
 
 
