@@ -5,7 +5,7 @@ A step range-sorts pieces and gaps together, largest first. Along that order a g
 piece pops the top one, which is its successor among the free gaps; of two pieces that want the same gap, the
 one of lower rank gets it and the other the next larger. The stack is never built. Its depth is a running sum,
 and a piece pops the gap that last reached the same depth, so the sweep is a window over the depths.
-Then the gaps shrink by what they took, and the step is repeated. It takes about a dozen steps at any size.
+Then the gaps shrink by what they took, and the step is repeated. It takes about ten steps at any size.
 """
 
 from __future__ import annotations
@@ -21,12 +21,18 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import concatenated_ranges, map_batches, slices
 from blotter.llm.corpus import unused_name, whole_text
 from blotter.llm.tokenizer import ID_TYPE, shared_encoder
+from blotter.operators.skew import shuffle_partitions
 from blotter.workspace import scratch_tables, work_table
 
 # A step places only pieces down to this fraction of the longest, which saves the short ones for the last gaps.
 _STEP_RANGE = 2 / 3
-# Below this length the order of pieces hardly matters, and all are placed together.
-_SHORT = 32
+# Below this share of a sequence the order of pieces hardly matters, and all are placed together.
+_SHORT = 1 / 16
+
+# A range of the sort is the rows of one size, kind and stripe of ids, so that a common size is spread over tasks.
+# Their counts are collected and broadcast, in a table of at most this many rows or two per size.
+_RANGE = ["size", "kind", "stripe"]
+_MOST_RANGES = 2**20
 
 # What a row adds to the depth of the stack.
 _GAP, _PIECE = 1, -1
@@ -102,39 +108,43 @@ def _best_fit(items: DataFrame, capacity: int, store: Callable[[DataFrame], Data
     The state has a row for every waiting piece and for every sequence's gap, with its ``kind``, ``size`` and ``id``.
     """
     spark = items.sparkSession
+    stripes = max(1, min(shuffle_partitions(spark), _MOST_RANGES // (2 * capacity)))
     is_gap, size = F.col("kind") == _GAP, F.col("size")
     state, placed, opened = items.select(F.lit(_PIECE).alias("kind"), "size", "id"), [], 0
     while True:
-        waiting, gaps = _count_sizes(state, capacity)
+        waiting, gaps = _count_ranges(state, capacity, stripes)
         if not waiting.any():
             return placed, opened
-        shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
-        shortest = max(shortest, int(longest * _STEP_RANGE) if longest > _SHORT else 1)
-        lacking = _sequences_lacking(waiting, gaps, shortest)
+        shortest, longest = np.flatnonzero(waiting.any(axis=1))[[0, -1]].tolist()
+        shortest = max(shortest, int(longest * _STEP_RANGE) if longest > _SHORT * capacity else 1)
+        lacking = _sequences_lacking(waiting.sum(axis=1), gaps.sum(axis=1), shortest)
         state = state.union(spark.range(opened, opened + lacking).select(F.lit(_GAP), F.lit(capacity), "id"))
+        gaps[capacity] += (lacking + (opened - 1 - np.arange(stripes)) % stripes) // stripes
         opened += lacking
 
         # A gap is offered once for every piece that it is sure to hold, with the room left after the longest ones.
         offers = F.when(is_gap, F.sequence(size, F.least(size, F.lit(shortest)), F.lit(-longest)))
         offered = state.where(size >= shortest).withColumn("size", F.explode(offers.otherwise(F.array(size))))
-        swept = store(_sweep(offered, store))
-        placed.append(swept.dropna())
+        for room in range(capacity - longest, shortest - 1, -1):
+            gaps[room] += gaps[room + longest]
+        swept = _sweep(offered, spark.createDataFrame(_range_depths(waiting, gaps, shortest)), stripes)
 
-        taken = placed[-1].select(F.lit(_GAP), -size, "sequence_id")
-        shrunk = state.where(is_gap).union(taken).groupBy("kind", "id").agg(F.sum("size").alias("size"))
-        unplaced = swept.where(F.isnull("sequence_id")).select(F.lit(_PIECE), "size", "id")
-        state = store(state.where(~is_gap & (size < shortest)).union(unplaced).unionByName(shrunk.where(size > 0)))
+        updated = _update(state.where(is_gap & (size >= shortest)), swept)
+        stored = store(updated.unionByName(state.where(size < shortest), allowMissingColumns=True))
+        placed.append(stored.select(F.col("id").alias("sequence_id"), F.inline("taken")))
+        state = stored.where(size > 0).select("kind", "size", "id")
 
 
-def _count_sizes(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of waiting pieces and of gaps by size. At most two rows per size are collected."""
-    valid_size = F.when(F.col("size").between(1, capacity), F.col("size"))
-    counts = {kind: np.zeros(capacity + 1, np.int64) for kind in (_PIECE, _GAP)}
-    for kind, size, count in state.groupBy("kind", valid_size).count().collect():
-        if size is None:
-            raise ValueError(f"every length must be between 1 and {capacity}")
-        counts[kind][size] = count
-    return counts[_PIECE], counts[_GAP]
+def _count_ranges(state: DataFrame, capacity: int, stripes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of waiting pieces and of gaps, by size (rows) and stripe (columns)."""
+    valid_size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
+    counted = state.groupBy((F.col("kind") == _GAP).cast("int"), valid_size, F.col("id") % stripes).count().toArrow()
+    *place, count = (column.to_numpy() for column in counted.columns)
+    counts = np.zeros((2, capacity + 1, stripes), np.int64)
+    counts[tuple(place)] = count
+    if counts[:, 0].any():
+        raise ValueError(f"every length must be between 1 and {capacity}")
+    return counts[0], counts[1]
 
 
 def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray, shortest: int) -> int:
@@ -147,19 +157,34 @@ def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray, shortest: int) ->
     return int(lacking)
 
 
-def _sweep(offered: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _range_depths(waiting: np.ndarray, offers: np.ndarray, shortest: int) -> pa.Table:
+    """The depth of the stack that is ``carried`` into each range, by all ranges before it."""
+    changes = np.stack([_GAP * offers, _PIECE * waiting], axis=1)[shortest:][::-1]
+    carried = (np.cumsum(changes) - changes.ravel())[changes.ravel() != 0]
+    below_capacity, is_piece, stripe = np.nonzero(changes)
+    size, kind = len(waiting) - 1 - below_capacity, np.where(is_piece, _PIECE, _GAP).astype(np.int32)
+    return pa.table({"size": size, "kind": kind, "stripe": stripe, "carried": carried})
+
+
+def _sweep(offered: DataFrame, depths: DataFrame, stripes: int) -> DataFrame:
     """Each piece's ``id`` and ``size`` with the ``sequence_id`` of the gap that it gets, or null."""
-    order = [F.desc("size"), F.desc("kind"), "id"]
-    ranked = offered.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = store(ranked.withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}))
-
-    # Sorted rows have at most two runs per size and one more per range, which bounds this window and the broadcast.
-    run = ["range", "size", "kind"]
-    runs = ranked.groupBy(*run).agg(F.min("rank").alias("first_rank"), F.sum("kind").alias("change"))
-    runs = runs.withColumn("carried", F.sum("change").over(Window.orderBy("first_rank")) - F.col("change"))
-    depth_before = F.col("carried") + F.col("kind") * (F.col("rank") - F.col("first_rank"))
-
-    # A run passes each depth at most once, so the rows of one depth are bounded in the same way.
-    same_depth = Window.partitionBy(F.greatest(depth_before, depth_before + F.col("kind"))).orderBy("rank")
-    matched = ranked.join(F.broadcast(runs), run).withColumn("sequence_id", F.lag("id").over(same_depth))
+    ranged = offered.withColumn("stripe", F.col("id") % stripes).join(F.broadcast(depths), _RANGE)
+    depth = F.col("carried") + F.col("kind") * F.row_number().over(Window.partitionBy(*_RANGE).orderBy("id"))
+    ranked = ranged.withColumn("level", depth + (F.col("kind") == _PIECE).cast("int"))
+    # The rows of one size and kind pass each level at most once, so a level has at most two rows per size.
+    same_level = Window.partitionBy("level").orderBy(F.desc("size"), F.desc("kind"))
+    matched = ranked.withColumn("sequence_id", F.lag("id").over(same_level))
     return matched.where(F.col("kind") == _PIECE).select("id", "size", "sequence_id")
+
+
+def _update(gaps: DataFrame, swept: DataFrame) -> DataFrame:
+    """The pieces that still wait, and the gaps less the pieces that they have ``taken``, at most one per token."""
+    is_placed = F.isnotnull("sequence_id")
+    changes = swept.select(
+        F.when(is_placed, _GAP).otherwise(_PIECE).alias("kind"),
+        F.when(is_placed, -F.col("size")).otherwise(F.col("size")).alias("size"),
+        F.coalesce("sequence_id", "id").alias("id"),
+        F.when(is_placed, F.struct("id", "size")).alias("piece"),
+    )
+    rows = changes.unionByName(gaps, allowMissingColumns=True).groupBy("kind", "id")
+    return rows.agg(F.sum("size").alias("size"), F.collect_list("piece").alias("taken"))
