@@ -7,4 +7,7 @@ Operators take a DataFrame of documents with ``doc_id`` and ``text``. Unless the
 - A null ``doc_id`` is returned as null and ranks after every id.
 - Rows that agree in id and text get the same result. Rows that share only the id are different documents.
 - An empty table gives an empty table with the same columns as any other result.
+
+A common text, line or passage is never gathered in one task. Its rows are aggregated before the shuffle, and the
+aggregate is stored and joined back, which lets Spark divide the common key's partition among tasks.
 """

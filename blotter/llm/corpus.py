@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.columns import evaluate_once
-from blotter.operators.joins import join_skewed
 from blotter.sources.tables import table_path
 from blotter.workspace import scratch_tables, work_table
 
@@ -82,8 +81,8 @@ def exact_copies(texts: DataFrame) -> DataFrame:
     with scratch_tables(texts.sparkSession, "digests") as store:
         digests = store(texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
         groups = digests.groupBy("digest").agg(F.min("key_id").alias("first_id"), F.count("*").alias("rows"))
-        copies = join_skewed(digests, groups.where(F.col("rows") > 1), ["digest"])
-        return work_table(copies.select(*KEY, "first_id").distinct(), "copies")
+        copies = digests.join(store(groups.where(F.col("rows") > 1)), "digest")
+        return work_table(copies.select(*KEY, "first_id"), "copies")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import map_batches, per_text
 from blotter.llm.corpus import KEY, apply_decisions, keep_once, key_columns, whole_text
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_skewed
 from blotter.workspace import scratch_tables, work_table
 
 _SEED = 42
@@ -90,14 +89,14 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: int) ->
             if level:
                 # Different masks may grow into the same one.
                 entries = store(entries.distinct())
-            members = store(join_skewed(entries, entries.groupBy(*bucket).count().where(F.col("count") > 1), bucket))
+            members = store(entries.join(store(entries.groupBy(*bucket).count().where(F.col("count") > 1)), bucket))
 
             fits = F.col("count") <= max_bucket
             lists = members.where(fits).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
             forests.append(map_batches(lists.select("members"), partial(_forests, radius), "source long, target long"))
             crowded = members.where(~fits)
             if crowded.isEmpty():
-                return work_table(reduce(DataFrame.union, forests).distinct(), "links")
+                return work_table(reduce(DataFrame.union, forests), "links")
 
 
 def _forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,12 +132,13 @@ def _classify(docs: DataFrame, shingle: int, radius: int, max_bucket: int) -> Da
     with scratch_tables(docs.sparkSession, "fingerprints") as store:
         rows = store(docs.select(*keys, F.col("doc_id").cast("long"), fingerprint.alias("fingerprint")).distinct())
         # Copies of a fingerprint, however many, are one node of the graph.
-        nodes = store(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+        nodes = store(rows.select("fingerprint").distinct())
         labels = connected_components(link_fingerprints(nodes, radius, max_bucket))
-        labelled = nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        labelled = rows.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         labelled = store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-        firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-        classes = join_skewed(rows, join_skewed(labelled.drop("first"), firsts, ["component"]), ["fingerprint"])
+        firsts = labelled.groupBy("component").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
         is_first = F.struct(*KEY) == F.col("first").dropFields("doc_id")
-        result = classes.select(*KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), is_first.alias("is_first"))
-        return work_table(result, "classes")
+        classes = labelled.join(store(firsts), "component").select(
+            *KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), is_first.alias("is_first")
+        )
+        return work_table(classes, "classes")

@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.llm.corpus import KEY
 
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
 
+def whole_texts(keys: DataFrame) -> DataFrame:
+    """For each ``KEY``, the ``bounds`` of a span that covers any text."""
+    return keys.select(*KEY, F.lit([0, 2**31 - 1]).alias("bounds"))
+
+
+def bounds_per_key(spans: DataFrame) -> DataFrame:
+    """All distinct ``bounds`` of each ``KEY`` in one array, whose size the text's length limits."""
+    return spans.groupBy(*KEY).agg(F.flatten(F.collect_set("bounds")).alias("bounds"))
+
+
 def merge_spans(bounds: np.ndarray | None) -> list[tuple[int, int]]:
     """The maximal runs that spans cover. They may come in any order and overlap; None is no span."""
     if bounds is None or not len(bounds):

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_text
 from blotter.llm.corpus import KEY, apply_decisions, exact_copies, keyed_texts, whole_text
-from blotter.llm.spans import SPANS_TYPE, merge_spans, outside
-from blotter.operators.joins import join_skewed
+from blotter.llm.spans import SPANS_TYPE, bounds_per_key, merge_spans, outside, whole_texts
 from blotter.workspace import scratch_tables, work_table
 
 # Perfect difference sets by their modulus: the smallest covers there are.
@@ -34,8 +33,6 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-_WHOLE_TEXT = (0, 2**31 - 1)
-
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove each word in a run of ``window`` words that also occurs in a document with a smaller id.
@@ -53,10 +50,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # Later copies of a text are no evidence beyond the first, and all their windows go.
     later_copies = exact_copies(texts).where(F.col("key_id") > F.col("first_id")).select(*KEY)
     with scratch_tables(docs.sparkSession, "passages") as store:
-        anchored = store(_shared_anchors(texts, anchoring).join(later_copies, KEY, "left_anti"))
+        anchored = _shared_anchors(texts, anchoring).join(later_copies, KEY, "left_anti")
         windows = store(_extend(texts.join(anchored, KEY), anchoring))
-        whole = later_copies.withColumn("bounds", F.lit(list(_WHOLE_TEXT)))
-        removals = work_table(_later_windows(windows, window).unionByName(whole), "passage-removals")
+        later = windows.join(store(_first_holders(windows)), ["high", "low"]).where(F.col("key_id") > F.col("first_id"))
+        spans = whole_texts(later_copies).union(later.select(*KEY, F.array("start", F.col("start") + window)))
+        removals = work_table(bounds_per_key(spans), "passage-removals")
 
     def cut(decision: Column) -> Column:
         result = f"struct<n_words:long,n_removed:long,removed_spans:{SPANS_TYPE},kept_text:binary>"
@@ -71,7 +69,7 @@ def _shared_anchors(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
         hashed = store(texts.select(*KEY, per_text(anchoring.anchors, "array<long>", F.col("text")).alias("hashes")))
         anchors = hashed.select(*KEY, F.posexplode("hashes").alias("number", "anchor"))
         groups = anchors.groupBy("anchor").agg((F.min("key_text") != F.max("key_text")).alias("is_shared"))
-        shared = join_skewed(anchors, groups.where("is_shared").select("anchor"), ["anchor"])
+        shared = anchors.join(store(groups.where("is_shared").select("anchor")), "anchor")
         return work_table(shared.groupBy(*KEY).agg(F.collect_set("number").alias("anchors")), "shared-anchors")
 
 
@@ -81,13 +79,10 @@ def _extend(anchored: DataFrame, anchoring: _Anchoring) -> DataFrame:
     return found.select(*KEY, F.inline(F.arrays_zip("found.start", "found.high", "found.low")))
 
 
-def _later_windows(windows: DataFrame, window: int) -> DataFrame:
-    """Each window is held against the least id that has it, so a common passage makes no pairs of documents."""
-    owners = windows.groupBy("high", "low").agg(F.min("key_id").alias("first_id"), F.max("key_id").alias("last_id"))
-    repeated = owners.where(F.col("first_id") < F.col("last_id")).drop("last_id")
-    later = join_skewed(windows, repeated, ["high", "low"]).where(F.col("key_id") > F.col("first_id"))
-    bounds = F.flatten(F.transform(F.collect_set("start"), lambda start: F.array(start, start + window)))
-    return later.groupBy(*KEY).agg(bounds.alias("bounds"))
+def _first_holders(windows: DataFrame) -> DataFrame:
+    """The least id with each repeated window. Others are held against it, so a common passage makes no pairs."""
+    holders = windows.groupBy("high", "low").agg(F.min("key_id").alias("first_id"), F.max("key_id").alias("last_id"))
+    return holders.where(F.col("first_id") < F.col("last_id")).drop("last_id")
 
 
 @dataclass(frozen=True)
