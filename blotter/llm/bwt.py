@@ -1,58 +1,70 @@
 """The suffix array of a collection of strings, built column by column.
 
 This is the construction of Bauer, Cox, Rosone and Sciortino ("Lightweight LCP construction for next-generation
-sequencing datasets", 2012). Each pass prepends one symbol to every string, finds the rank of the longer suffix by
+sequencing datasets", 2012). Each round prepends one symbol to every string, finds the rank of the longer suffix by
 the last-to-first mapping, and merges it into the Burrows-Wheeler transform and the common-prefix lengths, which
 are rewritten from front to back. No two suffixes are ever compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 
-class CollectionIndex(NamedTuple):
-    """The non-empty suffixes of all strings in sorted order, where the end of a string is less than any byte."""
+class Collection(NamedTuple):
+    """Strings of symbols, and the index of their suffixes from ``column`` on.
 
-    string: np.ndarray
-    offset: np.ndarray
-    # The bytes that each suffix has in common with the one before it. No match runs past the end of a string.
-    common_prefix: np.ndarray
-
-
-def index_collection(strings: Sequence[bytes]) -> CollectionIndex:
-    """Index many short strings. It takes one pass over the growing index per byte of the longest."""
-    lengths = np.array([len(string) for string in strings], np.int64)
-    count, width = len(strings), int(lengths.max(initial=0)) + 1
-    # Strings are aligned at their start, so all finish in the last pass and the transform never holds an end marker.
-    table = np.frombuffer(b"".join(string.ljust(width) for string in strings), np.uint8)
+    Strings are aligned at their start, so all finish in the last round and the transform never holds an end marker.
+    The end of a string is less than any symbol, and no match runs past it.
+    """
 
-    # Per suffix: the byte before it, its common prefix, and its place in the table. The empty suffixes come first.
-    transform = np.empty(0, np.uint8)
-    common = np.empty(0, np.min_scalar_type(width))
-    suffixes = np.empty(0, np.min_scalar_type(count * width))
-    is_longest = np.empty(0, bool)
-    started = 0
-    for column in reversed(range(width)):
-        ranks, prefixes, extended = _prepend(transform, common, is_longest)
-        starting = np.flatnonzero(lengths == column)
+    table: np.ndarray
+    lengths: np.ndarray
+    column: np.ndarray
+    # Per suffix, in sorted order: the symbol before it, the symbols it has in common with the suffix before it,
+    # and its place in the table. The empty suffixes come first.
+    transform: np.ndarray
+    common: np.ndarray
+    suffixes: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, lengths: np.ndarray) -> Collection:
+        """The strings whose ``symbols`` are given one after the other, with nothing indexed yet."""
+        alphabet, codes = np.unique(symbols, return_inverse=True)
+        width = int(lengths.max(initial=0)) + 1
+        table = np.zeros((len(lengths), width), np.min_scalar_type(len(alphabet)))
+        table[np.arange(width) < lengths[:, None]] = codes
+        index = (np.empty(0, np.min_scalar_type(most)) for most in (len(alphabet), width, table.size))
+        return cls(table, lengths, np.array(width), *index)
+
+    def insert_columns(self, rounds: int) -> Collection:
+        """Go on for ``rounds`` rounds, or until the index is complete."""
+        collection = self
+        for _ in range(min(rounds, int(self.column))):
+            collection = collection._insert_column()
+        return collection
+
+    def sorted_suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of a complete index, each non-empty suffix's string, its offset there, and its common prefix."""
+        count, width = self.table.shape
+        return *np.divmod(self.suffixes[count:].astype(np.int64), width), self.common[count:]
+
+    def _insert_column(self) -> Collection:
+        width, column = self.table.shape[1], self.column - 1
+        ranks, prefixes, extended = _prepend(self.transform, self.common, self.suffixes % np.int64(width) == self.column)
+        starting, started = np.flatnonzero(self.lengths == column), np.count_nonzero(self.lengths > column)
         ranks = started + np.concatenate([np.arange(len(starting)), len(starting) + ranks])
-        prefixes = np.concatenate([np.zeros((2, len(starting)), common.dtype), prefixes], axis=1)
-        new = np.concatenate([starting * width + column, suffixes[extended] - 1])
-        started += len(starting)
-
-        is_longest = np.zeros(len(transform) + len(new), bool)
-        is_longest[ranks] = True
-        is_old = ~is_longest
-        transform = _merge(transform, is_old, table[new - 1], ranks)
-        suffixes = _merge(suffixes, is_old, new, ranks)
-        common = _merge(common, is_old, prefixes[0], ranks)
+        prefixes = np.pad(prefixes, ((0, 0), (len(starting), 0)))
+        new = np.concatenate([starting * width + column, self.suffixes[extended] - 1])
+
+        places = ranks - np.arange(len(ranks))
+        common = np.insert(self.common, places, prefixes[0])
         has_next = ranks + 1 < len(common)
         common[ranks[has_next] + 1] = prefixes[1, has_next]
-    return CollectionIndex(*np.divmod(suffixes[count:].astype(np.int64), width), common[count:])
+        transform = np.insert(self.transform, places, self.table.take(new - 1))
+        return Collection(self.table, self.lengths, column, transform, common, np.insert(self.suffixes, places, new))
 
 
 def _prepend(transform: np.ndarray, common: np.ndarray, is_longest: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,20 +77,14 @@ def _prepend(transform: np.ndarray, common: np.ndarray, is_longest: np.ndarray)
     extended = first_to_last[ranks]
     before, after = first_to_last.take(ranks - 1, mode="clip"), first_to_last.take(ranks + 1, mode="clip")
 
-    # Two suffixes that get the same byte have one more in common than the least prefix between them.
-    # In descending order, ``reduceat`` spends nothing on what lies between one range and the next.
+    # Two suffixes that get the same symbol have one more in common than the least prefix between them.
+    # In descending order of their start, ``reduceat`` spends nothing on what lies between one range and the next.
     low, high = np.concatenate([before, extended]), np.concatenate([extended, after])
-    alike = np.flatnonzero((transform[low] == transform[high]) & (low < high))[::-1]
+    alike = np.flatnonzero((transform[low] == transform[high]) & (low < high))
+    alike = alike[np.argsort(-low[alike])]
     prefixes = np.zeros(len(low), common.dtype)
     if len(alike):
         low, high = low[alike] + 1, high[alike]
         between = np.minimum.reduceat(common, np.column_stack([low, high]).ravel())[::2]
         prefixes[alike] = np.minimum(between, common[high]) + 1
     return ranks, prefixes.reshape(2, -1), extended
-
-
-def _merge(old: np.ndarray, is_old: np.ndarray, new: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    merged = np.empty(len(is_old), old.dtype)
-    merged[is_old] = old
-    merged[ranks] = new
-    return merged

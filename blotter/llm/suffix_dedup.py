@@ -5,40 +5,34 @@ Column-wise construction suits many short strings and one machine, so Spark firs
 1. A text is cut into overlapping *pieces*: runs of windows with the same minimizer, the least hash of a shorter
    string in the window. Equal windows have equal minimizers, so pieces of different minimizers never match.
 2. Pieces whose minimizer occurs only once are left out, and equal pieces are counted instead of repeated.
-3. The rest is sorted by minimizer in Spark's shuffle files. Tasks read these in order and index one small
-   collection at a time. A window is repeated if its suffix shares a long enough prefix with a neighbour.
+3. The rest is indexed by ``piece_index``, in small collections that each hold all pieces of some minimizers.
 4. The pieces of a minimizer with too many for one collection are cut again, by the minimizers of longer strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import as_objects, map_batches, per_text
-from blotter.llm.bwt import index_collection
+from blotter.llm.batches import per_text
 from blotter.llm.corpus import KEY, apply_decisions, exact_copies, keyed_texts, whole_text
-from blotter.llm.spans import SPANS_TYPE, merge_spans, outside
-from blotter.operators.joins import join_skewed
+from blotter.llm.piece_index import NO_ANCHOR, PieceIndexer
+from blotter.llm.spans import SPANS_TYPE, bounds_per_key, merge_spans, outside, whole_texts
 from blotter.workspace import scratch_tables, work_table
 
-# Collections of this size keep a pass within the processor's cache.
-_COLLECTION_BYTES = 128 * 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WHOLE_TEXT = (0, 2**31 - 1)
 # The 128-bit hash of a piece's bytes.
 _PIECE = ["piece_high", "piece_low"]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_pieces: int = 2048) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 200, max_pieces: int = 8192, rounds_per_pass: int = 16
+) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that also starts anywhere else in the corpus.
 
     All occurrences go, in the same document too and also if they overlap. Strings are judged on the input and
@@ -46,15 +40,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_pieces: int =
     ``kept_bytes``, which may hold cut characters. A shorter text, such as a null one, loses nothing.
     Ids play no part, so repeated rows remove each other.
 
-    ``max_pieces`` bounds the pieces of one minimizer in a task's memory. It does not change the result.
+    ``max_pieces`` bounds the pieces of one minimizer in a task's memory, and ``rounds_per_pass`` says after how
+    many columns the indexes are written out and read again. Neither changes the result.
     """
-    if length < 1 or max_pieces < 1:
-        raise ValueError("length and max_pieces must be positive")
+    if min(length, max_pieces, rounds_per_pass) < 1:
+        raise ValueError("length, max_pieces and rounds_per_pass must be positive")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    copies = exact_copies(texts)
-    search = _Search(length, gram=-(-length // 3), max_pieces=max_pieces)
-    found = search.repeated_spans(texts, copies.where(F.col("key_id") > F.col("first_id")))
-    removals = _bounds_per_key(found.unionByName(copies.select(*KEY, F.lit(list(_WHOLE_TEXT)).alias("bounds"))))
+    search = _Search(length, gram=-(-length // 3), max_pieces=max_pieces, rounds_per_pass=rounds_per_pass)
+    removals = search.repeated_spans(texts, exact_copies(texts))
 
     def cut(decision: Column) -> Column:
         result = f"struct<n_bytes:long,n_removed:long,removed_spans:{SPANS_TYPE},kept_bytes:binary>"
@@ -70,57 +63,58 @@ class _Search:
     length: int
     gram: int
     max_pieces: int
+    rounds_per_pass: int
 
-    def repeated_spans(self, texts: DataFrame, spare: DataFrame | None = None) -> DataFrame:
+    def repeated_spans(self, texts: DataFrame, copies: DataFrame | None = None) -> DataFrame:
         """The ``bounds`` of what each ``KEY`` repeats within itself or shares with a different text.
 
-        ``spare`` names copies of other ``texts``, which need not be searched.
+        The ``exact_copies`` are repeated from end to end, and only the first of each text is searched.
         """
         with scratch_tables(texts.sparkSession, "suffixes") as store:
             candidates = self._shared_pieces(texts)
-            if spare is not None:
-                candidates = candidates.join(spare, KEY, "left_anti")
+            if copies is not None:
+                candidates = candidates.join(copies.where(F.col("key_id") > F.col("first_id")), KEY, "left_anti")
             occurrences = store(_with_bytes(texts.join(candidates, KEY)))
-            distinct = store(occurrences.groupBy(*_PIECE, "minimizer", "piece").agg(F.count("*").alias("copies")))
-            found = store(self._search_pieces(distinct))
+            distinct = occurrences.groupBy(*_PIECE, "minimizer", "anchor", "piece").agg(F.count("*").alias("copies"))
+            found = self._search_pieces(store(distinct), store)
 
             moved = F.transform("bounds", lambda bound: bound + F.col("start"))
-            placed = join_skewed(occurrences.select(*_PIECE, *KEY, "start"), found, _PIECE)
-            return work_table(_bounds_per_key(placed.select(*KEY, moved.alias("bounds"))), "repeated-spans")
+            spans = occurrences.join(found, _PIECE).select(*KEY, moved.alias("bounds"))
+            if copies is not None:
+                spans = spans.union(whole_texts(copies))
+            return work_table(bounds_per_key(spans), "repeated-spans")
 
     def _shared_pieces(self, texts: DataFrame) -> DataFrame:
         """Per text, the ``pieces`` whose minimizer occurs in another place. Copies of one text are one place."""
         with scratch_tables(texts.sparkSession, "minimizers") as store:
-            result = "struct<minimizer:array<long>,start:array<int>,size:array<int>,recurs:array<boolean>>"
+            result = "struct<minimizer:array<long>,start:array<int>,size:array<int>,anchor:array<int>>"
             cuts = store(texts.select(*KEY, per_text(self._cut, result, F.col("text")).alias("cut")))
-            pieces = cuts.select(*KEY, F.inline(F.arrays_zip("cut.minimizer", "cut.start", "cut.size", "cut.recurs")))
+            pieces = cuts.select(*KEY, F.inline(F.arrays_zip("cut.minimizer", "cut.start", "cut.size", "cut.anchor")))
             place = F.xxhash64("key_text", "start")
-            is_shared = F.bool_or("recurs") | (F.min(place) != F.max(place))
+            is_shared = F.bool_or(F.col("anchor") == NO_ANCHOR) | (F.min(place) != F.max(place))
             minimizers = pieces.groupBy("minimizer").agg(is_shared.alias("is_shared")).where("is_shared")
-            shared = join_skewed(pieces, minimizers.select("minimizer"), ["minimizer"])
-            per_key = shared.groupBy(*KEY).agg(F.collect_set(F.struct("minimizer", "start", "size")).alias("pieces"))
-            return work_table(per_key, "shared-pieces")
+            shared = pieces.join(store(minimizers.select("minimizer")), "minimizer")
+            listed = F.collect_set(F.struct("minimizer", "start", "size", "anchor"))
+            return work_table(shared.groupBy(*KEY).agg(listed.alias("pieces")), "shared-pieces")
 
-    def _search_pieces(self, distinct: DataFrame) -> DataFrame:
+    def _search_pieces(self, distinct: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The repeated ``bounds`` within each distinct piece that has any."""
         # A piece with copies is repeated from end to end. It is indexed only for the sake of those without.
-        whole = distinct.where(F.col("copies") > 1).select(*_PIECE, F.array(F.lit(0), F.length("piece")).alias("bounds"))
+        whole = distinct.where(F.col("copies") > 1).select(*_PIECE, F.array(F.lit(0), F.length("piece")))
         groups = distinct.groupBy("minimizer").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
-        undecided = join_skewed(distinct, groups.where(F.col("fewest") == 1), ["minimizer"])
+        undecided = store(distinct.join(store(groups.where(F.col("fewest") == 1)), "minimizer"))
         # When the minimizer is a whole window, pieces share it only if their hashes collide.
         is_crowded = (F.col("pieces") > self.max_pieces) & F.lit(self.gram < self.length)
 
-        ordered = undecided.where(~is_crowded).repartition("minimizer").sortWithinPartitions("minimizer")
-        columns = ordered.select("minimizer", *_PIECE, "piece")
-        found = map_batches(columns, self._index_partition, "piece_high long, piece_low long, bounds array<int>")
-        if not groups.where(is_crowded).isEmpty():
-            longer = replace(self, gram=self.length - (self.length - self.gram) // 6)
-            crowded = work_table(undecided.where(is_crowded).select(*_PIECE, "piece").toDF(*KEY, "text"), "crowded")
-            found = found.union(longer.repeated_spans(crowded))
-        return whole.unionByName(found)
+        indexer = PieceIndexer(self.length, self.rounds_per_pass)
+        found = indexer.repeats(undecided.where(~is_crowded), 2 * self.length - self.gram, store).union(whole)
+        crowded = undecided.where(is_crowded).select(*_PIECE, "piece").toDF(*KEY, "text")
+        if crowded.isEmpty():
+            return found
+        return found.union(replace(self, gram=self.length - (self.length - self.gram) // 6).repeated_spans(crowded))
 
     def _cut(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """Each piece's minimizer, start and size, and whether the minimizer recurs within the piece."""
+        """Each piece's minimizer, start and size, and as its anchor the place of the minimizer in it."""
         reach = self.length - self.gram + 1
         if len(text) < self.length:
             return [], [], [], []
@@ -136,32 +130,8 @@ class _Search:
         starts = starts[is_new]
         last = np.append(starts[1:], len(least)) - 1
         sizes = (last - starts + self.length).astype(np.int32)
-        return minimizers[is_new].view(np.int64), starts.astype(np.int32), sizes, least[starts] != least[last]
-
-    def _index_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*map(as_objects, batch.columns)) for batch in batches)
-        collection: list[tuple] = []
-        for _, group in groupby(rows, key=itemgetter(0)):
-            collection.extend(group)
-            if len(collection) * self.length >= _COLLECTION_BYTES:
-                yield self._repeats_in(collection)
-                collection = []
-        if collection:
-            yield self._repeats_in(collection)
-
-    def _repeats_in(self, collection: list[tuple]) -> pa.RecordBatch:
-        _, high, low, pieces = zip(*collection)
-        index = index_collection(pieces)
-        matches = np.flatnonzero(index.common_prefix >= self.length)
-        repeated = np.concatenate([matches - 1, matches])
-        starts_repeat = np.zeros((len(pieces), max(map(len, pieces))), bool)
-        starts_repeat[index.string[repeated], index.offset[repeated]] = True
-
-        piece, bounds = np.nonzero(np.diff(starts_repeat, prepend=False, append=False))
-        bounds[1::2] += self.length - 1
-        found, first = np.unique(piece, return_index=True)
-        spans = pa.ListArray.from_arrays(np.append(first, len(bounds)), bounds.astype(np.int32))
-        return pa.record_batch({"piece_high": np.take(high, found), "piece_low": np.take(low, found), "bounds": spans})
+        anchors = np.where(least[starts] == least[last], least[starts].astype(np.uint32) - starts, NO_ANCHOR)
+        return minimizers[is_new].view(np.int64), starts.astype(np.int32), sizes, anchors.astype(np.int32)
 
 
 def _with_bytes(candidates: DataFrame) -> DataFrame:
@@ -174,10 +144,6 @@ def _with_bytes(candidates: DataFrame) -> DataFrame:
     return pieces.withColumns({name: F.xxhash64(F.lit(name), "piece") for name in _PIECE})
 
 
-def _bounds_per_key(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*KEY).agg(F.flatten(F.collect_set("bounds")).alias("bounds"))
-
-
 def _gram_hashes(text: bytes, gram: int) -> np.ndarray:
     """A hash of the ``gram`` bytes at every position, from those of ever longer strings."""
     width = min(8, 2 ** (gram.bit_length() - 1))
