@@ -1,10 +1,13 @@
-"""Token ids of texts, as the ``tokenizers`` library gives them, with each distinct word encoded only once."""
+"""Token ids of texts, as the ``tokenizers`` library gives them, from a cache of the words that it has encoded."""
 
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +20,21 @@ from blotter.llm.batches import as_objects, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 300_000
-_WORDS_PER_CALL = 256
-_PROBE = "It's  a test,\n\n of 12 345 naïve\twords .   New York "
+# The cache takes about 100 MB in each Python worker. It holds words of under 24 bytes and at most 12 ids.
+_SLOT_BITS = 21
+_KEY_BYTES = 24
+_CACHED_IDS = 12
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+# The Latin, Greek and Cyrillic letters. No two of them combine under Unicode normalisation.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_GRAPHIC = bytes(range(0x21, 0x7F))
+# First bytes of characters that are not white space.
+_VISIBLE = _GRAPHIC + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Kinds of place between two bytes, as bits.
+_BEFORE_BREAK, _BEFORE_MARK, _AFTER_BREAK, _AFTER_SPACE = 1, 2, 4, 8
+_PROBE = "It's  a test,\n\n of 12 345 naïve\twords .   New York: 3.5; so?\nYes! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,10 +42,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordCache:
+    """A table of fixed size in which a word's bytes decide its slot. A word replaces the one that was there."""
+
+    def __init__(self, vocabulary_size: int) -> None:
+        self._keys = np.zeros((2**_SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**_SLOT_BITS, _CACHED_IDS), np.min_scalar_type(vocabulary_size))
+        self._counts = np.zeros(2**_SLOT_BITS, np.uint8)
+
+    def look_up(self, words: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+        """The ids of each of the distinct, non-empty ``words`` as bytes. ``encode`` gives those of the absent ones."""
+        data, bounds = raw_bytes(words)
+        lengths, steps = np.diff(bounds), np.arange(0, _KEY_BYTES, 8)
+        blocks = np.ndarray(len(data) + _KEY_BYTES - 7, "<u8", np.pad(data, (0, _KEY_BYTES)), strides=(1,))
+        keys = blocks[bounds[:-1, None] + steps] & _FIRST_BYTES[np.clip(lengths[:, None] - steps, 0, 8)]
+        keys[:, -1] |= lengths.astype(np.uint64) << np.uint64(56)
+        slots = (((keys ^ keys >> np.uint64(29)) @ _MULTIPLIERS) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1) & (lengths < _KEY_BYTES)
+        known, absent = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        known_counts = self._counts[slots[known]]
+        known_ids = self._ids.take(slots[known], axis=0)[np.arange(_CACHED_IDS) < known_counts[:, None]]
+
+        encoded = list(map(encode, as_objects(words.take(absent))))
+        counts, ids = np.fromiter(map(len, encoded), np.int64), np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        fits = np.flatnonzero((counts <= _CACHED_IDS) & (lengths[absent] < _KEY_BYTES))
+        taken, first = np.unique(slots[absent[fits]], return_index=True)
+        kept = fits[first]
+        self._keys[taken], self._counts[taken] = keys[absent[kept]], counts[kept]
+        starts = (np.cumsum(counts) - counts)[kept]
+        self._ids[taken] = np.pad(ids, (0, _CACHED_IDS))[starts[:, None] + np.arange(_CACHED_IDS)]
+
+        offsets = ID_TYPE.itemsize * np.cumsum(np.concatenate([[0], known_counts, counts]))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate([known_ids, ids], dtype=ID_TYPE))]
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers).take(places)
+
+
 class Encoder:
-    """Cuts texts before each space that starts a word, and looks the parts up in a cache of bounded size.
+    """Cuts texts into words, each with the space before it, and has the library encode those it has not seen.
 
-    This is exact for tokenizers whose own pre-tokenizer cuts there too, as those of byte-level and
+    This is exact for tokenizers whose own pre-tokenizer cuts at those places too, as those of byte-level and
     word-level BPE do. One that encodes a probe text differently in parts is given whole texts instead.
     """
 
@@ -40,63 +91,68 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._separator = next(((number, token.content) for number, token in added.items()), None)
-
-        # First bytes that cannot begin white space or an added token.
-        self._starts_word = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-        self._starts_word[[token.content.encode()[0] for token in added.values()]] = False
-        parts, _ = self._cut(pa.array([_PROBE]))
-        if b"".join(self._encode_together(as_objects(parts))) != self._encode_text(_PROBE).tobytes():
-            self._starts_word[:], self._separator = False, None
+        self._tokenize = self._tokenizer.model.tokenize
+        self._cache = _WordCache(self._tokenizer.get_vocab_size())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+        starts_word = _VISIBLE.translate(None, bytes(token.encode()[0] for token in added))
+        neighbours = {
+            _BEFORE_BREAK: (_GRAPHIC, b"\n"),
+            _BEFORE_MARK: (string.ascii_letters.encode(), b".,;:!?#$%&*)"),
+            _AFTER_BREAK: (b"\n", starts_word),
+            _AFTER_SPACE: (b" ", starts_word),
+        }
+        self._as_left, self._as_right = (
+            bytes(sum(kind for kind, pair in neighbours.items() if byte in pair[side]) for byte in range(256))
+            for side in (0, 1)
+        )
+
+        # What the normalizer and pre-tokenizer make of a word of letters is known letter by letter.
+        spellings = {letter: "".join(self._pre_tokens(letter)) for letter in _LETTERS}
+        letters = [letter for letter, own in spellings.items() if self._pre_tokens(f"{letter}a{letter}") == [f"{own}a{own}"]]
+        self._spelling = str.maketrans({**spellings, " ": "".join(self._pre_tokens(" a"))[:-1]})
+        self._is_plain = re.compile(f" ?[a{''.join(letters)}]+").fullmatch
+
+        probe = _PROBE + " ".join(added)
+        parts = as_objects(self._cut(pa.array([probe]))[0])
+        if list(chain.from_iterable(map(self._encode_word, parts))) != self._encode_text(probe):
+            self._as_left, self._is_plain = bytes(256), lambda word: False
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and the bounds of each text's ids in them."""
         parts, text_bounds = self._cut(texts)
         distinct = pc.dictionary_encode(parts)
-        encoded = pa.array(self._look_up(as_objects(distinct.dictionary)), pa.large_binary())
-        data, part_bounds = raw_bytes(encoded.take(distinct.indices))
+        data, part_bounds = raw_bytes(self._cache.look_up(distinct.dictionary, self._encode_word).take(distinct.indices))
         bounds = part_bounds[text_bounds] // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        padded = b"".join([b"\0", data, b"\0"])
+        before, after = (np.frombuffer(padded.translate(side), np.uint8) for side in (self._as_left, self._as_right))
+        rules = before[:-1] & after[1:]
+        is_cut = (rules & (_BEFORE_BREAK | _BEFORE_MARK)) != 0
+        is_cut[:-1] |= (rules[1:] & _AFTER_SPACE) != 0
+        # A line break is cut off only if it stands alone, as a run of white space may be one token.
+        is_cut[1:] |= ((rules[1:] & _AFTER_BREAK) != 0) & ((rules[:-1] & _BEFORE_BREAK) != 0)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return parts, np.searchsorted(cuts, bounds)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The cache has two generations, so a word is forgotten once a whole generation has not used it."""
-        if len(self._recent) > _CACHED_WORDS:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, words))
-        absent = {words[at]: self._older.pop(words[at], None) for at, ids in enumerate(found) if ids is None}
-        new = [word for word, ids in absent.items() if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            group = new[start : start + _WORDS_PER_CALL]
-            absent.update(zip(group, self._encode_together(group)))
-        self._recent.update(entry for entry in absent.items() if len(entry[0]) <= 32)
-        return [absent[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        """A call costs more than a word does. The library encodes what lies between added tokens separately."""
-        if self._separator:
-            number, content = self._separator
-            ids = self._encode_text(content.join(words) + content)
-            ends = (np.flatnonzero(ids == number) * ID_TYPE.itemsize).tolist()
-            if len(ends) == len(words):
-                data = ids.tobytes()
-                return [data[start + ID_TYPE.itemsize : end] for start, end in zip([-ID_TYPE.itemsize, *ends], ends)]
-        return [self._encode_text(word).tobytes() for word in words]
-
-    def _encode_text(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _encode_word(self, word: str) -> list[int]:
+        """A word of letters goes straight to the library's model, which takes a third of the time."""
+        if self._is_plain(word):
+            return [token.id for token in self._tokenize(word.translate(self._spelling))]
+        return self._encode_text(word)
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if pre_tokenizer is None else [piece for piece, _ in pre_tokenizer.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)

@@ -10,7 +10,7 @@ import pyarrow.orc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from blotter.llm import tokenizer
 from blotter.llm.corpus import read_corpus_table
@@ -20,7 +20,7 @@ from blotter.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.texts import documents, odd_documents, rank, sentence
 from tests.support.compare import rows
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 　﻿́<'.1aAΣİé語😀", "  ", " the", "'s", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 　﻿́<'.#1aAΣİé語😀", "  ", ".\n", " the", "'s", "<|endoftext|>", "<|startoftext|>"]
 
 
 @cache
@@ -40,10 +40,23 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [ids_of(text, name) for text in texts]
 
 
-def test_forgetting_cached_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizer, "_CACHED_WORDS", 20)
-    for text in [sentence(number % 5) for number in range(12)]:
-        assert encoders(STORE_VOCABULARY)[0].encode(pa.array([text]), 2)[0].tolist() == ids_of(text)
+@pytest.mark.parametrize("name", [STORE_VOCABULARY, PACKING_VOCABULARY])
+def test_bpe_vocabularies_are_encoded_word_by_word(name):
+    parts, _ = encoders(name)[0]._cut(pa.array(["One two,  é.\nThree"]))
+    assert parts.to_pylist() == ["One", " two", ", ", " é.", "\n", "Three"]
+
+
+def test_words_that_push_each_other_out_of_the_cache_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_SLOT_BITS", 3)
+    encoder, library = encoders.__wrapped__(STORE_VOCABULARY)
+    for text in [sentence(number % 5) for number in range(12)] + ["a" * length for length in (22, 23, 24, 25, 23)]:
+        assert encoder.encode(pa.array([text]), 2)[0][:-1].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_tokenizer_that_merges_across_spaces_gets_whole_texts():
+    vocabulary = {"a": 0, " ": 1, "a ": 2}
+    encoder = Encoder(Tokenizer(models.BPE(vocabulary, [("a", " ")])).to_str())
+    assert encoder.encode(pa.array(["a a"]), 9)[0].tolist() == [2, 0, 9]
 
 
 def test_odd_documents_come_back_whole_and_in_order(spark, tmp_path):
