@@ -1,23 +1,26 @@
 """Beats grouped by when their incidents happen, with k-means.
 
 MLlib's k-means makes one attempt, depends on the partitioning and may leave clusters empty. A shift plan
-should not change from one run to the next, so the start is chosen here from many seeded attempts.
+should not change from one run to the next, so the start is chosen here from many seeded attempts. They run side by
+side in the same aggregates over all beats, and only their centres are collected.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import evaluate_once
 from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
 
 _HOURS = range(24)
-# Starting centres are searched among at most this many beats. The iterations then use all of them.
-_SEEDING_BEATS = 2000
-_SEEDING_ATTEMPTS = 48
+_ATTEMPTS = 48
+# All attempts take this many steps before the best goes on alone.
+_TRIAL_STEPS = 4
 _TOLERANCE = 1e-12
 
 Centres = list[list[float]]
@@ -40,26 +43,34 @@ def cluster_beats(incidents: DataFrame, clusters: int) -> DataFrame:
     centres = _starting_centres(profiles, clusters)
     while (improved := _improve(profiles, centres, clusters)) is not None:
         centres = improved
-    return _assign(profiles, centres).drop("profile")
+    return _assign(profiles, [centres]).drop("profile", "attempt")
+
 
+def _assign(profiles: DataFrame, attempts: list[Centres]) -> DataFrame:
+    """Every beat once per ``attempt``, with its nearest centre there."""
 
-def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
     def measure(centre, number):
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         return F.struct(distance.alias("distance"), number.alias("cluster_id"))
 
-    nearest = F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), measure))
-    return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.cluster_id", "nearest.distance")
+    all_centres = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    tried = profiles.select("*", F.posexplode(all_centres).alias("attempt", "centres"))
+    assigned = evaluate_once(tried, "nearest", F.array_min(F.transform("centres", measure)))
+    return assigned.select(*profiles.columns, "attempt", "nearest.cluster_id", "nearest.distance")
+
+
+def _mean_profile() -> Column:
+    return F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
 
 
 def _improve(profiles: DataFrame, centres: Centres, clusters: int) -> Centres | None:
     """One step of Lloyd's algorithm over all beats, or None if the centres are final."""
     summaries = (
-        _assign(profiles, centres)
+        _assign(profiles, [centres])
         .groupBy("cluster_id")
         .agg(
-            F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean"),
+            _mean_profile().alias("mean"),
             F.max(F.struct("distance", "profile")).alias("farthest"),
         )
         .collect()
@@ -72,35 +83,24 @@ def _improve(profiles: DataFrame, centres: Centres, clusters: int) -> Centres |
 
 
 def _starting_centres(profiles: DataFrame, clusters: int) -> Centres:
-    """The best of many k-means++ attempts (Arthur and Vassilvitskii, 2007), which run as parallel tasks."""
-
-    def attempt(key: tuple[int], beats: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(beats.sort_values("beat")["profile"])
-        random = np.random.default_rng(key[0])
-
-        def squares(centres: np.ndarray) -> np.ndarray:
-            return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < clusters and (gaps := squares(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        cost = np.inf
-        while (lower := squares(centres).min(axis=1).sum()) < cost:
-            cost, nearest = lower, squares(centres).argmin(axis=1)
-            centres = np.stack([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        return pd.DataFrame({"cost": [cost], "attempt": [key[0]], "centres": [centres.tolist()]})
-
-    best = (
-        profiles.orderBy(F.xxhash64("beat"), "beat")
-        .limit(_SEEDING_BEATS)
-        .withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(_SEEDING_ATTEMPTS))))
-        .repartition("attempt")
-        .groupBy("attempt")
-        .applyInPandas(attempt, "cost double, attempt int, centres array<array<double>>")
-        .orderBy("cost", "attempt")
-        .first()
-    )
-    return best.centres if best else []
+    """The best of many k-means++ attempts (Arthur and Vassilvitskii, 2007)."""
+    attempts: list[Centres] = [[] for _ in range(_ATTEMPTS)]
+    for number in range(clusters):
+        # The least of exponential draws with these rates falls on a beat in proportion to its squared distance.
+        uniform = (F.shiftrightunsigned(F.xxhash64("beat", "attempt", F.lit(number)), 12) + 0.5) / 2**52
+        draw = -F.log(uniform) / F.coalesce(F.pow("distance", 2), F.lit(1.0))
+        apart = _assign(profiles, attempts).where(F.isnull("distance") | (F.col("distance") > _TOLERANCE))
+        for attempt, profile in apart.groupBy("attempt").agg(F.min_by("profile", F.struct(draw, "beat"))).collect():
+            attempts[attempt].append(profile)
+
+    for _ in range(_TRIAL_STEPS):
+        groups = _assign(profiles, attempts).groupBy("attempt", "cluster_id")
+        attempts, costs = [[] for _ in attempts], np.zeros(_ATTEMPTS)
+        for attempt, _, mean, cost in sorted(groups.agg(_mean_profile(), F.sum(F.pow("distance", 2))).collect()):
+            attempts[attempt].append(mean)
+            costs[attempt] += cost
+    # Sums differ in their last digits with the partitioning, which must not decide between equal attempts.
+    return attempts[np.argmax(costs <= costs.min() * (1 + 1e-9) + _TOLERANCE)]
 
 
 def cluster_beats_by_hour(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:

@@ -3,6 +3,9 @@
 They are made top-down. Season and weekday are estimated for the whole city, where the counts are large.
 Each district or block gets its long-run share of that, unless its last period differs from this share by
 more than chance explains. No estimate uses an incident from the cutoff on.
+
+Every earlier day is learned from, with the say of a typical day of its time: it gives the parts' shares, and the
+median of that weekday in the weeks around it gives the city's level. So neither a bulk entry nor stray dates rule.
 """
 
 from __future__ import annotations
@@ -11,32 +14,45 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from statistics import median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import day_of
+from blotter.operators.joins import lookup
 from blotter.plans.trends.districts import daily_counts
 from blotter.sources.tables import read_table
 from blotter.workspace import checkpoint
 
 _HALF_LIFE_DAYS = 365
-# Weights are whole numbers up to this, so that their sums do not depend on the order of addition.
-_FULL_WEIGHT = 10_000
+# Weights are decimals, so that their sums do not depend on the order of addition.
+_WEIGHT = "decimal(13, 12)"
 # The season is read off the same weeks of the last five years.
 _SEASON_LAGS = [52 * 7 * years for years in range(1, 6)]
-# A day with this many times the city's median is taken for a bulk entry, and nothing is learned from it.
-_BULK_FACTOR = 10
+# A day's level is read off the same weekdays up to this far before and after it.
+_LEVEL_DAYS = 14
+# The few incidents of a day that was hardly recorded each stand for no more than this many.
+_MOST_WEIGHT = 2
 # The last period starts to override the long-run share when they are this many standard deviations apart.
 _CHANCE_DEVIATIONS = 2
 
 
+def _weighted_days(counts: DataFrame, cutoff: date) -> DataFrame:
+    """The city's ``incidents`` of each day before the cutoff, and what one of them counts: ``typical`` and ``faded``."""
+    days = counts.where(F.col("incident_date") < cutoff).groupBy("incident_date")
+    around = Window.partitionBy(F.weekday("incident_date")).orderBy(F.unix_date("incident_date"))
+    level = F.percentile("incidents", 0.5).over(around.rangeBetween(-_LEVEL_DAYS, _LEVEL_DAYS))
+    typical = F.least(level / F.col("incidents"), F.lit(_MOST_WEIGHT))
+    fading = F.pow(F.lit(0.5), F.date_diff(F.lit(cutoff), "incident_date") / _HALF_LIFE_DAYS)
+    weights = {"typical": typical.cast(_WEIGHT), "faded": (typical * fading).cast(_WEIGHT)}
+    return checkpoint(days.agg(F.sum("incidents").alias("incidents")).withColumns(weights))
+
+
 @dataclass(frozen=True)
 class _History:
-    """Aggregates over rows of ``incident_date`` and ``incidents``, for periods of ``period_days``."""
+    """Aggregates over rows of ``incident_date``, ``incidents`` and their day's weights, by periods of ``period_days``."""
 
     cutoff: date
     period_days: int
-    bulk_days: list[date]
 
     def age(self) -> Column:
         """1 for the day before the cutoff."""
@@ -47,21 +63,17 @@ class _History:
         return self._sum(self._in_period(days_back))
 
     def usual(self, days_back: int) -> Column:
-        """The same without bulk entries."""
-        return self._sum(self._in_period(days_back) & self._is_usual())
+        """The same with every day at its typical level."""
+        return self._sum(self._in_period(days_back), F.col("typical")).cast("double")
 
     def weight(self, weekday: int | None = None) -> Column:
         """The usual incidents before the cutoff, or those of one weekday, each counting less the older it is."""
         on_weekday = F.lit(True) if weekday is None else F.weekday("incident_date") == weekday
-        fading = F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), F.greatest(self.age(), F.lit(0)) / _HALF_LIFE_DAYS)) + 1
-        return self._sum((self.age() > 0) & self._is_usual() & on_weekday, fading)
+        return self._sum(on_weekday, F.col("faded")).cast("double")
 
     def _in_period(self, days_back: int) -> Column:
         return self.age().between(days_back - self.period_days + 1, days_back)
 
-    def _is_usual(self) -> Column:
-        return ~F.col("incident_date").isin(self.bulk_days)
-
     @staticmethod
     def _sum(condition: Column, factor: Column | int = 1) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("incidents") * factor)))
@@ -69,40 +81,45 @@ class _History:
 
 @dataclass(frozen=True)
 class _CityModel:
-    """The city's ``last_period`` per unit of weight, the step from it to the next one, and its weekdays' weights."""
+    """The city's ``last_period`` per unit of weight, the ``total`` expected of the next one, and its weekdays' weights."""
 
     history: _History
     last_period: float
-    season: float
+    total: float
     weekdays: list[int]
 
     @classmethod
-    def fit(cls, counts: DataFrame, cutoff: date, period_days: int) -> _CityModel:
-        past = counts.where(F.col("incident_date") < cutoff)
-        days = checkpoint(past.groupBy("incident_date").agg(F.sum("incidents").alias("incidents")))
-        # The calendar bounds this list, and it is usually empty.
-        bulk = days.where(F.col("incidents") > _BULK_FACTOR * days.agg(F.median("incidents")).scalar()).collect()
-        history = _History(cutoff, period_days, [day.incident_date for day in bulk])
+    def fit(cls, days: DataFrame, cutoff: date, period_days: int) -> _CityModel:
+        history = _History(cutoff, period_days)
 
         def step(lag: int) -> Column:
+            # A year has a say as far as it was recorded like the last period. One of stray dates suggests no change.
+            before, after, last = history.usual(lag + period_days), history.usual(lag), history.usual(period_days)
+            say = F.pow(F.least(F.try_divide(2 * F.least(before, after), last), F.lit(1.0)), 2)
             is_covered = F.max(history.age()) >= lag + period_days
-            return F.when(is_covered, F.try_divide(history.usual(lag), history.usual(lag + period_days)))
+            return F.when(is_covered, F.pow(F.try_divide(after, before), say))
 
-        last_period, steps, weekdays = days.agg(
+        last_total, last_period, steps, weekdays = days.agg(
+            history.usual(period_days),
             F.zeroifnull(F.try_divide(history.usual(period_days), history.weight())),
             F.array_compact(F.array(*map(step, _SEASON_LAGS))),
             F.array(*(history.weight(weekday) + 1 for weekday in range(7))),
         ).first()
-        return cls(history, last_period, median(steps or [1.0]), weekdays)
+        return cls(history, last_period, last_total * median(steps or [1.0]), weekdays)
 
-    def period_forecast(self) -> Column:
-        """An aggregate: the incidents expected of a part of the city in the period from the cutoff on."""
+    def level(self) -> Column:
+        """An aggregate: the incidents that a part of the city now has in a period, but for chance."""
         long_run = self.history.weight() * self.last_period
         recent = self.history.usual(self.history.period_days)
         # Twice the square root of a count varies by about 1, whatever the count's mean.
         deviations = 2 * (F.sqrt(recent + 1) - F.sqrt(long_run + 1))
         trust = 1 / F.greatest(F.lit(1.0), F.pow(deviations / _CHANCE_DEVIATIONS, 2))
-        return (trust * long_run + (1 - trust) * recent) * self.season
+        return (trust * long_run + (1 - trust) * recent).alias("level")
+
+    def shared_out(self, parts: DataFrame) -> DataFrame:
+        """Replace each part's ``level`` by its share of the city's total, as ``forecast``."""
+        all_levels = parts.agg(F.sum(F.col("level").cast("decimal(28, 9)")).cast("double")).scalar()
+        return parts.withColumn("forecast", F.zeroifnull(F.try_divide("level", all_levels)) * self.total).drop("level")
 
     def day_shares(self) -> list[float]:
         """How that period's incidents divide among its days."""
@@ -114,11 +131,11 @@ class _CityModel:
 def forecast_districts(incidents: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """``actual`` and ``forecast`` for each day of the horizon and each district that has earlier incidents."""
     days = checkpoint(daily_counts(incidents.dropna(subset=["district"])))
-    city = _CityModel.fit(days, cutoff, horizon_days)
+    city_days = _weighted_days(days, cutoff)
+    city = _CityModel.fit(city_days, cutoff, horizon_days)
+    districts = lookup(days, city_days.drop("incidents"), ["incident_date"], "inner").groupBy("district")
     forecasts = (
-        days.where(F.col("incident_date") < cutoff)
-        .groupBy("district")
-        .agg(city.period_forecast().alias("in_period"))
+        city.shared_out(districts.agg(city.level()))
         .select("*", F.posexplode(F.lit(city.day_shares())).alias("offset", "share"))
         .withColumn("incident_date", F.date_add(F.lit(cutoff), "offset"))
     )
@@ -126,7 +143,7 @@ def forecast_districts(incidents: DataFrame, cutoff: date, horizon_days: int) ->
         "district",
         "incident_date",
         F.zeroifnull("incidents").alias("actual"),
-        (F.col("in_period") * F.col("share")).alias("forecast"),
+        (F.col("forecast") * F.col("share")).alias("forecast"),
     )
 
 
@@ -142,14 +159,16 @@ def forecast_blocks(incidents: DataFrame, cutoff: date, quarter_days: int) -> Da
     located = incidents.dropna(subset=["occurred_at", "block"]).select(
         "block", day_of("occurred_at").alias("incident_date"), F.lit(1).alias("incidents")
     )
-    city = _CityModel.fit(located, cutoff, quarter_days)
-    return (
-        located.groupBy("block")
+    city_days = _weighted_days(located, cutoff)
+    city = _CityModel.fit(city_days, cutoff, quarter_days)
+    return city.shared_out(
+        lookup(located, city_days.drop("incidents"), ["incident_date"])
+        .groupBy("block")
         .agg(
             F.min("incident_date").alias("first_day"),
             city.history.observed(quarter_days).alias("previous_quarter"),
             city.history.observed(0).alias("actual"),
-            city.period_forecast().alias("forecast"),
+            city.level(),
         )
         .where(F.col("first_day") < cutoff)
         .drop("first_day")

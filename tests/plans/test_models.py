@@ -159,6 +159,26 @@ def test_bulk_entry_on_one_day_does_not_carry_into_the_forecast(spark, days_back
     assert forecasts == pytest.approx({"desk": 28, "other": 56}, rel=0.05)
 
 
+@pytest.mark.parametrize("first_stray_day", ["2010-01-01", "2020-06-01"])
+def test_more_stray_days_than_real_ones_leave_both_forecasts_sound(spark, first_stray_day):
+    random = np.random.default_rng(3)
+    times = [at("2022-06-15") + timedelta(days=int(day)) for day in random.integers(0, 200, 20_000)]
+    places = [str(place) for place in random.integers(0, 40, len(times))]
+    strays = [{"occurred_at": at(first_stray_day) + timedelta(days=day)} for day in range(700)]
+    real = ({"occurred_at": time, "block": place, "district": place} for time, place in zip(times, places))
+    archive, counts = incidents(spark, *strays, *real), Counter(zip(places, (time.date() for time in times)))
+
+    cutoff, error, baseline_error = date(2022, 12, 4), 0, 0
+    for district, day, actual, forecast in rows(forecast_districts(archive, cutoff, 28)):
+        same_weekday = (cutoff + timedelta(days=(day - cutoff).days % 7 - 7 * back) for back in range(1, 5))
+        error += (forecast - actual) ** 2
+        baseline_error += (fmean(counts[district, earlier] for earlier in same_weekday) - actual) ** 2
+    assert error < baseline_error
+
+    previous, actual, forecast = np.sqrt(1 + np.array(rows(forecast_blocks(archive, date(2022, 10, 1), 92).drop("block")))).T
+    assert ((forecast - actual) ** 2).sum() < ((previous - actual) ** 2).sum()
+
+
 def test_forecast_follows_a_clear_change_of_level(spark):
     moved = daily_incidents("old desk", 10, range(41, 300)) + daily_incidents("new desk", 10, range(1, 41))
     forecasts = dict(rows(forecast_blocks(incidents(spark, *moved), date(2022, 10, 1), 28), "block", "forecast"))
@@ -197,6 +217,16 @@ def test_clusters_are_the_best_of_all_groupings_of_a_few_beats(spark):
     assert found == pytest.approx(min(map(cost, product(range(3), repeat=7))))
 
 
+def test_few_outliers_among_thousands_of_beats_get_clusters_of_their_own(spark):
+    noon_counts = np.random.default_rng(1).integers(40, 44, 2500)
+    archive = [{"beat": str(beat)} for beat, count in enumerate(noon_counts) for _ in range(count)]
+    archive += [{"beat": str(beat), "occurred_at": "2023-01-10 13:00"} for beat in range(2500)]
+    archive += [{"beat": f"outlier {hour}", "occurred_at": f"2023-01-10 0{hour}:00"} for hour in range(4)]
+    least = 2 * len(noon_counts) * np.var(1 / (noon_counts + 1))
+    found = sum(distance**2 for (distance,) in rows(cluster_beats(incidents(spark, *archive), 5), "distance"))
+    assert found == pytest.approx(least)
+
+
 def test_equal_profiles_share_a_cluster(spark):
     archive = incidents(spark, {"beat": "a"}, {"beat": "b"}, {"beat": "b"}, {"beat": "c", "occurred_at": "2023-01-10"})
     (_, first), (_, second), (_, third) = rows(cluster_beats(archive, 5), "beat", "cluster_id")
