@@ -9,9 +9,17 @@ INPUT_VIEW = "PCOLLECTION"
 
 
 def run_statement(rows: DataFrame, statement: str, view: str = INPUT_VIEW) -> DataFrame:
-    """Run a Spark SQL query over a table or a stream. The view exists only while the query is resolved."""
-    rows.createTempView(view)
+    """Run a Spark SQL query over a table or a stream.
+
+    The view exists only while the query is resolved. One of the same name that the session had is then put back.
+    """
+    spark = rows.sparkSession
+    is_taken = spark.catalog.tableExists(view) and spark.catalog.getTable(view).isTemporary
+    hidden = spark.table(view) if is_taken else None
+    rows.createOrReplaceTempView(view)
     try:
-        return rows.sparkSession.sql(statement)
+        return spark.sql(statement)
     finally:
-        rows.sparkSession.catalog.dropTempView(view)
+        spark.catalog.dropTempView(view)
+        if hidden is not None:
+            hidden.createTempView(view)

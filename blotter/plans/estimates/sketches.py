@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and frequent items from summaries of fixed size."""
+"""Distinct counts and quantiles from summaries of fixed size, and frequent items."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import MICROS_PER_SECOND, floor_div, micros_between, month_of
 from blotter.functions.labels import offense_type
 from blotter.functions.measures import TOTAL
-from blotter.operators.joins import lookup
 from blotter.operators.windows import SEVEN_DAYS_DAILY
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
-from blotter.workspace import checkpoint
 
 # HyperLogLog with 2 ** 14 registers has a standard error below 1%.
 _HLL_REGISTER_BITS = 14
@@ -68,24 +66,15 @@ def approx_reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 
 def frequent_block_offenses(incidents: DataFrame, one_in: int) -> DataFrame:
-    """The pairs of block and type with at least one in ``one_in`` incidents (at most 10,000).
+    """The pairs of block and type with at least one in ``one_in`` incidents.
 
-    A first pass keeps ``one_in`` counters per task, which cannot miss such a pair (Misra and Gries, 1982).
-    A second pass counts just those candidates. Neither shuffles the many rare pairs.
+    Every task counts its own rows before the shuffle, so the scan stays as wide as the archive and a chronic pair
+    is one row per task. The counts come out exact.
     """
-    pair = ["block", "primary_type"]
-    offenses = incidents.dropna(subset=pair).select("block", offense_type().alias("primary_type"))
-    # The tasks' counters are merged in one place, so there should be no more of them than there are cores.
-    cores = incidents.sparkSession.sparkContext.defaultParallelism
-    summary = offenses.select(F.xxhash64(*pair).alias("pair_hash")).coalesce(cores).freqItems(["pair_hash"], 1 / one_in)
-    candidates = checkpoint(summary.select(F.explode(summary[0]).alias("pair_hash"), F.lit(True).alias("is_candidate")))
-    counts = checkpoint(
-        lookup(offenses.withColumn("pair_hash", F.xxhash64(*pair)), candidates, ["pair_hash"])
-        .groupBy(*(F.when(F.col("is_candidate"), F.col(column)).alias(column) for column in pair))
-        .agg(F.count("*").alias("approx_incidents"))
-    )
+    offenses = incidents.dropna(subset=["block", "primary_type"])
+    counts = offenses.groupBy("block", offense_type().alias("primary_type")).agg(F.count("*").alias("approx_incidents"))
     totalled = counts.withColumn("total_incidents", counts.agg(F.sum("approx_incidents")).scalar())
-    return totalled.dropna(subset=pair).where(F.col("approx_incidents") * one_in >= F.col("total_incidents"))
+    return totalled.where(F.col("approx_incidents") * one_in >= F.col("total_incidents"))
 
 
 def approx_frequent_block_offenses(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:

@@ -72,3 +72,9 @@ def test_raw_text_is_parsed_once_despite_later_filters(spark, sample_dir, plan_o
     assert plan_of(lines).count("split(concat_ws(") == 1
     assert plan_of(lines).count("regexp_extract_all(") == 2
     assert plan_of(lines).count("try_cast(") == 1
+
+
+def test_frequent_pairs_keep_the_scan_wide(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["approx_frequent_block_offenses"](spark, sample_dir))
+    assert "partial_count" in plan
+    assert steps(plan, "Coalesce") == 0
