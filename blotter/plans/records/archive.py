@@ -10,8 +10,9 @@ from blotter.functions.labels import has_text
 from blotter.functions.measures import COUNTER_SCHEMA, count_incidents
 from blotter.operators.joins import lookup, upsert
 from blotter.operators.ranking import latest_per_key
-from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from blotter.schemas import INCIDENT_COLUMNS
 from blotter.sinks.log import BatchLog
+from blotter.sinks.published import Publisher
 from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.codes import with_index_code
 from blotter.sources.export import accepted_lines
@@ -29,11 +30,9 @@ def upsert_lines(archive: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def upsert_export_into_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the export into the archive by ID, and store the result as a new version of ``output``."""
+    """Merge the export into the archive by ID, and publish the result as the table ``output/current``."""
     merged = upsert_lines(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "incident_lines"))
-    table = StoredTable(spark, output or work_folder(spark, "merged-archive"), f"{INCIDENT_SCHEMA}, outcome string")
-    table.replace(merged)
-    return table.read()
+    return Publisher(spark, output or work_folder(spark, "merged-archive")).publish_table(merged)
 
 
 class DailyTotals:

@@ -1,12 +1,14 @@
 -- uses: classified_lines
-WITH halves AS (
-    SELECT * FROM classified_lines WHERE reason IS NOT NULL AND len(string_split(line, '"')) % 2 = 0
+WITH ordered AS (
+    SELECT *, lead(line_id) OVER (PARTITION BY file_name ORDER BY line_id) AS next_id FROM classified_lines
+), halves AS (
+    SELECT * FROM ordered WHERE reason IS NOT NULL AND len(string_split(line, '"')) % 2 = 0
 ), split AS (
     SELECT head.line_id, string_split(array_to_string(list_transform(
         string_split(head.line || ' ' || tail.line, '"'),
         lambda part, place: CASE WHEN place % 2 = 1 THEN replace(part, ',', chr(10)) ELSE part END
     ), '"'), chr(10)) AS fields
-    FROM halves AS head JOIN halves AS tail ON tail.file_name = head.file_name AND tail.line_id = head.line_id + 1
+    FROM halves AS head JOIN halves AS tail ON tail.line_id = head.next_id
 )
 SELECT line_id, fields[1] AS id, fields[2] AS case_number,
     try_strptime(upper(fields[3]), '%m/%d/%Y %I:%M:%S %p') AS occurred_at, fields[4] AS block, fields[5] AS iucr,

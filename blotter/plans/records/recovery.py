@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import parse_export_time, parse_message_time
 from blotter.functions.csv_text import quotes_balance
 from blotter.operators.joins import lookup
+from blotter.operators.ordered import cut_hot_groups, scan_groups
 from blotter.schemas import ARRIVAL_ORDER, INCIDENT_COLUMNS, MESSAGE_PROPERTIES, REQUIRED_COLUMNS
 from blotter.sources.export import accepted_lines, rejected_lines
 from blotter.sources.messages import classify_messages
@@ -18,13 +19,15 @@ from blotter.workspace import checkpoint
 def rejoin_broken_records(lines: DataFrame) -> DataFrame:
     """The incidents whose record was broken in two by a line break inside quotes, under their first ``line_id``.
 
-    Both halves are rejected lines with an open quote, and they have consecutive ids in one file. They are
-    joined by a space and must then be accepted like any other line.
+    Both halves are rejected lines with an open quote, and the second is the next line of the same file, whatever
+    the gap between their ids. They are joined by a space and must then be accepted like any other line.
     """
-    halves = checkpoint(rejected_lines(lines.where(~quotes_balance(F.col("line")))).select(*lines.columns))
-    tails = halves.select("file_name", (F.col("line_id") - 1).alias("line_id"), F.col("line").alias("tail"))
+    halves = checkpoint(rejected_lines(lines.where(~quotes_balance(F.col("line")))).select("line_id", "line"))
+    places = cut_hot_groups(lines.select("file_name", "line_id"), ["file_name"], ["line_id"])
+    neighbours = scan_groups(places, ["file_name"], ["line_id"], following={"next_id": F.col("line_id")})
+    heads = lookup(neighbours.select("line_id", "next_id"), halves, ["line_id"], "inner")
     whole = F.concat_ws(" ", "line", "tail").alias("line")
-    return accepted_lines(halves.join(tails, ["line_id", "file_name"]).select("line_id", whole))
+    return accepted_lines(heads.join(halves.toDF("next_id", "tail"), "next_id").select("line_id", whole))
 
 
 def recover_broken_lines(spark: SparkSession, data_dir: str) -> DataFrame:

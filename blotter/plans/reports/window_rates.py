@@ -14,7 +14,7 @@ from blotter.operators.joins import upsert
 from blotter.operators.ranking import latest_per_key
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
 from blotter.schemas import ARRIVAL_ORDER
-from blotter.sinks.table import StoredTable
+from blotter.sinks.published import Publisher
 from blotter.sinks.text import write_per_window
 from blotter.sources.codes import load_codes, read_code_file, with_index_code
 from blotter.sources.export import accepted_lines
@@ -91,11 +91,9 @@ def latest_records(archive: DataFrame, lines: DataFrame, messages: DataFrame) ->
 def restated_district_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The district report over all three sources, with each incident once, under the current code file.
 
-    It replaces the report that an earlier run stored in ``output``.
+    It replaces the report that an earlier run published as the table ``output/current``.
     """
     codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
     sources = (read_table(spark, data_dir, name) for name in ("incidents", "incident_lines", "incident_messages"))
     report = window_rates(latest_records(*sources), codes)
-    table = StoredTable(spark, output or work_folder(spark, "restated-report"), report.schema.toDDL())
-    table.replace(report)
-    return table.read()
+    return Publisher(spark, output or work_folder(spark, "restated-report")).publish_table(report)

@@ -8,6 +8,7 @@ from blotter.plans.records.publishing import export_incident_csv, publish_incide
 from blotter.plans.records.recovery import rejoin_broken_records, repair_messages
 from blotter.plans.records.revisions import arrest_waits, version_history
 from blotter.schemas import INCIDENT_COLUMNS, MESSAGE_PROPERTIES, REQUIRED_COLUMNS
+from blotter.settings import HOT_KEY_ROWS
 from blotter.sinks.table import StoredTable
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
@@ -19,6 +20,7 @@ def test_merging_the_same_export_again_changes_no_field(spark, odd_dir, tmp_path
     upsert_export_into_archive(spark, odd_dir, str(tmp_path))
     merged = upsert_export_into_archive(spark, odd_dir, str(tmp_path))
     assert_matches_sql(merged, "upsert_export_into_archive", odd_dir)
+    assert rows(spark.read.parquet(str(tmp_path / "current"))) == rows(merged)
     again = upsert_lines(merged.drop("outcome"), read_table(spark, odd_dir, "incident_lines"))
     assert rows(again, *INCIDENT_COLUMNS) == rows(merged, *INCIDENT_COLUMNS)
 
@@ -96,9 +98,12 @@ def test_median_wait_of_an_even_number_is_the_mean_of_the_middle_two(spark):
     assert rows(arrest_waits(frame(spark, "incident_messages", opened + arrests))) == [("THEFT", 5, 4, 3.5, 20.0)]
 
 
-def test_halves_are_rejoined_only_if_they_follow_each_other_in_one_file(spark):
+@pytest.mark.parametrize("id_step", [1, 10**12])
+def test_halves_are_rejoined_only_if_they_follow_each_other_in_one_file(spark, set_limit, id_step):
+    set_limit(HOT_KEY_ROWS, 3)
     head, tail = line(description='"TWO\nLINES"').split("\n")
-    lines = [(1, "a", head), (2, "a", tail), (3, "a", head), (4, "b", tail), (5, "b", head), (7, "b", tail)]
+    texts = [("a", head), ("c", ""), ("a", tail), ("a", head), ("b", tail), ("b", head), ("b", line()), ("b", tail)]
+    lines = [(1 + number * id_step, *text) for number, text in enumerate(texts)]
     rejoined = rejoin_broken_records(frame(spark, "incident_lines", lines))
     assert rows(rejoined, "line_id", "description", "district") == [(1, '"TWO LINES"', "001")]
 
