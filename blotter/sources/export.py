@@ -6,6 +6,8 @@ Texts are kept as written: quotes and spaces stay, and an empty field is empty,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_TYPES, MESSAGE_PROPERTIES
 from blotter.sources.text import with_leading_fields
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the incident columns to rows with a ``line``, and the ``reason`` for rejecting it (null if accepted)."""
+def classify_lines(lines: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
+    """Add the incident columns to rows with a ``line``, and the ``reason`` for rejecting it (null if accepted).
+
+    ``further_fields`` names the fields after the 15th that are wanted too, as text. A line may lack them.
+    """
     names = ["_time_text" if column == "occurred_at" else column for column in INCIDENT_COLUMNS]
     flags = {column: parse_flag(F.col(column)) for column, kind in INCIDENT_TYPES.items() if kind == "boolean"}
     reason = (
@@ -25,13 +30,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_time_text") == MESSAGE_PROPERTIES["occurred_at"], "header")
         .when(F.isnull("occurred_at"), "bad_date")
     )
-    timed = evaluate_once(with_leading_fields(lines, names), "occurred_at", parse_export_time(F.col("_time_text")))
-    return timed.withColumns(flags).select(*lines.columns, *INCIDENT_COLUMNS, reason.alias("reason"))
+    fields = with_leading_fields(lines, [*names, *further_fields])
+    timed = evaluate_once(fields, "occurred_at", parse_export_time(F.col("_time_text")))
+    return timed.withColumns(flags).select(*lines.columns, *INCIDENT_COLUMNS, *further_fields, reason.alias("reason"))
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
+def accepted_lines(lines: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
     """One incident per accepted line, after the input's other columns. Repeated lines and IDs stay."""
-    return classify_lines(lines).where(F.col("reason").isNull()).drop("line", "reason")
+    return classify_lines(lines, further_fields).where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
