@@ -20,6 +20,7 @@ from blotter.plans.models.beat_clusters import cluster_beats_by_hour
 from blotter.plans.models.classifiers import infer_index_offenses, predict_arrest
 from blotter.plans.models.forecasts import forecast_district_daily_counts, forecast_hot_blocks
 from blotter.plans.places.concentration import block_concentration, type_location_lift
+from blotter.plans.places.density import incident_density_map
 from blotter.plans.places.repeats import repeat_domestic_incidents
 from blotter.plans.places.streets import incident_series, narcotics_near_schools, near_repeat_counts
 from blotter.plans.quality.archive import fill_missing_districts, incident_column_profile, incident_rule_violations
@@ -35,6 +36,7 @@ from blotter.plans.records.revisions import incident_version_history, time_to_ar
 from blotter.plans.reports.areas import area_rate_rollup, top_blocks_per_district
 from blotter.plans.reports.hour_and_school import batch_hour_and_school_report
 from blotter.plans.reports.hours import hour_of_week_profile, peak_hours_by_beat, sql_hour_ranking
+from blotter.plans.reports.public_counts import release_public_counts
 from blotter.plans.reports.schools import school_incident_extract, school_rates_by_district
 from blotter.plans.reports.window_rates import (
     backfill_district_report,
@@ -51,7 +53,7 @@ from blotter.streaming.activity import stream_block_bursts, stream_feed_silences
 from blotter.streaming.code_refresh import stream_code_refresh
 from blotter.streaming.decoding import stream_decode_messages, stream_late_message_audit, stream_rejected_messages
 from blotter.streaming.deduplication import stream_deduplicated_counts
-from blotter.streaming.district_report import stream_closed_windows, stream_district_report
+from blotter.streaming.district_report import stream_closed_windows, stream_district_report, stream_publish_report
 from blotter.streaming.export_counts import stream_export_folder_counts
 from blotter.streaming.panes import stream_report_panes
 from blotter.streaming.revisions import stream_corrected_daily_rates, stream_upsert_incidents
@@ -75,6 +77,7 @@ JOBS: dict[str, Job] = {
         block_window_rates,
         backfill_district_report,
         restated_district_report,
+        release_public_counts,
         upsert_export_into_archive,
         merge_daily_totals,
         link_duplicate_reports,
@@ -115,6 +118,7 @@ JOBS: dict[str, Job] = {
         near_repeat_counts,
         narcotics_near_schools,
         incident_series,
+        incident_density_map,
         district_audit_sample,
         approx_window_distinct_blocks,
         approx_reporting_delay_quantiles,
@@ -133,6 +137,7 @@ JOBS: dict[str, Job] = {
         stream_late_message_audit,
         stream_deduplicated_counts,
         stream_district_report,
+        stream_publish_report,
         stream_closed_windows,
         stream_export_folder_counts,
         stream_report_panes,

@@ -19,10 +19,11 @@ from blotter.sinks.text import write_json_rows
 from blotter.sources.codes import CodeFileError, read_code_file
 from blotter.sources.export import accepted_lines
 from blotter.sources.text import read_lines, watch_lines
-from blotter.sources.topic import read_broker_records, watch_capture
-from blotter.streaming.district_report import DistrictReport, report_on_topic
+from blotter.sources.topic import watch_capture
+from blotter.streaming.district_report import DistrictReport, PublishedReport
 from blotter.streaming.export_counts import ExportCounts
 from blotter.streaming.lateness import ALLOWED_LATENESS
+from blotter.streaming.live_topic import consume_topic
 
 
 class UsageError(ValueError):
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--slide-days", type=int, default=SEVEN_DAYS_DAILY.slide.days, help="default: %(default)s")
     stream.add_argument("--lateness-days", type=int, default=ALLOWED_LATENESS.days, help="default: %(default)s")
     stream.add_argument("--strict", action="store_true", help="stop at an invalid message instead of setting it apart")
+    stream.add_argument("--current-only", action="store_true", help="keep each window's latest lines, not every change")
     stream.set_defaults(command=_district_report)
 
     backfill = commands.add_parser("backfill", help="write the district report from a CSV export")
@@ -112,7 +114,7 @@ def _district_report(arguments: argparse.Namespace) -> None:
     if arguments.capture and (arguments.max_parallel_reads or arguments.messages_per_batch):
         raise UsageError("--max-parallel-reads and --messages-per-batch go with --servers")
     spark = _session("district-report")
-    report = DistrictReport(
+    report = (PublishedReport if arguments.current_only else DistrictReport)(
         read_code_file(spark, arguments.code_file),
         arguments.output,
         SlidingWindows(timedelta(days=arguments.window_days), timedelta(days=arguments.slide_days)),
@@ -122,8 +124,14 @@ def _district_report(arguments: argparse.Namespace) -> None:
     if arguments.capture:
         report.run(watch_capture(spark, arguments.capture), arguments.interval)
     else:
-        records = read_broker_records(spark, arguments.servers, arguments.topic, arguments.messages_per_batch)
-        report_on_topic(report, records, arguments.max_parallel_reads, arguments.interval)
+        consume_topic(
+            report,
+            arguments.servers,
+            arguments.topic,
+            max_parallel_reads=arguments.max_parallel_reads,
+            messages_per_batch=arguments.messages_per_batch,
+            interval=arguments.interval,
+        )
 
 
 def _backfill(arguments: argparse.Namespace) -> None:

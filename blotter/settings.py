@@ -26,5 +26,5 @@ BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 32 * 1024 * 1024)
 # A key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 20_000)
 
-# A replay of stored data reads about this much per micro-batch.
+# A replay of stored data reads at most about this much per micro-batch.
 REPLAY_BATCH_BYTES = Limit("spark.blotter.replayBatchBytes", 64 * 1024**3)

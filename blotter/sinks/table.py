@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import fits_broadcast
 from blotter.sinks import folders
 from blotter.sinks.parquet import read_folders
 
@@ -34,15 +35,24 @@ class StoredTable:
 
     ``merge`` reduces stored rows and changes to the rows of the table, for instance by adding up counters
     or by keeping the latest row per key. It must give the same result however its input is grouped.
+
+    Files are sorted by ``sort_key``, so that a filter on it skips most of them. ``merge`` must then combine
+    only rows that agree in that key, which is never null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_key: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
+        self._sort_key = sort_key
         self._written: dict[_Span, folders.OwnFolder] = {}
 
     def next_version(self) -> int:
@@ -51,7 +61,7 @@ class StoredTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version."""
         spans = self._current(before)
-        return self._merge(self._scan(spans)) if len(spans) > 1 else self._scan(spans)
+        return self._merged(spans[1:], self._scan(spans[:1])) if len(spans) > 1 else self._scan(spans)
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows, possibly several per key, for callers that need only a few keys."""
@@ -105,9 +115,17 @@ class StoredTable:
         return read_folders(self._spark, [self._folder(span) for span in spans], self._schema)
 
     def _merged(self, spans: Sequence[_Span], changes: DataFrame) -> DataFrame:
+        """The oldest span is the largest. If the others name few keys, its rows of all other keys are not regrouped."""
+        if self._sort_key and spans:
+            newer, oldest = changes.unionByName(self._scan(spans[:-1])), self._scan(spans[-1:])
+            keys = newer.select(self._sort_key).distinct()
+            if fits_broadcast(keys):
+                touched, others = (oldest.join(F.broadcast(keys), self._sort_key, how) for how in ("semi", "anti"))
+                return self._merge(newer.unionByName(touched)).unionByName(others)
         return self._merge(changes.unionByName(self._scan(spans)) if spans else changes)
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
+        rows = rows.sortWithinPartitions(self._sort_key) if self._sort_key else rows
         written = folders.write_once(self._spark, self._folder(span), rows.write.parquet)
         if written:
             self._written[span] = written

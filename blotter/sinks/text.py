@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import shuffle_partitions
+from blotter.sinks import folders
 
 
 def write_single_file(summary: DataFrame, line: Column, order: Sequence[Column | str], path: str) -> None:
@@ -27,6 +28,15 @@ def write_per_window(report: DataFrame, line: Column, path: str) -> None:
     )
 
 
+def read_per_window(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``report_line`` that ``write_per_window`` wrote, with the ``window_start`` of its folder."""
+    if not folders.entries(spark, path):
+        return spark.createDataFrame([], "window_start timestamp_ntz, report_line string")
+    start = F.regexp_replace("window", r"(\d\d)(\d\d)T(\d\d)(\d\d)", "-$1-$2 $3:$4:").cast("timestamp_ntz")
+    lines = spark.read.schema("value string, window string").text(path)
+    return lines.select(start.alias("window_start"), F.col("value").alias("report_line"))
+
+
 def write_json_rows(rows: DataFrame, path: str) -> None:
     """Write any result as text, one JSON object per row. Sorted rows keep their order across the files."""
     rows.write.json(path, ignoreNullFields=False)

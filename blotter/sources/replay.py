@@ -8,13 +8,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import epoch_micros, floor_div
-from blotter.schemas import MESSAGE_SCHEMA
+from blotter.functions.clock import floor_div
+from blotter.operators.skew import shuffle_partitions
+from blotter.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from blotter.settings import REPLAY_BATCH_BYTES
 from blotter.sinks import folders
 from blotter.sources.topic import watch_capture
 from blotter.workspace import work_folder
 
+_FILE_BYTES = 128 * 1024 * 1024
+
 
 def restore_text_files(lines: DataFrame) -> str:
     """Write a table of raw lines back out as text files, and return their folder."""
@@ -29,31 +32,38 @@ def restore_export_files(lines: DataFrame, folder: str) -> None:
     folders.write_once(lines.sparkSession, folder, files.write.partitionBy("file").text)
 
 
-def replay_in_arrival_order(spark: SparkSession, capture: str, folder: str) -> Iterator[DataFrame]:
-    """Yield streams to catch up with in turn, such that no message is read before an earlier arrival.
+class OrderedReplay:
+    """A capture as a stream in which no message comes in an earlier micro-batch than one that arrived before it.
 
-    A capture that fits one micro-batch is streamed where it lies. A larger one is first cut into periods
-    in ``folder``, which are then released one by one. An interrupted replay goes on the way it began.
+    The capture is sorted once into periods in ``folder``: one per ``REPLAY_BATCH_BYTES`` begun, and one more.
+    They hold about equally many messages, however the arrivals are spread. An interrupted replay goes on with
+    the periods it began with.
     """
-    uncut, waiting, released = (f"{folder}/{name}" for name in ("uncut", "waiting", "released"))
-    periods = math.ceil(folders.size(spark, capture) / REPLAY_BATCH_BYTES.get(spark))
-    if folders.exists(spark, uncut) or (periods <= 1 and not folders.exists(spark, waiting)):
-        folders.create(spark, uncut)
-        yield watch_capture(spark, capture)
-        return
-
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(capture)
-    folders.write_once(spark, waiting, lambda path: _write_periods(messages, periods, path))
-    folders.create(spark, released)
-    yield watch_capture(spark, released)
-    for period in sorted(folders.entries(spark, waiting), key=lambda name: int(name.removeprefix("period="))):
-        folders.move(spark, f"{waiting}/{period}", f"{released}/{period}")
-        yield watch_capture(spark, released)
-
-
-def _write_periods(messages: DataFrame, periods: int, path: str) -> None:
-    """Divide the messages into equally long periods of arrival. That takes no shuffle."""
-    arrival = epoch_micros(F.col("arrived_at"))
-    first, last = messages.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    period = floor_div(arrival - first, (last - first) // periods + 1)
-    messages.withColumn("period", period).write.partitionBy("period").parquet(path)
+
+    def __init__(self, spark: SparkSession, capture: str, folder: str) -> None:
+        self._spark, self._waiting, self._released = spark, f"{folder}/waiting", f"{folder}/released"
+        size = folders.size(spark, capture)
+        periods = math.ceil(size / REPLAY_BATCH_BYTES.get(spark)) + 1
+        files = math.ceil(max(size / _FILE_BYTES, shuffle_partitions(spark)) / periods)
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(capture)
+        folders.write_once(spark, self._waiting, lambda path: _write_periods(messages, periods, files, path))
+        folders.create(spark, self._released)
+
+    def stream(self) -> DataFrame:
+        """The messages of the periods released so far."""
+        return watch_capture(self._spark, self._released)
+
+    def release_periods(self) -> Iterator[None]:
+        """Pause for the reader to catch up, at the start and after releasing each further period."""
+        yield
+        for period in sorted(folders.entries(self._spark, self._waiting), key=lambda name: int(name.split("=")[1])):
+            folders.move(self._spark, f"{self._waiting}/{period}", f"{self._released}/{period}")
+            yield
+
+
+def _write_periods(messages: DataFrame, periods: int, files: int, path: str) -> None:
+    """Each task gets one range of arrivals and writes one file. ``origin`` lets the copies of one message part."""
+    parted = messages.withColumn("origin", F.spark_partition_id())
+    ordered = parted.repartitionByRange(periods * files, *ARRIVAL_ORDER, "origin")
+    period = floor_div(F.spark_partition_id(), files)
+    ordered.drop("origin").withColumn("period", period).write.partitionBy("period").parquet(path)

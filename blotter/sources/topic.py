@@ -5,6 +5,9 @@ Both give the columns of ``MESSAGE_SCHEMA``, so every streaming job runs on eith
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from blotter.sources.files import file_stream
 
 # A broker names a message by partition and offset. They are packed into one id, the offset in the high bits.
 _PARTITION_BITS = 16
+# Kafka's number for the timestamp type LogAppendTime.
+_SET_BY_BROKER = 1
+_CLOCK_DRIFT = timedelta(days=1)
 
 
 def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
@@ -27,27 +33,30 @@ def topic_options(servers: str, topic: str, messages_per_batch: int | None = Non
 def from_broker_records(records: DataFrame, max_parallel_reads: int | None = None) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages. A record's timestamp is its arrival, in UTC.
 
+    Unless the broker set it, that timestamp is the producer's word. One that is over a day ahead of the micro-batch
+    cannot be true and would close windows for all other messages, so such a record gets no arrival time. It then
+    counts in no window and moves no clock, and the district report quarantines it.
+
     Spark reads each topic partition in a task of its own; ``max_parallel_reads`` makes them share fewer.
     """
     if max_parallel_reads is not None:
         if max_parallel_reads < 1:
             raise ValueError("max_parallel_reads must be at least 1")
         records = records.coalesce(max_parallel_reads)
+    is_credible = (F.col("timestampType") == _SET_BY_BROKER) | (F.col("timestamp") <= F.now() + F.lit(_CLOCK_DRIFT))
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("partition_offset"),
-        from_instant(F.col("timestamp")).alias("arrived_at"),
+        F.when(is_credible, from_instant(F.col("timestamp"))).alias("arrived_at"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
-def read_broker_records(
-    spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None
-) -> DataFrame:
+def read_broker_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Stream the raw records of a live topic. Needs the ``spark-sql-kafka-0-10`` package."""
-    return spark.readStream.format("kafka").options(**topic_options(servers, topic, messages_per_batch)).load()
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def watch_capture(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:

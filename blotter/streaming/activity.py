@@ -37,7 +37,8 @@ class BlockBursts(MessageJob):
         super().__init__(spark, output)
         self._gap, self._fewest, self._lateness = gap, fewest, lateness
         schema = f"block string, {_RUN_SCHEMA}, reports bigint, arrests bigint"
-        self._runs = StoredTable(spark, f"{self.output}/runs", schema, partial(merge_runs, keys=["block"], gap=gap))
+        merge = partial(merge_runs, keys=["block"], gap=gap)
+        self._runs = StoredTable(spark, f"{self.output}/runs", schema, merge, sort_key="block")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         columns = ["block", "occurred_at", "arrest"]

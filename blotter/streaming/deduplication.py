@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.clock import day_of, to_instant
+from blotter.functions.clock import day_of
 from blotter.functions.labels import text_digest
 from blotter.sinks.table import StoredTable, summed_by
 from blotter.sources.messages import valid_messages
@@ -57,7 +57,7 @@ class DeduplicatedCounts(MessageJob):
         named = messages.withColumn("report", text_digest("payload"))
         is_timely = F.col("arrived_at") < F.col("occurred_at") + F.lit(self._lateness)
         timely = valid_messages(named, ["occurred_at", "district", "arrest"]).where(is_timely)
-        reports = with_expiry(timely, to_instant(F.col("occurred_at"))).select(
+        reports = with_expiry(timely, F.col("occurred_at")).select(
             "report", EXPIRY, day_of("occurred_at").alias("incident_date"), "district", "arrest"
         )
         return {"counts": first_sightings(reports).writeStream.outputMode("update").foreachBatch(self._count)}

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions import measures
-from blotter.functions.clock import from_instant
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
-from blotter.schemas import INCIDENT_TYPES, MESSAGE_SCHEMA
 from blotter.sinks import folders
+from blotter.sinks.log import BatchLog
+from blotter.sinks.published import Publisher
 from blotter.sinks.table import StoredTable
-from blotter.sinks.text import write_per_window
+from blotter.sinks.text import read_per_window, write_per_window
 from blotter.sources.codes import load_codes, with_index_code
 from blotter.sources.messages import classify_messages, valid_messages
 from blotter.sources.tables import read_table
-from blotter.sources.topic import from_broker_records
+from blotter.streaming.decoding import DeadLetters
 from blotter.streaming.job import EMPTY_BATCHES, SMALL_STATE, AppendJob, MessageJob
 from blotter.streaming.lateness import (
     ALLOWED_LATENESS,
     EXPIRY,
-    PARTITION_LAG,
+    expiry_time,
     in_open_windows,
     with_arrival_watermark,
     with_expiry,
@@ -33,37 +33,23 @@ from blotter.workspace import computed_once
 REPORT_GROUP = ("window_start", "window_end", "district")
 REPORT_GROUP_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, district string"
 
-_MEASURED_SCHEMA = ", ".join(f"{column} {INCIDENT_TYPES[column]}" for column in measures.MEASURED_COLUMNS)
-_INTAKE_SCHEMA = f"{MESSAGE_SCHEMA}, {_MEASURED_SCHEMA}, reason string, verdict string"
-
-
-def window_counters(incidents: DataFrame, codes: DataFrame, windows: SlidingWindows, lateness: timedelta) -> DataFrame:
-    """The report's counters over decoded messages with an arrival watermark.
-
-    This is a streaming aggregate with one row of state per open window and district.
-    """
-    counted = with_index_code(incidents, codes).withColumns(measures.incident_counters())
-    windowed = with_expiry(in_open_windows(counted, windows, lateness, as_instants=True), F.col("window_end"))
-    totals = windowed.groupBy(EXPIRY, "district").agg(*measures.add_counters())
-    end = from_instant(F.col(EXPIRY))
-    bounds = {"window_start": end - F.lit(windows.size), "window_end": end}
-    return totals.withColumns(bounds).select(*REPORT_GROUP, *measures.COUNTERS)
+_QUARANTINED = ("message_id", "topic_partition", "partition_offset", "reason", "payload")
 
 
 class DistrictReport(MessageJob):
     """The running report. Whenever messages change a window, its full totals are emitted again.
 
-    One query reads and decodes the source, once, and a second aggregates what the first has written.
-    In ``output``:
+    One query reads and decodes the source once. The stored totals are its only state, and a micro-batch reads
+    just the span of windows that it touches. So it needs no watermark, and neither a lagging partition nor a
+    stray arrival time can make another message late. In ``output``:
 
     - ``lines/batch=N/window=W`` holds the report lines that micro-batch N changed,
-    - ``totals`` the current counters,
-    - ``intake/verdict=valid`` the few decoded columns that the report needs, and
-    - ``intake/verdict=quarantined`` the invalid messages. With ``strict`` such a message stops the job instead.
+    - ``totals`` the current counters, and
+    - ``quarantine`` the invalid messages. With ``strict`` one that cannot be decoded stops the job instead.
     """
 
+    # The totals are the same in any order, but the lines emitted on the way are not.
     needs_arrival_order = True
-    settings = {**MessageJob.settings, **SMALL_STATE}
 
     def __init__(
         self,
@@ -75,50 +61,54 @@ class DistrictReport(MessageJob):
     ) -> None:
         super().__init__(codes.sparkSession, output)
         self._codes, self._windows, self._lateness, self._strict = codes, windows, lateness, strict
-        self._intake = f"{self.output}/intake"
         schema = f"{REPORT_GROUP_SCHEMA}, {measures.COUNTER_SCHEMA}"
-        self._totals = StoredTable(self.spark, f"{self.output}/totals", schema, self._keep_latest)
+        self._totals = StoredTable(self.spark, f"{self.output}/totals", schema, _keep_latest, sort_key="window_start")
+        self._quarantine = BatchLog(self.spark, f"{self.output}/quarantine", DeadLetters.schema)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"intake": self._take_in(stream), "report": self._aggregate_intake()}
+        decoded = with_index_code(classify_messages(stream, measures.MEASURED_COLUMNS, self._strict), self._codes)
+        judged = decoded.withColumn("reason", F.coalesce("reason", F.when(F.isnull("arrived_at"), "bad_timestamp")))
+        messages = judged.select(
+            "arrived_at",
+            "occurred_at",
+            "district",
+            *(value.alias(counter) for counter, value in measures.incident_counters().items()),
+            F.when(F.isnotnull("reason"), F.struct(*_QUARANTINED)).alias("fault"),
+        )
+        return {"report": messages.writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
         return self._totals.read().select(*REPORT_GROUP, *measures.rates())
 
     def read_quarantine(self) -> DataFrame:
         """The invalid messages so far, with their place in the topic and the reason."""
-        intake = self.spark.read.schema(_INTAKE_SCHEMA).parquet(self._intake)
-        columns = ["message_id", "topic_partition", "partition_offset", "reason", "payload"]
-        return intake.where(F.col("verdict") == "quarantined").select(*columns)
-
-    def _take_in(self, messages: DataFrame) -> DataStreamWriter:
-        is_invalid = F.isnotnull("reason")
-        judged = classify_messages(messages, measures.MEASURED_COLUMNS, self._strict).withColumns(
-            {
-                "payload": F.when(is_invalid, F.col("payload")),
-                "verdict": F.when(is_invalid, "quarantined").otherwise("valid"),
-            }
-        )
-        return judged.writeStream.format("parquet").partitionBy("verdict").option("path", self._intake)
+        return self._quarantine.read()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as messages:
+            self._quarantine.append(messages.where(F.isnotnull("fault")).select("fault.*"), batch_id)
+            counted = in_open_windows(messages.where(F.isnull("fault")), self._windows, self._lateness)
+            with computed_once(counted.groupBy(*REPORT_GROUP).agg(*measures.add_counters())) as added:
+                with computed_once(self._touched_windows(added, batch_id)) as totals:
+                    self._emit(totals.select(*REPORT_GROUP, "is_changed", *measures.rates()), batch_id)
+                    self._totals.append(totals.where("is_changed").drop("is_changed"), batch_id)
 
-    def _aggregate_intake(self) -> DataStreamWriter:
-        folders.create(self.spark, self._intake)
-        valid = self.spark.readStream.schema(_INTAKE_SCHEMA).parquet(self._intake).where(F.col("verdict") == "valid")
-        incidents = with_arrival_watermark(valid, self._lateness + PARTITION_LAG)
-        counters = window_counters(incidents, self._codes, self._windows, self._lateness)
-        return counters.writeStream.outputMode("update").foreachBatch(self._emit)
+    def _touched_windows(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """The new counters of all districts in the windows that have ``added`` ones, and whether each ``is_changed``."""
+        bounds = added.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
+        in_span = F.col("window_start").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
+        stored = self._totals.read_unmerged(before=batch_id).where(in_span).join(added, "window_start", "left_semi")
+        both = added.withColumn("is_changed", F.lit(True)).unionByName(_keep_latest(stored), allowMissingColumns=True)
+        return both.groupBy(*REPORT_GROUP).agg(*measures.add_counters(), (F.count("is_changed") > 0).alias("is_changed"))
 
-    def _emit(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as changed:
-            report = changed.select(*REPORT_GROUP, *measures.rates())
-            lines = f"{self.output}/lines/batch={batch_id}"
-            folders.write_once(self.spark, lines, lambda path: write_per_window(report, measures.report_line(), path))
-            self._totals.append(changed, batch_id)
+    def _emit(self, report: DataFrame, batch_id: int) -> None:
+        changed, lines = report.where("is_changed"), f"{self.output}/lines/batch={batch_id}"
+        folders.write_once(self.spark, lines, lambda path: write_per_window(changed, measures.report_line(), path))
 
-    @staticmethod
-    def _keep_latest(emissions: DataFrame) -> DataFrame:
-        # Counters only grow, so the greatest are the latest.
-        return emissions.groupBy(*REPORT_GROUP).agg(*(F.max(counter).alias(counter) for counter in measures.COUNTERS))
+
+def _keep_latest(emissions: DataFrame) -> DataFrame:
+    # Counters only grow, so the greatest are the latest.
+    return emissions.groupBy(*REPORT_GROUP).agg(*(F.max(counter).alias(counter) for counter in measures.COUNTERS))
 
 
 def stream_district_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -127,21 +117,38 @@ def stream_district_report(spark: SparkSession, data_dir: str, output: str | Non
     return DistrictReport(codes, output).replay(data_dir)
 
 
-def report_on_topic(
-    report: DistrictReport, records: DataFrame, max_parallel_reads: int | None = None, interval: str | None = None
-) -> DataFrame:
-    """Run the report on a broker's records, with at most ``max_parallel_reads`` tasks reading at a time.
+class PublishedReport(DistrictReport):
+    """The running report at one fixed place: ``report/window=W`` holds the current lines of each window as text.
 
-    It keeps running if there is an ``interval``. Otherwise it catches up and returns the current figures.
+    A micro-batch replaces the windows that it changes, each one whole, and writes no history of lines.
     """
-    report.run(from_broker_records(records, max_parallel_reads), interval)
-    return report.read()
+
+    needs_arrival_order = False
+
+    def __init__(self, codes: DataFrame, output: str | None = None, *settings, **named_settings) -> None:
+        super().__init__(codes, output, *settings, **named_settings)
+        self._publisher = Publisher(self.spark, f"{self.output}/report", work=self.output)
+
+    def read(self) -> DataFrame:
+        return read_per_window(self.spark, f"{self.output}/report")
+
+    def _emit(self, report: DataFrame, batch_id: int) -> None:
+        line = F.translate(measures.report_line(), "\r\n", "  ")
+        self._publisher.publish(lambda path: write_per_window(report, line, path))
+
+
+def stream_publish_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep every window's current report lines as plain text at one fixed place while messages arrive."""
+    codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
+    return PublishedReport(codes, output).replay(data_dir)
 
 
 class ClosedWindows(AppendJob):
     """The final figures: a window's rows are appended once, when arrivals pass its ``closed_at``.
 
-    Any message moves the clock, also an invalid one.
+    This is a streaming aggregate with one row of state per open window and district. Any message moves the clock,
+    also an invalid one. On a live topic, give as ``lag`` how far one partition may be read behind another;
+    windows are held back that much longer for its messages.
     """
 
     needs_arrival_order = True
@@ -158,15 +165,23 @@ class ClosedWindows(AppendJob):
         output: str | None = None,
         windows: SlidingWindows = SEVEN_DAYS_DAILY,
         lateness: timedelta = ALLOWED_LATENESS,
+        lag: timedelta = timedelta(0),
     ) -> None:
         super().__init__(codes.sparkSession, output)
-        self._codes, self._windows, self._lateness = codes, windows, lateness
+        self._codes, self._windows, self._lateness, self._lag = codes, windows, lateness, lag
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        incidents = valid_messages(with_arrival_watermark(messages, self._lateness), measures.MEASURED_COLUMNS)
-        counters = window_counters(incidents, self._codes, self._windows, self._lateness)
-        closed_at = F.col("window_end") + F.lit(self._lateness)
-        return counters.select(*REPORT_GROUP, closed_at.alias("closed_at"), *measures.rates())
+        timed = with_arrival_watermark(messages, self._lateness + self._lag)
+        incidents = with_index_code(valid_messages(timed, measures.MEASURED_COLUMNS), self._codes)
+        counted = in_open_windows(incidents.withColumns(measures.incident_counters()), self._windows, self._lateness)
+        totals = with_expiry(counted, F.col("window_end")).groupBy(EXPIRY, "district").agg(*measures.add_counters())
+        return totals.select(
+            (expiry_time() - F.lit(self._windows.size)).alias("window_start"),
+            expiry_time().alias("window_end"),
+            (expiry_time() + F.lit(self._lateness)).alias("closed_at"),
+            "district",
+            *measures.rates(),
+        )
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter.session import session_settings
 from blotter.settings import REPLAY_BATCH_BYTES
-from blotter.sources.replay import replay_in_arrival_order
+from blotter.sources.replay import OrderedReplay
 from blotter.sources.tables import table_path
 from blotter.sources.topic import watch_capture
 from blotter.workspace import work_folder
@@ -75,7 +76,8 @@ class StreamJob(ABC):
 
     @contextmanager
     def _started(self, name: str, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        with _STARTING, _session_settings(self.spark, self.settings):
+        # A query copies the session's settings when it starts, so they can be put back right after.
+        with _STARTING, session_settings(self.spark, self.settings):
             query = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}").start()
         try:
             yield query
@@ -96,8 +98,11 @@ class MessageJob(StreamJob):
         """
         capture = table_path(data_dir, "incident_messages")
         if self.needs_arrival_order:
-            for stream in replay_in_arrival_order(self.spark, capture, f"{self.output}/replay"):
-                self.catch_up(stream)
+            replay = OrderedReplay(self.spark, capture, f"{self.output}/replay")
+            with self.running(replay.stream(), "100 milliseconds") as queries:
+                for _ in replay.release_periods():
+                    for query in queries:
+                        query.processAllAvailable()
         else:
             self.catch_up(watch_capture(self.spark, capture, REPLAY_BATCH_BYTES.get(self.spark)))
         return self.read()
@@ -117,19 +122,3 @@ class AppendJob(MessageJob):
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.output}/table")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

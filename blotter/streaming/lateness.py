@@ -5,7 +5,7 @@ end plus the allowed lateness. That depends on the message alone, so batch sizes
 clock do not change a result.
 
 The watermark follows arrivals too. If it followed the incidents' own times, one message dated far in the
-future would close every window. It starts at 1970, as a broker's timestamps do.
+future would close every window.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import to_instant
+from blotter.functions.clock import from_instant, to_instant
 from blotter.operators.windows import SlidingWindows, duration
 
 ALLOWED_LATENESS = timedelta(days=365)
@@ -26,29 +26,44 @@ PARTITION_LAG = timedelta(days=7)
 EXPIRY = "expiry"
 _CLOCK = "arrival_clock"
 
+# Spark's watermark starts at 1970 and drops what is earlier, so it is shown all times this much later.
+_CLOCK_SHIFT = timedelta(days=3000 * 365)
 
-def in_open_windows(
-    incidents: DataFrame, windows: SlidingWindows, lateness: timedelta, as_instants: bool = False
-) -> DataFrame:
-    """Repeat each decoded message for the windows that hold it and were still open when it arrived.
 
-    The window bounds are clock times or, with ``as_instants``, the instants that a watermark needs.
-    """
-    times = {"_occurred": F.col("occurred_at"), "_closed_until": F.col("arrived_at") - F.lit(lateness)}
-    if as_instants:
-        times = {name: to_instant(time) for name, time in times.items()}
-    windowed = windows.assign(incidents.withColumns(times), "_occurred")
-    return windowed.where(F.col("window_end") > F.col("_closed_until")).drop(*times)
+def in_open_windows(incidents: DataFrame, windows: SlidingWindows, lateness: timedelta) -> DataFrame:
+    """Repeat each decoded message for the windows that hold it and were still open when it arrived."""
+    timed = incidents.withColumn("_closed_until", F.col("arrived_at") - F.lit(lateness))
+    windowed = windows.assign(timed, "occurred_at")
+    return windowed.where(F.col("window_end") > F.col("_closed_until")).drop("_closed_until")
+
+
+def latest_time(rows: DataFrame, column: str) -> Column:
+    """The greatest clock time in a column as a literal, which is null if there is none."""
+    return F.lit(rows.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def may_still_change(clock: Column, lateness: timedelta) -> Column:
+    """Whether a job that keeps its own state must keep a window, given an arrival time that the stream has reached."""
+    return clock.isNull() | (F.col("window_end") > clock - F.lit(lateness + PARTITION_LAG))
 
 
 def with_arrival_watermark(messages: DataFrame, delay: timedelta) -> DataFrame:
     """Keep the watermark ``delay`` behind the latest arrival."""
-    return messages.withColumn(_CLOCK, to_instant(F.col("arrived_at"))).withWatermark(_CLOCK, duration(delay))
+    return messages.withColumn(_CLOCK, _shifted(F.col("arrived_at"))).withWatermark(_CLOCK, duration(delay))
 
 
-def with_expiry(rows: DataFrame, instant: Column) -> DataFrame:
-    """Add the column ``EXPIRY``: state grouped by it is finalized once the watermark reaches ``instant``.
+def with_expiry(rows: DataFrame, time: Column) -> DataFrame:
+    """Add the column ``EXPIRY``: state grouped by it is finalized once the watermark reaches the clock ``time``.
 
     Spark compares the watermark with the column that carries its metadata, so that is handed over.
     """
-    return rows.select("*", instant.alias(EXPIRY, metadata=rows.schema[_CLOCK].metadata)).drop(_CLOCK)
+    return rows.select("*", _shifted(time).alias(EXPIRY, metadata=rows.schema[_CLOCK].metadata)).drop(_CLOCK)
+
+
+def expiry_time() -> Column:
+    """The clock time that ``with_expiry`` was given."""
+    return from_instant(F.col(EXPIRY)) - F.lit(_CLOCK_SHIFT)
+
+
+def _shifted(time: Column) -> Column:
+    return to_instant(time + F.lit(_CLOCK_SHIFT))

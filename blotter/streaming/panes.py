@@ -19,7 +19,7 @@ from blotter.sources.messages import classify_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
 from blotter.streaming.job import MessageJob
-from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
+from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows, latest_time, may_still_change
 from blotter.workspace import computed_once
 
 # What accumulates in a group: the report's counters and the number of panes emitted.
@@ -30,8 +30,8 @@ class ReportPanes(MessageJob):
     """Per window and district, an ON_TIME pane when arrivals pass its end and a LATE pane per later message.
 
     Every pane holds the full totals so far. A streaming aggregate emits once per micro-batch, which is
-    too coarse for this, so the job keeps the counters in a table of its own, one row per window and
-    district. The late panes of a batch are running totals that start from there.
+    too coarse for this, so the job keeps the counters in a table of its own, one row per open window and
+    district. The late panes of a batch are running totals that start from there. Closed windows leave the table.
     """
 
     needs_arrival_order = True
@@ -72,13 +72,13 @@ class ReportPanes(MessageJob):
     def _emit(self, arrivals: DataFrame, batch_id: int) -> None:
         stored = self._state.read(before=batch_id).select(*REPORT_GROUP, "closing.*")
         # A live topic can hand over a punctual message after later ones have ended its window. It is then late.
-        last_ended = stored.where(F.col("panes") > 0).agg(F.max("window_end")).scalar()
+        last_ended = latest_time(stored.where(F.col("panes") > 0), "window_end")
         is_late = F.col("window_end") <= F.greatest("arrived_at", last_ended)
         counted = in_open_windows(arrivals, self._windows, self._lateness).withColumn("is_late", is_late)
         counted = counted.withColumn("panes", F.col("is_late").cast("bigint")).drop("occurred_at")
+        stored, counted = (rows.where(may_still_change(last_ended, self._lateness)) for rows in (stored, counted))
 
-        clock = arrivals.agg(F.max("arrived_at")).scalar()
-        self._state.replace(_advance(stored, counted, clock), batch_id)
+        self._state.replace(_advance(stored, counted, latest_time(arrivals, "arrived_at")), batch_id)
         state = self._state.read(before=batch_id + 1)
         self._panes.append(_on_time_panes(state).unionByName(_late_panes(state, counted.where("is_late"))), batch_id)
 
@@ -113,7 +113,8 @@ def _on_time_panes(state: DataFrame) -> DataFrame:
 
 def _late_panes(state: DataFrame, late: DataFrame) -> DataFrame:
     # The opening counters have no arrival time, so they sort first and start each group's running totals.
-    rows = late.unionByName(state.select(*REPORT_GROUP, "opening.*"), allowMissingColumns=True)
+    touched = state.where(F.col("closing.panes") > F.col("opening.panes"))
+    rows = late.unionByName(touched.select(*REPORT_GROUP, "opening.*"), allowMissingColumns=True)
     cut = cut_hot_groups(rows, REPORT_GROUP, ARRIVAL_ORDER)
     running = scan_groups(cut, REPORT_GROUP, ARRIVAL_ORDER, totals={name: F.col(name) for name in _RUNNING})
     return _as_panes(running.where("is_late"), "LATE", "arrived_at")

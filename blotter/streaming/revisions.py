@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions import measures
 from blotter.functions.clock import day_of
+from blotter.operators.pruning import near_keys
 from blotter.operators.ranking import latest_per_key
 from blotter.schemas import ARRIVAL_ORDER, INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from blotter.sinks.published import Publisher
 from blotter.sinks.table import StoredTable
 from blotter.sources.codes import with_index_code
 from blotter.sources.messages import incident_revisions
@@ -23,14 +25,14 @@ _ARRIVAL_SCHEMA = "message_id bigint, arrived_at timestamp_ntz"
 class CurrentIncidents(MessageJob):
     """A table with the latest version of every incident, and when the incident was first heard of.
 
-    A micro-batch writes only its own winners. The table merges them with older rows as it is compacted
-    or read, so the cost of an upsert does not grow with the table.
+    A micro-batch writes only its own winners. The table merges them with the older rows of the same ids
+    as it is compacted or read, so the cost of an upsert does not grow with the table.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
         schema = f"{INCIDENT_SCHEMA}, {_ARRIVAL_SCHEMA}, first_arrived_at timestamp_ntz"
-        self._incidents = StoredTable(spark, f"{self.output}/incidents", schema, self._keep_latest)
+        self._incidents = StoredTable(spark, f"{self.output}/incidents", schema, self._keep_latest, sort_key="id")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         revisions = incident_revisions(stream).withColumn("first_arrived_at", F.col("arrived_at"))
@@ -54,6 +56,8 @@ class CorrectedDailyRates(MessageJob):
 
     ``versions`` remembers what each incident has added. A revision takes exactly that back from
     ``totals`` and adds its own share, so only the incidents named in a micro-batch are regrouped.
+    ``versions`` is sorted by id, and a batch reads only the pages in which its own ids can be.
+    The current rates are the plain Parquet table ``rates``.
     """
 
     _GROUP = ("incident_date", "district")
@@ -64,7 +68,8 @@ class CorrectedDailyRates(MessageJob):
         totals = f"incident_date date, district string, {measures.COUNTER_SCHEMA}"
         versions = f"id string, {_ARRIVAL_SCHEMA}, {totals}"
         self._totals = StoredTable(self.spark, f"{self.output}/totals", totals, self._add_up)
-        self._versions = StoredTable(self.spark, f"{self.output}/versions", versions, self._keep_latest)
+        self._versions = StoredTable(self.spark, f"{self.output}/versions", versions, self._keep_latest, sort_key="id")
+        self._publisher = Publisher(self.spark, self.output)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         revisions = with_index_code(incident_revisions(stream, measures.MEASURED_COLUMNS), self._codes).select(
@@ -82,10 +87,12 @@ class CorrectedDailyRates(MessageJob):
     def _correct(self, revisions: DataFrame, batch_id: int) -> None:
         with computed_once(self._keep_latest(revisions)) as winners:
             added = winners.select(*self._GROUP, *measures.COUNTERS)
-            superseded = self._superseded(self._versions.read_unmerged(before=batch_id), winners)
+            nearby = self._versions.read_unmerged(before=batch_id).where(near_keys(winners, "id"))
+            superseded = self._superseded(nearby, winners)
             taken_back = superseded.withColumns({counter: -F.col(counter) for counter in measures.COUNTERS})
             self._totals.update(added.unionByName(taken_back), batch_id)
             self._versions.append(winners, batch_id)
+        self._publisher.publish_table(self.read(), "rates")
 
     @classmethod
     def _superseded(cls, stored: DataFrame, winners: DataFrame) -> DataFrame:

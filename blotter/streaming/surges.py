@@ -13,12 +13,12 @@ from blotter.operators.joins import lookup
 from blotter.operators.ordered import takes_position, value_positions
 from blotter.operators.windows import SEVEN_DAYS_DAILY
 from blotter.sinks.log import BatchLog
-from blotter.sinks.table import StoredTable, summed_by
+from blotter.sinks.table import StoredTable
 from blotter.sources.messages import valid_messages
 from blotter.sources.tables import read_table
 from blotter.streaming.district_report import REPORT_GROUP, REPORT_GROUP_SCHEMA
 from blotter.streaming.job import MessageJob
-from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows
+from blotter.streaming.lateness import ALLOWED_LATENESS, in_open_windows, latest_time, may_still_change
 from blotter.workspace import computed_once
 
 
@@ -39,7 +39,8 @@ class SurgeAlerts(MessageJob):
     """One alert per window and district, timed by the message with which its count reached the threshold.
 
     The thresholds are stored when the job is first set up, so that a restart cannot move them and
-    repeat an alert. Only the groups that cross in a micro-batch have their arrivals put in order.
+    repeat an alert. Only the groups that cross in a micro-batch have their arrivals put in order, and closed
+    windows leave the stored counts.
     """
 
     needs_arrival_order = True
@@ -49,7 +50,8 @@ class SurgeAlerts(MessageJob):
         super().__init__(thresholds.sparkSession, output)
         group = f"{REPORT_GROUP_SCHEMA}, threshold bigint"
         self._thresholds = StoredTable(self.spark, f"{self.output}/thresholds", "district string, threshold bigint")
-        self._counts = StoredTable(self.spark, f"{self.output}/counts", f"{group}, earlier bigint, messages bigint")
+        counts = f"{group}, earlier bigint, messages bigint, arrived_at timestamp_ntz"
+        self._counts = StoredTable(self.spark, f"{self.output}/counts", counts)
         self._alerts = BatchLog(self.spark, f"{self.output}/alerts", f"{group}, alerted_at timestamp_ntz")
         self._thresholds.replace(thresholds, version=0)
 
@@ -62,15 +64,18 @@ class SurgeAlerts(MessageJob):
         return self._alerts.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self._counts.read(before=batch_id)
+        is_open = may_still_change(latest_time(stored, "arrived_at"), ALLOWED_LATENESS)
         with computed_once(batch) as incidents:
-            arrivals = in_open_windows(incidents, SEVEN_DAYS_DAILY, ALLOWED_LATENESS)
-            self._count(arrivals, batch_id)
+            arrivals = in_open_windows(incidents, SEVEN_DAYS_DAILY, ALLOWED_LATENESS).where(is_open)
+            self._count(stored.where(is_open), arrivals, batch_id)
             self._alert(arrivals, batch_id)
 
-    def _count(self, arrivals: DataFrame, batch_id: int) -> None:
-        stored = self._counts.read(before=batch_id).withColumn("earlier", F.col("messages"))
-        added = arrivals.select(*self._GROUP, F.lit(0).alias("earlier"), F.lit(1).alias("messages"))
-        self._counts.replace(summed_by(*self._GROUP)(stored.unionByName(added)), batch_id)
+    def _count(self, stored: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        added = arrivals.select(*self._GROUP, F.lit(0).alias("earlier"), F.lit(1).alias("messages"), "arrived_at")
+        groups = stored.withColumn("earlier", F.col("messages")).unionByName(added).groupBy(*self._GROUP)
+        sums = (F.sum(count).alias(count) for count in ("earlier", "messages"))
+        self._counts.replace(groups.agg(*sums, F.max("arrived_at").alias("arrived_at")), batch_id)
 
     def _alert(self, arrivals: DataFrame, batch_id: int) -> None:
         threshold = F.col("threshold")

@@ -15,6 +15,7 @@ def records(spark):
         (F.col("id") / 2).cast("int").alias("partition"),
         (F.col("id") % 2).alias("offset"),
         F.expr("TIMESTAMP '2023-03-12 02:30:00Z'").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
 
 

@@ -2,13 +2,11 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from blotter.functions.clock import to_instant
 from blotter.operators.windows import SlidingWindows
 from blotter.sources.topic import watch_capture
 from blotter.streaming.decoding import LateMessages
-from blotter.streaming.district_report import ClosedWindows, DistrictReport, report_on_topic
+from blotter.streaming.district_report import ClosedWindows, DistrictReport, PublishedReport
 from blotter.streaming.panes import ReportPanes
 from tests.support.compare import rows, text_lines
 from tests.support.records import at, codes, deliver, message, payload
@@ -45,13 +43,31 @@ def test_message_dated_far_ahead_closes_no_window(spark, feed):
     assert rows(totals, "window_start", "total_crimes") == [(at("2023-01-10"), 2), (at("2099-01-01"), 1)]
 
 
-def test_state_of_closed_windows_is_dropped_and_their_totals_stay(spark, feed):
-    report = DistrictReport(codes(spark), windows=DAILY, lateness=timedelta(days=1))
-    weeks_later = message(2, "2023-03-01", payload(Date="2023-03-01 00:00:00"))
-    feed(report, message(1, "2023-01-10 13:00", payload()), weeks_later)
-    totals = feed(report, weeks_later)
-    assert spark.read.format("statestore").load(f"{report.output}/checkpoints/report").count() == 1
-    assert rows(totals, "total_crimes") == [(1,), (2,)]
+@pytest.mark.parametrize("job_type", [DistrictReport, ClosedWindows])
+def test_message_from_before_1970_counts(spark, feed, job_type):
+    job = job_type(codes(spark), windows=DAILY)
+    feed(job, message(1, "1969-06-02", payload(Date="1969-06-01 12:00:00")))
+    totals = feed(job, message(2, "1969-06-03", payload(Date="1969-06-01 13:00:00")), message(3, "1971-01-01", None))
+    assert rows(totals, "window_start", "total_crimes") == [(at("1969-06-01"), 2)]
+
+
+def test_published_report_replaces_only_the_changed_windows(spark, tmp_path, feed):
+    def files():
+        return {path.parent.name: path.name for path in (tmp_path / "out").rglob("part-*.txt")}
+
+    job = PublishedReport(codes(spark), str(tmp_path / "out"), DAILY)
+    texts = [payload(), payload(District="a\r\nb"), payload(District=None, Date="2023-01-09 00:00:00")]
+    feed(job, *(message(number, "2023-01-11", text) for number, text in enumerate(texts)), message(3, "2999-01-01", None))
+    before = files()
+    feed(job, message(4, "2023-01-12", payload()))
+
+    assert [before[window] == name for window, name in sorted(files().items())] == [True, False]
+    assert [text.split("] ")[1].split(",")[0] for text in text_lines(tmp_path / "out/report")] == [
+        "null : totalCrimes=1",
+        "001 : totalCrimes=2",
+        "a  b : totalCrimes=1",
+    ]
+    assert len(list((tmp_path / "out").rglob("part-*.txt"))) == 2
 
 
 def test_running_report_sets_invalid_messages_apart_and_goes_on(spark, tmp_path):
@@ -74,19 +90,6 @@ def test_strict_report_stops_all_its_queries_at_an_invalid_message(spark, tmp_pa
     assert not spark.streams.active
 
 
-def test_report_on_broker_records(spark, tmp_path):
-    deliver(tmp_path, [message(number, "2023-01-11", payload()) for number in range(3)])
-    records = watch_capture(spark, str(tmp_path)).select(
-        F.col("message_key").cast("binary").alias("key"),
-        F.col("payload").cast("binary").alias("value"),
-        F.col("topic_partition").alias("partition"),
-        F.col("partition_offset").alias("offset"),
-        to_instant(F.col("arrived_at")).alias("timestamp"),
-    )
-    totals = report_on_topic(DistrictReport(codes(spark)), records, max_parallel_reads=1)
-    assert rows(totals, "total_crimes") == [(3,)] * 7
-
-
 def test_window_is_published_when_any_arrival_reaches_its_closing_time(spark, feed):
     job = ClosedWindows(codes(spark))
     just_in_time = message(2, "2024-01-10 23:59:59.999999", payload())

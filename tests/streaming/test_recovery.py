@@ -1,30 +1,40 @@
 """Every streaming job gives the result of its SQL definition across stops, crashes and batch sizes."""
 
 import os
+from datetime import timedelta
 from functools import partial
+from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.catalog import JOBS
 from blotter.settings import REPLAY_BATCH_BYTES
 from blotter.sinks import folders
 from blotter.sources.codes import load_codes
-from blotter.sources.replay import replay_in_arrival_order
+from blotter.sources.replay import OrderedReplay
 from blotter.sources.tables import read_table, table_path
 from blotter.sources.text import watch_lines
 from blotter.streaming.activity import BlockBursts, FeedSilences
 from blotter.streaming.code_refresh import CountsByEdition
 from blotter.streaming.decoding import DeadLetters, DecodedIncidents, LateMessages
 from blotter.streaming.deduplication import DeduplicatedCounts
-from blotter.streaming.district_report import ClosedWindows, DistrictReport
+from blotter.streaming.district_report import ClosedWindows, DistrictReport, PublishedReport
 from blotter.streaming.export_counts import ExportCounts
 from blotter.streaming.panes import ReportPanes
 from blotter.streaming.revisions import CorrectedDailyRates, CurrentIncidents
 from blotter.streaming.surges import SurgeAlerts, surge_thresholds
 from tests.support.compare import assert_matches_sql, rows, run_sql
-from tests.support.records import at, line
+from tests.support.records import at, deliver, line, message
 
 MESSAGE_JOBS = [name for name in JOBS if name.startswith("stream_") and name != "stream_export_folder_counts"]
+ORDERED_JOBS = [
+    "stream_closed_windows",
+    "stream_deduplicated_counts",
+    "stream_district_report",
+    "stream_report_panes",
+    "stream_surge_alerts",
+]
 
 
 @pytest.fixture
@@ -41,6 +51,7 @@ def new_job(spark, odd_dir, tmp_path):
         "stream_district_report": lambda: DistrictReport(load_codes(table("offense_code_lines")), output),
         "stream_feed_silences": lambda: FeedSilences(spark, output),
         "stream_late_message_audit": lambda: LateMessages(spark, output),
+        "stream_publish_report": lambda: PublishedReport(load_codes(table("offense_code_lines")), output),
         "stream_rejected_messages": lambda: DeadLetters(spark, output),
         "stream_report_panes": lambda: ReportPanes(load_codes(table("offense_code_lines")), output),
         "stream_surge_alerts": lambda: SurgeAlerts(surge_thresholds(table("incidents")), output),
@@ -66,18 +77,29 @@ def test_job_survives_a_stop_and_a_crash(odd_dir, tmp_path, feed, new_job, name)
     assert_matches_sql(feed(new_job(name), *messages[230:]), name, odd_dir)
 
 
-def test_large_capture_is_replayed_in_periods_and_resumes(spark, odd_dir, tmp_path, new_job, set_limit):
-    name = "stream_closed_windows"
-    capture, replay = table_path(odd_dir, "incident_messages"), tmp_path / "output/replay"
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_capture_is_replayed_in_periods_and_resumes(spark, odd_dir, tmp_path, new_job, set_limit, name):
+    capture, folder = table_path(odd_dir, "incident_messages"), tmp_path / "output/replay"
     set_limit(REPLAY_BATCH_BYTES, folders.size(spark, capture) // 3 + 1)
-    for stream in replay_in_arrival_order(spark, capture, str(replay)):
-        new_job(name).catch_up(stream)
-        if any((replay / "released").iterdir()):
-            break
+    replay = OrderedReplay(spark, capture, str(folder))
+    for _ in islice(replay.release_periods(), 2):
+        new_job(name).catch_up(replay.stream())
 
     set_limit(REPLAY_BATCH_BYTES, REPLAY_BATCH_BYTES.default)
     assert_matches_sql(new_job(name).replay(odd_dir), name, odd_dir)
-    assert len(list((replay / "released").iterdir())) == 3
+    assert len(list((folder / "released").iterdir())) == 4
+    assert len(list((tmp_path / "output").glob("checkpoints/*/commits/[0-9]*"))) >= 4
+
+
+def test_one_stray_arrival_does_not_unbalance_the_periods(spark, tmp_path, set_limit):
+    arrivals = [at("2099-01-01"), *(at("2023-01-01") + timedelta(minutes=minute) for minute in range(999))]
+    deliver(tmp_path / "capture", [message(number, time, None) for number, time in enumerate(arrivals)])
+    set_limit(REPLAY_BATCH_BYTES, folders.size(spark, str(tmp_path / "capture")) // 4 + 1)
+    OrderedReplay(spark, str(tmp_path / "capture"), str(tmp_path))
+    periods = spark.read.parquet(str(tmp_path / "waiting")).groupBy("period")
+    _, counts, firsts, lasts = zip(*rows(periods.agg(F.count("*"), F.min("arrived_at"), F.max("arrived_at"))))
+    assert counts == pytest.approx([200] * 5, abs=40)
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
 @pytest.mark.parametrize("name", ["stream_decode_messages", "stream_export_folder_counts", "stream_report_panes"])

@@ -28,6 +28,8 @@ def test_job_matches_its_definition(spark, request, name, dataset):
         "incident_version_history",
         "link_duplicate_reports",
         "narcotics_near_schools",
+        "recover_broken_lines",
+        "release_public_counts",
         "repeat_domestic_incidents",
         "stream_closed_windows",
         "stream_report_panes",
@@ -54,6 +56,7 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
         "restated_district_report",
         "stream_closed_windows",
         "stream_district_report",
+        "stream_publish_report",
         "stream_report_panes",
     ],
 )
