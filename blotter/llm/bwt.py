@@ -53,7 +53,8 @@ class Collection(NamedTuple):
 
     def _insert_column(self) -> Collection:
         width, column = self.table.shape[1], self.column - 1
-        ranks, prefixes, extended = _prepend(self.transform, self.common, self.suffixes % np.int64(width) == self.column)
+        is_longest = self.suffixes % np.int64(width) == self.column
+        ranks, prefixes, extended = _prepend(self.transform, self.common, is_longest)
         starting, started = np.flatnonzero(self.lengths == column), np.count_nonzero(self.lengths > column)
         ranks = started + np.concatenate([np.arange(len(starting)), len(starting) + ranks])
         prefixes = np.pad(prefixes, ((0, 0), (len(starting), 0)))

@@ -32,6 +32,7 @@ NO_ANCHOR = -1
 # Collections of about this size keep a round within the processor's cache.
 _COLLECTION_BYTES = 128 * 1024
 _COLLECTIONS = "pieces binary, collection binary"
+_REPEATS = "piece_high long, piece_low long, bounds array<int>"
 _FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
@@ -65,7 +66,7 @@ class PieceIndexer:
             collections = store(map_batches(columns, self._first_pass, _COLLECTIONS))
             for _ in range(longest // self.symbol_bytes // self.rounds_per_pass - 1):
                 collections = store(map_batches(collections, self._next_pass, _COLLECTIONS))
-            return store(map_batches(collections, self._last_pass, "piece_high long, piece_low long, bounds array<int>"))
+            return store(map_batches(collections, self._last_pass, _REPEATS))
 
     def _first_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []

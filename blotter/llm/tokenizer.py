@@ -109,7 +109,9 @@ class Encoder:
 
         # What the normalizer and pre-tokenizer make of a word of letters is known letter by letter.
         spellings = {letter: "".join(self._pre_tokens(letter)) for letter in _LETTERS}
-        letters = [letter for letter, own in spellings.items() if self._pre_tokens(f"{letter}a{letter}") == [f"{own}a{own}"]]
+        letters = [
+            letter for letter, own in spellings.items() if self._pre_tokens(f"{letter}a{letter}") == [f"{own}a{own}"]
+        ]
         self._spelling = str.maketrans({**spellings, " ": "".join(self._pre_tokens(" a"))[:-1]})
         self._is_plain = re.compile(f" ?[a{''.join(letters)}]+").fullmatch
 
@@ -122,7 +124,8 @@ class Encoder:
         """The ids of all ``texts``, each followed by ``end_id``, and the bounds of each text's ids in them."""
         parts, text_bounds = self._cut(texts)
         distinct = pc.dictionary_encode(parts)
-        data, part_bounds = raw_bytes(self._cache.look_up(distinct.dictionary, self._encode_word).take(distinct.indices))
+        encoded = self._cache.look_up(distinct.dictionary, self._encode_word)
+        data, part_bounds = raw_bytes(encoded.take(distinct.indices))
         bounds = part_bounds[text_bounds] // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 

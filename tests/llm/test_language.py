@@ -47,7 +47,10 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = rows(result, "text", "lang_pred", "score")
     assert len(found) == len(odd_documents()) + 1
     for text, lang, score in found:
-        assert (lang in LETTERS and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in LETTERS and 0 < score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
     assert_extras_stay(result, "score")
 
 

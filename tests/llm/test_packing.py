@@ -52,7 +52,8 @@ def test_odd_documents_are_cut_with_the_short_piece_first(spark):
     "lengths", [[51] * 300, [1] * 3000, [34] * 1000 + random.Random(1).choices(range(1, 101), k=2000)], ids=len
 )
 def test_equal_tiny_and_skewed_lengths_are_packed_like_sequential_best_fit(spark, lengths):
-    packed = pack_pieces(documents(spark, [(length, None) for length in lengths]).selectExpr("*", "doc_id AS length"), 100)
+    pieces = documents(spark, [(length, None) for length in lengths]).withColumnRenamed("doc_id", "length")
+    packed = pack_pieces(pieces, 100)
     assert rows(packed, "length") == sorted(zip(lengths))
     assert_well_packed(packed, 100)
     assert_extras_stay(packed)

@@ -24,7 +24,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, data_dir)
         (5, prose(1).replace("\n", " ")),
         (6, f"{prose(6)} {sentence('question', 25)}"),
     ]
-    docs = documents(spark, planted + odd_documents()).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(0)})
+    docs = documents(spark, planted + odd_documents()).selectExpr("*", "string(null) AS lang", "0L AS n_chars")
     columns, kept = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = work_table(stage(spark, docs, data_dir), name)

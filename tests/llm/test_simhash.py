@@ -60,10 +60,11 @@ def test_crowded_buckets_lose_no_link_and_give_no_list_of_all_pairs(spark):
 
 
 def test_odd_documents_and_no_documents(spark):
-    docs = [(1, prose(1, 80)), (2, prose(1, 80).upper().replace("É", "é")), (3, prose(1, 80) + " more"), *odd_documents()]
+    text = prose(1, 80)
+    docs = [(1, text), (2, text.upper().replace("É", "é")), (3, f"{text} more"), *odd_documents()]
     classes = near_duplicate_classes(documents(spark, docs))
-    expected = list(by_brute_force(docs))
-    assert Counter(rows(classes, "doc_id", F.format_string("%016x", "fingerprint"), "component_id")) == Counter(expected)
+    found = rows(classes, "doc_id", F.format_string("%016x", "fingerprint"), "component_id")
+    assert Counter(found) == Counter(by_brute_force(docs))
     assert_extras_stay(classes, "fingerprint")
     assert rows(near_duplicate_classes(documents(spark, []))) == []
 

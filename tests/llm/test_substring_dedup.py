@@ -18,7 +18,8 @@ def by_brute_force(docs, window):
         for start in range(len(own) - window + 1):
             if owners.setdefault(tuple(own[start : start + window]), rank(doc_id)) < rank(doc_id):
                 removed.update(range(start, start + window))
-        yield doc_id, len(own), len(removed), b" ".join(word for at, word in enumerate(own) if at not in removed).decode()
+        kept = b" ".join(word for at, word in enumerate(own) if at not in removed)
+        yield doc_id, len(own), len(removed), kept.decode()
 
 
 def assert_exact(spark, docs, window):
@@ -37,9 +38,10 @@ def test_passage_of_exactly_one_window_is_found_at_every_alignment(spark):
     for shift in range(31):
         for length in (49, 50):
             passage = words(f"passage {shift} {length}", length)
-            texts += [words(shift, shift * 7 % 5) + passage, words(f"lead {shift}", shift + shift * 7 % 5) + passage + ["end"]]
-    docs = [*enumerate(map(" ".join, texts)), (500, "\t\n ".join(texts[2])), (501, " ".join(texts[2])), *odd_documents()]
-    assert_extras_stay(assert_exact(spark, docs, 50))
+            texts.append(words(shift, shift % 5) + passage)
+            texts.append(words(f"lead {shift}", shift + shift % 5) + passage + ["end"])
+    docs = [*enumerate(map(" ".join, texts)), (500, "\t\n ".join(texts[2])), (501, " ".join(texts[2]))]
+    assert_extras_stay(assert_exact(spark, docs + odd_documents(), 50))
 
 
 def test_repetitive_texts_and_many_copies(spark, set_limit):

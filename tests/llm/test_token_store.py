@@ -20,7 +20,10 @@ from blotter.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.texts import documents, odd_documents, rank, sentence
 from tests.support.compare import rows
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 　﻿́<'.#1aAΣİé語😀", "  ", ".\n", " the", "'s", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [
+    *" \n\t\x0b\x1c\x85\xa0\u2003\u3000\ufeff\u0301<'.#1aAΣİé語😀",
+    *("  ", ".\n", " the", "'s", "<|endoftext|>", "<|startoftext|>"),
+]
 
 
 @cache
@@ -50,7 +53,8 @@ def test_words_that_push_each_other_out_of_the_cache_keep_their_ids(monkeypatch)
     monkeypatch.setattr(tokenizer, "_SLOT_BITS", 3)
     encoder, library = encoders.__wrapped__(STORE_VOCABULARY)
     for text in [sentence(number % 5) for number in range(12)] + ["a" * length for length in (22, 23, 24, 25, 23)]:
-        assert encoder.encode(pa.array([text]), 2)[0][:-1].tolist() == library.encode(text, add_special_tokens=False).ids
+        ids, _ = encoder.encode(pa.array([text]), 2)
+        assert ids[:-1].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_tokenizer_that_merges_across_spaces_gets_whole_texts():
@@ -61,7 +65,8 @@ def test_tokenizer_that_merges_across_spaces_gets_whole_texts():
 
 def test_odd_documents_come_back_whole_and_in_order(spark, tmp_path):
     write_token_store(documents(spark, odd_documents()), str(tmp_path), tokenizer_file(STORE_VOCABULARY), 2)
-    starts, doc_ids, counts, ids = zip(*rows(read_token_store(spark, str(tmp_path)), "start", "doc_id", "n_tokens", "ids"))
+    stored = read_token_store(spark, str(tmp_path))
+    starts, doc_ids, counts, ids = zip(*rows(stored, "start", "doc_id", "n_tokens", "ids"))
     assert list(doc_ids) == sorted(doc_ids, key=rank)
     assert list(starts) == [0, *accumulate(map(len, ids))][:-1] == [0, *accumulate(counts)][:-1]
     expected = Counter((doc_id, tuple(ids_of(text))) for doc_id, text in odd_documents())
@@ -84,7 +89,8 @@ def test_files_have_stripes_and_indexes_that_prune_lookups(spark, tmp_path):
     write_token_store(even_ids, str(tmp_path), tokenizer_file(STORE_VOCABULARY), 2, stripe_bytes=64 * 1024)
     files = [pyarrow.orc.ORCFile(path) for path in sorted((tmp_path / "ids").glob("*.orc"))]
     assert sum(file.nstripes for file in files) > len(files)
-    assert [value for file in files for value in file.read(["doc_id"])["doc_id"].to_pylist()] == list(range(0, 12000, 2))
+    stored_ids = [value for file in files for value in file.read(["doc_id"])["doc_id"].to_pylist()]
+    assert stored_ids == list(range(0, 12000, 2))
     found, scanned = rows_scanned(5000)
     assert found == 1 and scanned <= 1000
     # An odd id lies between a row group's least and greatest, so only the Bloom filter can rule it out.

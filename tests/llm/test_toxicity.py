@@ -53,7 +53,7 @@ def test_score_does_not_depend_on_the_texts_around_it(network):
 
 
 def test_insult_is_found_at_the_end_of_a_long_text_and_languages_get_their_own_thresholds(spark):
-    examples = [(number, f"{sentence(number)} {INSULT * (number % 4 == 0)} {sentence(-number)}") for number in range(600)]
+    examples = [(number, prose(number, 2).replace("\n", f" {INSULT * (number % 4 == 0)} ")) for number in range(600)]
     # In the language "mild", the word offends nobody.
     lang = F.when(F.col("doc_id").between(0, 59), "mild").when(F.col("doc_id") < 600, "strict")
     labels = [(number, int(number % 4 == 0 and number >= 60)) for number in range(600)]
@@ -65,7 +65,9 @@ def test_insult_is_found_at_the_end_of_a_long_text_and_languages_get_their_own_t
 
     found = rows(scored, "text", "score", "predicted")
     assert len(found) == 601 + len(odd_documents())
-    assert all(0 <= score <= 1 and predicted == (score >= 0.5) == (INSULT in (text or "")) for text, score, predicted in found)
+    for text, score, predicted in found:
+        assert 0 <= score <= 1
+        assert predicted == (score >= 0.5) == (INSULT in (text or ""))
     assert rows(scored.where("flagged").groupBy("lang").count()) == [(None, 1), ("strict", 135)]
     assert_extras_stay(scored, "score")
 

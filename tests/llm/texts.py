@@ -39,7 +39,7 @@ def odd_documents():
         (905, prose("shared id") + "\nsecond"),
         (None, prose("shared id") + "\nno id"),
         (None, None),
-        (906, "ÀÉ İ x   😀 日本語 é ́ <|endoftext|>  It's\x00 12345 ΟΔΟΣ \x1c \n\n y  "),
+        (906, "ÀÉ İ\u00a0x \u2003 😀 日本語 e\u0301 \u0301 <|endoftext|>  It's\x00 12345 ΟΔΟΣ \x1c \n\n y  "),
         (2**40, prose("very long", 3000)),
     ]
 
