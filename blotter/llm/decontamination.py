@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_slice
 from blotter.llm.cgk import ItemIndex
-from blotter.llm.corpus import KEY, apply_decisions, keyed_texts, whole_text
-from blotter.operators.joins import lookup
+from blotter.llm.corpus import KEY, add_fields, apply_decisions, keyed_texts, let, whole_text
 from blotter.operators.ordered import cut_by, scan_groups
 from blotter.workspace import scratch_tables, work_table
 
+_ITEM_OVERHEAD_BYTES = 64
+_MATCHES = "array<struct<item_id:long,edits:long>>"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -43,45 +45,49 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Null and empty texts hold no item, and null or empty items are in no text. Items with equal texts are all
     reported. An item with a null id contaminates without being listed. Rows are judged by their text alone.
     """
-    items = benchmark.select("item_id", F.make_valid_utf8(whole_text()).alias("text"))
-    items = items.withColumn("digest", F.sha2("text", 256))
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
     with scratch_tables(docs.sparkSession, "contamination") as store:
-        blocks = store(_in_blocks(items.select("digest", "text").distinct(), matching.block_bytes))
+        blocks = store(_in_blocks(items, matching.block_bytes))
         last_block = blocks.agg(F.max("block")).first()[0] or 0
-        each_block = (blocks.where(F.col("block") == number) for number in range(last_block + 1))
-        matches = reduce(DataFrame.union, (store(_search_block(docs, block, matching)) for block in each_block))
-        named = lookup(matches, items.select("digest", "item_id").distinct(), ["digest"])
-        per_text = named.groupBy(*KEY).agg(F.collect_set("item_id").alias("item_ids"), F.min("edits").alias("edits"))
+        searches = (_matches_in(blocks.where(F.col("block") == number), matching) for number in range(last_block + 1))
+        # One block is searched as the documents pass by. Only the matches of further blocks have to be joined in.
+        in_passing = next(searches)
+        further = [store(keyed_texts(docs).select(*KEY, F.explode(found).alias("match"))) for found in searches]
+        if not further:
+            return add_fields(docs, let(in_passing, _verdict))
+        per_text = reduce(DataFrame.union, further).groupBy(*KEY).agg(F.collect_set("match").alias("matches"))
         decisions = work_table(per_text, "contaminated")
-
-    def verdict(decision: Column) -> Column:
-        return F.struct(
-            decision.isNotNull().alias("contaminated"),
-            F.coalesce(F.sort_array(decision["item_ids"]), F.array()).alias("item_ids"),
-            decision["edits"].alias("min_edits"),
-        )
-
-    return apply_decisions(docs, decisions, verdict)
+    return apply_decisions(
+        docs, decisions, lambda found: let(F.concat(in_passing, F.coalesce(found["matches"], F.array())), _verdict)
+    )
 
 
 def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     """Number the items' blocks by a running total, so that each has at most ``block_bytes`` before its last item."""
-    size = F.octet_length("text") + F.length("digest")
-    by_prefix = cut_by(items, F.conv(F.substring("digest", 1, 3), 16, 10).cast("int"))
-    totalled = scan_groups(by_prefix, [], ["digest"], totals={"total": size})
-    return totalled.select("digest", "text", F.floor((F.col("total") - size) / block_bytes).alias("block"))
+    size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
+    by_hash = cut_by(items.withColumn("hash", F.xxhash64("item_id", "text")), F.shiftright("hash", 52))
+    totalled = scan_groups(by_hash, [], ["hash"], totals={"total": size})
+    return totalled.select("hash", "item_id", "text", F.floor((F.col("total") - size) / block_bytes).alias("block"))
 
 
-def _search_block(docs: DataFrame, block: DataFrame, matching: Matching) -> DataFrame:
-    items = sorted(block.select("digest", "text").collect())
-    index = ItemIndex([item.text for item in items], matching.max_edit_share, matching.recall, matching.min_words)
-    shared = docs.sparkSession.sparkContext.broadcast((index, pa.array([item.digest for item in items], pa.string())))
-    found = per_slice(partial(_search, shared), "array<struct<digest:string,edits:long>>", F.make_valid_utf8("text"))
-    return keyed_texts(docs).select(*KEY, F.inline(found))
+def _matches_in(block: DataFrame, matching: Matching) -> Column:
+    """The items of one block that a document's text holds, each with its ``item_id`` and ``edits``."""
+    items = block.toArrow().sort_by("hash")
+    index = ItemIndex(items["text"].to_pylist(), matching.max_edit_share, matching.recall, matching.min_words)
+    shared = block.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
+    return per_slice(partial(_search, shared), _MATCHES, F.make_valid_utf8(whole_text()))
 
 
 def _search(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    index, digests = shared.value
+    index, item_ids = shared.value
     matches = index.search(texts)
-    found = pa.StructArray.from_arrays([digests.take(matches.item), pa.array(matches.edits)], ["digest", "edits"])
+    found = pa.StructArray.from_arrays([item_ids.take(matches.item), pa.array(matches.edits)], ["item_id", "edits"])
     return pa.ListArray.from_arrays(np.searchsorted(matches.text, np.arange(len(texts) + 1)), found)
+
+
+def _verdict(matches: Column) -> Column:
+    return F.struct(
+        (F.size(matches) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("item_ids"),
+        F.array_min(matches["edits"]).alias("min_edits"),
+    )

@@ -57,7 +57,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole text that has a ``lang`` and a letter. Repeated rows count each time."""
     texts = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     texts = texts.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
-    languages = sorted(row.lang for row in texts.select("lang").distinct().take(MOST_LANGUAGES + 1))
+    names = labelled.select(F.col("lang").cast("string")).dropna().distinct()
+    languages = sorted(row.lang for row in names.take(MOST_LANGUAGES + 1))
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"a model has at most {MOST_LANGUAGES} languages")
 
@@ -74,9 +75,10 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), 2**_BUCKET_BITS))
     counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    learned = np.flatnonzero(counts.any(axis=1))
+    shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
     smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / 2**_BUCKET_BITS
-    return LanguageModel(tuple(languages), np.log(smoothed).astype(np.float32))
+    return LanguageModel(tuple(languages[row] for row in learned), np.log(smoothed).astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: Penalty = Penalty()) -> DataFrame:
