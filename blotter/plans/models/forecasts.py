@@ -37,7 +37,7 @@ _CHANCE_DEVIATIONS = 2
 
 
 def _weighted_days(counts: DataFrame, cutoff: date) -> DataFrame:
-    """The city's ``incidents`` of each day before the cutoff, and what one of them counts: ``typical`` and ``faded``."""
+    """The city's ``incidents`` of each day before the cutoff, with their weights, ``typical`` and ``faded``."""
     days = counts.where(F.col("incident_date") < cutoff).groupBy("incident_date")
     around = Window.partitionBy(F.weekday("incident_date")).orderBy(F.unix_date("incident_date"))
     level = F.percentile("incidents", 0.5).over(around.rangeBetween(-_LEVEL_DAYS, _LEVEL_DAYS))
@@ -49,7 +49,7 @@ def _weighted_days(counts: DataFrame, cutoff: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class _History:
-    """Aggregates over rows of ``incident_date``, ``incidents`` and their day's weights, by periods of ``period_days``."""
+    """Aggregates over rows of ``incident_date``, ``incidents`` and their day's weights, period by period."""
 
     cutoff: date
     period_days: int
@@ -81,7 +81,7 @@ class _History:
 
 @dataclass(frozen=True)
 class _CityModel:
-    """The city's ``last_period`` per unit of weight, the ``total`` expected of the next one, and its weekdays' weights."""
+    """The city's ``last_period`` per unit of weight, the next one's ``total``, and its weekdays' weights."""
 
     history: _History
     last_period: float

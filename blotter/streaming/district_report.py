@@ -94,12 +94,13 @@ class DistrictReport(MessageJob):
                     self._totals.append(totals.where("is_changed").drop("is_changed"), batch_id)
 
     def _touched_windows(self, added: DataFrame, batch_id: int) -> DataFrame:
-        """The new counters of all districts in the windows that have ``added`` ones, and whether each ``is_changed``."""
+        """The new counters of all districts in the windows of ``added``, and whether each ``is_changed``."""
         bounds = added.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
         in_span = F.col("window_start").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
         stored = self._totals.read_unmerged(before=batch_id).where(in_span).join(added, "window_start", "left_semi")
         both = added.withColumn("is_changed", F.lit(True)).unionByName(_keep_latest(stored), allowMissingColumns=True)
-        return both.groupBy(*REPORT_GROUP).agg(*measures.add_counters(), (F.count("is_changed") > 0).alias("is_changed"))
+        is_changed = F.count("is_changed") > 0
+        return both.groupBy(*REPORT_GROUP).agg(*measures.add_counters(), is_changed.alias("is_changed"))
 
     def _emit(self, report: DataFrame, batch_id: int) -> None:
         changed, lines = report.where("is_changed"), f"{self.output}/lines/batch={batch_id}"

@@ -175,7 +175,8 @@ def test_more_stray_days_than_real_ones_leave_both_forecasts_sound(spark, first_
         baseline_error += (fmean(counts[district, earlier] for earlier in same_weekday) - actual) ** 2
     assert error < baseline_error
 
-    previous, actual, forecast = np.sqrt(1 + np.array(rows(forecast_blocks(archive, date(2022, 10, 1), 92).drop("block")))).T
+    quarters = rows(forecast_blocks(archive, date(2022, 10, 1), 92).drop("block"))
+    previous, actual, forecast = np.sqrt(1 + np.array(quarters)).T
     assert ((forecast - actual) ** 2).sum() < ((previous - actual) ** 2).sum()
 
 

@@ -142,7 +142,8 @@ def test_column_profile_tells_null_from_empty(run):
 
 def test_missing_district_comes_from_the_first_rule_that_gives_one(run):
     voters = [{"district": "003"}, {"district": "002"}, {"district": "003", "beat": ""}]
-    lacking = [{"district": "7"}, {"district": None}, {"district": "x", "beat": ""}, {"district": "", "beat": None, "block": None}]
+    lacking = [{"district": "7"}, {"district": None}, {"district": "x", "beat": ""}]
+    lacking.append({"district": "", "beat": None, "block": None})
     assert rows(run("fill_missing_districts", *voters, *lacking)) == [
         ("4", "7", "007", "padded"),
         ("5", None, "002", "beat"),

@@ -57,7 +57,8 @@ def test_published_report_replaces_only_the_changed_windows(spark, tmp_path, fee
 
     job = PublishedReport(codes(spark), str(tmp_path / "out"), DAILY)
     texts = [payload(), payload(District="a\r\nb"), payload(District=None, Date="2023-01-09 00:00:00")]
-    feed(job, *(message(number, "2023-01-11", text) for number, text in enumerate(texts)), message(3, "2999-01-01", None))
+    far_ahead = message(3, "2999-01-01", None)
+    feed(job, far_ahead, *(message(number, "2023-01-11", text) for number, text in enumerate(texts)))
     before = files()
     feed(job, message(4, "2023-01-12", payload()))
 
