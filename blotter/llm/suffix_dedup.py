@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_text
-from blotter.llm.corpus import KEY, apply_decisions, exact_copies, keyed_texts, whole_text
+from blotter.llm.corpus import KEY, apply_decisions, exact_copies, keyed_texts, let, whole_text
 from blotter.llm.piece_index import NO_ANCHOR, PieceIndexer
 from blotter.llm.spans import SPANS_TYPE, bounds_per_key, merge_spans, outside, whole_texts
 from blotter.workspace import scratch_tables, work_table
@@ -137,10 +137,11 @@ class _Search:
 def _with_bytes(candidates: DataFrame) -> DataFrame:
     """One row per piece, with its bytes and their hash. They are cut out first, so no row carries a whole text."""
 
-    def cut_out(piece: Column) -> Column:
-        return piece.withField("piece", F.substring("text", piece["start"] + 1, piece["size"]))
+    def cut_out(text: Column) -> Column:
+        return F.transform("pieces", lambda at: at.withField("piece", F.substring(text, at["start"] + 1, at["size"])))
 
-    pieces = candidates.select(*KEY, F.inline(F.transform("pieces", cut_out))).drop("size")
+    # Reading a binary column copies it, which must not happen once per piece.
+    pieces = candidates.select(*KEY, F.inline(let(F.col("text"), cut_out))).drop("size")
     return pieces.withColumns({name: F.xxhash64(F.lit(name), "piece") for name in _PIECE})
 
 

@@ -34,6 +34,8 @@ class Sample:
 
     max_texts: int = 10_000
     max_bytes: int = 32 * 1024 * 1024
+    # Training holds a batch of whole texts in memory, so longer ones serve for calibration only.
+    max_text_bytes: int = 256 * 1024
     # This share of the texts is never in the sample, so that even a small corpus has some to calibrate on.
     held_back: float = 0.15
 
@@ -94,7 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _draw_sample(sizes: DataFrame, sample: Sample) -> DataFrame:
     """``draw`` and ``toxic`` of at most ``sample.max_texts`` texts, which is the bound of their broadcast."""
-    eligible = sizes.where((F.col("draw") < (1 - sample.held_back) * 2.0**63) & (F.col("size") <= sample.max_bytes))
+    is_held_back = F.col("draw") >= (1 - sample.held_back) * 2.0**63
+    eligible = sizes.where(~is_held_back & (F.col("size") <= sample.max_text_bytes))
     distinct = eligible.groupBy("draw").agg(F.max("size").alias("size"), F.max("toxic").alias("toxic"))
     first = distinct.orderBy("draw").limit(sample.max_texts).toArrow().sort_by("draw")
     fits = np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= sample.max_bytes
