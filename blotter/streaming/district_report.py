@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +127,9 @@ class PublishedReport(DistrictReport):
 
     needs_arrival_order = False
 
-    def __init__(self, codes: DataFrame, output: str | None = None, *settings, **named_settings) -> None:
-        super().__init__(codes, output, *settings, **named_settings)
-        self._publisher = Publisher(self.spark, f"{self.output}/report", work=self.output)
+    @cached_property
+    def _publisher(self) -> Publisher:
+        return Publisher(self.spark, f"{self.output}/report", work=self.output)
 
     def read(self) -> DataFrame:
         return read_per_window(self.spark, f"{self.output}/report")
