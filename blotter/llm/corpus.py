@@ -56,19 +56,21 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame, result: Callable[[Col
     """Join ``decisions``, which has at most one row per ``KEY``, and add the fields of the struct ``result`` makes.
 
     ``result`` gets a document's decision as a struct, or null if it has none. Texts are shuffled only if
-    the caller goes on to use them.
+    the caller goes on to use them. Decisions grow with the corpus and are far larger in memory than in their
+    files, by which Spark would judge them, so they are never broadcast.
     """
     keyed, names = _with_key(docs)
     decision = unused_name(docs, "_decision")
     details = F.struct(*(column for column in decisions.columns if column not in KEY))
-    joined = keyed.join(decisions.select(*KEY, details).toDF(*names, decision), names, "left")
+    joined = keyed.join(decisions.select(*KEY, details).toDF(*names, decision).hint("merge"), names, "left")
     return add_fields(joined, result(F.col(decision))).drop(*names, decision)
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of each document whose ``KEY`` is in ``keys``, however often it is repeated."""
     keyed, names = _with_key(docs)
-    return keyed.dropDuplicates(names).join(keys.select(*KEY).toDF(*names), names, "left_semi").drop(*names)
+    wanted = keys.select(*KEY).toDF(*names).hint("merge")
+    return keyed.dropDuplicates(names).join(wanted, names, "left_semi").drop(*names)
 
 
 def _with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
