@@ -29,7 +29,7 @@ from blotter.streaming.lateness import (
     with_arrival_watermark,
     with_expiry,
 )
-from blotter.workspace import computed_once
+from blotter.workspace import cached
 
 REPORT_GROUP = ("window_start", "window_end", "district")
 REPORT_GROUP_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, district string"
@@ -86,13 +86,13 @@ class DistrictReport(MessageJob):
         return self._quarantine.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as messages:
+        with cached(batch) as messages:
             self._quarantine.append(messages.where(F.isnotnull("fault")).select("fault.*"), batch_id)
             counted = in_open_windows(messages.where(F.isnull("fault")), self._windows, self._lateness)
-            with computed_once(counted.groupBy(*REPORT_GROUP).agg(*measures.add_counters())) as added:
-                with computed_once(self._touched_windows(added, batch_id)) as totals:
-                    self._emit(totals.select(*REPORT_GROUP, "is_changed", *measures.rates()), batch_id)
-                    self._totals.append(totals.where("is_changed").drop("is_changed"), batch_id)
+            added = counted.groupBy(*REPORT_GROUP).agg(*measures.add_counters())
+            with cached(added), cached(self._touched_windows(added, batch_id)) as totals:
+                self._emit(totals.select(*REPORT_GROUP, "is_changed", *measures.rates()), batch_id)
+                self._totals.append(totals.where("is_changed").drop("is_changed"), batch_id)
 
     def _touched_windows(self, added: DataFrame, batch_id: int) -> DataFrame:
         """The new counters of all districts in the windows of ``added``, and whether each ``is_changed``."""

@@ -76,16 +76,22 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
         return write_table(rows, path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` from their first use to the end of the ``with`` block. Spark computes lost parts again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of ``rows`` and cache them for the ``with`` block. Spark computes lost parts again.
+    """Compute all of ``rows`` and cache them for the ``with`` block.
 
     A micro-batch that comes from a stateful step needs this even if it is read only once: the step saves
     its state when its output is read, and a batch that is run again may have nothing left to write.
     """
-    rows.persist()
-    try:
+    with cached(rows):
         rows.select().write.format("noop").mode("overwrite").save()
         yield rows
-    finally:
-        rows.unpersist()
