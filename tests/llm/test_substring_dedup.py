@@ -5,7 +5,6 @@ import pytest
 
 from blotter.llm.queries import repeated_passages
 from blotter.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
-from blotter.settings import HOT_KEY_ROWS
 from tests.llm.texts import assert_extras_stay, documents, odd_documents, rank, words
 from tests.support.compare import rows
 
@@ -44,8 +43,7 @@ def test_passage_of_exactly_one_window_is_found_at_every_alignment(spark):
     assert_extras_stay(assert_exact(spark, docs + odd_documents(), 50))
 
 
-def test_repetitive_texts_and_many_copies(spark, set_limit):
-    set_limit(HOT_KEY_ROWS, 10)
+def test_repetitive_texts_and_many_copies(spark):
     generator = random.Random(1)
     texts = [" ".join(generator.choices("ab", k=generator.randint(0, 60))) for _ in range(40)]
     assert_exact(spark, list(enumerate(generator.choices(texts + texts[:1] * 20, k=90))), 10)

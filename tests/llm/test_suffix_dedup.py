@@ -12,7 +12,6 @@ from blotter.llm.bwt import Collection
 from blotter.llm.corpus import read_corpus_table
 from blotter.llm.queries import repeated_bytes
 from blotter.llm.suffix_dedup import remove_repeated_bytes
-from blotter.settings import HOT_KEY_ROWS
 from tests.llm.texts import assert_extras_stay, documents, odd_documents, sentence
 from tests.support.compare import rows
 
@@ -62,8 +61,7 @@ def test_boundaries_overlaps_and_odd_documents(spark):
     assert_extras_stay(assert_exact(spark, [*enumerate(texts), *odd_documents()], 200))
 
 
-def test_crowded_minimizers_are_divided_without_loss(spark, set_limit):
-    set_limit(HOT_KEY_ROWS, 10)
+def test_crowded_minimizers_are_divided_without_loss(spark):
     generator = random.Random(2)
     texts = [f"{sentence(number, 2)} a common phrase {sentence(number % 40, 2)}" for number in range(60)]
     texts += ["".join(generator.choices("ab", [5, 1], k=50)) for _ in range(30)]
