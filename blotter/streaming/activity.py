@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,18 +14,26 @@ from blotter.operators.runs import merge_runs, run_fragments
 from blotter.sinks.table import StoredTable
 from blotter.sources.messages import valid_messages
 from blotter.streaming.job import MessageJob
-from blotter.streaming.lateness import ALLOWED_LATENESS
+from blotter.streaming.lateness import ALLOWED_LATENESS, PARTITION_LAG, earliest_time
+from blotter.workspace import cached
 
 _ONE_DAY = timedelta(hours=24)
+# Closing runs rewrites all open ones, so it is done only when arrivals have moved on by this much.
+_CLOSING_INTERVAL = timedelta(days=30)
 _RUN_SCHEMA = "first_at timestamp_ntz, last_at timestamp_ntz"
 
 
 class BlockBursts(MessageJob):
     """Runs of ``fewest`` or more reports on a block, each at most ``gap`` after the one before.
 
-    The stored table keeps the shorter runs too, since a late message may join them into a burst.
+    The table ``runs`` keeps the shorter runs too, since a late message may join them into a burst. A run that no
+    message can reach any more leaves it, for ``closed`` if it is a burst. So ``runs`` spans little more than
+    ``lateness``, however long the job has run. The clock is the earliest arrival of a micro-batch, which a stray
+    time among its messages does not move.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -37,21 +45,43 @@ class BlockBursts(MessageJob):
         super().__init__(spark, output)
         self._gap, self._fewest, self._lateness = gap, fewest, lateness
         schema = f"block string, {_RUN_SCHEMA}, reports bigint, arrests bigint"
-        merge = partial(merge_runs, keys=["block"], gap=gap)
-        self._runs = StoredTable(spark, f"{self.output}/runs", schema, merge, sort_key="block")
+        self._merge = partial(merge_runs, keys=["block"], gap=gap)
+        self._runs = StoredTable(spark, f"{self.output}/runs", schema, self._merge, sort_key="block")
+        self._closed = StoredTable(spark, f"{self.output}/closed", schema)
+        self._last_closing = StoredTable(spark, f"{self.output}/last_closing", "closed_at timestamp_ntz")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         columns = ["block", "occurred_at", "arrest"]
         is_timely = F.col("arrived_at") < F.col("occurred_at") + F.lit(self._lateness)
-        reports = valid_messages(stream, columns).where(F.isnotnull("block") & is_timely).select(*columns)
-        return {"runs": reports.writeStream.foreachBatch(self._extend)}
+        reports = valid_messages(stream, columns).where(F.isnotnull("block") & is_timely)
+        return {"runs": reports.select(*columns, "arrived_at").writeStream.foreachBatch(self._extend)}
 
     def read(self) -> DataFrame:
-        return self._runs.read().where(F.col("reports") >= self._fewest)
+        version = self._runs.next_version()
+        return self._closed.read(before=version).unionByName(self._bursts(self._runs.read(before=version)))
+
+    def _bursts(self, runs: DataFrame) -> DataFrame:
+        return runs.where(F.col("reports") >= self._fewest)
 
-    def _extend(self, reports: DataFrame, batch_id: int) -> None:
+    def _extend(self, batch: DataFrame, batch_id: int) -> None:
         counts = {"reports": F.count("*"), "arrests": F.count_if("arrest")}
-        self._runs.append(run_fragments(reports, ["block"], "occurred_at", self._gap, **counts), batch_id)
+        with cached(batch) as reports:
+            fragments = run_fragments(reports, ["block"], "occurred_at", self._gap, **counts)
+            clock = earliest_time(reports, "arrived_at")
+            is_recent = clock.isNull() | (F.col("closed_at") > clock - F.lit(_CLOSING_INTERVAL))
+            if self._last_closing.read(before=batch_id).where(is_recent).isEmpty():
+                self._close_and_extend(fragments, clock, batch_id)
+            else:
+                self._runs.append(fragments, batch_id)
+
+    def _close_and_extend(self, fragments: DataFrame, clock: Column, batch_id: int) -> None:
+        """``runs`` is written last, and ``read`` goes by its version, so no burst shows twice or not at all."""
+        reach = F.lit(self._lateness + PARTITION_LAG + self._gap)
+        is_open = clock.isNull() | (F.col("last_at") > clock - reach)
+        with cached(self._runs.read(before=batch_id)) as runs:
+            self._closed.append(self._bursts(runs.where(~is_open)), batch_id)
+            self._last_closing.replace(self.spark.range(1, numPartitions=1).select(clock.alias("closed_at")), batch_id)
+            self._runs.replace(self._merge(runs.where(is_open).unionByName(fragments)), batch_id)
 
 
 def stream_block_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

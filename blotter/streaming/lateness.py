@@ -39,7 +39,16 @@ def in_open_windows(incidents: DataFrame, windows: SlidingWindows, lateness: tim
 
 def latest_time(rows: DataFrame, column: str) -> Column:
     """The greatest clock time in a column as a literal, which is null if there is none."""
-    return F.lit(rows.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+    return _time_literal(rows, F.max(column))
+
+
+def earliest_time(rows: DataFrame, column: str) -> Column:
+    """The least clock time in a column as a literal, which is null if there is none."""
+    return _time_literal(rows, F.min(column))
+
+
+def _time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
 
 
 def may_still_change(clock: Column, lateness: timedelta) -> Column:

@@ -1,10 +1,12 @@
 """What a micro-batch keeps and reads must not grow with the history before it."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from blotter.operators.pruning import near_keys
 from blotter.sinks.table import StoredTable, summed_by
+from blotter.streaming.activity import BlockBursts
 from blotter.streaming.district_report import ClosedWindows
 from blotter.streaming.panes import ReportPanes
 from blotter.streaming.surges import SurgeAlerts
@@ -32,6 +34,29 @@ def test_closed_windows_leave_the_state_of_panes_and_surges(spark, tmp_path, fee
     assert rows(latest, F.year("window_start")) == [(2023,)] * 7
 
 
+def test_runs_out_of_reach_leave_the_state_and_their_bursts_stay(spark, tmp_path, feed):
+    job = BlockBursts(spark, str(tmp_path / "output"))
+    feed(job, report_of(2019), *[report_of(2020)] * 3, *[report_of(2022)] * 2)
+    last_chance = message(1, "2023-01-11 11:59", payload(Date="2022-01-11 12:00:00"))
+    assert rows(feed(job, last_chance), F.year("first_at"), "reports") == [(2020, 3), (2022, 3)]
+    latest = spark.read.parquet(str(max((tmp_path / "output/runs").glob("v*"))))
+    assert rows(latest, F.year("first_at"), "reports") == [(2022, 3)]
+
+
+def test_crash_while_closing_runs_shows_each_burst_once(spark, feed, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    job = BlockBursts(spark)
+    before = rows(feed(job, *[report_of(2020)] * 3))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patched.setattr(StoredTable, "replace", fail)
+        feed(job, report_of(2023))
+    assert len(before) == 1
+    assert rows(job.read()) == before
+    assert rows(feed(BlockBursts(spark, job.output), report_of(2024))) == before
+
+
 @pytest.fixture(scope="module")
 def history(spark, tmp_path_factory):
     """A million ids, and a later version that adds to two of them."""

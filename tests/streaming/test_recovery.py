@@ -29,6 +29,7 @@ from tests.support.records import at, deliver, line, message
 
 MESSAGE_JOBS = [name for name in JOBS if name.startswith("stream_") and name != "stream_export_folder_counts"]
 ORDERED_JOBS = [
+    "stream_block_bursts",
     "stream_closed_windows",
     "stream_deduplicated_counts",
     "stream_district_report",
