@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import session_settings
-from blotter.sinks.folders import OwnFolder
+from blotter.sinks.folders import OwnFolder, write_once
 from blotter.sinks.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,6 +60,12 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, work_folder(rows.sparkSession, label))
 
 
+def resumable_table(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``. It is computed first unless an earlier run has finished writing it."""
+    write_once(spark, path, lambda pending: _store(compute(), pending))
+    return spark.read.parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``work_table`` whose tables are removed when the ``with`` block ends."""

@@ -2,8 +2,9 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from blotter.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder, work_table
+from blotter.workspace import SHARED_FOLDER_SETTING, checkpoint, resumable_table, shared_folder, work_table
 
 
 def test_intermediate_data_lies_in_the_shared_folder(spark):
@@ -21,3 +22,11 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_resumable_table_is_computed_again_only_if_it_was_not_finished(spark, tmp_path):
+    path, failing = str(tmp_path / "table"), "if(id = 7, raise_error('made-up failure'), id) AS id"
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        resumable_table(spark, path, lambda: spark.range(8).selectExpr(failing))
+    assert resumable_table(spark, path, lambda: spark.range(3)).count() == 3
+    assert resumable_table(spark, path, lambda: pytest.fail("computed twice")).count() == 3
