@@ -4,22 +4,28 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns that they were given, with ``n_chars`` brought up to date. Null and short texts go in the first stage and
 repeated rows in the third; nulls in other columns, and further columns, are carried along. An empty table passes
 through every stage.
+
+As a program it takes a dataset folder and an output folder, and prints what each stage has kept.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import read_corpus_table
 from blotter.llm.decontamination import find_contamination
 from blotter.llm.line_dedup import remove_repeated_lines
-from blotter.llm.packing import cut_pieces, pack_pieces
+from blotter.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from blotter.llm.quality import clean_lines
 from blotter.llm.queries import PACKING_END_ID, PACKING_VOCABULARY
 from blotter.llm.simhash import drop_near_duplicates
 from blotter.llm.tokenizer import tokenizer_file
-from blotter.workspace import work_table
+from blotter.session import cluster_session
+from blotter.workspace import resumable_table, work_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +66,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to ``output/<stage>`` and read again.
+
+    A stage's folder appears only once it is complete. Given the same ``output`` again, the pipeline goes on after
+    the last finished stage, so take a new one for other documents. By default it is new, in the shared folder.
+    """
+    output = output or work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir), name)
+        docs = resumable_table(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def funnel(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """The ``documents`` and ``text_bytes`` of the input, and those left by each filtering stage of a finished run."""
+    tables = {"input": read_corpus_table(spark, sf_dir)}
+    tables |= {name: spark.read.parquet(f"{output}/{name}") for name, _ in STAGES[:-1]}
+    sizes = [F.count("*").alias("documents"), F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes")]
+    steps = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), *sizes)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    return reduce(DataFrame.union, steps).orderBy("step")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and write the finished training sequences to the output's folder "sequences"."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    spark = cluster_session("corpus-pipeline")
+    pieces = run(spark, options.data, options.output)
+    resumable_table(spark, f"{options.output}/sequences", partial(assemble_sequences, pieces))
+    funnel(spark, options.data, options.output).show(truncate=False)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, and all columns in the struct ``row``, where none of its results can replace one."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -78,3 +113,7 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
     if "n_chars" in fields.names:
         row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
