@@ -42,3 +42,24 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, data_dir)
 def test_empty_corpus_gives_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, data_dir)) == []
+
+
+def test_interrupted_run_goes_on_after_its_last_finished_stage(spark, data_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    docs = [(1, prose(1)), (2, prose(1)), (3, "short"), (4, f"{prose(4)} {sentence('question', 25)}")]
+    documents(spark, docs).write.parquet(f"{data_dir}/documents.parquet")
+    output, stages = f"{data_dir}/output", corpus_pipeline.STAGES
+    failing = [(name, fail) for name, _ in stages]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(OSError, match="made-up failure"):
+        corpus_pipeline.main([data_dir, output])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main([data_dir, output])
+
+    assert rows(spark.read.parquet(f"{output}/sequences"), "doc_ids", "offsets") == [([1], [0])]
+    steps = rows(corpus_pipeline.funnel(spark, data_dir, output))
+    assert [kept for _, _, kept, _ in steps] == [4, 3, 2, 2, 1]
+    assert steps[-1] == (4, "benchmark_decontamination", 1, len(prose(1).encode()))
