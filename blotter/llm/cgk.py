@@ -4,12 +4,16 @@ The embedding of Chakraborty, Goldenberg and Koucký (2016) reads a sequence by
 current word, and a coin that depends on the step and the word says whether to move on. Two walks that an edit has
 put out of step soon meet again, so few edits become few differing coordinates. A table samples some coordinates,
 and sequences that agree in all of them are candidates. Embeddings are added until the wanted recall is measured.
+
+The distortion grows with the square of the edits, so a long item is indexed in parts. A copy with no more than
+the allowed share of edits has no more than that in at least one part, and the whole item is verified around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +29,13 @@ _TABLES = 4
 _SAMPLES = 5
 _TRIALS = 1000
 _MOST_EMBEDDINGS = 256
-# Items of up to this multiple of a class's least length share its windows.
+# An item of up to this many words is one part. A longer one is divided evenly.
+_PART_WORDS = 64
+# Parts of up to this multiple of a class's least length share its windows.
 _CLASS_RANGE = 1.5
 _FILTER_BITS = 18
 _STARTS_AT_ONCE = 2**15
+_PAIRS_AT_ONCE = 2**20
 _CELLS_AT_ONCE = 2**20
 
 
@@ -71,58 +78,73 @@ class Embedding:
         return np.where(sampled.all(axis=1), (sampled * self.weights).sum(axis=1, dtype=np.uint32) | 1, 0)
 
 
+class _Collisions(NamedTuple):
+    """Each ``column`` of some signatures collides with ``count`` of a table's ``parts``, from the ``first`` on."""
+
+    column: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    parts: np.ndarray
+
+    def pairs(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The column and the part of every collision in a range of columns."""
+        wanted = (self.column >= begin) & (self.column < end)
+        count = self.count[wanted]
+        return np.repeat(self.column[wanted], count), self.parts[concatenated_ranges(self.first[wanted], count)]
+
+
 class _Table:
-    """The items with each signature. A bitmap turns most other signatures away before the binary search."""
+    """The parts with each signature. A bitmap turns most other signatures away before the binary search."""
 
-    def __init__(self, signatures: np.ndarray, items: np.ndarray) -> None:
+    def __init__(self, signatures: np.ndarray, parts: np.ndarray) -> None:
         table, column = np.nonzero(signatures)
         order = np.argsort(signatures[table, column])
-        self._signatures, self._items = signatures[table, column][order], items[column[order]].astype(np.int32)
+        self._signatures, self._parts = signatures[table, column][order], parts[column[order]].astype(np.int32)
         self._filter = np.zeros(2**_FILTER_BITS, bool)
         self._filter[self._signatures >> (32 - _FILTER_BITS)] = True
 
-    def look_up(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns of ``signatures`` that collide with an item, and those items."""
+    def look_up(self, signatures: np.ndarray) -> _Collisions:
         table, column = np.nonzero(self._filter.take(signatures >> (32 - _FILTER_BITS)) & (signatures != 0))
         first, end = (np.searchsorted(self._signatures, signatures[table, column], side) for side in ("left", "right"))
-        return np.repeat(column, end - first), self._items[concatenated_ranges(first, end - first)]
+        found = end > first
+        return _Collisions(column[found], first[found], (end - first)[found], self._parts)
 
 
 class _SizeClass:
-    """The embeddings and tables for items of about one length, which is also that of the windows searched.
+    """The embeddings and tables for parts of about one length, which is also that of the windows searched.
 
-    Windows start only at every ``stride``-th word, and each item is indexed from that many first words instead.
+    Windows start only at every ``stride``-th word, and each part is indexed from that many first words instead.
     """
 
-    def __init__(self, items: dict[int, np.ndarray], edits: np.ndarray, recall: float, random: np.random.Generator):
-        numbers, shortest = np.array(list(items)), min(map(len, items.values()))
+    def __init__(self, parts: dict[int, np.ndarray], edits: np.ndarray, recall: float, random: np.random.Generator):
+        numbers, shortest = np.array(list(parts)), min(map(len, parts.values()))
         self.stride = min(max(1, shortest // 8), 8)
-        self._shortest_by_edits = {int(edits[n]): len(items[n]) for n in sorted(items, key=lambda n: -len(items[n]))}
+        self._shortest_by_edits = {int(edits[n]): len(parts[n]) for n in sorted(parts, key=lambda n: -len(parts[n]))}
         # A walk moves on in every second step, so one of this length seldom leaves the window.
         steps = max(1, int(1.6 * (shortest - self.stride + 1)))
 
-        words, firsts = _laid_out(list(items.values()), steps)
+        words, firsts = _laid_out(list(parts.values()), steps)
         starts, owners = (firsts[:, None] + np.arange(self.stride)).ravel(), np.repeat(numbers, self.stride)
         tried = random.choice(numbers, _TRIALS)
-        edited, edited_starts = _laid_out([_edit(items[number], edits[number], random) for number in tried], steps)
+        edited, edited_starts = _laid_out([_edit(parts[number], edits[number], random) for number in tried], steps)
         edited_starts += random.integers(0, self.stride, _TRIALS)
 
         self._tables: list[tuple[Embedding, _Table]] = []
         is_indexed, is_found = np.zeros(len(starts), bool), np.zeros(_TRIALS, bool)
-        # Once every start of every item has a signature, no verbatim copy can be missed.
+        # Once every start of every part has a signature, no verbatim copy can be missed.
         while not is_indexed.all() or is_found.mean() < recall:
             if len(self._tables) == _MOST_EMBEDDINGS:
                 raise ValueError(f"a recall of {recall} is out of reach with so many edits")
             embedding = Embedding.draw(steps, random)
             signatures = embedding.signatures(words, starts)
-            table = _Table(signatures, owners)
-            trial, item = table.look_up(embedding.signatures(edited, edited_starts))
-            is_found[trial[item == tried[trial]]] = True
+            # A trial is held against its own part only, however many others have the same signature.
+            own = signatures.reshape(_TABLES, len(numbers), self.stride)[:, np.searchsorted(numbers, tried)]
+            is_found |= ((own == embedding.signatures(edited, edited_starts)[:, :, None]) & (own != 0)).any(axis=(0, 2))
             is_indexed |= signatures.any(axis=0)
-            self._tables.append((embedding, table))
+            self._tables.append((embedding, _Table(signatures, owners)))
 
     def candidates(self, words: np.ndarray, known_before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts of the windows that collide with an item in some table, and those items."""
+        """The distinct pairs of a window's start and a part that it collides with, a bounded number at a time."""
         # Every unknown word costs an edit, which rules most windows out before they are embedded.
         is_possible = np.zeros(len(words), bool)
         for edits, length in self._shortest_by_edits.items():
@@ -130,10 +152,26 @@ class _SizeClass:
         starts = -(-np.flatnonzero(is_possible) // self.stride) * self.stride
         starts = starts[(np.diff(starts, prepend=-1) > 0) & (starts < len(words))]
         for begin in range(0, len(starts), _STARTS_AT_ONCE):
-            some = starts[begin : begin + _STARTS_AT_ONCE]
-            for embedding, table in self._tables:
-                column, item = table.look_up(embedding.signatures(words, some))
-                yield some[column], item
+            yield from self._colliding(words, starts[begin : begin + _STARTS_AT_ONCE])
+
+    def _colliding(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items made from one template all collide with the same windows, so pairs are counted before being listed."""
+        collisions = [table.look_up(embedding.signatures(words, starts)) for embedding, table in self._tables]
+        counts = sum(np.bincount(found.column, found.count, len(starts)) for found in collisions).astype(np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(counts) - counts) // _PAIRS_AT_ONCE, prepend=-1))
+        for begin, end in pairwise([*cuts, len(starts)]):
+            listed = (found.pairs(begin, end) for found in collisions)
+            column, part = np.divmod(np.unique(np.concatenate([at * 2**32 + part for at, part in listed])), 2**32)
+            yield starts[column], part
+
+
+class _Parts(NamedTuple):
+    """Per part: its ``item``, its ``offset`` in that, its ``length`` and the ``edits`` that it is allowed."""
+
+    item: np.ndarray
+    offset: np.ndarray
+    length: np.ndarray
+    edits: np.ndarray
 
 
 class ItemIndex:
@@ -144,55 +182,91 @@ class ItemIndex:
     """
 
     def __init__(self, texts: Sequence[str], max_edit_share: float, recall: float, min_words: int, seed: int = 0):
+        def allowed_edits(lengths: np.ndarray) -> np.ndarray:
+            return (lengths * max_edit_share + 1e-9).astype(np.int64)
+
         vocabulary, codes, self._bounds = plain_words(pa.array(texts, pa.string()))
         self._vocabulary = pc.unique(vocabulary)
         self._words = self._numbers_of(vocabulary)[codes]
         self._lengths = np.diff(self._bounds)
-        self._edits = (self._lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._edits = allowed_edits(self._lengths)
+
+        counts = np.where(self._lengths >= min_words, -(-self._lengths // _PART_WORDS), 0)
+        item, rank = np.repeat(np.arange(len(counts)), counts), concatenated_ranges(0, counts)
+        offset, end = (self._lengths[item] * (rank + side) // counts[item] for side in (0, 1))
+        self._parts = _Parts(item, offset, end - offset, allowed_edits(end - offset))
 
         random = np.random.default_rng(seed)
         self._classes: list[_SizeClass] = []
-        left = np.flatnonzero(self._lengths >= max(1, min_words))
+        left = np.arange(len(item))
         while len(left):
-            fits = self._lengths[left] <= _CLASS_RANGE * self._lengths[left].min()
-            items = {number: self._words[self._bounds[number] : self._bounds[number + 1]] for number in left[fits]}
-            self._classes.append(_SizeClass(items, self._edits, recall, random))
+            fits = self._parts.length[left] <= _CLASS_RANGE * self._parts.length[left].min()
+            parts = {part: self._item(item[part])[offset[part] : end[part]] for part in left[fits]}
+            self._classes.append(_SizeClass(parts, self._parts.edits, recall, random))
             left = left[~fits]
 
     def search(self, texts: pa.Array) -> Matches:
         """Each pair of a text and an item in it once, in the order of the texts."""
         vocabulary, codes, bounds = plain_words(texts)
         words = self._numbers_of(vocabulary).take(codes)
-        known_before = np.cumsum(np.pad(words != _UNKNOWN, (1, self._lengths.max(initial=0))), dtype=np.int32)
-        found = [np.empty((0, 3), np.int64)]
+        known_before = np.cumsum(np.pad(words != _UNKNOWN, (1, _PART_WORDS)), dtype=np.int32)
+        found, leads = [np.empty((0, 3), np.int64)], set()
         for size_class in self._classes:
-            pairs = [start * len(self._lengths) + item for start, item in size_class.candidates(words, known_before)]
-            if pairs:
-                starts, items = np.divmod(np.unique(np.concatenate(pairs)), len(self._lengths))
-                found.extend(self._verify(words, bounds, starts, items, size_class.stride))
-        found = np.unique(np.concatenate(found), axis=0)
-        return Matches(*found[np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1)].T)
+            for starts, parts in size_class.candidates(words, known_before):
+                for text, part, start, edits in self._verify_parts(words, bounds, starts, parts, size_class.stride):
+                    item = self._parts.item[part]
+                    is_whole = self._lengths[item] <= _PART_WORDS
+                    found.append(_closest(np.column_stack([text, item, edits])[is_whole]))
+                    # All parts of a copy point to about the same start, which is rounded so that it is tried once.
+                    stretch = (start - self._parts.offset[part] - bounds[text]).clip(0) // self._lengths[item]
+                    leads.update(map(tuple, np.column_stack([text, item, stretch])[~is_whole].tolist()))
+        for text, item, stretch in leads:
+            edits = self._verify_item(words[bounds[text] : bounds[text + 1]], item, stretch)
+            if edits is not None:
+                found.append(np.array([[text, item, edits]]))
+        return Matches(*_closest(np.concatenate(found)).T)
 
     def _numbers_of(self, vocabulary: pa.Array) -> np.ndarray:
         return (pc.index_in(vocabulary, value_set=self._vocabulary).fill_null(-1).to_numpy() + 1).astype(np.uint32)
 
-    def _verify(
-        self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, items: np.ndarray, stride: int
+    def _item(self, number: int) -> np.ndarray:
+        return self._words[self._bounds[number] : self._bounds[number + 1]]
+
+    def _verify_parts(
+        self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, parts: np.ndarray, stride: int
     ) -> Iterator[np.ndarray]:
-        """Rows of text, item and edits for the candidates whose exact distance is within the limit."""
-        longest = int(self._lengths[items].max(initial=0))
-        # Walks that start a little apart may have met, so the item is looked for on both sides of the window.
-        margin = int(self._edits[items].max(initial=0)) + stride + longest // 2
+        """The texts, parts, starts and edits of the candidates whose exact distance is within the limit."""
+        longest = int(self._parts.length[parts].max(initial=0))
+        # Walks that start a little apart may have met, so the part is looked for on both sides of the window.
+        margin = int(self._parts.edits[parts].max(initial=0)) + stride + longest // 2
         around = np.arange(-margin, longest + margin)
         at_once = max(1, _CELLS_AT_ONCE // len(around))
         for begin in range(0, len(starts), at_once):
-            start, item = starts[begin : begin + at_once], items[begin : begin + at_once]
+            start, part = starts[begin : begin + at_once], parts[begin : begin + at_once]
             text = np.searchsorted(bounds, start, "right") - 1
             place = start[:, None] + around
             in_text = (place >= bounds[text, None]) & (place < bounds[text + 1, None])
-            patterns = self._words.take(self._bounds[item, None] + np.arange(longest), mode="clip")
-            edits = infix_distances(patterns, self._lengths[item], words.take(place, mode="clip") * in_text)
-            yield np.column_stack([text, item, edits])[edits <= self._edits[item]]
+            first = self._bounds[self._parts.item[part]] + self._parts.offset[part]
+            patterns = self._words.take(first[:, None] + np.arange(longest), mode="clip")
+            edits = infix_distances(patterns, self._parts.length[part], words.take(place, mode="clip") * in_text)
+            yield np.stack([text, part, start, edits])[:, edits <= self._parts.edits[part]]
+
+    def _verify_item(self, text: np.ndarray, item: int, stretch: int) -> int | None:
+        """The edits, if within the limit, of the closest copy that starts in or near an item-sized ``stretch``."""
+        pattern, limit = self._item(item), self._edits[item]
+        margin = limit + 2 * _PART_WORDS
+        region = text[max(0, stretch * len(pattern) - margin) : (stretch + 2) * len(pattern) + margin]
+        # Counting the absent words settles most texts that share only a passage with the item.
+        if len(pattern) - min(len(region), np.isin(pattern, region).sum()) > limit:
+            return None
+        edits = infix_distances(pattern[None], self._lengths[[item]], region[None])[0]
+        return edits if edits <= limit else None
+
+
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """Of rows of text, item and edits, the one with the fewest edits for each text and item, in that order."""
+    ordered = matches[np.lexsort(matches.T[::-1])]
+    return ordered[np.diff(ordered[:, :2], axis=0, prepend=-1).any(axis=1)]
 
 
 def infix_distances(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:

@@ -43,7 +43,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     the sorted ``item_ids`` found, and ``min_edits``, the distance of the closest, which is null if there is none.
 
     Null and empty texts hold no item, and null or empty items are in no text. Items with equal texts are all
-    reported. An item with a null id contaminates without being listed. Rows are judged by their text alone.
+    reported. An item with a null id contaminates without being listed. An item of any length counts only as a
+    whole, and verifying a copy takes time quadratic in that length. Rows are judged by their text alone.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
     with scratch_tables(docs.sparkSession, "contamination") as store:

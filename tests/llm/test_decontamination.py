@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,56 @@ def test_recall_against_brute_force_and_nothing_beyond_the_limit():
     assert found.keys() >= {pair for pair, distance in distances.items() if distance == 0}
 
 
+def matches(items, texts):
+    index = ItemIndex(list(map(" ".join, items)), max_edit_share=0.15, recall=0.98, min_words=5)
+    return {(text, item): edits for text, item, edits in zip(*index.search(pa.array(map(" ".join, texts))))}
+
+
+def test_items_of_several_parts_against_brute_force():
+    generator, vocabulary = random.Random(2), words("vocabulary", 300)
+    items = [generator.choices(vocabulary, k=length) for length in (64, 65, 128, 129, 200, 333)]
+    planted = [(item, round(share * len(items[item]))) for item in range(6) for share in (0, 0.05, 0.14, 0.17, 0.3)]
+    texts = [
+        generator.choices(vocabulary, k=generator.randint(0, 400)) + edited(items[item], edits, generator, vocabulary)
+        for item, edits in planted
+    ]
+    distances = {(at, item): least_distance(items[item], texts[at]) for at, (item, _) in enumerate(planted)}
+    within = {pair: distance for pair, distance in distances.items() if distance <= 0.15 * len(items[pair[1]]) + 1e-9}
+    assert 18 <= len(within) < len(planted)
+    assert matches(items, texts) == within
+
+
+def test_a_very_long_item_counts_up_to_its_limit_and_only_as_a_whole():
+    item = words("long item", 2000)
+
+    def replaced(places):
+        return ["0" if at in places else word for at, word in enumerate(item)]
+
+    evenly = {at for at in range(2000) if at % 20 in (0, 7, 14)}
+    texts = [
+        words("before", 4500) + item + words("after", 10),
+        replaced(evenly),
+        replaced(evenly | {1001}),
+        replaced(range(300)),
+        item[:1000],
+        item[1000:],
+        item[1000:] + item[:1000],
+    ]
+    assert matches([item], texts) == {(0, 0): 0, (1, 0): 300, (3, 0): 300}
+
+
+def test_items_of_one_template_are_all_found_in_bounded_memory():
+    items = [["ha"] * 9 + [str(number)] for number in range(40)]
+    tracemalloc.start()
+    try:
+        found = matches(items, [["ha"] * 20_000])
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == {(0, item): 1 for item in range(40)}
+    assert peak_bytes < 100 * 1024 * 1024
+
+
 def test_odd_documents_and_odd_items_in_several_blocks(spark):
     question, other = sentence("question", 20), sentence("other", 40)
     items = [(1, question), (2, question), (2, question), (None, other), (3, None), (4, ""), (5, "one")]
