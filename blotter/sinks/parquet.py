@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return the stored copy."""
     rows.write.partitionBy(*partition_columns).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    # Partition columns are read last. Unquoted, a name with a dot would be taken for a field of a struct.
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:

@@ -70,3 +70,10 @@ def test_existing_folder_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_table(amounts(spark, a=1), str(tmp_path))
     assert (tmp_path / "keep.txt").read_text() == "keep"
+
+
+def test_a_written_table_keeps_the_order_of_columns_with_any_name(spark, tmp_path):
+    names = ["part", "page.url", "back`tick", "two words"]
+    stored = write_table(spark.sql("SELECT 'a', 1, 2, 3").toDF(*names), str(tmp_path / "table"), "part")
+    assert stored.columns == names
+    assert tuple(stored.first()) == ("a", 1, 2, 3)
