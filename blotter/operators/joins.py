@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import hot_key_condition, hot_key_parts
+from blotter.operators.skew import hot_key_condition, hot_key_parts, shuffle_partitions
 from blotter.settings import BROADCAST_BYTES
 
 _ROW_OVERHEAD_BYTES = 32
@@ -73,5 +73,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     task that is run again deals the same way.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    if rows.isStreaming:
+        # A query with little state is started with few shuffle partitions, which must not narrow this join.
+        dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import fits_broadcast, join_groups, join_skewed, lookup
 from blotter.operators.skew import hot_key_condition
+from blotter.session import session_settings
 from blotter.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support.compare import rows
 from tests.support.records import frame
@@ -43,6 +44,19 @@ def test_hot_key_is_joined_by_several_tasks(spark):
     assert max(sizes) < 200_000
 
 
+def test_salted_stream_lookup_stays_wide_in_a_query_with_one_state_partition(spark, table, set_limit, tmp_path):
+    set_limit(BROADCAST_BYTES, 0)
+    spark.range(1000).withColumn("key", F.lit("hot")).write.parquet(f"{tmp_path}/facts")
+    facts = spark.readStream.schema("id bigint, key string").parquet(f"{tmp_path}/facts")
+    joined = lookup(facts, table.hint("merge"), ["key"]).withColumn("task", F.spark_partition_id())
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        writer.start(f"{tmp_path}/joined").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/joined")
+    assert rows(stored, "id", "label") == [(number, "H") for number in range(1000)]
+    assert stored.select("task").distinct().count() > 4
+
+
 def test_null_groups_meet(spark, table):
     groups = frame(spark, "key string", [(None,), ("hot",), ("",)])
     assert rows(join_groups(groups, table, ["key"], "left")) == [(None, "null"), ("", None), ("hot", "H")]
