@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support.records import frame
 
 SCHEMA = "doc_id bigint, text string"
@@ -11,6 +13,8 @@ CLASHING = [
     "key_id", "KEY_TEXT", "_key_id", "_decision", "_result", "_number", "row", "bounds", "count", "size", "id",
     "kind", "start", "shard", "digest", "draw", "toxic", "first", "kept", "score", "fingerprint", "contaminated",
 ]
+# Names that Spark reads as something else unless they are quoted.
+UNQUOTED = ["row.text", "back`tick", "two words"]
 
 
 def words(seed, count, letters="abcdefghiklmnoprstuvé"):
@@ -27,7 +31,7 @@ def prose(seed, lines=8):
 
 
 def odd_documents():
-    """Nulls, empty, blank and very long texts, a repeated row, a shared id and unusual characters."""
+    """Nulls, empty, blank, periodic and very long texts, a repeated row, a shared id and unusual characters."""
     return [
         (-5, None),
         (901, ""),
@@ -40,14 +44,19 @@ def odd_documents():
         (None, prose("shared id") + "\nno id"),
         (None, None),
         (906, "ÀÉ İ\u00a0x \u2003 😀 日本語 e\u0301 \u0301 <|endoftext|>  It's\x00 12345 ΟΔΟΣ \x1c \n\n y  "),
+        (907, "ab " * 300),
+        (908, "The same line.\n" * 100),
+        (909, "".join(words("one long word", 1000))),
+        (910, "x" + " " * 1000 + "\n" * 1000 + "y"),
+        (911, "日本語の文章。" * 100),
         (2**40, prose("very long", 3000)),
     ]
 
 
 def documents(spark, rows):
     """The rows in several partitions, with further columns whose names clash."""
-    extras = (f"'{name}' AS {name}" for name in CLASHING)
-    return frame(spark, SCHEMA, rows).repartition(3, "doc_id").selectExpr("*", *extras)
+    extras = (F.lit(name).alias(name) for name in CLASHING + UNQUOTED)
+    return frame(spark, SCHEMA, rows).repartition(3, "doc_id").select("*", *extras)
 
 
 def rank(doc_id):
@@ -56,7 +65,8 @@ def rank(doc_id):
 
 
 def assert_extras_stay(result, *replaced):
-    names = [name for name in CLASHING if name not in replaced]
+    names = [name for name in CLASHING + UNQUOTED if name not in replaced]
     assert len(set(result.columns)) == len(result.columns)
     assert set(names) <= set(result.columns)
-    assert tuple(result.select(*names).first()) == tuple(names)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in names)
+    assert tuple(result.select(*quoted).first()) == tuple(names)
