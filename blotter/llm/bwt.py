@@ -48,6 +48,8 @@ class Collection(NamedTuple):
 
     def sorted_suffixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of a complete index, each non-empty suffix's string, its offset there, and its common prefix."""
+        if self.column != 0:
+            raise ValueError(f"the index is incomplete: {self.column} columns are left to insert")
         count, width = self.table.shape
         return *np.divmod(self.suffixes[count:].astype(np.int64), width), self.common[count:]
 

@@ -59,7 +59,10 @@ class PieceIndexer:
         return next((size for size in (8, 4, 2) if 4 * size <= self.length), 1)
 
     def repeats(self, pieces: DataFrame, longest: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The repeated ``bounds`` within each of the distinct ``pieces``, of up to ``longest`` bytes, that has any."""
+        """The repeated ``bounds`` within each of the distinct ``pieces`` that has any.
+
+        The bytes of the ``longest`` piece only set the number of passes: the last one inserts all columns left.
+        """
         ordered = pieces.repartition("minimizer").sortWithinPartitions("minimizer")
         columns = ordered.select("minimizer", "piece_high", "piece_low", "anchor", "piece")
         with session_settings(pieces.sparkSession, _FEW_ROWS_AT_ONCE):
@@ -84,7 +87,8 @@ class PieceIndexer:
 
     def _last_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces, collection in _rows(batches):
-            complete = Collection(*_read_arrays(collection)).insert_columns(self.rounds_per_pass)
+            unfinished = Collection(*_read_arrays(collection))
+            complete = unfinished.insert_columns(int(unfinished.column))
             yield self._spans(_Pieces(*_read_arrays(pieces)), complete)
 
     def _start(self, rows: list[tuple]) -> pa.RecordBatch:

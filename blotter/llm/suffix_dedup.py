@@ -107,7 +107,9 @@ class _Search:
         is_crowded = (F.col("pieces") > self.max_pieces) & F.lit(self.gram < self.length)
 
         indexer = PieceIndexer(self.length, self.rounds_per_pass)
-        found = indexer.repeats(undecided.where(~is_crowded), 2 * self.length - self.gram, store).union(whole)
+        # In periodic text a piece joins runs that start up to ``length - gram`` apart, and the last goes on as far.
+        longest = 3 * self.length - 2 * self.gram
+        found = indexer.repeats(undecided.where(~is_crowded), longest, store).union(whole)
         crowded = undecided.where(is_crowded).select(*_PIECE, "piece").toDF(*KEY, "text")
         if crowded.isEmpty():
             return found

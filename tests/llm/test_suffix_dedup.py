@@ -4,6 +4,7 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,6 +55,23 @@ def test_common_prefixes_may_exceed_a_byte():
     assert sorted_suffixes([b"a" * 300])[2].tolist() == list(range(300))
 
 
+def test_an_unfinished_index_cannot_be_read():
+    collection = Collection.of(np.frombuffer(b"banana", np.uint8), np.array([6]))
+    with pytest.raises(ValueError, match="incomplete"):
+        collection.insert_columns(6).sorted_suffixes()
+
+
+def test_long_pieces_of_periodic_text_hide_no_repeat_beside_them(spark):
+    def noise(seed, size):
+        return random.Random(seed).randbytes(size).hex()[:size]
+
+    texts = [noise(f"period {number}", 120) * 20 for number in range(20)]
+    for number in range(20):
+        passage = noise(f"passage {number}", 200 + number)
+        texts += [f"<{passage}>", f"[{passage}]"]
+    assert_exact(spark, list(enumerate(texts)), 200)
+
+
 def test_boundaries_overlaps_and_odd_documents(spark):
     just_enough, too_short, inner = (random.Random(size).randbytes(150).hex()[:size] for size in (200, 199, 250))
     texts = [f"<{just_enough}>", f"[{just_enough}", f"<{too_short}>", f"[{too_short}]", f"{inner} between {inner}"]
