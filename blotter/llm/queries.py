@@ -110,5 +110,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that the corpus has had before."""
-    return remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed_lines", "text")
+    """Each document without the lines that the corpus has had before, alone or in a run of any length."""
+    shortened = remove_repeated_lines(_texts(spark, data_dir), min_run=1, gram=1)
+    return shortened.select("doc_id", "n_lines", "n_removed_lines", "text")

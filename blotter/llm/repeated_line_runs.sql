@@ -1,4 +1,4 @@
--- Every document without the runs of three lines that start earlier too. A line carries the blank ones before it.
+-- Every document without the lines that stand earlier too. A line carries the blank ones before it.
 WITH split AS (
     SELECT doc_id, text,
         regexp_extract_all(coalesce(text, ''), '[\x20\x09-\x0D]*[^\x20\x09-\x0D][^\n]*') AS lines
@@ -6,13 +6,10 @@ WITH split AS (
 ), placed AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed
     FROM (SELECT doc_id, unnest(range(len(lines))) AS place, unnest(lines) AS line FROM split)
-), runs AS (
-    SELECT doc_id, place AS start, trimmed || chr(10) || lead(trimmed) OVER down || chr(10) || lead(trimmed, 2) OVER down AS run
-    FROM placed
-    WINDOW down AS (PARTITION BY doc_id ORDER BY place)
 ), covered AS (
-    SELECT DISTINCT doc_id, start + unnest(range(3)) AS place
-    FROM (SELECT * FROM runs WHERE run IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1)
+    SELECT doc_id, place
+    FROM placed
+    QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, place) > 1
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(line, '' ORDER BY place) AS kept_text
     FROM placed ANTI JOIN covered USING (doc_id, place)

@@ -35,8 +35,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and drop the documents that consisted of nothing else."""
-    shortened = remove_repeated_lines(_wrapped(docs))
+    """Delete every later repeat of a line, and drop the documents that consisted of nothing else."""
+    shortened = remove_repeated_lines(_wrapped(docs), min_run=1, gram=1)
     return _unwrapped(shortened.where((F.col("n_removed_lines") == 0) | (F.col("n_removed_lines") < F.col("n_lines"))))
 
 
