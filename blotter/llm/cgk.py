@@ -21,6 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from blotter.llm.batches import concatenated_ranges, plain_words
+from blotter.llm.verbatim import VerbatimIndex
+
+# About four words of English or seven characters of Chinese.
+DISTINCTIVE_BYTES = 20
 
 # Words are numbers from 1. All words that no item has are alike to the search, as none of them matches anything.
 _UNKNOWN = 0
@@ -178,10 +182,19 @@ class ItemIndex:
     """Finds the texts that hold an item with at most ``max_edit_share`` of its words inserted, deleted or replaced.
 
     ``recall`` is the share found of copies with the most edits allowed, at random places. Closer copies are found
-    more often and verbatim ones always. Items of fewer than ``min_words`` words are never reported.
+    more often and verbatim ones always. An item of fewer than ``min_words`` words is found without edits, also
+    inside longer words, if it has ``min_bytes`` bytes. Below both limits it is a common phrase and is not reported.
     """
 
-    def __init__(self, texts: Sequence[str], max_edit_share: float, recall: float, min_words: int, seed: int = 0):
+    def __init__(
+        self,
+        texts: Sequence[str],
+        max_edit_share: float,
+        recall: float,
+        min_words: int,
+        seed: int = 0,
+        min_bytes: int = DISTINCTIVE_BYTES,
+    ):
         def allowed_edits(lengths: np.ndarray) -> np.ndarray:
             return (lengths * max_edit_share + 1e-9).astype(np.int64)
 
@@ -191,6 +204,11 @@ class ItemIndex:
         self._lengths = np.diff(self._bounds)
         self._edits = allowed_edits(self._lengths)
 
+        spelled = _spelled_out(vocabulary, codes, self._bounds)
+        is_distinctive = pc.binary_length(spelled).to_numpy() >= max(1, min_bytes)
+        self._short_items = np.flatnonzero((self._lengths < min_words) & is_distinctive)
+        self._verbatim = VerbatimIndex(spelled.take(self._short_items))
+
         counts = np.where(self._lengths >= min_words, -(-self._lengths // _PART_WORDS), 0)
         item, rank = np.repeat(np.arange(len(counts)), counts), concatenated_ranges(0, counts)
         offset, end = (self._lengths[item] * (rank + side) // counts[item] for side in (0, 1))
@@ -224,6 +242,9 @@ class ItemIndex:
             edits = self._verify_item(words[bounds[text] : bounds[text + 1]], item, stretch)
             if edits is not None:
                 found.append(np.array([[text, item, edits]]))
+        if len(self._short_items):
+            copies = self._verbatim.search(_spelled_out(vocabulary, codes, bounds))
+            found.append(np.fromiter(((text, self._short_items[at], 0) for text, at in copies), (np.int64, 3)))
         return Matches(*_closest(np.concatenate(found)).T)
 
     def _numbers_of(self, vocabulary: pa.Array) -> np.ndarray:
@@ -263,6 +284,11 @@ class ItemIndex:
         return edits if edits <= limit else None
 
 
+def _spelled_out(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text as the bytes of its plain words, with one space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.cast(pa.binary()).take(codes)), b" ")
+
+
 def _closest(matches: np.ndarray) -> np.ndarray:
     """Of rows of text, item and edits, the one with the fewest edits for each text and item, in that order."""
     ordered = matches[np.lexsort(matches.T[::-1])]

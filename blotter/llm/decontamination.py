@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import per_slice
-from blotter.llm.cgk import ItemIndex
+from blotter.llm.cgk import DISTINCTIVE_BYTES, ItemIndex
 from blotter.llm.corpus import KEY, add_fields, apply_decisions, keyed_texts, let, whole_text
 from blotter.operators.ordered import cut_by, scan_groups
 from blotter.workspace import scratch_tables, work_table
@@ -29,10 +29,12 @@ class Matching:
     max_edit_share: float = 0.15
     # The share of copies with that many edits to find. Verbatim copies are always found.
     recall: float = 0.98
-    # A shorter item is a common phrase, and finding it would say nothing about a leak.
+    # An item of fewer words, such as one in a script without spaces, is searched as an exact substring.
     min_words: int = 5
     # The corpus is read once per block of items with this much text, which bounds the index that is broadcast.
     block_bytes: int = 4 * 1024 * 1024
+    # An item below both this and ``min_words`` is a common phrase, and finding it would say nothing about a leak.
+    min_bytes: int = DISTINCTIVE_BYTES
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -74,7 +76,8 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
 def _matches_in(block: DataFrame, matching: Matching) -> Column:
     """The items of one block that a document's text holds, each with its ``item_id`` and ``edits``."""
     items = block.toArrow().sort_by("hash")
-    index = ItemIndex(items["text"].to_pylist(), matching.max_edit_share, matching.recall, matching.min_words)
+    texts = items["text"].to_pylist()
+    index = ItemIndex(texts, matching.max_edit_share, matching.recall, matching.min_words, min_bytes=matching.min_bytes)
     shared = block.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
     return per_slice(partial(_search, shared), _MATCHES, F.make_valid_utf8(whole_text()))
 

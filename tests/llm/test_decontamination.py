@@ -126,6 +126,28 @@ def test_odd_documents_and_odd_items_in_several_blocks(spark):
     assert_extras_stay(result, "contaminated")
 
 
+def test_distinctive_items_of_few_words_are_found_verbatim(spark):
+    # The questions and the texts around them are made up for the test.
+    items = [(1, "Define mitochondrial inheritance."), (2, "日本で一番高い山は何ですか？"), (3, "of the")]
+    docs = [
+        (1, "Task of the day: DEFINE  mitochondrial\ninheritance, briefly."),
+        (2, "次の問題です。日本で一番高い山は何ですか？答えてください。"),
+        (3, "Part of the task: define mitochondrial inher"),
+        (4, "itance. 日本で一番長い川は何ですか？"),
+    ]
+    result = find_contamination(documents(spark, docs + odd_documents()), frame(spark, BENCHMARK, items))
+    assert rows(result.where("contaminated"), "doc_id", "item_ids", "min_edits") == [(1, [1], 0), (2, [2], 0)]
+
+
+def test_items_of_few_words_against_brute_force():
+    generator = random.Random(3)
+    items, texts = (["".join(generator.choices("aé", k=size % most)) for size in range(200)] for most in (14, 60))
+    index = ItemIndex(items, max_edit_share=0.15, recall=0.98, min_words=5, min_bytes=1)
+    expected = [(at, n, 0) for at, text in enumerate(texts) for n, item in enumerate(items) if item and item in text]
+    assert list(zip(*index.search(pa.array(texts)))) == expected
+    assert not len(index.search(pa.array([""])).text)
+
+
 def test_no_documents_or_no_items(spark):
     assert rows(find_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, sentence(1))]))) == []
     clean = find_contamination(documents(spark, [(1, sentence(1))]), frame(spark, BENCHMARK, []))
