@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import MICROS_PER_SECOND, epoch, epoch_micros, floor_div, tiles_between
+from blotter.operators.skew import shuffle_partitions
+from blotter.session import session_settings
+from blotter.settings import WINDOW_TASK_ROWS
+from blotter.workspace import work_table
 
 _SECOND = timedelta(seconds=1)
 _WINDOWS_PER_TILE = 64
@@ -44,24 +48,28 @@ class SlidingWindows:
     def aggregate(
         self, rows: DataFrame, time: str, keys: Sequence[str], partial: Sequence[Column], merge: Sequence[Column]
     ) -> DataFrame:
-        """Aggregate a table per window and key, touching each row once.
+        """Aggregate a table per window and key, without repeating its rows for their windows.
 
         ``partial`` reduces the rows of each slice of time that windows share, and ``merge`` combines
         slices into windows (Li et al., "No pane, no gain", 2005). A slice is shuffled once per tile of
         consecutive windows and repeated for its windows only there, which also spreads a hot key.
+
+        ``rows`` is read once more to estimate the number of slices, so it should be cheap to compute or stored.
         """
         size, slide = (length // _SECOND * MICROS_PER_SECOND for length in (self.size, self.slide))
         slice_start = F.window(time, duration(timedelta(microseconds=math.gcd(size, slide))))["start"]
-        slices = rows.groupBy(slice_start.alias("_slice"), *keys).agg(*partial)
+        slice_ids = rows.select(F.xxhash64(slice_start, *keys).alias("id"))
+        slice_count = slice_ids.agg(F.approx_count_distinct("id")).first()[0]
+        slices = _spread_slices(rows.groupBy(slice_start.alias("_slice"), *keys).agg(*partial), slice_count)
 
         # Window number n starts n slides after the epoch.
         first, last = floor_div(F.col("_slice") - size, slide) + 1, floor_div(F.col("_slice"), slide)
         tile_start = F.col("_tile") * _WINDOWS_PER_TILE
         numbers = F.sequence(F.greatest(first, tile_start), F.least(last, tile_start + _WINDOWS_PER_TILE - 1))
+        tiles = tiles_between(first, last, _WINDOWS_PER_TILE)
+        tiled = slices.withColumn("_slice", epoch_micros(F.col("_slice"))).withColumn("_tile", F.explode(tiles))
         merged = (
-            slices.withColumn("_slice", epoch_micros(F.col("_slice")))
-            .withColumn("_tile", F.explode(tiles_between(first, last, _WINDOWS_PER_TILE)))
-            .repartition(*keys, "_tile")
+            _deal_tiles(tiled, keys, slice_count * math.ceil(self.size / self.slide))
             .withColumn("_number", F.explode(numbers))
             .groupBy(*keys, "_tile", "_number")
             .agg(*merge)
@@ -71,4 +79,31 @@ class SlidingWindows:
         return merged.select(*bounds, "*").drop("_tile", "_number")
 
 
+def _spread_slices(slices: DataFrame, count: int) -> DataFrame:
+    """Compute and store ``slices`` in more tasks if ``count`` is too many for the session's shuffle partitions.
+
+    Repartitioning the rows instead would shuffle them unreduced, and all those of a hot slice to one task.
+    """
+    spark = slices.sparkSession
+    tasks = math.ceil(count / WINDOW_TASK_ROWS.get(spark))
+    if tasks <= shuffle_partitions(spark):
+        return slices
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        return work_table(slices, "slices")
+
+
+def _deal_tiles(tiled: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
+    """Shuffle slices to enough tasks for the ``window_rows`` that they are about to become.
+
+    Spark would go by the slices' compressed size, which is a small part of the memory that their windows take,
+    and would never use more than the session's shuffle partitions.
+    """
+    spark = tiled.sparkSession
+    tasks = math.ceil(window_rows / WINDOW_TASK_ROWS.get(spark))
+    if tasks <= 1:
+        return tiled.repartition(*keys, "_tile")
+    return tiled.repartition(max(tasks, shuffle_partitions(spark)), *keys, "_tile")
+
+
 SEVEN_DAYS_DAILY = SlidingWindows(size=timedelta(days=7), slide=timedelta(days=1))

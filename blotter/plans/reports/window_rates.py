@@ -22,7 +22,7 @@ from blotter.sources.messages import incident_revisions
 from blotter.sources.replay import restore_text_files
 from blotter.sources.tables import read_table
 from blotter.sources.text import read_lines
-from blotter.workspace import checkpoint, work_folder
+from blotter.workspace import checkpoint, scratch_tables, work_folder
 
 
 def window_shares(
@@ -61,8 +61,10 @@ def write_backfill(spark: SparkSession, export: str, code_file: str, output: str
 
     Nothing is too late here, so this fills in periods that the stream has missed.
     """
-    report = window_rates(accepted_lines(read_lines(spark, export)), read_code_file(spark, code_file))
-    lines = checkpoint(report.select("window_start", "district", report_line().alias("report_line")))
+    incidents, codes = accepted_lines(read_lines(spark, export)), read_code_file(spark, code_file)
+    with scratch_tables(spark, "parsed-lines") as store:
+        report = window_rates(store(incidents.select(*MEASURED_COLUMNS)), codes)
+        lines = checkpoint(report.select("window_start", "district", report_line().alias("report_line")))
     write_per_window(lines, F.col("report_line"), output)
     return lines
 
@@ -95,5 +97,6 @@ def restated_district_report(spark: SparkSession, data_dir: str, output: str | N
     """
     codes = load_codes(read_table(spark, data_dir, "offense_code_lines"))
     sources = (read_table(spark, data_dir, name) for name in ("incidents", "incident_lines", "incident_messages"))
-    report = window_rates(latest_records(*sources), codes)
-    return Publisher(spark, output or work_folder(spark, "restated-report")).publish_table(report)
+    with scratch_tables(spark, "latest-records") as store:
+        report = window_rates(store(latest_records(*sources).select(*MEASURED_COLUMNS)), codes)
+        return Publisher(spark, output or work_folder(spark, "restated-report")).publish_table(report)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.runs import merge_runs, run_fragments
+from blotter.operators.skew import shuffle_partitions
 from blotter.operators.windows import SEVEN_DAYS_DAILY, SlidingWindows
+from blotter.settings import WINDOW_TASK_ROWS
 from tests.support.compare import rows
 from tests.support.records import at, frame
 
@@ -33,6 +35,35 @@ def test_shared_slices_give_the_counts_of_whole_windows(spark, size, slide):
     assert dict(rows(counts, "window_start", "events")) == Counter(epoch + start * HOUR for start in starts)
 
 
+@pytest.mark.parametrize("key_count", [300, 3000])
+def test_more_keys_give_more_tasks_and_not_larger_ones(spark, set_limit, key_count):
+    set_limit(WINDOW_TASK_ROWS, 1000)
+    keys = [None, *range(1, key_count)]
+    events = frame(spark, "key int, time timestamp_ntz", [(key, at("2023-03-14")) for key in keys] * 2)
+    partial, merge = [F.count("*").alias("events")], [F.sum("events").alias("events")]
+
+    counts = SEVEN_DAYS_DAILY.aggregate(events, "time", ["key"], partial, merge)
+
+    found = counts.withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((key, at("2023-03-08") + day * DAY, 2) for key in keys for day in range(7))
+    assert Counter((row.key, row.window_start, row.events) for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
+def test_many_slices_are_reduced_in_more_tasks_than_the_session_has(spark, set_limit):
+    set_limit(WINDOW_TASK_ROWS, 200)
+    partitions = shuffle_partitions(spark)
+    events = frame(spark, "key int, time timestamp_ntz", [(key, at("2023-03-14")) for key in range(4000)] * 2)
+    partial = [F.count("*").alias("events"), F.spark_partition_id().alias("task")]
+    merge = [F.max("events").alias("events"), F.max("task").alias("task")]
+
+    found = SlidingWindows(DAY, DAY).aggregate(events, "time", ["key"], partial, merge).collect()
+
+    assert sorted((row.key, row.events) for row in found) == [(key, 2) for key in range(4000)]
+    assert max(Counter(row.task for row in found).values()) < 300
+    assert shuffle_partitions(spark) == partitions
+
+
 @pytest.mark.parametrize(("size", "slide"), [(DAY, 2 * DAY), (DAY, timedelta(0)), (DAY, timedelta(seconds=1.5))])
 def test_impossible_windows_are_refused(size, slide):
     with pytest.raises(ValueError, match="slide"):
